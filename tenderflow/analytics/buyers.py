@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.dates import is_placeholder_date, repair_dates
 from tenderflow.functions.numbers import coerce_numeric, is_out_of_range
 from tenderflow.functions.text import name_key
 from tenderflow.operators.cleaning import first_current_rows, identified
-from tenderflow.operators.graphs import connected_members
+from tenderflow.operators.graphs import connected_members, shared_groups
 from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.schema import SMALL_FIRM
 from tenderflow.sources.scratch import materialize
@@ -79,8 +80,9 @@ def buyer_identities(raw: DataFrame) -> DataFrame:
         raw.select("acheteur_id", "acheteur_nom", department)
         .dropna(subset=["acheteur_id"])
         .distinct()
-        .withColumn("name", name_key(F.col("acheteur_nom")))
+        .withColumn("name", on_column(name_key, "acheteur_nom"))
         .select(namesake.alias("group"), F.col("acheteur_id").alias("member"))
     )
-    buyers = connected_members(materialize(sightings, "buyer-names"))
+    memberships = materialize(sightings, "buyer-names")
+    buyers = connected_members(memberships.select("member").distinct(), shared_groups(memberships))
     return buyers.toDF("acheteur_id", "buyer_key", "buyer_ids")

@@ -10,7 +10,7 @@ from tenderflow.operators.cleaning import (
     identified,
     identified_contracts,
 )
-from tenderflow.operators.graphs import connected_members
+from tenderflow.operators.graphs import connected_members, shared_groups
 from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.partners import count_partners
 from tenderflow.operators.ranking import first_per_group
@@ -76,11 +76,12 @@ def incumbent_exposure(raw: DataFrame, firms: DataFrame) -> DataFrame:
 
 def holder_networks(raw: DataFrame) -> DataFrame:
     """Per holder, the network of firms that it holds contracts with, and its direct partners."""
-    memberships = materialize(contract_holders(raw).toDF("group", "member"), "co-holders")
+    memberships = contract_holders(raw).toDF("group", "member")
+    shared = shared_groups(memberships)
     networks, partners = run_together(
         raw.sparkSession,
-        lambda: connected_members(memberships),
-        lambda: count_partners(memberships),
+        lambda: connected_members(memberships.select("member").distinct(), shared),
+        lambda: materialize(count_partners(shared), "partners"),
     )
     return (
         networks.join(partners, "member", "left")

@@ -58,9 +58,11 @@ def renewal_predecessors(contracts: DataFrame) -> DataFrame:
     That is the contract of the same buyer and category whose end is nearest to this one's award.
     Ties go to the earlier end, then to the smaller uid.
     """
-    awards = contracts.withColumns(
+    dated = contracts.withColumns(
         {"category": cpv_code(F.col("codeCPV")), "day": F.col("dateNotification")}
     ).dropna(subset=[*_NEED, "day"])
+    terms = ["uid", "titulaire_id", "montant", "dureeMois"]
+    awards = materialize(dated.select(*_NEED, "day", *terms), "awards")
     previous = F.col("previous")
     return lookup_join(awards, _nearest_endings(awards), [*_NEED, "day"], spread_by=["uid"]).select(
         "uid",

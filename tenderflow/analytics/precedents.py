@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.numbers import is_expiring
 from tenderflow.functions.text import words
 from tenderflow.operators.joins import lookup_join
-from tenderflow.operators.ranking import first_per_group
 from tenderflow.operators.similarity import nearest_sets
+from tenderflow.schema import ROW_NO
 from tenderflow.sources.scratch import materialize
 
 
@@ -17,31 +18,29 @@ def similar_past_contracts(
     """For each opportunity, a finished, priced contract of its department with much the same words.
 
     Similarity is the share of the two descriptions' distinct words that they have in common. The
-    match is less than `slack` below the best there is; `nearest_sets` has the guarantee. Contracts
-    with the same words are searched as one, however many they are.
+    match is less than `slack` below the best there is; `nearest_sets` has the guarantee.
     """
     months_left = F.col("dureeRestanteMois")
     is_precedent = (months_left <= 0) & F.col("montant").isNotNull()
-    word_hashes = F.transform(F.array_distinct(words(F.col("objet"))), lambda word: F.xxhash64(word))
+    distinct_words = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
     described = materialize(
         contracts.where(is_precedent | is_expiring(months_left))
         .dropna(subset=["acheteur_departement_nom"])
+        .withColumn("words", on_column(words, "objet"))
         .select(
             F.col("acheteur_departement_nom").alias("block"),
             is_precedent.alias("in_corpus"),
-            F.struct("uid", "montant").alias("id"),
-            F.sort_array(word_hashes).alias("words"),
-        )
-        .withColumn("digest", F.xxhash64("words")),
+            F.col(ROW_NO).alias("id"),
+            F.sort_array(distinct_words).alias("words"),
+            "uid",
+            "montant",
+        ),
         "descriptions",
     )
-    wording = ["digest", "block", "words"]
-    distinct = first_per_group(described, [*wording, "in_corpus"], ["id"])
-    matches = nearest_sets(distinct.drop("digest"), min_similarity, slack)
-    by_wording = distinct.where("NOT in_corpus").join(matches, "id").drop("id", "in_corpus")
-    return lookup_join(described.where("NOT in_corpus"), by_wording, wording, ["id"]).select(
-        "id.uid",
-        F.col("match_id.uid").alias("past_uid"),
-        "similarity",
-        F.col("match_id.montant").alias("past_amount"),
+    precedents = described.where("in_corpus").selectExpr(
+        "id AS match_id", "uid AS past_uid", "montant AS past_amount"
+    )
+    matched = nearest_sets(described, min_similarity, slack)
+    return lookup_join(matched, precedents, ["match_id"], spread_by=["id"]).select(
+        "uid", "past_uid", "similarity", "past_amount"
     )

@@ -1,6 +1,6 @@
 """At what price: benchmarks, outliers and quick estimates of the spread of amounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.codes import cpv_class, cpv_division
@@ -24,21 +24,18 @@ def price_benchmarks(contracts: DataFrame) -> DataFrame:
     market = ["cpv_class", "acheteur_region_nom"]
     duration = F.col("dureeMois")
     monthly = F.when(duration.between(1, MAX_DURATION_MONTHS), F.col("montant") / duration)
-    prices = (
-        _priced(contracts)
-        .withColumn("monthly", monthly)
-        .unpivot(market, ["montant", "monthly"], "basis", "price")
-    )
+    by_basis = F.create_map(F.lit("whole"), "montant", F.lit("monthly"), monthly)
+    prices = _priced(contracts).select(*market, F.explode(by_basis).alias("basis", "price"))
 
-    def figure(basis: str, name: str):
+    def figure(basis: str, name: str) -> Column:
         return F.max(F.when(F.col("basis") == basis, F.col(name)))
 
     return (
         exact_quantiles(prices, [*market, "basis"], "price", QUARTILES)
         .groupBy(*market)
         .agg(
-            figure("montant", "rows").alias("contracts"),
-            *(figure("montant", name).alias(name) for name in QUARTILES),
+            figure("whole", "rows").alias("contracts"),
+            *(figure("whole", name).alias(name) for name in QUARTILES),
             figure("monthly", "p50").alias("monthly_p50"),
         )
     )

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.codes import cpv_class, cpv_division
 from tenderflow.functions.numbers import is_expiring, sum_or_zero
 from tenderflow.functions.text import words
@@ -49,7 +50,7 @@ def sector_keywords(contracts: DataFrame, n: int = 10) -> DataFrame:
     coded = coded.dropna(subset=["division"])
     sizes = coded.groupBy("division").agg(F.count("*").alias("_size"))
     scored = (
-        coded.select("division", F.explode(F.array_distinct(words(F.col("objet")))).alias("word"))
+        coded.select("division", F.explode(F.array_distinct(on_column(words, "objet"))).alias("word"))
         .groupBy("division", "word")
         .agg(F.count("*").alias("hits"))
         .withColumn("word_contracts", F.sum("hits").over(Window.partitionBy("word")))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.codes import cpv_division
 from tenderflow.functions.numbers import is_expiring, sum_or_zero
 from tenderflow.functions.text import word_pairs, words
@@ -80,7 +81,7 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
             "montant",
             is_expiring(F.col("dureeRestanteMois")).alias("is_due"),
             cpv_division(F.col("codeCPV")).alias("division"),
-            F.filter(words(F.col("objet")), lambda word: ~word.isin(FUNCTION_WORDS)).alias("words"),
+            F.filter(on_column(words, "objet"), lambda word: ~word.isin(FUNCTION_WORDS)).alias("words"),
         ),
         "descriptions",
         coded=F.count("division"),

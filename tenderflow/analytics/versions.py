@@ -110,7 +110,7 @@ def duplicate_declarations(contracts: DataFrame) -> DataFrame:
     """Contracts declared under several uids, each with the first uid and the size of its group."""
     declarations = contracts.dropna(subset=list(DECLARATION_KEY))
     groups = (
-        declarations.groupBy(*DECLARATION_KEY)
+        declarations.groupBy(F.xxhash64(*DECLARATION_KEY).alias("_sort_key"), *DECLARATION_KEY)
         .agg(F.min_by("uid", ROW_NO).alias("first_uid"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # No character beyond the first three planes decomposes or combines.
 _FOLDABLE_RANGE = range(0x80, 0x30000)
-_END_OF_LATIN = "Ͱ"
+_END_OF_LATIN = chr(0x370)
 _SEPARATOR = "|"
 
 # Hangul syllables decompose by arithmetic into these letters (Unicode Standard, section 3.12).
@@ -28,7 +28,7 @@ class _FoldTables(NamedTuple):
     simple_from: str  # characters that fold to one character, then those that vanish
     simple_to: str
     expansions: dict[str, str]  # ligatures, fractions and the like
-    may_expand: str  # body of a regex class that covers the expansions and Hangul
+    may_expand: str  # a regex class that covers the expansions and Hangul
 
 
 @cache
@@ -47,7 +47,8 @@ def _fold_tables() -> _FoldTables:
         simple_from="".join([*single, *vanishing]),
         simple_to="".join(single.values()),
         expansions=expansions,
-        may_expand=f"{latin}{_END_OF_LATIN}-\\x{{10ffff}}",
+        # Ruling out ASCII first spares most characters the long list.
+        may_expand=rf"[\P{{ASCII}}&&[{latin}{_END_OF_LATIN}-\x{{10ffff}}]]",
     )
 
 
@@ -74,14 +75,14 @@ def _expand(text: Column, tables: _FoldTables) -> Column:
         for side in (tables.expansions.keys(), tables.expansions.values())
     )
     expansions = F.map_from_arrays(sources, targets)
-    pieces = F.regexp_extract_all(text, F.lit(f"[{tables.may_expand}]|[^{tables.may_expand}]+"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"{tables.may_expand}|[^{tables.may_expand}]+"), 0)
     expanded = F.transform(
         pieces,
         lambda piece: F.when(F.length(piece) > 1, piece).otherwise(
             F.coalesce(F.try_element_at(expansions, piece), _hangul_letters(piece), piece)
         ),
     )
-    return F.when(text.rlike(f"[{tables.may_expand}]"), F.array_join(expanded, "")).otherwise(text)
+    return F.when(text.rlike(tables.may_expand), F.array_join(expanded, "")).otherwise(text)
 
 
 def fold_accents(text: Column) -> Column:

@@ -60,6 +60,11 @@ def _ask(questions: DataFrame, model: LanguageModel, throttle: Throttle) -> Data
     return spread.mapInArrow(answer, "digest string, sector string")
 
 
+def _commit_answers(answers: DataFrame, folder: str, day: date) -> None:
+    commit = files.join(folder, f"{day}-{uuid.uuid4().hex}")
+    answers.withColumn("asked_on", F.lit(day)).write.parquet(commit)
+
+
 def enrich(
     spark: SparkSession,
     snapshot: str,
@@ -84,8 +89,7 @@ def enrich(
     portions = math.ceil(tally["texts"] / throttle.texts_per_commit)
     for portion in range(portions):
         share = questions.where(F.pmod(F.xxhash64("digest"), portions) == portion)
-        commit = files.join(_answers_folder(output_dir, model), f"{day}-{uuid.uuid4().hex}")
-        _ask(share, model, throttle).withColumn("asked_on", F.lit(day)).write.parquet(commit)
+        _commit_answers(_ask(share, model, throttle), _answers_folder(output_dir, model), day)
 
     answers = stored_answers(spark, output_dir, model)
     sectors = lookup_join(described, answers, ["digest"], spread_by=["uid"], how="left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderflow.schema import ROW_NO
 from tenderflow.session import run_together
 from tenderflow.sources import files
-from tenderflow.sources.csv_edition import RECORD_SCHEMA, parse_records
+from tenderflow.sources.csv_edition import split_records
 from tenderflow.sources.sinks import sink_parquet
 from tenderflow.sources.snapshots import scan_snapshot
 
@@ -24,9 +24,8 @@ class Ingested(NamedTuple):
 
 def ingest_csv_edition(spark: SparkSession, records: str, output_dir: str) -> Ingested:
     """Write well-formed records as typed rows, and the others unchanged with their position."""
-    parsed = parse_records(scan_snapshot(spark, records, ["csv_text"]))
-    accepted = parsed.where("accepted").select(ROW_NO, *RECORD_SCHEMA.names)
-    rejected = parsed.where("NOT accepted").select(ROW_NO, "csv_text")
+    numbered = scan_snapshot(spark, records, ["csv_text"]).select(ROW_NO, "csv_text")
+    accepted, rejected = split_records(numbered)
     stored = run_together(
         spark,
         lambda: sink_parquet(accepted, files.join(output_dir, ACCEPTED_TABLE)),

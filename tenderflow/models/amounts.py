@@ -1,12 +1,12 @@
 """Estimating a plausible amount from a contract's category, duration, description and buyer."""
 
-import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.text import words
 from tenderflow.models.features import (
     FEATURES,
@@ -15,8 +15,8 @@ from tenderflow.models.features import (
     tagged,
     with_features,
 )
+from tenderflow.models.linear import with_linear_score
 from tenderflow.schema import MAX_AMOUNT, MIN_AMOUNT
-from tenderflow.sources.scratch import materialize_and_measure
 
 HASH_WIDTH = 2**14
 
@@ -26,7 +26,7 @@ MAX_ITERATIONS = 40
 
 
 def _featurized(contracts: DataFrame) -> DataFrame:
-    tokens = F.concat(tagged(category_and_buyer()), words(F.col("objet")))
+    tokens = F.concat(tagged(category_and_buyer()), on_column(words, "objet"))
     return with_features(contracts, tokens, HASH_WIDTH, [log_duration()])
 
 
@@ -36,22 +36,14 @@ def estimate_amounts(contracts: DataFrame, cutoff: date) -> DataFrame:
     The model is a ridge regression of the amount's logarithm. Estimates are in whole euros.
     """
     is_example = F.col("montant").isNotNull() & (F.col("dateNotification") < cutoff)
-    others = contracts.where(~is_example.eqNullSafe(True))
-    examples, tally = materialize_and_measure(
-        _featurized(contracts.where(is_example)).select(FEATURES, F.log("montant").alias("label")),
-        "amount-examples",
-        rows=F.count("*"),
+    examples = _featurized(contracts.where(is_example)).withColumn("label", F.log("montant"))
+    others = _featurized(contracts.where(~is_example.eqNullSafe(True)))
+    learner = LinearRegression(solver="l-bfgs", maxIter=MAX_ITERATIONS)
+    amount = F.round(F.exp("score"))
+    estimate = (
+        F.when(amount < MIN_AMOUNT, MIN_AMOUNT)
+        .when(amount > MAX_AMOUNT, MAX_AMOUNT)
+        .otherwise(amount)
     )
-    if not tally["rows"]:
-        return others.select("uid", "montant", F.lit(None).cast("double").alias("estimate"))
-
-    model = LinearRegression(
-        featuresCol=FEATURES,
-        regParam=PRIOR_CONTRACTS / tally["rows"],
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=MAX_ITERATIONS,
-    ).fit(examples)
-    lowest, highest = F.lit(math.log(MIN_AMOUNT)), F.lit(math.log(MAX_AMOUNT))
-    estimate = F.round(F.exp(F.least(F.greatest("prediction", lowest), highest)))
-    return model.transform(_featurized(others)).select("uid", "montant", estimate.alias("estimate"))
+    scored = with_linear_score(others, examples, learner, PRIOR_CONTRACTS)
+    return scored.select("uid", "montant", estimate.alias("estimate"))

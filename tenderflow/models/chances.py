@@ -1,10 +1,10 @@
 """How likely a contract like this one is to go to a small firm."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.numbers import is_expiring
 from tenderflow.functions.text import label_key
 from tenderflow.models.features import (
@@ -15,8 +15,8 @@ from tenderflow.models.features import (
     tagged,
     with_features,
 )
+from tenderflow.models.linear import with_linear_score
 from tenderflow.schema import SMALL_FIRM
-from tenderflow.sources.scratch import materialize_and_measure
 
 HASH_WIDTH = 2**14
 
@@ -28,7 +28,7 @@ DECIMALS = 4
 
 def _featurized(contracts: DataFrame) -> DataFrame:
     traits = category_and_buyer() | {
-        "procedure": label_key(F.col("procedure")),
+        "procedure": on_column(label_key, "procedure"),
         "magnitude": F.floor(F.log10("montant")),
     }
     return with_features(contracts, tagged(traits), HASH_WIDTH, [log_amount(), log_duration()])
@@ -41,23 +41,10 @@ def sme_win_chance(contracts: DataFrame) -> DataFrame:
     """
     rows = contracts.withColumn("held_by_sme", F.col("titulaire_categorie") == SMALL_FIRM)
     is_opportunity = is_expiring(F.col("dureeRestanteMois")).eqNullSafe(True)
-    opportunities = rows.where(is_opportunity)
     history = rows.where(~is_opportunity).dropna(subset=["held_by_sme"])
-    examples, tally = materialize_and_measure(
-        _featurized(history).select(FEATURES, F.col("held_by_sme").cast("double").alias("label")),
-        "holder-examples",
-        rows=F.count("*"),
-    )
-    if not tally["rows"]:
-        return opportunities.select("uid", "held_by_sme", F.lit(None).cast("double").alias("chance"))
-
-    model = LogisticRegression(
-        featuresCol=FEATURES,
-        family="binomial",
-        regParam=PRIOR_PRECISION / tally["rows"],
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(examples)
-    chance = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
-    scored = model.transform(_featurized(opportunities))
+    examples = _featurized(history).withColumn("label", F.col("held_by_sme").cast("double"))
+    opportunities = _featurized(rows.where(is_opportunity))
+    learner = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS)
+    chance = F.round(1 / (1 + F.exp(-F.col("score"))), DECIMALS)
+    scored = with_linear_score(opportunities, examples, learner, PRIOR_PRECISION)
     return scored.select("uid", "held_by_sme", chance.alias("chance"))

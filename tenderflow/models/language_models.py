@@ -67,6 +67,7 @@ class ChatEndpoint:
     sectors: Sequence[str] = tuple(SECTOR_HINTS)
     key_variable: str | None = None
     attempts: int = 5
+    backoff_seconds: float = 1
     timeout_seconds: float = 120
 
     def classify(self, texts: Sequence[str]) -> list[str | None]:
@@ -96,7 +97,7 @@ class ChatEndpoint:
     def _complete(self, question: str) -> str:
         request, failure = self._request(question), None
         for attempt in range(self.attempts):
-            time.sleep(2**attempt - 1)
+            time.sleep(self.backoff_seconds * (2**attempt - 1))
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                     return json.load(response)["choices"][0]["message"]["content"] or ""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.errors import InputError
+from tenderflow.functions import on_column
 from tenderflow.functions.text import word_pairs, words
 from tenderflow.models.features import FEATURES, with_features
 from tenderflow.sources import files
@@ -28,7 +29,7 @@ _WEIGHTS_FOLDER = "weights"
 
 
 def _featurized(df: DataFrame, text: str) -> DataFrame:
-    split = df.withColumn("_words", words(F.col(text)))
+    split = df.withColumn("_words", on_column(words, text))
     tokens = F.concat("_words", word_pairs(F.col("_words")))
     return with_features(split, tokens, HASH_WIDTH).drop("_words")
 
@@ -49,9 +50,13 @@ class TextClassifier:
             raise InputError(f"Column {label} has more than {MAX_CLASSES} classes.")
         if not labels:
             return cls(labels, None)
-        indexed = known.withColumn("_class", F.array_position(F.lit(labels), F.col(label)) - 1)
-        learner = NaiveBayes(featuresCol=FEATURES, labelCol="_class", modelType="complement")
-        return cls(labels, learner.fit(_featurized(indexed, text)))
+        # Descriptions recur, so each distinct example is split into words once and weighted.
+        class_index = F.array_position(F.lit(labels), F.col(label)) - 1
+        distinct = known.groupBy(text, class_index.alias("_class")).count()
+        learner = NaiveBayes(
+            featuresCol=FEATURES, labelCol="_class", weightCol="count", modelType="complement"
+        )
+        return cls(labels, learner.fit(_featurized(distinct, text)))
 
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Add `predicted` and its `confidence` in [0, 1]; both are null for a null text."""

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
+from tenderflow.functions.accents import fold_accents
 from tenderflow.functions.dates import is_placeholder_date, repair_dates
 from tenderflow.functions.numbers import coerce_numeric, is_out_of_range, null_out_of_range
+from tenderflow.functions.text import clean_description, normalize_whitespace
 from tenderflow.operators.cleaning import canonicalize_labels, kept_positions
 from tenderflow.operators.joins import lookup_join
+from tenderflow.operators.sizing import spread_if_small
 from tenderflow.schema import CLEAN_COLUMNS, ROW_NO
 
 
@@ -93,6 +97,24 @@ def amount_repairs(feed: DataFrame) -> DataFrame:
     )
 
 
+def description_repairs(raw: DataFrame) -> DataFrame:
+    """Per row, the description with tidy white space, and with its tags removed as well."""
+    return spread_if_small(raw, ROW_NO).select(
+        ROW_NO,
+        on_column(normalize_whitespace, "objet").alias("spaced"),
+        on_column(clean_description, "objet").alias("cleaned"),
+    )
+
+
+def folded_texts(raw: DataFrame) -> DataFrame:
+    """Per row, the description and the buyer's name without accents."""
+    return spread_if_small(raw, ROW_NO).select(
+        ROW_NO,
+        on_column(fold_accents, "objet").alias("folded_objet"),
+        on_column(fold_accents, "acheteur_nom").alias("folded_buyer"),
+    )
+
+
 def contract_type_spellings(raw: DataFrame) -> DataFrame:
     """Every spelling of the contract type, with its display label and its number of rows."""
     spellings = raw.groupBy("nature").agg(F.count("*").alias("row_count"))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.dates import repair_dates
 from tenderflow.functions.numbers import repair_amount, repair_months
 from tenderflow.functions.text import capitalize, clean_description, label_key, normalize_whitespace
@@ -36,13 +37,13 @@ def identified(df: DataFrame) -> DataFrame:
 def select_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Those of `columns` that `df` has, in the order given."""
     present = set(df.columns)
-    return df.select(*(name for name in columns if name in present))
+    return df.selectExpr(*(f"`{name}`" for name in columns if name in present))
 
 
 def repair_values(df: DataFrame, rules: Rules = REPAIRS) -> DataFrame:
     """Apply each rule whose column is present."""
     present = set(df.columns)
-    repaired = {name: rule(F.col(name)) for name, rule in rules.items() if name in present}
+    repaired = {name: on_column(rule, name) for name, rule in rules.items() if name in present}
     return df.withColumns(repaired)
 
 
@@ -58,9 +59,9 @@ def canonicalize_labels(
     """
     into = into or column
     known = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
-    label = F.coalesce(F.try_element_at(known, F.col(into)), capitalize(F.col(into)))
+    label = F.coalesce(F.try_element_at(known, F.col(into)), on_column(capitalize, into))
     # Two projections, so that the key is folded once although the label uses it several times.
-    return df.withColumn(into, label_key(F.col(column))).withColumn(into, label)
+    return df.withColumn(into, on_column(label_key, column)).withColumn(into, label)
 
 
 def clean_values(df: DataFrame) -> DataFrame:

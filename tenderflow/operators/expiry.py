@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions import on_column
 from tenderflow.functions.numbers import is_expiring, repair_months
 from tenderflow.operators.cleaning import clean_full, current_versions, select_present
 from tenderflow.schema import HORIZON_MONTHS, OPPORTUNITY_COLUMNS, ROW_NO
@@ -14,8 +15,8 @@ MONTHS_LEFT = "dureeRestanteMois"
 
 def expiring_within(df: DataFrame, months: float = HORIZON_MONTHS) -> DataFrame:
     """The rows with more than 0 and at most `months` months left, that column as a number."""
-    due = df.where(is_expiring(F.col(MONTHS_LEFT), months))
-    return due.withColumn(MONTHS_LEFT, repair_months(F.col(MONTHS_LEFT)))
+    due = df.where(on_column(is_expiring, MONTHS_LEFT, months))
+    return due.withColumn(MONTHS_LEFT, on_column(repair_months, MONTHS_LEFT))
 
 
 def opportunities(clean: DataFrame, months: float = HORIZON_MONTHS) -> DataFrame:
@@ -34,7 +35,7 @@ def opportunities_in_snapshot(raw: DataFrame, months: float = HORIZON_MONTHS) ->
     payload = [name for name in OPPORTUNITY_COLUMNS if name in set(raw.columns) - {"uid"}]
     slim = (
         current_versions(raw)
-        .withColumn("_due", is_expiring(F.col(MONTHS_LEFT), months))
+        .withColumn("_due", on_column(is_expiring, MONTHS_LEFT, months))
         .selectExpr(*key_columns, *(f"IF(_due, {name}, NULL) AS {name}" for name in payload))
     )
     return opportunities(clean_full(slim), months)

@@ -15,17 +15,13 @@ from tenderflow.sources.scratch import materialize, materialize_and_measure
 
 def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each walk by the walk that starts where it stands; without one, it has arrived."""
-    onward = known.select(
-        F.col("node").alias("reached"),
-        F.struct("reached", "depth", "streak", "arrived").alias("onward"),
-    )
-    unbroken = F.col("streak") == F.col("depth")
-    return lookup_join(walking, onward, ["reached"], spread_by=["node"], how="left").select(
+    onward = known.selectExpr("node AS reached", "struct(reached, depth, streak, arrived) AS onward")
+    return lookup_join(walking, onward, ["reached"], spread_by=["node"], how="left").selectExpr(
         "node",
-        F.coalesce("onward.reached", "reached").alias("reached"),
-        (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-        (F.col("streak") + F.zeroifnull(F.when(unbroken, F.col("onward.streak")))).alias("streak"),
-        F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+        "coalesce(onward.reached, reached) AS reached",
+        "depth + coalesce(onward.depth, 0) AS depth",
+        "streak + if(streak = depth, coalesce(onward.streak, 0), 0) AS streak",
+        "coalesce(onward.arrived, true) AS arrived",
     )
 
 
@@ -36,12 +32,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     per link: `node`, its `root`, the `depth` in steps, the `streak` of marked steps before the
     first unmarked one, and `cyclic`. A walk that runs into a cycle has null for the middle three.
     """
-    first_steps = links.select(
-        "node",
-        F.col("parent").alias("reached"),
-        F.lit(1).cast("bigint").alias("depth"),
-        F.when(F.col("marked"), 1).otherwise(0).cast("bigint").alias("streak"),
-        F.lit(False).alias("arrived"),
+    first_steps = links.selectExpr(
+        "node", "parent AS reached", "1L AS depth", "if(marked, 1L, 0L) AS streak", "false AS arrived"
     )
     walking, finished = materialize(first_steps, "links"), []
     while True:
@@ -67,31 +59,27 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    return edges.groupBy("high").agg(F.min("low")).toDF(name, "least")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    return edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that node's least neighbour."""
     joined = lookup_join(edges, _least_neighbours(edges, "low"), ["low"], ["high"], "left")
-    moved = F.col("least").isNotNull()
     return _distinct_edges(
-        joined.select("high", F.coalesce("least", "low").alias("low"), moved.alias("moved"))
+        joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node's lower neighbours to the least of them."""
     joined = lookup_join(edges, _least_neighbours(edges, "high"), ["high"], ["low"])
-    stays = F.col("low") == F.col("least")
     return _distinct_edges(
-        joined.select(
-            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | ~stays).alias("moved"),
+        joined.selectExpr(
+            "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
         )
     )
 
@@ -102,7 +90,6 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It never adds an edge.
     """
-    edges = materialize(edges, "edges")
     while True:
         edges, tally = materialize_and_measure(
             _small_star(_large_star(edges)), "edges", moved=F.count_if("moved")
@@ -111,32 +98,34 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
             return edges
 
 
-def connected_members(memberships: DataFrame) -> DataFrame:
-    """Unite members that share a group, directly or through any chain of other members.
+def shared_groups(memberships: DataFrame) -> DataFrame:
+    """Of some (group, member) rows, those in a non-null group that has other rows too, stored.
 
-    `memberships` has the columns `group` and `member` and is read several times. A null group
-    links nobody. The result has one row per member, with its component's least member as
-    `component` and the `component_size`. A group becomes a star, never a list of pairs.
+    Each gets its group's `size` and its least member, `centre`. Most groups have one member and
+    link nobody, so all later steps are much smaller. `memberships` is read several times.
     """
-    linking = memberships.where(F.col("group").isNotNull())
-    centres = (
-        linking.groupBy("group")
-        .agg(F.min("member").alias("low"), F.count("*").alias("size"))
+    grouped = memberships.where(F.col("group").isNotNull())
+    groups = (
+        grouped.groupBy("group")
+        .agg(F.count("*").alias("size"), F.min("member").alias("centre"))
         .where("size > 1")
     )
-    edges = (
-        lookup_join(linking, centres, ["group"], spread_by=["member"])
-        .where(F.col("member") != F.col("low"))
-        .select(F.col("member").alias("high"), "low")
-    )
-    stars = _contract_to_stars(edges).select(F.col("high").alias("member"), "low")
-    sizes = stars.groupBy(F.col("low").alias("component")).agg(F.count("*").alias("others"))
-    labelled = (
-        memberships.select("member")
-        .distinct()
-        .join(stars, "member", "left")
-        .select("member", F.coalesce("low", "member").alias("component"))
+    return materialize(lookup_join(grouped, groups, ["group"], ["member"]), "shared-groups")
+
+
+def connected_members(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Unite members that share a group, directly or through any chain of other members.
+
+    `members` lists each `member` once, and `shared` comes from `shared_groups`. Every member gets
+    its component's least member as `component`, and the `component_size`. A group becomes a star
+    around its centre, never a list of pairs.
+    """
+    edges = shared.where("member <> centre").selectExpr("member AS high", "centre AS low")
+    stars = _contract_to_stars(edges).selectExpr("high AS member", "low")
+    sizes = stars.groupBy("low").count().toDF("component", "others")
+    labelled = members.join(stars, "member", "left").selectExpr(
+        "member", "coalesce(low, member) AS component"
     )
-    return lookup_join(labelled, sizes, ["component"], spread_by=["member"], how="left").select(
-        "member", "component", (F.zeroifnull("others") + 1).alias("component_size")
+    return lookup_join(labelled, sizes, ["component"], spread_by=["member"], how="left").selectExpr(
+        "member", "component", "coalesce(others, 0) + 1 AS component_size"
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderflow.operators.sizing import fits_broadcast, shuffle_partitions
+
 # Keys are counted in at least this many hash buckets, and in more on a wide shuffle.
 MIN_BUCKETS = 4096
 BUCKETS_PER_PARTITION = 8
@@ -13,12 +15,6 @@ BUCKETS_PER_PARTITION = 8
 SLICES_PER_PARTITION = 4
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size for `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _slices_per_bucket(facts: DataFrame, bucket: Column, total_slices: int) -> DataFrame:
     """The hash buckets that hold more than one slice's worth of rows, with their slice counts."""
     weight = F.col("count") / F.sum("count").over(Window.partitionBy())
@@ -39,19 +35,22 @@ def salted_join(
     Fewer buckets than `total_slices` can be hot, which bounds what is broadcast, and only the
     lookup rows in those buckets are copied.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions))
+    partitions = shuffle_partitions(facts)
+    key_hash = F.xxhash64(*keys)
+    bucket = F.pmod(key_hash, max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions))
     total_slices = SLICES_PER_PARTITION * partitions
     hot = F.broadcast(_slices_per_bucket(facts, bucket, total_slices))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot_bucket", bucket).join(hot, "_hot_bucket", "left")
-        return marked.withColumn("_salt", salt).drop("_hot_bucket", "_slices")
+        hashed = side.withColumns({"_key_hash": key_hash, "_hot_bucket": bucket})
+        marked = hashed.join(hot, "_hot_bucket", "left").withColumn("_salt", salt)
+        return marked.drop("_hot_bucket", "_slices")
 
     scattered = with_salt(facts, F.pmod(F.xxhash64(*spread_by), slices))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    # The hash comes first because rows sort much faster on a number than on texts that start alike.
+    return scattered.join(copied, ["_key_hash", *keys, "_salt"], how).drop("_key_hash", "_salt")
 
 
 def lookup_join(
@@ -65,8 +64,8 @@ def lookup_join(
 
     A small lookup is broadcast; a large one gets a salted shuffle join. `spread_by` names columns
     of `facts` that differ between the rows of one key. Salts come from them and not from chance,
-    so a task that runs again sends its rows to the same place. To match null keys with each
-    other, join on a struct that holds them.
+    so a task that runs again sends its rows to the same place. Keys must have the same type on
+    both sides. To match null keys with each other, join on a struct that holds them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup rows that are copied.")

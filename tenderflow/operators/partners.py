@@ -56,20 +56,20 @@ def _partners_elsewhere(memberships: DataFrame, crowd_lists: DataFrame) -> DataF
 
 
 def count_partners(
-    memberships: DataFrame, small_group_size: int = SMALL_GROUP_SIZE, max_crowds: int = MAX_CROWDS
+    shared: DataFrame, small_group_size: int = SMALL_GROUP_SIZE, max_crowds: int = MAX_CROWDS
 ) -> DataFrame:
-    """(member, partners) for every member with a partner, from distinct (group, member) rows."""
-    shared = materialize(memberships.groupBy("group").count().where("count > 1"), "groups")
-    large = shared.where(F.col("count") > small_group_size)
-    crowds = F.broadcast(top_rows(large, [F.desc("count"), "group"], max_crowds))
+    """(member, partners) for everyone in the `shared_groups` of distinct memberships."""
+    large = shared.where((F.col("size") > small_group_size) & (F.col("member") == F.col("centre")))
+    ranked = top_rows(large, [F.desc("size"), "group"], max_crowds)
+    crowds = F.broadcast(ranked.select("group", "position"))
+    memberships = shared.select("group", "member")
     crowd_lists = materialize(
         memberships.join(crowds, "group")
         .groupBy("member")
         .agg(F.sort_array(F.collect_list("position")).alias("crowds")),
         "crowds",
     )
-    small_groups = shared.join(crowds, "group", "left_anti").select("group")
-    in_small_groups = lookup_join(memberships, small_groups, ["group"], ["member"], "left_semi")
+    in_small_groups = memberships.join(crowds, "group", "left_anti")
     return (
         _partners_in_crowds(crowd_lists)
         .unionByName(_partners_elsewhere(in_small_groups, crowd_lists))

@@ -32,17 +32,14 @@ EXAMPLE_COLUMNS = ("uid", "objet", "acheteur_nom", "montant", "dureeMois", "dure
 DISTRIBUTION_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def _column(name: str) -> Column:
-    """A column by its stored name, which may hold dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def _present_values(df: DataFrame) -> dict[str, Column]:
+    """Each column, whatever its name, with NaN as null and -0.0 as 0.0."""
 
+    def present(name: str, kind: str) -> Column:
+        quoted = "`" + name.replace("`", "``") + "`"
+        return F.expr(f"nanvl({quoted}, NULL) + 0D" if kind in ("float", "double") else quoted)
 
-def _present_values(df: DataFrame) -> dict[str, Column]:
-    """Each column with NaN as null and -0.0 as 0.0."""
-    return {
-        name: nan_to_null(_column(name)) + 0.0 if kind in ("float", "double") else _column(name)
-        for name, kind in df.dtypes
-    }
+    return {name: present(name, kind) for name, kind in df.dtypes}
 
 
 def _named(measures: Mapping[str, Column]) -> Iterable[Column]:
@@ -147,8 +144,13 @@ def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def preview_rows(df: DataFrame, n: int = 3) -> DataFrame:
-    """The first `n` rows in published order."""
-    return df.orderBy(ROW_NO).limit(n)
+    """The first `n` rows in published order.
+
+    The last position wanted is found from that one column. The scan of whole rows can then skip
+    every row group that starts later.
+    """
+    last = df.select(ROW_NO).orderBy(ROW_NO).limit(n).agg(F.max(ROW_NO)).scalar()
+    return df.where(F.col(ROW_NO) <= last).orderBy(ROW_NO).limit(n)
 
 
 def _freshness(df: DataFrame, columns: Mapping[str, str]) -> dict[str, Column]:

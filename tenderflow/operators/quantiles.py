@@ -5,71 +5,64 @@ Here a histogram first finds the narrow buckets in which the wanted ranks fall,
 distinct values of those buckets are sorted.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets per unit of log(1 + |value|): each is 0.025% wide, and amounts fill at most 85,000.
-BUCKETS_PER_LOG_UNIT = 4096
-_LOG_OF_INFINITY = 710.0
+from tenderflow.operators.sizing import shuffle_partitions
 
+# Buckets per unit of log(1 + |value|). A wider shuffle gets as many as it has partitions, so that
+# a bucket stays smaller than a partition as the data and the cluster grow.
+MIN_RESOLUTION = 128
+_LOG_OF_INFINITY = 710
 
-def _bucket(value: Column) -> Column:
-    """A whole number that never decreases as the value grows; null for null."""
-    magnitude = F.least(F.log1p(F.abs(value)), F.lit(_LOG_OF_INFINITY))
-    return F.floor(F.signum(value) * magnitude * BUCKETS_PER_LOG_UNIT)
 
+def _rank(level: float) -> str:
+    """The 0-based, possibly fractional rank of a quantile among its group's values."""
+    return f"((valued_rows - 1) * {float(level)!r}D)"
 
-def _rank(level: float) -> Column:
-    """The 0-based, possibly fractional rank of a quantile among the group's values."""
-    return (F.col("valued_rows") - 1) * level
 
+def _holds(rank: str, first: str, size: str) -> str:
+    return f"({first} <= {rank} AND {rank} < {first} + {size})"
 
-def _holds(rank: Column, first: str, size: str) -> Column:
-    return (F.col(first) <= rank) & (rank < F.col(first) + F.col(size))
 
-
-def _wanted_buckets(by_value: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+def _wanted_buckets(by_value: DataFrame, levels: Iterable[float]) -> DataFrame:
     """Per group, its totals and at most two buckets per level, each with its first rank.
 
     The bucket of nulls is kept too, so that a group without any value is not lost.
     """
-    group = Window.partitionBy(*keys).orderBy("_bucket")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    size = F.when(F.col("_bucket").isNotNull(), F.col("_rows")).otherwise(0)
-    ranks = [bound(_rank(level)) for level in levels for bound in (F.floor, F.ceil)]
-    is_wanted = reduce(or_, (_holds(rank, "_bucket_rank", "_size") for rank in ranks))
+    in_order = "PARTITION BY _group ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
+    so_far, whole = f"({in_order} AND CURRENT ROW)", f"({in_order} AND UNBOUNDED FOLLOWING)"
+    ranks = [f"{bound}({_rank(level)})" for level in levels for bound in ("floor", "ceil")]
+    is_wanted = " OR ".join(_holds(rank, "_bucket_rank", "_size") for rank in ranks)
     return (
-        by_value.groupBy(*keys, "_bucket")
+        by_value.groupBy("_group", "_bucket")
         .agg(
-            F.sum("_copies").alias("_rows"),
-            F.sum(F.col("_value") * F.col("_copies")).alias("_sum"),
+            F.expr("sum(_copies) AS _rows"),
+            F.expr("if(_bucket IS NULL, 0, sum(_copies)) AS _size"),
+            F.expr("sum(_value * _copies) AS _sum"),
         )
-        .select(
-            *keys,
-            "_bucket",
-            size.alias("_size"),
-            (F.sum(size).over(so_far) - size).alias("_bucket_rank"),
-            F.sum("_rows").over(whole).alias("rows"),
-            F.sum(size).over(whole).alias("valued_rows"),
-            F.sum("_sum").over(whole).alias("total"),
+        .selectExpr(
+            "struct(_bucket, _group) AS _slot",
+            "_size",
+            f"sum(_size) OVER {so_far} - _size AS _bucket_rank",
+            f"sum(_rows) OVER {whole} AS rows",
+            f"sum(_size) OVER {whole} AS valued_rows",
+            f"sum(_sum) OVER {whole} AS total",
         )
-        .where(is_wanted | F.col("_bucket").isNull())
+        .where(f"_size = 0 OR {is_wanted}")
     )
 
 
-def _interpolate(level: float) -> Column:
+def _interpolated(level: float) -> str:
     rank = _rank(level)
     lower, upper = (
-        F.max(F.when(_holds(bound(rank), "_value_rank", "_copies"), F.col("_value")))
-        for bound in (F.floor, F.ceil)
+        f"max(if({_holds(f'{bound}({rank})', '_value_rank', '_copies')}, _value, NULL))"
+        for bound in ("floor", "ceil")
     )
-    fraction = F.max(rank - F.floor(rank))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * fraction)
+    between = f"{lower} + ({upper} - {lower}) * max({rank} - floor({rank}))"
+    return f"if({lower} = {upper}, {lower}, {between})"
 
 
 def exact_quantiles(
@@ -79,31 +72,29 @@ def exact_quantiles(
 
     Returns the keys, `rows` (all rows), `valued_rows` and `total` (count and sum of the non-null
     values) and one column per entry of `levels`. Null keys form groups like any other. Without
-    keys there is always exactly one row. The input is read once.
+    keys there is always exactly one row.
+
+    The input is read once, and equal values are counted before they are shuffled.
     """
+    resolution = max(MIN_RESOLUTION, shuffle_partitions(df))
+    bucket = f"floor(sign(_value) * least(log1p(abs(_value)), {_LOG_OF_INFINITY}) * {resolution})"
     by_value = (
         df.groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_bucket", _bucket(F.col("_value")))
+        .agg(F.expr("count(*) AS _copies"))
+        .select("*", F.struct(*keys).alias("_group"), F.expr(f"{bucket} AS _bucket"))
     )
-    slot = F.struct(*keys, "_bucket").alias("_slot")
-    wanted = _wanted_buckets(by_value, keys, list(levels.values())).select(
-        slot, "_bucket_rank", "rows", "valued_rows", "total"
+    wanted = _wanted_buckets(by_value, levels.values())
+    candidates = by_value.selectExpr("*", "struct(_bucket, _group) AS _slot").join(
+        wanted if keys else F.broadcast(wanted), "_slot"
     )
-    if keys:
-        candidates = by_value.select("*", slot).join(wanted, "_slot").repartition(*keys)
-    else:
-        candidates = by_value.select("*", slot).join(F.broadcast(wanted), "_slot").repartition(1)
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
-    value_rank = F.col("_bucket_rank") + F.sum("_copies").over(in_bucket) - F.col("_copies")
+    earlier = "sum(_copies) OVER (PARTITION BY _slot ORDER BY _value) - _copies"
     return (
-        candidates.withColumn("_value_rank", value_rank)
+        candidates.selectExpr("*", f"_bucket_rank + {earlier} AS _value_rank")
         .groupBy(*keys)
         .agg(
-            F.coalesce(F.max("rows"), F.lit(0)).alias("rows"),
-            F.coalesce(F.max("valued_rows"), F.lit(0)).alias("valued_rows"),
-            F.max("total").alias("total"),
-            *(_interpolate(level).alias(name) for name, level in levels.items()),
+            F.expr("coalesce(max(rows), 0) AS rows"),
+            F.expr("coalesce(max(valued_rows), 0) AS valued_rows"),
+            F.expr("max(total) AS total"),
+            *(F.expr(_interpolated(level)).alias(name) for name, level in levels.items()),
         )
     )

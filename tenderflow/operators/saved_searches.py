@@ -31,11 +31,11 @@ def checked_searches(searches: DataFrame) -> DataFrame:
     return trimmed.withColumn("valid", is_valid_keyword(F.col("keyword")))
 
 
-def _subscriptions(valid_searches: DataFrame) -> DataFrame:
+def _subscriptions(searches: DataFrame) -> DataFrame:
     """One row per search and area that it watches."""
     chosen = F.array_distinct(F.transform("departments", _area))
     areas = F.when(F.array_size("departments") > 0, chosen).otherwise(F.lit([_EVERYWHERE]))
-    return valid_searches.select(
+    return searches.select(
         "search_id",
         F.col("keyword").alias("_keyword"),
         F.explode(areas).alias("_area"),
@@ -61,23 +61,25 @@ def match_searches(
     join is on the area alone and each search's keyword is tested on the rows of its areas. A
     search with an invalid keyword finds nothing. `opportunities` may be a stream.
     """
-    valid = checked_searches(searches).where("valid")
-    keywords = [row[0] for row in valid.select("keyword").distinct().take(max_inline_keywords + 1)]
+    checked = checked_searches(searches)
+    valid_keywords = checked.where("valid").select("keyword").distinct()
+    keywords = [row.keyword for row in valid_keywords.take(max_inline_keywords + 1)]
     max_months, min_amount = F.col("_max_months"), F.col("_min_amount")
     passes = (max_months.isNull() | (F.col(MONTHS_LEFT) <= max_months)) & (
         min_amount.isNull() | (min_amount <= 0) | (F.col("montant") >= min_amount)
     )
     if len(keywords) <= max_inline_keywords:
-        keys = ["_keyword", "_area"]
+        keys, subscriptions = ["_keyword", "_area"], _subscriptions(checked)
         probes = opportunities.withColumn("_keyword", F.explode(_keywords_found(keywords)))
     else:
-        keys, probes = ["_area"], opportunities
+        keys, subscriptions = ["_area"], _subscriptions(checked.where("valid"))
+        probes = opportunities
         pattern = F.concat(F.lit(KEYWORD_FLAGS), "_keyword")
         passes &= (F.col("_keyword") == "") | F.regexp_like("objet", pattern)
 
     areas = F.array(_area(F.col(DEPARTMENT)), F.lit(_EVERYWHERE))
     probes = probes.withColumn("_area", F.explode(areas))
-    joined = lookup_join(probes, _subscriptions(valid), keys, spread_by=["uid"])
+    joined = lookup_join(probes, subscriptions, keys, spread_by=["uid"])
     return joined.where(passes).select("search_id", *opportunities.columns)
 
 

@@ -15,7 +15,7 @@ So no better match is ever overlooked by `slack` or more.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.operators.joins import salted_join
+from tenderflow.operators.joins import lookup_join, salted_join
 from tenderflow.operators.ranking import first_per_group
 from tenderflow.sources.scratch import materialize
 
@@ -74,29 +74,43 @@ def _best(scored: DataFrame) -> DataFrame:
     return first_per_group(scored, ["id"], [F.desc("similarity"), "match_id"])
 
 
+def _first_guesses(queries: DataFrame, postings: DataFrame, floor: Column) -> DataFrame:
+    """Each query's best among the shortest corpus set of every run that it has."""
+    shortest = first_per_group(_runs(postings), ["run", "block"], [F.size("words"), "id"])
+    probes = _runs(_prefixes(queries, floor))
+    return _best(_scored(_join(probes, _as_matches(shortest), ["run", "block"])))
+
+
+def _challengers(queries: DataFrame, postings: DataFrame) -> DataFrame:
+    """Every corpus set that the filters cannot rule out from reaching a query's `goal`, scored."""
+    most_shared = F.least(F.size("words") - F.col("index"), F.size("theirs") - F.col("their_index"))
+    pairs = _join(_prefixes(queries, F.col("goal")), _as_matches(postings), ["word", "block"])
+    return _scored(pairs.where(_jaccard(most_shared) >= F.col("goal") - _EPSILON))
+
+
 def nearest_sets(sets: DataFrame, min_similarity: float, slack: float) -> DataFrame:
-    """Match each query set to a corpus set of its block: (`id`, `match_id`, true `similarity`).
+    """The queries that find a corpus set in their block, with its `match_id` and `similarity`.
+
+    `sets` is read several times. It has the columns `block`, `in_corpus` (false for a query), a
+    unique `id`, and `words`, a sorted array without repeats. Equal sets are searched as one.
 
-    `sets` has the columns `block`, `in_corpus` (false for a query), a unique `id`, and `words`, an
-    array without repeats. Matches below `min_similarity` are left out. A query whose best match
-    reaches `min_similarity + slack` always gets one that is less than `slack` below that best;
-    with a slack of 0 the search is exact.
+    Matches below `min_similarity` are left out. A query whose best match reaches `min_similarity
+    + slack` always gets one that is less than `slack` below that best. With a slack of 0 the
+    search is exact.
     """
-    ordered = materialize(_rarest_first(sets), "word-sets")
+    alike = [F.xxhash64("words"), "block", "in_corpus", "words"]
+    distinct = first_per_group(sets, alike, ["id"]).select("block", "in_corpus", "id", "words")
+    ordered = materialize(_rarest_first(materialize(distinct, "word-sets")), "word-sets")
+
     floor = F.lit(min_similarity + slack)
     queries = ordered.where("NOT in_corpus").drop("in_corpus")
     postings = _prefixes(ordered.where("in_corpus").drop("in_corpus"), floor)
-
-    shortest = first_per_group(_runs(postings), ["run", "block"], [F.size("words"), "id"])
-    guessed = _join(_runs(_prefixes(queries, floor)), _as_matches(shortest), ["run", "block"])
-    guesses = materialize(_best(_scored(guessed)), "first-guesses")
-
-    to_reach = F.greatest(floor, F.col("similarity") + slack)
-    open_queries = queries.join(guesses, "id", "left").select(*queries.columns, to_reach.alias("goal"))
-    most_shared = F.least(F.size("words") - F.col("index"), F.size("theirs") - F.col("their_index"))
-    challengers = _join(
-        _prefixes(open_queries, F.col("goal")), _as_matches(postings), ["word", "block"]
-    ).where(_jaccard(most_shared) >= F.col("goal") - _EPSILON)
-
-    found = _scored(challengers).unionByName(guesses)
-    return _best(found.where(F.col("similarity") >= min_similarity))
+    guesses = materialize(_first_guesses(queries, postings, floor), "first-guesses")
+    goal = F.greatest(floor, F.col("similarity") + slack).alias("goal")
+    with_goals = queries.join(guesses, "id", "left").select(*queries.columns, goal)
+    found = _challengers(with_goals, postings).unionByName(guesses)
+    best = _best(found.where(F.col("similarity") >= min_similarity))
+
+    answers = queries.join(best, "id").withColumn("words", F.sort_array("words")).drop("id")
+    asked = sets.where("NOT in_corpus")
+    return lookup_join(asked, materialize(answers, "matches"), ["block", "words"], ["id"])

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.functions import accents
-from tenderflow.functions.text import clean_description, normalize_whitespace
 from tenderflow.jobs import clean, ingest
 from tenderflow.operators import auditing, cleaning
 from tenderflow.plans import tables
@@ -48,19 +46,12 @@ def repair_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's description with tidy white space, and with its tags removed as well."""
-    text = F.col("objet")
-    return tables.raw(spark, data_dir).select(
-        ROW_NO, normalize_whitespace(text).alias("spaced"), clean_description(text).alias("cleaned")
-    )
+    return auditing.description_repairs(tables.raw(spark, data_dir))
 
 
 def fold_accents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's description and buyer name without accents."""
-    return tables.raw(spark, data_dir).select(
-        ROW_NO,
-        accents.fold_accents(F.col("objet")).alias("folded_objet"),
-        accents.fold_accents(F.col("acheteur_nom")).alias("folded_buyer"),
-    )
+    return auditing.folded_texts(tables.raw(spark, data_dir))
 
 
 def canonical_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:

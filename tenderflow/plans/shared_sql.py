@@ -164,3 +164,10 @@ SEARCH_FINDS = """
          OR o.montant >= s.min_amount)
     AND (s.pattern = '' OR try(regexp_matches(o.objet, '(?i)' || s.pattern)))
 """
+
+# Every message that may raise an alert, with the search that it matches.
+MATCHING_MESSAGES = f"""
+    SELECT search_id, uid, message_id
+    FROM (SELECT * FROM {MESSAGES} WHERE donneesActuelles AND {IS_DUE}) o
+    JOIN {SEARCHES} s ON {SEARCH_FINDS}
+"""

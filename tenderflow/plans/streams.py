@@ -1,11 +1,8 @@
 """Queries that run a streaming job until it has caught up, and return what it has stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.plans import tables
-from tenderflow.session import run_together
 from tenderflow.sources.landing import land_snapshot
 from tenderflow.sources.scratch import new_folder
 from tenderflow.streaming.alerts import alert_searches
@@ -20,11 +17,8 @@ def stream_nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both snapshots, let the watcher take them, and return its history of refreshes."""
     landing = new_folder(spark, "landing")
     days = {tables.PRIOR_SNAPSHOT: tables.PRIOR_SNAPSHOT_DAY, tables.SNAPSHOT: tables.SNAPSHOT_DAY}
-    arrivals = (
-        partial(land_snapshot, spark, tables.path(data_dir, name), landing, day)
-        for name, day in days.items()
-    )
-    run_together(spark, *arrivals)
+    for name, day in days.items():
+        land_snapshot(spark, tables.path(data_dir, name), landing, day)
     return watch_landing(spark, landing, new_folder(spark, "published")).select(
         "snapshot_day", "lignes_brutes", "marches_propres", "opportunites_12_mois", "is_published"
     )

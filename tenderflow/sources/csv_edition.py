@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from tenderflow.functions.numbers import coerce_numeric
+from tenderflow.operators.sizing import spread_if_small
+from tenderflow.schema import ROW_NO
 
 RECORD_SCHEMA = StructType(
     [
@@ -48,20 +50,22 @@ def _typed(written: Column, field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def parse_records(
+def split_records(
     records: DataFrame, column: str = "csv_text", schema: StructType = RECORD_SCHEMA
-) -> DataFrame:
-    """Add `accepted` and the fields of `schema` to each record.
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted records with the fields of `schema` in place of `column`, and the rejected.
 
     A record is accepted if it has exactly those fields and its flags are booleans or empty. Empty
-    fields and unreadable numbers are null, as are all the fields of a rejected record.
+    fields and unreadable numbers become null.
     """
     text = F.col(column)
-    accepted = F.coalesce(text.rlike(_record_pattern(schema)), F.lit(False))
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    return (
-        records.withColumn("accepted", accepted)
-        .withColumn("_fields", F.when(F.col("accepted"), fields))
+    is_accepted = F.coalesce(text.rlike(_record_pattern(schema)), F.lit(False))
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    fields = F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ","))
+    accepted = (
+        spread_if_small(records.where(is_accepted), ROW_NO)
+        .withColumn("_fields", fields)
         .select("*", *(_typed(F.get("_fields", i), field) for i, field in enumerate(schema)))
-        .drop("_fields")
+        .drop("_fields", column)
     )
+    return accepted, records.where(~is_accepted)

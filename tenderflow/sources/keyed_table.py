@@ -48,12 +48,14 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str | None = None,
         precedence: Order = (),
+        merge_factor: int = MERGE_FACTOR,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._precedence = [*precedence, F.desc(_COMMIT)]
+        self._merge_factor = merge_factor
 
     def last_commit(self) -> int | None:
         """The number of the latest finished commit, if there is one."""
@@ -75,12 +77,12 @@ class KeyedTable:
         self.schema = self.schema or rows.schema
         stamp = F.lit(number).cast("bigint").alias(_COMMIT)
         self._write_once(_Span(number, number), rows.select(*self.schema.names, stamp))
-        width = MERGE_FACTOR
+        width = self._merge_factor
         while number and number % width == 0:
             merged = _Span(number - width + 1, number)
             parts = [span for span in self._live(number + 1) if span.first >= merged.first]
             self._write_once(merged, self._winners(self._scan(parts)))
-            width *= MERGE_FACTOR
+            width *= self._merge_factor
         return self._scan([_Span(number, number)]).drop(_COMMIT)
 
     def superseded_folders(self) -> list[str]:

@@ -1,7 +1,7 @@
-"""The landing folder, where each day's snapshot arrives.
+"""The landing folder, where each day's snapshot is announced.
 
-`DAY.parquet` is the snapshot, as one file or many. The note `DAY.landed` is written after it, and
-a snapshot without its note is taken to be still on its way.
+The note `DAY.landed` is written once a snapshot is complete, and holds its path. An empty note
+stands for `DAY.parquet` beside it. A snapshot without a note is taken to be still on its way.
 """
 
 from datetime import date
@@ -9,33 +9,29 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tenderflow.errors import InputError
+from tenderflow.schema import REFRESH_REQUIRES
 from tenderflow.sources import files
-from tenderflow.sources.sinks import sink_parquet
-from tenderflow.sources.snapshots import scan_snapshot
+from tenderflow.sources.snapshots import scan_table
 
-NOTE_PATTERN = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].landed"
+NOTE_SUFFIX = ".landed"
+NOTE_PATTERN = f"[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]{NOTE_SUFFIX}"
 
 
-def snapshot_path(landing_dir: str, day: date) -> str:
-    """Where the snapshot of `day` lands."""
-    return files.join(landing_dir, f"{day.isoformat()}.parquet")
+def noted_day(note: str) -> date:
+    """The day that the note at this path stands for."""
+    return date.fromisoformat(files.name(note).removesuffix(NOTE_SUFFIX))
 
 
-def noted_day(note_path: str) -> date:
-    """The day that a landing note stands for."""
-    return date.fromisoformat(note_path.rpartition("/")[2].removesuffix(".landed"))
+def noted_snapshot(spark: SparkSession, note: str) -> str:
+    """The path of the snapshot that a note announces."""
+    return files.read_text(spark, note).strip() or note.removesuffix(NOTE_SUFFIX) + ".parquet"
 
 
-def mark_landed(spark: SparkSession, landing_dir: str, day: date) -> None:
-    """Declare the snapshot of `day` complete."""
-    note = files.join(landing_dir, f"{day.isoformat()}.landed")
-    files.write_text(spark, note, snapshot_path(landing_dir, day) + "\n")
-
-
-def land_snapshot(spark: SparkSession, source: str, landing_dir: str, day: date) -> None:
-    """Copy a downloaded snapshot into the landing folder, noting each row's position."""
-    sink_parquet(scan_snapshot(spark, source), snapshot_path(landing_dir, day))
-    mark_landed(spark, landing_dir, day)
+def land_snapshot(spark: SparkSession, snapshot: str, landing_dir: str, day: date) -> None:
+    """Announce a snapshot as that of `day`, once it is whole and fit to refresh. Nothing is copied."""
+    scan_table(spark, snapshot, "Snapshot", REFRESH_REQUIRES)
+    note = files.join(landing_dir, f"{day}{NOTE_SUFFIX}")
+    files.write_text(spark, note, files.qualified(spark, snapshot) + "\n")
 
 
 def latest_snapshot(spark: SparkSession, landing_dir: str) -> str:
@@ -43,4 +39,4 @@ def latest_snapshot(spark: SparkSession, landing_dir: str) -> str:
     notes = files.find(spark, landing_dir, NOTE_PATTERN)
     if not notes:
         raise InputError(f"No snapshot has landed in {landing_dir}")
-    return snapshot_path(landing_dir, max(map(noted_day, notes)))
+    return noted_snapshot(spark, max(notes, key=noted_day))

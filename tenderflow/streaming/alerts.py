@@ -12,8 +12,10 @@ from tenderflow.operators.expiry import expiring_within
 from tenderflow.operators.saved_searches import match_searches
 from tenderflow.sources import files
 from tenderflow.sources.published import no_rows
+from tenderflow.sources.sinks import sink_parquet
 from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
 
+LOG_FOLDER = "alerts"
 ALERT_SCHEMA = "search_id bigint, uid string, message_id bigint, alerted_at timestamp, batch bigint"
 
 # The pairs already alerted are remembered for ever, so they are kept on disk and not on the heap.
@@ -62,7 +64,7 @@ def first_matches(feed: DataFrame, searches: DataFrame) -> DataFrame:
 
 def alert_log(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every alert raised so far."""
-    log = files.join(output_dir, "alerts")
+    log = files.join(output_dir, LOG_FOLDER)
     if not files.exists(spark, log):
         return no_rows(spark, ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(log)
@@ -77,7 +79,7 @@ def alert_searches(
     """
 
     def append(alerts: DataFrame, batch: int) -> None:
-        alerts.write.mode("overwrite").parquet(files.join(output_dir, "alerts", f"batch={batch}"))
+        sink_parquet(alerts, files.join(output_dir, LOG_FOLDER, f"batch={batch}"))
 
     new_alerts = first_matches(read_feed(spark, feed, pace), scan_saved_searches(spark, searches))
     with _state_on_disk(spark):

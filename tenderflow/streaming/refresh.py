@@ -10,7 +10,7 @@ from tenderflow.operators.cleaning import clean_full
 from tenderflow.operators.expiry import opportunities, run_summary
 from tenderflow.schema import REFRESH_REQUIRES, RUN_SUMMARY_SCHEMA
 from tenderflow.sources import files
-from tenderflow.sources.landing import NOTE_PATTERN, noted_day, snapshot_path
+from tenderflow.sources.landing import NOTE_PATTERN, noted_day, noted_snapshot
 from tenderflow.sources.published import no_rows
 from tenderflow.sources.sinks import sink_run_summary
 from tenderflow.sources.snapshots import scan_snapshot
@@ -22,7 +22,7 @@ HISTORY_SCHEMA = f"snapshot_day date, {RUN_SUMMARY_SCHEMA}"
 
 def _days_done(spark: SparkSession, output_dir: str) -> set[date]:
     entries = files.find(spark, files.join(output_dir, HISTORY_FOLDER), "[0-9]*.json")
-    return {date.fromisoformat(path.rpartition("/")[2].removesuffix(".json")) for path in entries}
+    return {date.fromisoformat(files.name(path).removesuffix(".json")) for path in entries}
 
 
 def _summary_without_publishing(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -31,12 +31,12 @@ def _summary_without_publishing(spark: SparkSession, snapshot: str) -> DataFrame
     return run_summary(raw, clean, opportunities(clean), datetime.now(UTC))
 
 
-def _take_snapshot(spark: SparkSession, landing_dir: str, output_dir: str, day: date) -> None:
+def _take_snapshot(spark: SparkSession, note: str, output_dir: str) -> None:
     """Publish a day's snapshot unless a newer one is out, then enter it in the history."""
-    done = _days_done(spark, output_dir)
+    day, done = noted_day(note), _days_done(spark, output_dir)
     if day in done:
         return
-    snapshot = snapshot_path(landing_dir, day)
+    snapshot = noted_snapshot(spark, note)
     if all(day > other for other in done):
         summary = refresh(spark, snapshot, output_dir)
     else:
@@ -65,9 +65,9 @@ def watch_landing(
     """
 
     def take(notes: DataFrame, _: int) -> None:
-        days = {noted_day(note.path) for note in notes.take(pace.files_per_batch)}
-        for day in sorted(days, reverse=True):
-            _take_snapshot(spark, landing_dir, output_dir, day)
+        paths = [note.path for note in notes.take(pace.files_per_batch)]
+        for path in sorted(paths, key=noted_day, reverse=True):
+            _take_snapshot(spark, path, output_dir)
 
     notes = (
         spark.readStream.format("binaryFile")

@@ -1,10 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tenderflow.plans.catalog import named_queries
 from tenderflow.session import build_session
 from tenderflow.sources import scratch
+from tests import made_up
+from tests.support import Outcome
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +18,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(scratch.CHECKPOINT_SETTING, None):
-        session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     scratch.clear()
 
@@ -47,3 +51,53 @@ def settings(spark):
 def no_broadcast(settings):
     """Plan joins as if every table were large."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    """Tables of odd rows, each split over three files."""
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables(), parts=3)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    """Tables without any row."""
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    """The sample tables at a scale that is large enough to train on."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def outcomes(spark, request, sample_dir, odd_dir, empty_dir):
+    """The results of the named queries that the selected tests examine, worked out side by side.
+
+    The odd tables are run without broadcasts and far from UTC, which exercises the plans meant for
+    large data and shows that nothing depends on the session's time zone.
+    """
+    large_data_session = spark.newSession()
+    large_data_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large_data_session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    setups = {
+        "sample": (spark, sample_dir),
+        "odd": (large_data_session, odd_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
+
+    def run(name: str, tables: str) -> Outcome:
+        session, folder = setups[tables]
+        return Outcome(named_queries()[name](session, str(folder)).toArrow(), folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        specs = (getattr(item, "callspec", None) for item in request.session.items)
+        wanted = dict.fromkeys(s.params["outcome"] for s in specs if s and "outcome" in s.params)
+        return {key: pool.submit(run, *key) for key in wanted}
+
+
+@pytest.fixture
+def outcome(request, outcomes) -> Outcome:
+    """The result that the test's `results_of` decorator asks for."""
+    return outcomes[request.param].result()

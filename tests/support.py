@@ -1,18 +1,45 @@
 """Helpers shared by the tests."""
 
-import importlib
+import importlib.util
 import math
 import re
 import unicodedata
+from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tenderflow.plans.catalog import named_queries
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_after(owner, name: str):
+    """A context in which the function `owner.name` does its work and then stops the job."""
+    work = getattr(owner, name)
+
+    def work_then_stop(*args, **kwargs):
+        work(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, name, work_then_stop)
+
+
+def table_of(spark: SparkSession, records: list[tuple], layout: str) -> DataFrame:
+    """Tuples as a DataFrame whose size the planner knows."""
+    schema = to_arrow_schema(StructType.fromDDL(layout))
+    named = [dict(zip(schema.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
@@ -69,15 +96,37 @@ def statements() -> dict[str, str]:
     return {name: statement for name, statement in found.items() if statement}
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
+def tuples(table: pa.Table) -> list[tuple]:
+    """An Arrow table's rows."""
     return list(zip(*(values.to_pylist() for values in table.columns)))
 
 
-def assert_matches_sql(df: DataFrame, statement: str, data_dir: Path | str, ordered=False) -> None:
-    """Compare a result with a DuckDB statement's: names, types and rows."""
-    actual, expected = df.toArrow(), pa.table(database(data_dir).sql(statement))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(_tuples(actual), _tuples(expected), ordered)
+@dataclass(frozen=True)
+class Outcome:
+    """A named query's result, and the folder of tables that it came from."""
+
+    table: pa.Table
+    data_dir: Path
+
+    @property
+    def rows(self) -> list[tuple]:
+        return tuples(self.table)
+
+    def sql(self, statement: str) -> list[tuple]:
+        return database(self.data_dir).sql(statement).fetchall()
+
+    def assert_matches_sql(self, statement: str, ordered: bool = False) -> None:
+        """Compare with a DuckDB statement's names, types and rows."""
+        expected = pa.table(database(self.data_dir).sql(statement))
+        assert self.table.schema.names == expected.schema.names
+        assert self.table.schema.types == expected.schema.types
+        assert_same_rows(self.rows, tuples(expected), ordered)
+
+
+def results_of(*names: str, on: tuple[str, ...] = ("sample", "odd", "empty")):
+    """Run a test once for each named query and set of tables, with the result as `outcome`."""
+    cases = [(name, tables) for name in names for tables in on]
+    return pytest.mark.parametrize("outcome", cases, ids="-".join, indirect=True)
 
 
 def fold(text: str | None) -> str:

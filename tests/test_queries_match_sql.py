@@ -1,9 +1,7 @@
 """Every named query that has SQL beside it gives the same columns, types and rows."""
 
-import pytest
-
 from tenderflow.plans.catalog import named_queries
-from tests.support import assert_matches_sql, statements
+from tests.support import results_of, statements
 
 STATEMENTS = statements()
 
@@ -20,11 +18,12 @@ ORDERED = {
 }
 
 
-def check(spark, name, data_dir):
-    result = named_queries()[name](spark, str(data_dir))
-    assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in ORDERED)
+@results_of(*STATEMENTS)
+def test_query_matches_sql(outcome, request):
+    name, _ = request.node.callspec.params["outcome"]
+    outcome.assert_matches_sql(STATEMENTS[name], ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+@results_of(*(name for name in named_queries() if name != "description_themes"), on=("sample", "odd"))
+def test_tables_give_the_query_something_to_find(outcome):
+    assert outcome.table.num_rows > 0
