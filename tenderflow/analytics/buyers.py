@@ -27,6 +27,7 @@ def buyer_openness(contracts: DataFrame) -> DataFrame:
         "single_bid_share": F.when(bids >= 1, bids == 1),
     }
     won = F.when(F.col("titulaire_id").isNotNull(), F.col("montant"))
+    shares = (F.try_divide(F.sum(f"{name}_yes"), F.sum(f"{name}_of")).alias(name) for name in signs)
     return (
         contracts.dropna(subset=["acheteur_id"])
         .groupBy("acheteur_id", "titulaire_id")
@@ -39,7 +40,7 @@ def buyer_openness(contracts: DataFrame) -> DataFrame:
         .groupBy("acheteur_id")
         .agg(
             F.sum("contracts").alias("contracts"),
-            *(F.try_divide(F.sum(f"{name}_yes"), F.sum(f"{name}_of")).alias(name) for name in signs),
+            *shares,
             (F.sum(F.col("won") ** 2) / F.sum("won") ** 2).alias("concentration"),
         )
     )
@@ -58,7 +59,8 @@ def buyer_quality_scorecard(raw: DataFrame) -> DataFrame:
         F.count_if(is_out_of_range(F.col("montant"))).alias("out_of_range_amounts"),
         F.count_if(coerce_numeric(F.col("dureeRestanteMois")).isNull()).alias("missing_months"),
     )
-    published, awarded = map(repair_dates, map(F.col, ("datePublicationDonnees", "dateNotification")))
+    published = on_column(repair_dates, "datePublicationDonnees")
+    awarded = on_column(repair_dates, "dateNotification")
     delays = contracts.where(F.col("modification_id") == 0).select(
         "buyer", F.datediff(published, awarded).alias("days")
     )

@@ -71,7 +71,9 @@ def incumbent_exposure(raw: DataFrame, firms: DataFrame) -> DataFrame:
         )
     )
     names = firms.select(F.col("siret").alias("titulaire_id"), "firm_name")
-    return exposure.join(names, "titulaire_id", "left").select(*names.columns, *exposure.columns[1:])
+    return exposure.join(names, "titulaire_id", "left").select(
+        "titulaire_id", "firm_name", "running", "expiring", "expiring_amount"
+    )
 
 
 def holder_networks(raw: DataFrame) -> DataFrame:

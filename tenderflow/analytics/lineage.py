@@ -74,7 +74,10 @@ def renewal_predecessors(contracts: DataFrame) -> DataFrame:
 
 
 def renewal_chains(contracts: DataFrame) -> DataFrame:
-    """Per opportunity: its first ancestor, its renewals, and how many of the last its holder won."""
+    """Trace each opportunity back to its first contract.
+
+    `holder_streak` is how many of the latest renewals in a row stayed with the same holder.
+    """
     links = renewal_predecessors(contracts).select("uid", "previous_uid", "same_holder")
     chains = follow_links(links.toDF("node", "parent", "marked")).withColumnRenamed("node", "uid")
     return (

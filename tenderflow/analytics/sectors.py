@@ -12,7 +12,12 @@ from tenderflow.functions.text import words
 from tenderflow.operators.ranking import top_per_group
 
 # Keyword of each watched trade, with the category code prefix that also marks it, if any.
-WATCHED_SECTORS = {"nettoyage": "9091", "informatique": None, "formation": None, "restauration": None}
+WATCHED_SECTORS = {
+    "nettoyage": "9091",
+    "informatique": None,
+    "formation": None,
+    "restauration": None,
+}
 
 
 def _matched_by(keyword: str, cpv_prefix: str | None) -> Column:
@@ -49,8 +54,9 @@ def sector_keywords(contracts: DataFrame, n: int = 10) -> DataFrame:
     coded = contracts.select(cpv_division(F.col("codeCPV")).alias("division"), "objet")
     coded = coded.dropna(subset=["division"])
     sizes = coded.groupBy("division").agg(F.count("*").alias("_size"))
+    distinct_words = F.array_distinct(on_column(words, "objet"))
     scored = (
-        coded.select("division", F.explode(F.array_distinct(on_column(words, "objet"))).alias("word"))
+        coded.select("division", F.explode(distinct_words).alias("word"))
         .groupBy("division", "word")
         .agg(F.count("*").alias("hits"))
         .withColumn("word_contracts", F.sum("hits").over(Window.partitionBy("word")))

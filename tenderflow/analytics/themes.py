@@ -11,7 +11,7 @@ from tenderflow.functions.numbers import is_expiring, sum_or_zero
 from tenderflow.functions.text import word_pairs, words
 from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.ranking import first_per_group
-from tenderflow.sources.scratch import materialize, materialize_and_measure
+from tenderflow.sources.scratch import materialize
 
 # French articles, prepositions and conjunctions of three letters or more.
 FUNCTION_WORDS = ["aux", "avec", "dans", "des", "les", "par", "pour", "sans", "sous", "sur", "une"]
@@ -47,7 +47,7 @@ def _term_statistics(coded: DataFrame) -> DataFrame:
     )
 
 
-def _purchase_phrases(coded: DataFrame, total: int, rules: ThemeRules) -> DataFrame:
+def _purchase_phrases(coded: DataFrame, rules: ThemeRules) -> DataFrame:
     frequent = _term_statistics(coded).where(F.col("uses") >= rules.min_contracts)
     terms = materialize(frequent, "terms")
     phrases = terms.where(
@@ -57,7 +57,7 @@ def _purchase_phrases(coded: DataFrame, total: int, rules: ThemeRules) -> DataFr
     )
     parts = phrases.withColumn("word", F.explode(F.split("term", " ")))
     word_uses = terms.select(F.col("term").alias("word"), F.col("uses").alias("word_uses"))
-    by_chance = F.product("word_uses") / max(total, 1)
+    by_chance = F.product("word_uses") / coded.count()
     return (
         lookup_join(parts, word_uses, ["word"], spread_by=["term"])
         .groupBy(F.col("term").alias("theme"), "division", "purity")
@@ -73,7 +73,8 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
     the first purchase phrase in its text, wherever that stands. Themes are finer than category
     classes and can be used as search keywords as they are.
     """
-    described, tally = materialize_and_measure(
+    content_words = F.filter(on_column(words, "objet"), lambda word: ~word.isin(FUNCTION_WORDS))
+    described = materialize(
         contracts.select(
             "uid",
             "objet",
@@ -81,15 +82,15 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
             "montant",
             is_expiring(F.col("dureeRestanteMois")).alias("is_due"),
             cpv_division(F.col("codeCPV")).alias("division"),
-            F.filter(on_column(words, "objet"), lambda word: ~word.isin(FUNCTION_WORDS)).alias("words"),
+            content_words.alias("words"),
         ),
         "descriptions",
-        coded=F.count("division"),
     )
     coded = described.dropna(subset=["division"])
-    phrases = materialize(_purchase_phrases(coded, tally["coded"], rules), "phrases")
+    phrases = materialize(_purchase_phrases(coded, rules), "phrases")
 
-    mentions = described.select("uid", F.posexplode(word_pairs(F.col("words"))).alias("at", "theme"))
+    pairs = word_pairs(F.col("words"))
+    mentions = described.select("uid", F.posexplode(pairs).alias("at", "theme"))
     themes = first_per_group(lookup_join(mentions, phrases, ["theme"], ["uid"]), ["uid"], ["at"])
     return (
         themes.join(described.drop("division", "words"), "uid")

@@ -21,6 +21,7 @@ from tenderflow.jobs.search import published_opportunities, run_search
 from tenderflow.jobs.volumes import count_volumes
 from tenderflow.models.language_models import ChatEndpoint, KeywordStandIn
 from tenderflow.operators.search import SearchFilters, department_values
+from tenderflow.plans import tables
 from tenderflow.plans.catalog import named_queries
 from tenderflow.sources.landing import land_snapshot, latest_snapshot
 from tenderflow.sources.published import contracts_view
@@ -50,6 +51,8 @@ def search(
     spark: SparkSession, data_dir: str, filters: SearchFilters, output_dir: str | None = None
 ) -> Report:
     """Search the published opportunities. With an output folder, export the result as CSV too."""
+    if published_opportunities(spark, data_dir).isEmpty():
+        raise InputError(f"The data in {data_dir} holds no opportunities. Refresh it first.")
     return run_search(spark, data_dir, filters, output_dir).report
 
 
@@ -60,7 +63,8 @@ def list_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_searches(spark: SparkSession, data_dir: str, searches: str, output_dir: str) -> None:
     """Export the result of every saved search on the published opportunities as its own CSV."""
-    subscriptions.export_saved_searches(published_opportunities(spark, data_dir), searches, output_dir)
+    opportunities = published_opportunities(spark, data_dir)
+    subscriptions.export_saved_searches(opportunities, searches, output_dir)
 
 
 def merge_feed(spark: SparkSession, snapshot: str, feed: str, table_dir: str) -> Report:
@@ -88,13 +92,15 @@ def enrich_descriptions(
     return enrich(spark, snapshot, output_dir, client, day, throttle)
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a named query on a folder of input tables, and store it as Parquet if asked to."""
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run a named query on a folder of input tables, and store it as NAME.parquet if asked to."""
     queries = named_queries()
     if name not in queries:
         raise InputError(f"There is no query {name!r}. The command `queries` lists them.")
     result = queries[name](spark, data_dir)
-    return sink_parquet(result, output) if output else result
+    return sink_parquet(result, tables.path(output_dir, name)) if output_dir else result
 
 
 COMMANDS = {

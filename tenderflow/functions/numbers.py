@@ -58,8 +58,3 @@ def is_expiring(months_left: Column, months: float = HORIZON_MONTHS) -> Column:
 def sum_or_zero(number: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(number), F.lit(0.0))
-
-
-def share(condition: Column) -> Column:
-    """Aggregate: the share of true among non-null conditions, null if there are none."""
-    return F.avg(condition.cast("int"))

@@ -12,17 +12,24 @@ from tenderflow.sources.sinks import sink_parquet
 from tenderflow.sources.snapshots import scan_snapshot, scan_table
 
 
+def _store(table: DataFrame, output_dir: str, name: str) -> DataFrame:
+    return sink_parquet(table, files.join(output_dir, f"{name}.parquet"))
+
+
 def train_sectors(spark: SparkSession, labels: str, model_dir: str) -> None:
     """Learn sectors from hand-labelled descriptions, and store the model for later snapshots."""
     examples = scan_table(spark, labels, "Table of labels", ["objet", "sector"])
     sectors.train_sector_classifier(examples).save(spark, model_dir)
 
 
-def classify_snapshot(spark: SparkSession, snapshot: str, model_dir: str, output: str) -> DataFrame:
+def classify_snapshot(
+    spark: SparkSession, snapshot: str, model_dir: str, output_dir: str
+) -> DataFrame:
     """Write and return every contract's sector according to the stored model."""
     classifier = TextClassifier.load(spark, model_dir)
     raw = scan_snapshot(spark, snapshot, ["uid", "donneesActuelles", "objet"])
-    return sink_parquet(sectors.classify_sectors(identified_contracts(raw), classifier), output)
+    classified = sectors.classify_sectors(identified_contracts(raw), classifier)
+    return _store(classified, output_dir, "sectors")
 
 
 def measure_sectors(spark: SparkSession, labels: str, output_dir: str, cutoff: date) -> DataFrame:
@@ -31,12 +38,9 @@ def measure_sectors(spark: SparkSession, labels: str, output_dir: str, cutoff: d
     Writes the predictions, the confusion counts, and precision and recall per sector. Returns the
     predictions with the scores that concern each.
     """
-
-    def store(table: DataFrame, name: str) -> DataFrame:
-        return sink_parquet(table, files.join(output_dir, f"{name}.parquet"))
-
     required = ["label_id", "objet", "sector", "labeled_on"]
     examples = scan_table(spark, labels, "Table of labels", required)
-    predictions = store(sectors.held_out_predictions(examples, cutoff), "predictions")
-    confusion = store(sectors.confusion_counts(predictions), "confusion")
-    return sectors.with_scores(predictions, store(sectors.sector_scores(confusion), "scores"))
+    predictions = _store(sectors.held_out_predictions(examples, cutoff), output_dir, "predictions")
+    confusion = _store(sectors.confusion_counts(predictions), output_dir, "confusion")
+    scores = _store(sectors.sector_scores(confusion), output_dir, "scores")
+    return sectors.with_scores(predictions, scores)

@@ -28,18 +28,19 @@ def clean(spark: SparkSession, snapshot: str, output_dir: str) -> DataFrame:
     return contracts
 
 
-def audit(spark: SparkSession, snapshot: str, report_path: str) -> DataFrame:
+def audit(spark: SparkSession, snapshot: str, output_dir: str) -> DataFrame:
     """Write only the report of what cleaning would drop and repair; return its counters."""
     raw = scan_snapshot(spark, snapshot, CLEANING_REQUIRES)
     counters = materialize(cleaning_audit(raw), "audit")
-    sink_audit_report(counters, report_path)
+    sink_audit_report(counters, DataFolder(output_dir).cleaning_report)
     return counters
 
 
-def set_aside_dropped_rows(spark: SparkSession, snapshot: str, output_path: str) -> DataFrame:
+def set_aside_dropped_rows(spark: SparkSession, snapshot: str, output_dir: str) -> DataFrame:
     """Write the rows that cleaning drops, whole, with the reason; return the fate of every row."""
     raw = scan_snapshot(spark, snapshot, ["uid", "donneesActuelles"])
-    dropped = sink_parquet(row_dispositions(raw).where("disposition <> 'kept'"), output_path)
+    not_kept = row_dispositions(raw).where("disposition <> 'kept'")
+    dropped = sink_parquet(not_kept, DataFolder(output_dir).dropped_rows)
     kept = kept_positions(raw).select(
         F.col("kept_row_no").alias(ROW_NO), "uid", F.lit("kept").alias("disposition"), "kept_row_no"
     )

@@ -15,10 +15,9 @@ from tenderflow.models.language_models import LanguageModel
 from tenderflow.operators.cleaning import identified_contracts
 from tenderflow.operators.joins import lookup_join
 from tenderflow.sources import files
-from tenderflow.sources.published import no_rows
-from tenderflow.sources.scratch import materialize, materialize_and_measure
+from tenderflow.sources.scratch import materialize
 from tenderflow.sources.sinks import sink_parquet
-from tenderflow.sources.snapshots import scan_snapshot
+from tenderflow.sources.snapshots import no_rows, scan_snapshot
 
 ANSWER_SCHEMA = "digest string, sector string, asked_on date"
 SECTORS_TABLE = "sectors.parquet"
@@ -46,6 +45,16 @@ def stored_answers(spark: SparkSession, output_dir: str, model: LanguageModel) -
     return spark.read.schema(ANSWER_SCHEMA).parquet(*commits)
 
 
+def _portions(questions: DataFrame, size: int) -> list[DataFrame]:
+    """All the questions, in portions of about `size` that can each be read on their own."""
+    count = math.ceil(questions.count() / size)
+    if count <= 1:
+        return [questions] * count
+    dealt = questions.withColumn("portion", F.pmod(F.xxhash64("digest"), count))
+    stored = materialize(dealt.repartition("portion"), "portions", folder_per=["portion"])
+    return [stored.where(F.col("portion") == portion) for portion in range(count)]
+
+
 def _ask(questions: DataFrame, model: LanguageModel, throttle: Throttle) -> DataFrame:
     step = throttle.texts_per_request
 
@@ -54,7 +63,7 @@ def _ask(questions: DataFrame, model: LanguageModel, throttle: Throttle) -> Data
             texts, sectors = batch["objet"].to_pylist(), []
             for start in range(0, len(texts), step):
                 sectors += model.classify(texts[start : start + step])
-            yield pa.record_batch({"digest": batch["digest"], "sector": pa.array(sectors, "string")})
+            yield batch.select(["digest"]).append_column("sector", pa.array(sectors, "string"))
 
     spread = questions.repartition(throttle.parallel_requests, "digest")
     return spread.mapInArrow(answer, "digest string, sector string")
@@ -79,17 +88,13 @@ def enrich(
     Answers are committed in portions, so a stopped run resumes with the texts still unanswered.
     `asked_on` is the `day` of the run that obtained an answer.
     """
-    contracts = identified_contracts(scan_snapshot(spark, snapshot, ["uid", "donneesActuelles", "objet"]))
-    digest = F.when(F.col("objet") != "", F.sha2("objet", 256))
-    described = materialize(contracts.select("uid", "objet", digest.alias("digest")), "descriptions")
+    raw = scan_snapshot(spark, snapshot, ["uid", "donneesActuelles", "objet"])
+    digest = F.when(F.col("objet") != "", F.sha2("objet", 256)).alias("digest")
+    described = materialize(identified_contracts(raw).select("uid", "objet", digest), "texts")
     texts = described.select("digest", "objet").dropna().distinct()
     unanswered = texts.join(stored_answers(spark, output_dir, model), "digest", "left_anti")
-    questions, tally = materialize_and_measure(unanswered, "questions", texts=F.count("*"))
-
-    portions = math.ceil(tally["texts"] / throttle.texts_per_commit)
-    for portion in range(portions):
-        share = questions.where(F.pmod(F.xxhash64("digest"), portions) == portion)
-        _commit_answers(_ask(share, model, throttle), _answers_folder(output_dir, model), day)
+    for questions in _portions(materialize(unanswered, "questions"), throttle.texts_per_commit):
+        _commit_answers(_ask(questions, model, throttle), _answers_folder(output_dir, model), day)
 
     answers = stored_answers(spark, output_dir, model)
     sectors = lookup_join(described, answers, ["digest"], spread_by=["uid"], how="left").select(

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.operators.saved_searches import match_searches, new_opportunities
+from tenderflow.operators.sizing import balance_for_writing
 from tenderflow.sources import files
 from tenderflow.sources.sinks import sink_csv, sink_parquet
 from tenderflow.sources.snapshots import scan_snapshot, scan_table
 
+EXPORTS_FOLDER = "exports"
 SEARCH_SETTINGS = ("search_id", "keyword", "departments", "max_months", "min_amount")
 ALERT_COLUMNS = ("search_id", "uid", "reason", "objet", "dureeRestanteMois", "montant")
 PRIOR_REQUIRES = ("uid", "donneesActuelles", "dureeRestanteMois")
@@ -21,14 +23,13 @@ def scan_saved_searches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_saved_searches(opportunities: DataFrame, searches: str, output_dir: str) -> DataFrame:
-    """Replace the exports with a CSV folder `search_id=N` for each search that finds something.
+    """Replace `output_dir/exports` with a CSV folder `search_id=N` for each search with matches.
 
-    Returns the exports as they parse back. Rebalancing gives a small search one file and splits a
-    search that finds a large share of the rows over many tasks.
+    Returns the exports as they parse back.
     """
     saved = scan_saved_searches(opportunities.sparkSession, searches)
-    matches = match_searches(opportunities, saved).hint("rebalance", "search_id")
-    return sink_csv(matches, output_dir, folder_per=["search_id"])
+    matches = balance_for_writing(match_searches(opportunities, saved), "search_id", opportunities)
+    return sink_csv(matches, files.join(output_dir, EXPORTS_FOLDER), folder_per=["search_id"])
 
 
 def weekly_alerts(

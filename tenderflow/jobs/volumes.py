@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.analytics.volumes import COUNTED_KEYS, distinct_counts, monthly_sketches
+from tenderflow.sources import files
 from tenderflow.sources.sinks import sink_parquet
 from tenderflow.sources.snapshots import scan_snapshot
 
+SKETCHES_TABLE = "monthly_sketches.parquet"
 
-def count_volumes(spark: SparkSession, snapshot: str, sketches_path: str) -> DataFrame:
+
+def count_volumes(spark: SparkSession, snapshot: str, output_dir: str) -> DataFrame:
     """Replace the stored monthly sketches, and estimate every period's counts from them."""
     raw = scan_snapshot(spark, snapshot, ["datePublicationDonnees", *COUNTED_KEYS.values()])
-    return distinct_counts(sink_parquet(monthly_sketches(raw), sketches_path))
+    stored = sink_parquet(monthly_sketches(raw), files.join(output_dir, SKETCHES_TABLE))
+    return distinct_counts(stored)

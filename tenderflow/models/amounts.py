@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions import on_column
 from tenderflow.functions.text import words
-from tenderflow.models.features import (
-    FEATURES,
-    category_and_buyer,
-    log_duration,
-    tagged,
-    with_features,
-)
+from tenderflow.models.features import category_and_buyer, log_duration, tagged, with_features
 from tenderflow.models.linear import with_linear_score
 from tenderflow.schema import MAX_AMOUNT, MIN_AMOUNT
 

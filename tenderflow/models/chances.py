@@ -8,7 +8,6 @@ from tenderflow.functions import on_column
 from tenderflow.functions.numbers import is_expiring
 from tenderflow.functions.text import label_key
 from tenderflow.models.features import (
-    FEATURES,
     category_and_buyer,
     log_amount,
     log_duration,

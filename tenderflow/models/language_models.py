@@ -112,7 +112,7 @@ class ChatEndpoint:
 
 @dataclass(frozen=True)
 class KeywordStandIn:
-    """Not a language model: it answers by the earliest hint word, for dry runs without a network."""
+    """Not a language model: it answers by the earliest hint word, for offline dry runs."""
 
     name: str = "keyword-stand-in"
     hints: Mapping[str, Sequence[str]] = field(default_factory=SECTOR_HINTS.copy)

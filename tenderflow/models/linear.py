@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.models.features import FEATURES
-from tenderflow.sources.scratch import materialize_and_measure
+from tenderflow.sources.scratch import materialize
 
 
 def with_linear_score(
@@ -21,18 +21,18 @@ def with_linear_score(
     `penalty` is weighed against the sum of the examples' losses, not their mean, so it fades as
     the data grows. Without examples the score is null.
     """
-    stored, tally = materialize_and_measure(
-        examples.select(FEATURES, "label"), "examples", rows=F.count("*")
-    )
-    if not tally["rows"]:
+    stored = materialize(examples.select(FEATURES, "label"), "examples")
+    count = stored.count()
+    if not count:
         return rows.withColumn("score", F.lit(None).cast("double"))
     learner = learner.copy().setParams(
-        featuresCol=FEATURES, regParam=penalty / tally["rows"], standardization=False
+        featuresCol=FEATURES, regParam=penalty / count, standardization=False
     )
     model = learner.fit(stored)
 
     # Only the coefficients go to the tasks. The fitted model also holds its training summary,
-    # and through it the session, which cannot be serialised once it has observed a metric.
+    # and through it the session, which isn't always serialisable.
     weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol=FEATURES, outputCol="_terms")
-    score = F.aggregate(F.unwrap_udt("_terms")["values"], F.lit(model.intercept), lambda a, b: a + b)
+    terms = F.unwrap_udt("_terms")["values"]
+    score = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return weigh.transform(rows).withColumn("score", score).drop("_terms")

@@ -61,8 +61,7 @@ class TextClassifier:
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Add `predicted` and its `confidence` in [0, 1]; both are null for a null text."""
         if self.model is None:
-            null = F.lit(None)
-            return df.withColumns({"predicted": null.cast("string"), "confidence": null.cast("double")})
+            return df.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
         has_text = F.col(text).isNotNull()
         label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
@@ -76,7 +75,7 @@ class TextClassifier:
         """Store the classifier under `path`, replacing an earlier one."""
         if self.model is not None:
             self.model.write().overwrite().save(files.join(path, _WEIGHTS_FOLDER))
-        files.write_text(spark, files.join(path, _LABELS_FILE), json.dumps({"labels": self.labels}))
+        files.write_text(spark, files.join(path, _LABELS_FILE), json.dumps(self.labels))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -84,5 +83,6 @@ class TextClassifier:
         labels_file = files.join(path, _LABELS_FILE)
         if not files.exists(spark, labels_file):
             raise InputError(f"No trained model in {path}")
-        labels = spark.read.schema("labels array<string>").json(labels_file).first().labels
-        return cls(labels, NaiveBayesModel.load(files.join(path, _WEIGHTS_FOLDER)) if labels else None)
+        labels = json.loads(files.read_text(spark, labels_file))
+        model = NaiveBayesModel.load(files.join(path, _WEIGHTS_FOLDER)) if labels else None
+        return cls(labels, model)

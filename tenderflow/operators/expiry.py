@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions import on_column
 from tenderflow.functions.numbers import is_expiring, repair_months
 from tenderflow.operators.cleaning import clean_full, current_versions, select_present
-from tenderflow.schema import HORIZON_MONTHS, OPPORTUNITY_COLUMNS, ROW_NO
-
-MONTHS_LEFT = "dureeRestanteMois"
+from tenderflow.schema import HORIZON_MONTHS, MONTHS_LEFT, OPPORTUNITY_COLUMNS, ROW_NO
 
 
 def expiring_within(df: DataFrame, months: float = HORIZON_MONTHS) -> DataFrame:

@@ -34,7 +34,7 @@ def precedence() -> Column:
 
 
 def snapshot_versions(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """A snapshot's cleaned contracts in the shape of messages: versioned, and without NaN months."""
+    """A snapshot's cleaned contracts in the shape of messages: versioned, without NaN months."""
     contracts = first_current_rows(identified(raw)).withColumns(
         {
             "message_id": F.lit(None).cast("bigint"),

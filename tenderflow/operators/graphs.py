@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.operators.joins import lookup_join
-from tenderflow.sources.scratch import materialize, materialize_and_measure
+from tenderflow.sources.scratch import materialize
 
 
 def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each walk by the walk that starts where it stands; without one, it has arrived."""
-    onward = known.selectExpr("node AS reached", "struct(reached, depth, streak, arrived) AS onward")
+    onward = known.selectExpr(
+        "node AS reached", "struct(reached, depth, streak, arrived) AS onward"
+    )
     return lookup_join(walking, onward, ["reached"], spread_by=["node"], how="left").selectExpr(
         "node",
         "coalesce(onward.reached, reached) AS reached",
@@ -33,19 +35,21 @@ def follow_links(links: DataFrame) -> DataFrame:
     first unmarked one, and `cyclic`. A walk that runs into a cycle has null for the middle three.
     """
     first_steps = links.selectExpr(
-        "node", "parent AS reached", "1L AS depth", "if(marked, 1L, 0L) AS streak", "false AS arrived"
+        "node",
+        "parent AS reached",
+        "1L AS depth",
+        "if(marked, 1L, 0L) AS streak",
+        "false AS arrived",
     )
     walking, finished = materialize(first_steps, "links"), []
     while True:
         known = reduce(DataFrame.unionByName, finished, walking)
-        walks, tally = materialize_and_measure(
-            _jump(walking, known), "links", walks=F.count("*"), arrived=F.count_if("arrived")
-        )
+        walks = materialize(_jump(walking, known), "links")
         finished.append(walks.where("arrived"))
         walking = walks.where("NOT arrived")
         # Of the walks that lead to a root, the shortest always arrives. So if none does, all
         # that are left run into cycles.
-        if tally["arrived"] in (0, tally["walks"]):
+        if not walks.selectExpr("any(arrived) AND NOT every(arrived)").first()[0]:
             break
 
     arrived = F.col("arrived")
@@ -91,10 +95,8 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     Beyond" (2014). It never adds an edge.
     """
     while True:
-        edges, tally = materialize_and_measure(
-            _small_star(_large_star(edges)), "edges", moved=F.count_if("moved")
-        )
-        if not tally["moved"]:
+        edges = materialize(_small_star(_large_star(edges)), "edges")
+        if edges.where("moved").isEmpty():
             return edges
 
 

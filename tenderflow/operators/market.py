@@ -7,10 +7,10 @@ sums and medians skip them. Ties are broken by name or uid, so answers are repea
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderflow.operators.expiry import MONTHS_LEFT, expiring_within
+from tenderflow.operators.expiry import expiring_within
 from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.operators.ranking import numbered, top_rows
-from tenderflow.schema import HORIZON_MONTHS
+from tenderflow.schema import HORIZON_MONTHS, MONTHS_LEFT
 
 TOP_N = 15
 SHORT_DESCRIPTION_LENGTH = 70

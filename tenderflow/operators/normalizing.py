@@ -38,7 +38,11 @@ PRIMARY_KEYS = {
     "contract_holders": ["uid", "titulaire_id"],
 }
 # The table that points to each table's primary key.
-POINTED_TO_BY = {"buyers": "contracts", "holders": "contract_holders", "contracts": "contract_holders"}
+POINTED_TO_BY = {
+    "buyers": "contracts",
+    "holders": "contract_holders",
+    "contracts": "contract_holders",
+}
 
 
 class NormalizedTables(NamedTuple):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.dates import parse_date
-from tenderflow.functions.numbers import coerce_numeric, is_expiring, nan_to_null
+from tenderflow.functions.numbers import coerce_numeric, is_expiring
 from tenderflow.operators.cleaning import select_present
 from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.schema import HORIZON_MONTHS, ROW_NO

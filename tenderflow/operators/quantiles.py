@@ -87,14 +87,17 @@ def exact_quantiles(
     candidates = by_value.selectExpr("*", "struct(_bucket, _group) AS _slot").join(
         wanted if keys else F.broadcast(wanted), "_slot"
     )
-    earlier = "sum(_copies) OVER (PARTITION BY _slot ORDER BY _value) - _copies"
-    return (
-        candidates.selectExpr("*", f"_bucket_rank + {earlier} AS _value_rank")
-        .groupBy(*keys)
-        .agg(
-            F.expr("coalesce(max(rows), 0) AS rows"),
-            F.expr("coalesce(max(valued_rows), 0) AS valued_rows"),
-            F.expr("max(total) AS total"),
-            *(F.expr(_interpolated(level)).alias(name) for name, level in levels.items()),
-        )
+    # Only a few buckets per group are left, so one shuffle serves both the ranking and the result.
+    earlier = "sum(_copies) OVER (PARTITION BY _group, _bucket ORDER BY _value) - _copies"
+    gathered = candidates.repartition("_group" if keys else 1)
+    ranked = gathered.selectExpr("*", f"_bucket_rank + {earlier} AS _value_rank")
+    # The keys come back as an aggregate. A caller's filter on them would otherwise be pushed into
+    # one side of the join above, and the two sides could no longer share their input.
+    figures = (ranked.groupBy("_group") if keys else ranked).agg(
+        F.expr("first(_group) AS _keys"),
+        F.expr("coalesce(max(rows), 0) AS rows"),
+        F.expr("coalesce(max(valued_rows), 0) AS valued_rows"),
+        F.expr("max(total) AS total"),
+        *(F.expr(_interpolated(level)).alias(name) for name, level in levels.items()),
     )
+    return figures.select("_keys.*", "rows", "valued_rows", "total", *levels)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tenderflow.functions.numbers import is_expiring
 from tenderflow.functions.text import KEYWORD_FLAGS, is_valid_keyword, trim_whitespace
 from tenderflow.operators.cleaning import first_current_rows, identified
-from tenderflow.operators.expiry import MONTHS_LEFT, opportunities_in_snapshot
+from tenderflow.operators.expiry import opportunities_in_snapshot
 from tenderflow.operators.joins import lookup_join
-from tenderflow.operators.search import DEPARTMENT, search_kpis
+from tenderflow.operators.search import search_kpis
+from tenderflow.schema import DEPARTMENT, MONTHS_LEFT
 
 # Up to this many distinct keywords are written into the plan, where each is compiled only once.
 MAX_INLINE_KEYWORDS = 500

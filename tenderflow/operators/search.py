@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.text import KEYWORD_FLAGS
 from tenderflow.operators.cleaning import select_present
-from tenderflow.operators.expiry import MONTHS_LEFT
 from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.operators.ranking import numbered
-from tenderflow.schema import HORIZON_MONTHS
-
-DEPARTMENT = "acheteur_departement_nom"
+from tenderflow.schema import DEPARTMENT, HORIZON_MONTHS, MONTHS_LEFT
 
 # Columns of the listing, in order, with the headings that users see.
 LISTING_HEADINGS = {

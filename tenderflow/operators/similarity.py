@@ -44,7 +44,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, threshold: Column) -> DataFrame:
-    """A row (`index`, `word`) for each word that can be the first shared with a close enough set."""
+    """A row (`index`, `word`) per word that can be the first shared with a close enough set."""
     size = F.size("words")
     length = size - F.ceil((threshold - _EPSILON) * size).cast("int") + 1
     prefix = F.slice("words", 1, F.greatest(length, F.lit(0)))

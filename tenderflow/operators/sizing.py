@@ -21,11 +21,22 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit >= 0 and _planned_bytes(df) <= limit
 
 
+def _over_all_cores(df: DataFrame, key: str) -> DataFrame:
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def spread_if_small(scanned: DataFrame, key: str) -> DataFrame:
     """Ahead of costly work on each row, spread a table that may be one row group over all cores.
 
     A larger table is split by its scan, and is not shuffled.
     """
-    if _planned_bytes(scanned) > ROW_GROUP_BYTES:
-        return scanned
-    return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism, key)
+    return scanned if _planned_bytes(scanned) > ROW_GROUP_BYTES else _over_all_cores(scanned, key)
+
+
+def balance_for_writing(df: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """Arrange rows for writing one folder per `key`: small keys in one file, hot keys in many.
+
+    Rebalancing would hand all the rows of a tiny `source` to one task, which would then create
+    every file in turn, so those are dealt out to all cores.
+    """
+    return _over_all_cores(df, key) if fits_broadcast(source) else df.hint("rebalance", key)

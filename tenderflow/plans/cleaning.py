@@ -76,8 +76,7 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaning report and return its counters, rule by rule."""
-    report = DataFolder(new_folder(spark, "audit")).cleaning_report
-    return clean.audit(spark, tables.path(data_dir, tables.SNAPSHOT), report)
+    return clean.audit(spark, tables.path(data_dir, tables.SNAPSHOT), new_folder(spark, "audit"))
 
 
 def sink_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:

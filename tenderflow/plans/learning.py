@@ -27,8 +27,8 @@ def classify_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's answers on recent labels that it has never seen, with their scores."""
-    labels = tables.path(data_dir, tables.SECTOR_LABELS)
-    return classify.measure_sectors(spark, labels, new_folder(spark, "scores"), LABELS_HELD_OUT_FROM)
+    labels, output_dir = tables.path(data_dir, tables.SECTOR_LABELS), new_folder(spark, "scores")
+    return classify.measure_sectors(spark, labels, output_dir, LABELS_HELD_OUT_FROM)
 
 
 def impute_cpv_division(spark: SparkSession, data_dir: str) -> DataFrame:

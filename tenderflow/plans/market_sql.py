@@ -11,8 +11,11 @@ def _figures(rows: str, label: str) -> str:
     )"""
 
 
-def _ranked(rows: str, order: str, last: str = "position") -> str:
-    return f"(SELECT *, row_number() OVER (ORDER BY {order}) AS position {rows} QUALIFY position <= {last})"
+def _ranked(rows: str, order: str, limit: int | None = None) -> str:
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY {order}) AS position {rows}
+        ORDER BY position LIMIT {limit or "ALL"}
+    )"""
 
 
 _ALL = _figures(CLEAN, "NULL::VARCHAR")
@@ -20,7 +23,7 @@ _DUE = _figures(OPPORTUNITIES, "NULL::VARCHAR")
 _BUYERS = _ranked(
     f"FROM {_figures(CLEAN, 'acheteur_nom')} WHERE label IS NOT NULL",
     "round(euros / 1e6) DESC NULLS LAST, label",
-    "15",
+    limit=15,
 )
 _TYPES = _ranked(f"FROM {_figures(CLEAN, 'nature')}", "n DESC, label")
 _SIZES = _ranked(
@@ -31,14 +34,15 @@ _SIZES = _ranked(
     "n DESC, label",
 )
 _CLEANING = _ranked(
-    f"FROM {OPPORTUNITIES} WHERE starts_with(codeCPV, '9091') OR contains(lower(objet), 'nettoyage')",
+    f"""FROM {OPPORTUNITIES}
+        WHERE starts_with(codeCPV, '9091') OR contains(lower(objet), 'nettoyage')""",
     "dureeRestanteMois, uid NULLS LAST",
-    "15",
+    limit=15,
 )
 _DEPARTMENTS = _ranked(
     f"FROM {_figures(OPPORTUNITIES, 'acheteur_departement_nom')} WHERE label IS NOT NULL",
     "n DESC, label",
-    "15",
+    limit=15,
 )
 
 MARKET_TOTALS = f"""

@@ -3,7 +3,9 @@
 from tenderflow.plans import shared_sql as sql
 
 _KEYWORD = "regexp_matches(objet, '(?i)nettoyage|informatique|ÉCOLE|^travaux')"
-_DEPARTMENTS = "acheteur_departement_nom IN ('Aubrelle', 'Brévanne', 'Cérigne', 'Dorvèze', 'Élorne')"
+_DEPARTMENTS = """
+    acheteur_departement_nom IN ('Aubrelle', 'Brévanne', 'Cérigne', 'Dorvèze', 'Élorne')
+"""
 _HORIZON = "dureeRestanteMois <= 9"
 _MIN_AMOUNT = "montant >= 10000"
 _CLEANING = f"SELECT * FROM {sql.OPPORTUNITIES} WHERE objet ILIKE '%nettoyage%'"

@@ -5,6 +5,8 @@ Columns keep the publisher's French names; the README has a glossary.
 
 # Position of a row in the published file. "First" always means the lowest position.
 ROW_NO = "row_no"
+MONTHS_LEFT = "dureeRestanteMois"
+DEPARTMENT = "acheteur_departement_nom"
 
 # Columns of the clean table, in output order.
 CLEAN_COLUMNS = (
@@ -45,6 +47,8 @@ OPPORTUNITY_FIELDS = {
 }
 OPPORTUNITY_COLUMNS = tuple(OPPORTUNITY_FIELDS)
 
+DATE_COLUMNS = ("dateNotification", "datePublicationDonnees")
+
 # A snapshot without these columns is refused; all others are optional.
 CLEANING_REQUIRES = ("uid", "donneesActuelles", "objet", "montant", "dateNotification")
 REFRESH_REQUIRES = (*CLEANING_REQUIRES, "nature", "dureeRestanteMois")

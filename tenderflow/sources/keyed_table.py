@@ -16,12 +16,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tenderflow.errors import InputError
 from tenderflow.operators.ranking import Order, first_per_group
 from tenderflow.sources import files
-from tenderflow.sources.published import no_rows
+from tenderflow.sources.snapshots import no_rows
 
 # Every 16 commits are merged into one folder, every 16 of those again, and so on. A reader opens
 # few folders, and a row is rewritten only a logarithmic number of times.
 MERGE_FACTOR = 16
 
+# Keys to look up are broadcast up to this number, some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _COMMIT = "_commit"
 _FOLDER_NAME = re.compile(rf"commits-(\d+)-(\d+)/{files.SUCCESS_MARKER}$")
 
@@ -116,12 +119,17 @@ class KeyedTable:
             return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(*map(self._folder, spans))
 
-    def _narrow(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The rows of the wanted keys. Their range lets the scan skip files by Parquet statistics."""
-        keys = [key for key in self.keys if key in wanted.columns]
-        low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-        in_range = rows.where(F.col(keys[0]).between(low, high))
-        return in_range.join(wanted.select(*keys), keys, "left_semi")
+    def _narrow(self, rows: DataFrame, only: DataFrame) -> DataFrame:
+        """The rows of some keys, found without shuffling the table unless the keys are many.
+
+        The keys' range lets the scan skip row groups by their statistics.
+        """
+        keys = [key for key in self.keys if key in only.columns]
+        wanted = only.select(*keys)
+        low, high, count = wanted.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
+        if count <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        return rows.where(F.col(keys[0]).between(low, high)).join(wanted, keys, "left_semi")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, self._precedence)

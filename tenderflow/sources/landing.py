@@ -28,7 +28,7 @@ def noted_snapshot(spark: SparkSession, note: str) -> str:
 
 
 def land_snapshot(spark: SparkSession, snapshot: str, landing_dir: str, day: date) -> None:
-    """Announce a snapshot as that of `day`, once it is whole and fit to refresh. Nothing is copied."""
+    """Announce a snapshot where it lies as that of `day`, if it is whole and fit to refresh."""
     scan_table(spark, snapshot, "Snapshot", REFRESH_REQUIRES)
     note = files.join(landing_dir, f"{day}{NOTE_SUFFIX}")
     files.write_text(spark, note, files.qualified(spark, snapshot) + "\n")

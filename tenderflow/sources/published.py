@@ -3,14 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tenderflow.errors import InputError
 from tenderflow.operators.expiry import opportunities
 from tenderflow.schema import OPPORTUNITY_FIELDS, RUN_SUMMARY_SCHEMA
 from tenderflow.sources import files
-from tenderflow.sources.snapshots import scan_table
+from tenderflow.sources.snapshots import no_rows, scan_table
 
 CONTRACTS_VIEW = "marches"
 
@@ -33,6 +31,10 @@ class DataFolder:
     def cleaning_report(self) -> str:
         return files.join(self.root, "cleaning_report.txt")
 
+    @property
+    def dropped_rows(self) -> str:
+        return files.join(self.root, "dropped_rows.parquet")
+
     @property
     def opportunities(self) -> str:
         return files.join(self.root, "opportunities.parquet")
@@ -42,13 +44,6 @@ class DataFolder:
         return files.join(self.root, "last_refresh.json")
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the planner knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*columns).limit(0)
-
-
 def contracts_view(spark: SparkSession, path: str, name: str = CONTRACTS_VIEW) -> DataFrame:
     """Expose the stored clean table to `spark.sql` under `name`, and return it."""
     if not files.is_committed(spark, path):

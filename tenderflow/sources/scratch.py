@@ -7,9 +7,9 @@ prune columns, and gives the planner a true size where it would otherwise guess.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.errors import InputError
 from tenderflow.sources import files
@@ -49,18 +49,8 @@ def clear() -> None:
             remove()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once, now, and return it as read from scratch space."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*folder_per).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize_and_measure(
-    df: DataFrame, label: str, **measures: Column
-) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also evaluate aggregates over the rows as they are written."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    stored = materialize(df.observe(observation, *named), label)
-    return stored, observation.get

@@ -6,9 +6,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderflow.errors import InputError
-from tenderflow.schema import ROW_NO
+from tenderflow.schema import DATE_COLUMNS, ROW_NO
 from tenderflow.sources import files
 
 # What downloaders, `hdfs dfs -put` and Spark leave in a folder that they are still filling.
@@ -17,6 +18,15 @@ UNFINISHED = "{*.partial,*.part,*.tmp,*._COPYING_,_temporary}"
 # The list of a snapshot's files is broadcast up to this length, some tens of megabytes.
 MAX_BROADCAST_FILES = 200_000
 
+_NANOSECONDS_PER_DAY = 86_400 * 10**9
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(*columns).limit(0)
+
 
 def require_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFrame:
     """Return `df`, or raise an InputError that names every required column it lacks."""
@@ -26,6 +36,19 @@ def require_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFr
     return df
 
 
+def _with_nanoseconds_as_dates(table: DataFrame) -> DataFrame:
+    """Restore dates that pandas stored as nanosecond timestamps.
+
+    Spark reads those only as numbers, and only with `spark.sql.legacy.parquet.nanosAsLong`.
+    """
+    dates = {
+        name: F.date_from_unix_date(F.floor(F.col(name) / _NANOSECONDS_PER_DAY).cast("int"))
+        for name, kind in table.dtypes
+        if name in DATE_COLUMNS and kind == "bigint"
+    }
+    return table.withColumns(dates) if dates else table
+
+
 def scan_table(
     spark: SparkSession, path: str, what: str = "Table", required: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,8 +61,8 @@ def scan_table(
     try:
         table = spark.read.parquet(path)
     except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"{what} is empty, cut short or not Parquet: {path}") from error
-    return require_columns(table, required, f"{what} {path}")
+        raise InputError(f"{what} is empty, cut short or otherwise unreadable: {path}") from error
+    return require_columns(_with_nanoseconds_as_dates(table), required, f"{what} {path}")
 
 
 def with_row_numbers(scanned: DataFrame) -> DataFrame:

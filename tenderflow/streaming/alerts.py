@@ -11,8 +11,8 @@ from tenderflow.operators.cleaning import current_versions, identified, repair_v
 from tenderflow.operators.expiry import expiring_within
 from tenderflow.operators.saved_searches import match_searches
 from tenderflow.sources import files
-from tenderflow.sources.published import no_rows
 from tenderflow.sources.sinks import sink_parquet
+from tenderflow.sources.snapshots import no_rows
 from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
 
 LOG_FOLDER = "alerts"

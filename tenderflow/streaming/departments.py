@@ -10,13 +10,13 @@ from tenderflow.operators.feed import (
     snapshot_versions,
     superseding,
 )
+from tenderflow.schema import DEPARTMENT
 from tenderflow.sources import files
 from tenderflow.sources.keyed_table import KeyedTable
 from tenderflow.sources.snapshots import scan_snapshot
 from tenderflow.streaming.counters import add_to_counters
 from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
 
-DEPARTMENT = "acheteur_departement_nom"
 TRACKED_COLUMNS = ("uid", DEPARTMENT, "montant", "dureeRestanteMois")
 
 # Sums are decimal, so that taking a replaced amount back leaves no floating-point residue.

@@ -11,9 +11,8 @@ from tenderflow.operators.expiry import opportunities, run_summary
 from tenderflow.schema import REFRESH_REQUIRES, RUN_SUMMARY_SCHEMA
 from tenderflow.sources import files
 from tenderflow.sources.landing import NOTE_PATTERN, noted_day, noted_snapshot
-from tenderflow.sources.published import no_rows
 from tenderflow.sources.sinks import sink_run_summary
-from tenderflow.sources.snapshots import scan_snapshot
+from tenderflow.sources.snapshots import no_rows, scan_snapshot
 from tenderflow.streaming.runner import Pace, for_each_batch
 
 HISTORY_FOLDER = "history"

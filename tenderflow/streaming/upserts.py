@@ -6,7 +6,7 @@ from tenderflow.operators.feed import latest_messages, precedence
 from tenderflow.schema import FEED_SCHEMA
 from tenderflow.sources import files
 from tenderflow.sources.keyed_table import KeyedTable
-from tenderflow.sources.published import no_rows
+from tenderflow.sources.snapshots import no_rows
 from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
 
 

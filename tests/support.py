@@ -64,7 +64,7 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list, ordered=False) -> None:
     """Compare rows, repeats included. Doubles may differ by summation order; NaN equals NaN."""
-    left, right = (rows(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
+    left, right = (side if isinstance(side, list) else rows(side) for side in (actual, expected))
     if not ordered:
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for got, wanted in zip(left, right):

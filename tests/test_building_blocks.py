@@ -84,13 +84,14 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(hot_facts):
 
 def test_next_row_is_found_across_blocks(spark):
     numbers = {"a": [-9, -1, 0, 3, 4, 5, 40, 41, 100], "b": [17, 90], "c": [2], "d": [8]}
-    df = table_of(spark, [(k, n, -n) for k in numbers for n in numbers[k]], "k string, n int, v int")
+    records = [(key, number, -number) for key in numbers for number in numbers[key]]
+    linked = with_next(table_of(spark, records, "k string, n int, v int"), "k", "n", ["v"], 4)
     expected = [
         (key, number, following, None if following is None else -following)
         for key, series in numbers.items()
         for number, following in zip(series, [*series[1:], None])
     ]
-    assert_same_rows(with_next(df, "k", "n", ["v"], block_size=4).select("k", "n", "next.*"), expected)
+    assert_same_rows(linked.select("k", "n", "next.*"), expected)
 
 
 def test_links_are_followed_through_long_chains_and_into_cycles(spark):
@@ -117,7 +118,8 @@ def test_components_span_long_shuffled_chains(spark):
 @pytest.mark.parametrize(("small_group_size", "max_crowds"), [(16, 100), (1, 100), (3, 2)])
 def test_partners_are_exact_wherever_crowds_begin(spark, small_group_size, max_crowds):
     chance = random.Random(4)
-    groups = [chance.sample(range(300), size) for size in [120, 110, 100, 20, 20] + [1, 2, 3, 5] * 20]
+    sizes = [120, 110, 100, 20, 20] + [1, 2, 3, 5] * 20
+    groups = [chance.sample(range(300), size) for size in sizes]
     groups.append(groups[1])
     partners = defaultdict(set)
     for one, other in (pair for group in groups for pair in combinations(group, 2)):

@@ -60,8 +60,9 @@ def test_every_named_query_is_listed_with_its_purpose(run):
 def test_a_process_removes_its_own_scratch_space_and_nothing_else(data_root, tmp_path):
     (tmp_path / "tenderflow-of-another-run").mkdir()
     session = ["--master", "local[2]", "--conf", f"spark.checkpoint.dir={tmp_path}"]
+    command = ["query", "cleaning_audit", data_root / "sf0.001"]
     finished = subprocess.run(
-        [sys.executable, "-m", "tenderflow", *session, "query", "cleaning_audit", data_root / "sf0.001"],
+        [sys.executable, "-m", "tenderflow", *session, *command],
         cwd=Path(cli.__file__).parents[1],
         capture_output=True,
         text=True,

@@ -49,8 +49,9 @@ def test_folding_equals_nfkd_for_every_character(spark):
 
 
 def test_folding_changes_nothing_else(check):
-    cases = {None: "", "": "", " <B>É</B> ": " <B>E</B> ", "œ ﬁ ² ½\xa0…": "œ fi 2 1⁄2 ...", "ﬁ": "fi"}
-    check(fold_accents, cases | {"e\N{COMBINING ACUTE ACCENT}\nté": "e\nte"})
+    check(fold_accents, {None: "", "": "", " <B>É</B> ": " <B>E</B> ", "ﬁ": "fi"})
+    check(fold_accents, {"œ ﬁ ² ½\xa0…": "œ fi 2 1⁄2 ..."})
+    check(fold_accents, {"e\N{COMBINING ACUTE ACCENT}\nté": "e\nte"})
 
 
 def test_white_space_is_the_same_set_as_pythons(evaluate):
@@ -72,7 +73,7 @@ def test_keys_for_labels_and_names(check):
 
 
 def test_words_and_their_pairs(check):
-    check(text.words, {None: [], "L'ÉCOLE d'été, lot2bis école": ["ecole", "ete", "lot", "bis", "ecole"]})
+    check(text.words, {None: [], "L'ÉTÉ du lot2bis, été": ["ete", "lot", "bis", "ete"]})
     check(
         lambda value: text.word_pairs(text.words(value)),
         {"": [], "seul": [], "aaa bbb ccc": ["aaa bbb", "bbb ccc"]},
@@ -85,7 +86,8 @@ def test_keyword_validity(check):
 
 def test_only_finite_decimals_are_numbers(check):
     readable = {"+3": 3, ".5": 0.5, "5.": 5, " 1.2e+04 ": 12000, "-0.5E-1": -0.05}
-    unreadable = [None, "", ".", "12,5", "12 500", "12d", "0x1p3", "NaN", "inf", "1e999", "5\n", "٣"]
+    unreadable = [None, "", ".", "12,5", "12 500", "12d", "0x1p3", "NaN", "inf", "1e999"]
+    unreadable += ["5\n", "٣"]
     check(numbers.coerce_numeric, readable | dict.fromkeys(unreadable))
     check(numbers.coerce_numeric, {NAN: None, 1e300: 1e300})
     check(numbers.coerce_numeric, {7: 7.0})
@@ -103,14 +105,16 @@ def test_expiry_window_excludes_zero_and_includes_twelve(check):
 
 def test_dates_are_strict_and_placeholders_go(check):
     valid = {"2024-02-29 08:30": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31x": date.max}
-    others = ["", "2024-02-30", "2024-05", "2024-5-1", " 2024-05-01", "0000-01-01", "1970-01-01 00:00"]
+    others = ["", "2024-02-30", "2024-05", "2024-5-1", " 2024-05-01", "0000-01-01"]
+    others.append("1970-01-01 00:00")
     check(dates.repair_dates, valid | dict.fromkeys(others))
     check(dates.repair_dates, {date(1899, 12, 31): None, date(1900, 1, 2): date(1900, 1, 2)})
     check(dates.parse_date, {"1899-12-31": date(1899, 12, 31)})
 
 
 def test_end_date_takes_whole_plausible_months(check):
-    ends = {1.9: date(2024, 2, 29), 0.0: date(2024, 1, 31)} | dict.fromkeys([-1.0, 1200.5, 1e12, NAN])
+    ends = {1.9: date(2024, 2, 29), 0.0: date(2024, 1, 31)}
+    ends |= dict.fromkeys([-1.0, 1200.5, 1e12, NAN])
     check(lambda months: dates.end_date(F.lit(date(2024, 1, 31)), months), ends)
 
 

@@ -94,7 +94,7 @@ def test_cleaning_delivers_parquet_csv_and_a_report(spark, snapshot, prior, fold
 
 def test_dropped_rows_are_set_aside_whole(spark, snapshot, folder):
     clean.set_aside_dropped_rows(spark, snapshot, folder.root)
-    raw, dropped = spark.read.parquet(snapshot), spark.read.parquet(folder.root)
+    raw, dropped = spark.read.parquet(snapshot), spark.read.parquet(folder.dropped_rows)
     assert_same_rows(dropped.select(*raw.columns), raw.where("row_no IN (2, 5)"))
     assert column(dropped, "disposition") == ["duplicate", "old_version"]
 
@@ -107,7 +107,7 @@ def test_nothing_is_written_without_a_required_column(spark, snapshot, folder, j
 
 
 @pytest.mark.parametrize("step", ["publish_contracts", "publish_opportunities"])
-def test_stopped_refresh_keeps_the_old_summary_and_can_restart(spark, snapshot, prior, folder, step):
+def test_stopped_refresh_keeps_the_old_summary_and_restarts(spark, snapshot, prior, folder, step):
     refresh.refresh(spark, prior, folder.root, LAST_WEEK)
     with stopping_after(refresh, step), pytest.raises(Stopped):
         refresh.refresh(spark, snapshot, folder.root, TODAY)
@@ -158,12 +158,12 @@ def test_search_delivers_its_views_and_an_export(spark, snapshot, folder, tmp_pa
     assert tuple(exported) == OPPORTUNITY_COLUMNS
 
 
-def test_exports_replace_earlier_ones_and_outlast_invalid_keywords(spark, snapshot, folder, tmp_path):
+def test_exports_replace_earlier_ones_despite_invalid_keywords(spark, snapshot, folder, tmp_path):
     refresh.refresh(spark, snapshot, folder.root)
     due, exports = load_opportunities(spark, folder.root), tmp_path / "exports"
 
     def export(*keywords: str) -> dict[str, list[str]]:
-        subscriptions.export_saved_searches(due, saved_searches(tmp_path, *keywords), str(exports))
+        subscriptions.export_saved_searches(due, saved_searches(tmp_path, *keywords), str(tmp_path))
         folders = exports.glob("search_id=*")
         return {path.name: sorted(r["uid"] for r in csv_records(path)) for path in folders}
 
@@ -203,7 +203,8 @@ def test_ingested_records_can_be_refreshed_and_broken_ones_stay_unchanged(spark,
 
 def test_merging_writes_only_winners_and_is_repeatable(spark, snapshot, folder, tmp_path):
     def feed(name: str, version: int) -> str:
-        messages = [award(uid, modification_id=version, nature="MARCHE") for uid in ("kept", "extra")]
+        values = {"modification_id": version, "nature": "MARCHE"}
+        messages = [award("kept", **values), award("extra", **values)]
         return write_table(tmp_path / name, "awards_feed", numbered(messages, "message_id"))
 
     merge.store_snapshot(spark, snapshot, folder.root)

@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -24,13 +24,14 @@ def test_every_contract_is_classified_by_its_description_alone(outcome):
     texts = dict(outcome.sql(f"SELECT uid, objet FROM {sql.CONTRACTS}"))
     sectors = {sector for (sector,) in outcome.sql(f"SELECT sector FROM {LABELS}")}
     assert sorted(row[0] for row in outcome.rows) == sorted(texts)
-    answers = {}
+    answers = defaultdict(set)
     for uid, sector, confidence in outcome.rows:
         if texts[uid] is None:
             assert (sector, confidence) == (None, None)
         else:
             assert sector in sectors and 0 <= confidence <= 1
-            assert answers.setdefault(texts[uid].lower(), (sector, confidence)) == (sector, confidence)
+            answers[texts[uid].lower()].add((sector, confidence))
+    assert all(len(given) == 1 for given in answers.values())
 
 
 @results_of("classify_sectors", on=("sample",))
@@ -46,8 +47,8 @@ def test_labelled_descriptions_get_their_usual_label(outcome):
 
 @results_of("measure_sector_classifier")
 def test_scores_are_those_of_the_held_out_rows(outcome):
-    held_out = outcome.sql(f"SELECT label_id, sector FROM {LABELS} WHERE labeled_on >= '2026-07-01'")
-    assert_same_rows([row[:2] for row in outcome.rows], held_out)
+    held_out = f"SELECT label_id, sector FROM {LABELS} WHERE labeled_on >= '2026-07-01'"
+    assert_same_rows([row[:2] for row in outcome.rows], outcome.sql(held_out))
     pairs = [row[1:3] for row in outcome.rows]
     for _, sector, predicted, precision, recall in outcome.rows:
         assert precision == pytest.approx(accuracy(p for p in pairs if p[1] == predicted))
@@ -66,13 +67,15 @@ def test_divisions_are_predicted_for_uncoded_and_recent_contracts(outcome):
             FROM {sql.CONTRACTS} WHERE objet IS NOT NULL"""
     )
     learned = {division for _, division, is_example in described if is_example}
-    assert_same_rows([row[:2] for row in outcome.rows], [row[:2] for row in described if not row[2]])
+    others = [(uid, division) for uid, division, is_example in described if not is_example]
+    assert_same_rows([row[:2] for row in outcome.rows], others)
     assert {row[2] for row in outcome.rows} <= learned
 
 
 @results_of("estimate_amounts")
 def test_amounts_are_estimated_for_unpriced_and_recent_contracts(outcome):
-    others = f"SELECT uid, montant FROM {sql.CONTRACTS} WHERE (montant > 0 AND {IS_EARLY}) IS NOT TRUE"
+    is_example = f"(montant IS NOT NULL AND {IS_EARLY})"
+    others = f"SELECT uid, montant FROM {sql.CONTRACTS} WHERE {is_example} IS NOT TRUE"
     assert_same_rows([row[:2] for row in outcome.rows], outcome.sql(others))
     assert all(1 <= estimate <= 1e9 for _, _, estimate in outcome.rows)
 
@@ -120,9 +123,9 @@ def test_themes_cover_most_contracts_more_finely_than_classes(outcome):
 
 @results_of("language_model_enrichment")
 def test_only_descriptions_unseen_last_week_are_asked_this_week(outcome):
-    seen = Counter(text for (text,) in outcome.sql(f"SELECT objet FROM {sql.PRIOR_CONTRACTS}"))
+    seen = {text for (text,) in outcome.sql(f"SELECT objet FROM {sql.PRIOR_CONTRACTS}")}
     model, expected = KeywordStandIn(), []
     for uid, text in outcome.sql(f"SELECT uid, objet FROM {sql.CONTRACTS}"):
-        asked_on = date(2026, 9, 7 if seen[text] else 14) if text else None
+        asked_on = date(2026, 9, 7 if text in seen else 14) if text else None
         expected.append((uid, model.classify([text or ""])[0], model.name, asked_on))
     assert_same_rows(outcome.rows, expected)

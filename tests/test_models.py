@@ -61,7 +61,8 @@ def test_stored_classifier_ignores_case_and_spacing(spark, contracts, tmp_path):
         TextClassifier.load(spark, str(tmp_path))
     TextClassifier.train(contracts, "objet", "codeCPV").save(spark, str(tmp_path))
     texts = [("transport scolaire",), ("TRANSPORT \t Scolaire",), ("",), (None,)]
-    scored = TextClassifier.load(spark, str(tmp_path)).predict(table_of(spark, texts, "t string"), "t")
+    stored = TextClassifier.load(spark, str(tmp_path))
+    scored = stored.predict(table_of(spark, texts, "t string"), "t")
     plain, shouted, blank, missing = rows(scored, "predicted", "confidence")
     assert plain == shouted and plain[0] == "60130000"
     assert blank[0] in PURCHASES.values() and blank[1] < plain[1]
@@ -75,7 +76,7 @@ def test_predictions_do_not_depend_on_held_out_labels(contracts):
     hidden = F.when(F.col("labeled_on") < CUTOFF, F.col("sector")).otherwise("unheard of")
     predictions = sectors.held_out_predictions(labels.withColumn("sector", hidden), CUTOFF)
     truth = labels.where(F.col("labeled_on") >= CUTOFF)
-    assert_same_rows(predictions.select("label_id", "predicted"), truth.select("label_id", "sector"))
+    assert_same_rows(predictions.drop("sector"), truth.select("label_id", "sector"))
 
 
 def test_estimates_depend_neither_on_recent_amounts_nor_on_partitioning(contracts):
@@ -122,8 +123,8 @@ def test_themes_are_the_purchases_and_not_the_sites_or_preambles(contracts):
 
 def test_enrichment_resumes_and_asks_for_each_text_once(spark, tmp_path):
     texts = [f"Nettoyage {number}" for number in range(12)]
-    records = numbered([award(f"M{n}", objet=text) for n, text in enumerate([*texts, *texts, None])])
-    snapshot = write_table(tmp_path / "snapshot.parquet", "awards_raw", records)
+    records = [award(f"M{n}", objet=text) for n, text in enumerate([*texts, *texts, None])]
+    snapshot = write_table(tmp_path / "snapshot.parquet", "awards_raw", numbered(records))
     store, model = str(tmp_path / "store"), KeywordStandIn()
     throttle = enrich.Throttle(texts_per_request=2, parallel_requests=2, texts_per_commit=5)
 

@@ -41,7 +41,9 @@ def test_comparing_snapshots_reuses_the_partitioning_of_deduplication(query, no_
     assert physical_plan(query("snapshot_changes")).count("Exchange") == 2
 
 
-@pytest.mark.parametrize("name", ["market_totals", "price_benchmarks", "saved_search_kpis"])
+@pytest.mark.parametrize(
+    "name", ["market_totals", "by_contract_type", "price_benchmarks", "saved_search_kpis"]
+)
 def test_exact_quantiles_deduplicate_the_snapshot_only_once(query, name):
     result = query(name)
     result.collect()
@@ -52,7 +54,13 @@ def test_exact_quantiles_deduplicate_the_snapshot_only_once(query, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["expiring_examples", "saved_search_kpis", "firm_matches", "renewal_predecessors", "expiry_calendar"],
+    [
+        "expiring_examples",
+        "expiry_calendar",
+        "firm_matches",
+        "renewal_predecessors",
+        "saved_search_kpis",
+    ],
 )
 def test_no_join_compares_every_row_with_every_other(query, no_broadcast, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(query(name)))

@@ -24,6 +24,7 @@ def test_query_matches_sql(outcome, request):
     outcome.assert_matches_sql(STATEMENTS[name], ordered=name in ORDERED)
 
 
-@results_of(*(name for name in named_queries() if name != "description_themes"), on=("sample", "odd"))
+# The odd descriptions are dealt out at random, so they rightly hold no themes.
+@results_of(*sorted(set(named_queries()) - {"description_themes"}), on=("sample", "odd"))
 def test_tables_give_the_query_something_to_find(outcome):
     assert outcome.table.num_rows > 0

@@ -42,6 +42,13 @@ def test_rows_are_numbered_in_file_order_when_the_snapshot_does_not(spark, tmp_p
     assert_same_rows(scan_snapshot(spark, str(tmp_path)), list(enumerate("".join(parts), start=1)))
 
 
+def test_dates_stored_as_nanoseconds_are_read_as_dates(spark, tmp_path):
+    days = [date(1899, 12, 31), date(2024, 2, 29), None]
+    stored = pa.table({"dateNotification": pa.array(days).cast(pa.timestamp("ns"))})
+    pq.write_table(stored, tmp_path / "from-pandas.parquet")
+    assert_same_rows(scan_snapshot(spark, str(tmp_path)), list(enumerate(days, start=1)))
+
+
 def test_csv_survives_awkward_text_in_spark_and_in_a_standard_reader(spark, tmp_path):
     texts = ['say "hi", then', " padded ", "two\nlines", "a\r\nb\rc", "back\\slash\\", '\\"', "#é📌"]
     records = [(text, 1.2e7, date(2024, 2, 29), True) for text in texts] + [(None, 0.5, None, None)]
@@ -56,9 +63,9 @@ def test_csv_survives_awkward_text_in_spark_and_in_a_standard_reader(spark, tmp_
 def test_summary_is_one_json_file_that_keeps_nulls(spark, tmp_path):
     folder = published.DataFolder(str(tmp_path))
     assert published.last_refresh_time(spark, folder.root) is None
+    layout = "date_maj string, date_marche_plus_recent string"
     for stamp in ("earlier", "later"):
-        summary = table_of(spark, [(stamp, None)], "date_maj string, date_marche_plus_recent string")
-        sink_run_summary(summary, folder.run_summary)
+        sink_run_summary(table_of(spark, [(stamp, None)], layout), folder.run_summary)
     stored = json.loads(Path(folder.run_summary).read_text())
     assert stored == {"date_maj": "later", "date_marche_plus_recent": None}
     assert published.last_refresh_time(spark, folder.root) == "later"
@@ -84,7 +91,7 @@ def test_only_announced_snapshots_count_as_landed(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ["key"], "key string, value int", merge_factor=2)
+    return KeyedTable(spark, str(tmp_path), ["key"], "key string, value int", merge_factor=2)
 
 
 def put(table: KeyedTable, number: int, **values: int) -> None:

@@ -1,6 +1,7 @@
 """The streaming jobs end up the same whatever the order of arrival, the batches and the stops."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -57,7 +58,8 @@ def run_with_a_stop(job, feed: Path, owner, write: str):
     ids=["upserts", "audit", "amendments"],
 )
 def test_stopped_stream_ends_like_one_pass(spark, odd_dir, feed, output, job, statement):
-    result = run_with_a_stop(lambda: job(spark, str(feed), output, ONE_FILE), feed, KeyedTable, "commit")
+    run = partial(job, spark, str(feed), output, ONE_FILE)
+    result = run_with_a_stop(run, feed, KeyedTable, "commit")
     expected = database(odd_dir).sql(statement)
     assert_same_rows(result.select(*expected.columns), expected.fetchall())
 

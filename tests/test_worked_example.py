@@ -119,7 +119,8 @@ def test_expiry_is_tested_on_the_chosen_row_only(raw, due):
 
 def test_run_summary_is_dated_in_utc(raw, clean, due):
     now = datetime(2026, 9, 14, 6, 30, tzinfo=timezone(timedelta(hours=2)))
-    assert rows(run_summary(raw, clean, due, now)) == [("2026-09-14 04:30 UTC", 12, 8, 4, "2025-06-30")]
+    summary = run_summary(raw, clean, due, now)
+    assert rows(summary) == [("2026-09-14 04:30 UTC", 12, 8, 4, "2025-06-30")]
 
 
 def test_market_questions(clean):
@@ -144,7 +145,8 @@ def test_market_questions(clean):
 
 def test_sector_is_found_by_code_or_by_plain_keyword(clean):
     assert rows(market.sector_opportunities(clean), "mois_restants") == [(1,), (3,), (6,)]
-    assert column(market.sector_opportunities(clean, "École", None), "objet_court") == ["Lot 1 ÉCOLE"]
+    schools = market.sector_opportunities(clean, "École", None)
+    assert column(schools, "objet_court") == ["Lot 1 ÉCOLE"]
     assert market.sector_opportunities(clean, "nett.yage", None).isEmpty()
 
 
