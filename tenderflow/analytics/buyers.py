@@ -9,7 +9,9 @@ from tenderflow.functions.numbers import coerce_numeric, is_out_of_range
 from tenderflow.functions.text import name_key
 from tenderflow.operators.cleaning import first_current_rows, identified
 from tenderflow.operators.graphs import connected_members, shared_groups
+from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.quantiles import exact_quantiles
+from tenderflow.operators.ranking import top_rows
 from tenderflow.schema import SMALL_FIRM
 from tenderflow.sources.scratch import materialize
 
@@ -51,22 +53,25 @@ def buyer_quality_scorecard(raw: DataFrame) -> DataFrame:
 
     The delay is measured on initial awards only, since an amendment is rightly published later.
     """
-    buyer = F.struct("acheteur_id").alias("buyer")
-    contracts = first_current_rows(identified(raw)).select("*", buyer)
-    defects = contracts.groupBy("buyer").agg(
-        F.count("*").alias("contracts"),
-        F.count_if(is_placeholder_date(F.col("dateNotification"))).alias("placeholder_dates"),
-        F.count_if(is_out_of_range(F.col("montant"))).alias("out_of_range_amounts"),
-        F.count_if(coerce_numeric(F.col("dureeRestanteMois")).isNull()).alias("missing_months"),
-    )
+    defects = {
+        "placeholder_dates": is_placeholder_date(F.col("dateNotification")),
+        "out_of_range_amounts": is_out_of_range(F.col("montant")),
+        "missing_months": coerce_numeric(F.col("dureeRestanteMois")).isNull(),
+    }
     published = on_column(repair_dates, "datePublicationDonnees")
     awarded = on_column(repair_dates, "dateNotification")
-    delays = contracts.where(F.col("modification_id") == 0).select(
-        "buyer", F.datediff(published, awarded).alias("days")
+    findings = materialize(
+        first_current_rows(identified(raw)).select(
+            F.struct("acheteur_id").alias("buyer"),
+            F.when(F.col("modification_id") == 0, F.datediff(published, awarded)).alias("delay"),
+            *(test.alias(name) for name, test in defects.items()),
+        ),
+        "findings",
     )
-    medians = exact_quantiles(delays, ["buyer"], "days", {"median_delay_days": 0.5})
-    return defects.join(medians, "buyer", "left").select(
-        "buyer.acheteur_id", *defects.columns[1:], "median_delay_days"
+    counts = findings.groupBy("buyer").agg(*(F.count_if(name).alias(name) for name in defects))
+    delays = exact_quantiles(findings, ["buyer"], "delay", {"median_delay_days": 0.5})
+    return counts.join(delays, "buyer").select(
+        "buyer.acheteur_id", F.col("rows").alias("contracts"), *defects, "median_delay_days"
     )
 
 
@@ -88,3 +93,24 @@ def buyer_identities(raw: DataFrame) -> DataFrame:
     memberships = materialize(sightings, "buyer-names")
     buyers = connected_members(memberships.select("member").distinct(), shared_groups(memberships))
     return buyers.toDF("acheteur_id", "buyer_key", "buyer_ids")
+
+
+def top_buyers_united(contracts: DataFrame, identities: DataFrame, n: int = 15) -> DataFrame:
+    """The largest buyers once their numbers and spellings are united by `buyer_identities`.
+
+    Each is shown under the name on most of its contracts.
+    """
+    totals = [F.sum("contracts").alias("contracts"), F.sum("total_amount").alias("total_amount")]
+    as_written = contracts.groupBy("acheteur_id", "acheteur_nom").agg(
+        F.count("*").alias("contracts"), F.sum("montant").alias("total_amount")
+    )
+    name = F.col("acheteur_nom")
+    usual_name = F.min(F.when(name.isNotNull(), F.struct(-F.col("contracts"), name)))
+    buyers = (
+        lookup_join(as_written, identities, ["acheteur_id"], spread_by=["acheteur_nom"])
+        .groupBy("buyer_key", "buyer_ids", "acheteur_nom")
+        .agg(*totals)
+        .groupBy("buyer_key", "buyer_ids")
+        .agg(usual_name["acheteur_nom"].alias("acheteur_nom"), *totals)
+    )
+    return top_rows(buyers, [F.round("total_amount").desc_nulls_last(), "buyer_key"], n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.dates import DAYS_PER_MONTH, end_date
-from tenderflow.functions.numbers import nan_to_null, sum_or_zero
+from tenderflow.functions.numbers import is_expiring, nan_to_null, sum_or_zero
 from tenderflow.schema import HORIZON_MONTHS
 
 # Published and recomputed months left may differ by this much and still agree.
@@ -62,3 +62,11 @@ def remaining_months_check(contracts: DataFrame, today: date) -> DataFrame:
         )
         .withColumn("status", status)
     )
+
+
+def overlooked_opportunities(contracts: DataFrame, today: date) -> DataFrame:
+    """Contracts due within the horizon by their dates, but not by a missing or wrong figure."""
+    is_listed = is_expiring(F.col("published_months")).eqNullSafe(True)
+    return remaining_months_check(contracts, today).where(
+        is_expiring(F.col("computed_months")) & ~is_listed & (F.col("status") != "agrees")
+    )

@@ -10,6 +10,7 @@ from tenderflow.functions.codes import cpv_class, cpv_division
 from tenderflow.functions.numbers import is_expiring, sum_or_zero
 from tenderflow.functions.text import words
 from tenderflow.operators.ranking import top_per_group
+from tenderflow.sources.scratch import materialize
 
 # Keyword of each watched trade, with the category code prefix that also marks it, if any.
 WATCHED_SECTORS = {
@@ -51,17 +52,22 @@ def sector_keywords(contracts: DataFrame, n: int = 10) -> DataFrame:
     The score is the F1 of searching for the word to find the division's contracts. There are at
     most 100 divisions, which bounds both the broadcast and each word's window.
     """
-    coded = contracts.select(cpv_division(F.col("codeCPV")).alias("division"), "objet")
-    coded = coded.dropna(subset=["division"])
-    sizes = coded.groupBy("division").agg(F.count("*").alias("_size"))
-    distinct_words = F.array_distinct(on_column(words, "objet"))
-    scored = (
-        coded.select("division", F.explode(distinct_words).alias("word"))
+    # Every contract also counts under the empty word, which gives the division's size for free.
+    counted_words = F.array_append(F.array_distinct(on_column(words, "objet")), "")
+    hits = materialize(
+        contracts.withColumn("division", cpv_division(F.col("codeCPV")))
+        .where(F.col("division").isNotNull())
+        .select("division", F.explode(counted_words).alias("word"))
         .groupBy("division", "word")
-        .agg(F.count("*").alias("hits"))
-        .withColumn("word_contracts", F.sum("hits").over(Window.partitionBy("word")))
+        .agg(F.count("*").alias("hits")),
+        "word-counts",
+    )
+    sizes = hits.groupBy("division").agg(F.max("hits").alias("_size"))
+    scored = (
+        hits.withColumn("word_contracts", F.sum("hits").over(Window.partitionBy("word")))
         .join(F.broadcast(sizes), "division")
         .withColumn("score", 2 * F.col("hits") / (F.col("word_contracts") + F.col("_size")))
+        .where(F.col("word") != "")
     )
     best = top_per_group(scored, ["division"], [F.desc("score"), "word"], n)
     return best.select("division", "position", "word", "hits", "word_contracts", "score")

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tenderflow.operators.cleaning import select_present
 from tenderflow.operators.feed import (
     VERSION_COLUMNS,
     latest_messages,
@@ -37,9 +38,9 @@ def merge_feed(table: KeyedTable, feed: str) -> None:
     Only keys and versions are read from the table, and only the winning messages are written, so
     merging the same messages again writes no row.
     """
-    stored = table.read()
-    columns = [name for name in CLEAN_COLUMNS if name in stored.columns]
+    columns = select_present(table.read(), CLEAN_COLUMNS).columns
     messages = scan_table(table.spark, feed, "Feed", (*columns, *VERSION_COLUMNS))
-    changes = superseding(latest_messages(messages, columns), stored, remember=["outcome"])
+    incoming = latest_messages(messages, columns)
+    changes = superseding(incoming, table.read(only=incoming), remember=["outcome"])
     outcome = F.when(F.col("replaced.outcome") != "inserted", "updated").otherwise("inserted")
     table.commit(table.last_commit() + 1, changes.withColumn("outcome", outcome))

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions import on_column
 from tenderflow.functions.text import words
-from tenderflow.models.features import category_and_buyer, log_duration, tagged, with_features
-from tenderflow.models.linear import with_linear_score
+from tenderflow.models.features import (
+    FEATURES,
+    category_and_buyer,
+    log_duration,
+    tagged,
+    with_features,
+)
+from tenderflow.models.linear import score_unlabelled
 from tenderflow.schema import MAX_AMOUNT, MIN_AMOUNT
 
 HASH_WIDTH = 2**14
@@ -29,9 +35,8 @@ def estimate_amounts(contracts: DataFrame, cutoff: date) -> DataFrame:
 
     The model is a ridge regression of the amount's logarithm. Estimates are in whole euros.
     """
-    is_example = F.col("montant").isNotNull() & (F.col("dateNotification") < cutoff)
-    examples = _featurized(contracts.where(is_example)).withColumn("label", F.log("montant"))
-    others = _featurized(contracts.where(~is_example.eqNullSafe(True)))
+    label = F.when(F.col("dateNotification") < cutoff, F.log("montant"))
+    rows = _featurized(contracts).select("uid", "montant", FEATURES, label.alias("label"))
     learner = LinearRegression(solver="l-bfgs", maxIter=MAX_ITERATIONS)
     amount = F.round(F.exp("score"))
     estimate = (
@@ -39,5 +44,5 @@ def estimate_amounts(contracts: DataFrame, cutoff: date) -> DataFrame:
         .when(amount > MAX_AMOUNT, MAX_AMOUNT)
         .otherwise(amount)
     )
-    scored = with_linear_score(others, examples, learner, PRIOR_CONTRACTS)
+    scored = score_unlabelled(rows, learner, PRIOR_CONTRACTS)
     return scored.select("uid", "montant", estimate.alias("estimate"))

@@ -8,13 +8,14 @@ from tenderflow.functions import on_column
 from tenderflow.functions.numbers import is_expiring
 from tenderflow.functions.text import label_key
 from tenderflow.models.features import (
+    FEATURES,
     category_and_buyer,
     log_amount,
     log_duration,
     tagged,
     with_features,
 )
-from tenderflow.models.linear import with_linear_score
+from tenderflow.models.linear import score_unlabelled
 from tenderflow.schema import SMALL_FIRM
 
 HASH_WIDTH = 2**14
@@ -38,12 +39,13 @@ def sme_win_chance(contracts: DataFrame) -> DataFrame:
 
     `held_by_sme` is shown for comparison; no opportunity's holder has any part in a score.
     """
-    rows = contracts.withColumn("held_by_sme", F.col("titulaire_categorie") == SMALL_FIRM)
+    held_by_sme = F.col("titulaire_categorie") == SMALL_FIRM
     is_opportunity = is_expiring(F.col("dureeRestanteMois")).eqNullSafe(True)
-    history = rows.where(~is_opportunity).dropna(subset=["held_by_sme"])
-    examples = _featurized(history).withColumn("label", F.col("held_by_sme").cast("double"))
-    opportunities = _featurized(rows.where(is_opportunity))
+    label = F.when(~is_opportunity, held_by_sme.cast("double"))
+    rows = _featurized(contracts.where(is_opportunity | held_by_sme.isNotNull())).select(
+        "uid", held_by_sme.alias("held_by_sme"), FEATURES, label.alias("label")
+    )
     learner = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS)
     chance = F.round(1 / (1 + F.exp(-F.col("score"))), DECIMALS)
-    scored = with_linear_score(opportunities, examples, learner, PRIOR_PRECISION)
+    scored = score_unlabelled(rows, learner, PRIOR_PRECISION)
     return scored.select("uid", "held_by_sme", chance.alias("chance"))

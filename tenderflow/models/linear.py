@@ -10,29 +10,27 @@ from tenderflow.models.features import FEATURES
 from tenderflow.sources.scratch import materialize
 
 
-def with_linear_score(
-    rows: DataFrame,
-    examples: DataFrame,
-    learner: LinearRegression | LogisticRegression,
-    penalty: float,
+def score_unlabelled(
+    rows: DataFrame, learner: LinearRegression | LogisticRegression, penalty: float
 ) -> DataFrame:
-    """Fit `learner` to the examples' FEATURES and `label`, and add its linear `score` to `rows`.
+    """Fit `learner` to the FEATURES of the rows with a `label`; give the others its linear `score`.
 
     `penalty` is weighed against the sum of the examples' losses, not their mean, so it fades as
     the data grows. Without examples the score is null.
     """
-    stored = materialize(examples.select(FEATURES, "label"), "examples")
-    count = stored.count()
+    stored = materialize(rows, "features")
+    examples, others = stored.where("label IS NOT NULL"), stored.where("label IS NULL")
+    count = examples.count()
     if not count:
-        return rows.withColumn("score", F.lit(None).cast("double"))
+        return others.withColumn("score", F.lit(None).cast("double"))
     learner = learner.copy().setParams(
         featuresCol=FEATURES, regParam=penalty / count, standardization=False
     )
-    model = learner.fit(stored)
+    model = learner.fit(examples)
 
     # Only the coefficients go to the tasks. The fitted model also holds its training summary,
     # and through it the session, which isn't always serialisable.
     weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol=FEATURES, outputCol="_terms")
     terms = F.unwrap_udt("_terms")["values"]
     score = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return weigh.transform(rows).withColumn("score", score).drop("_terms")
+    return weigh.transform(others).withColumn("score", score).drop("_terms")

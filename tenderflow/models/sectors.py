@@ -9,6 +9,7 @@ from tenderflow.functions.codes import cpv_division
 from tenderflow.functions.text import strip_html
 from tenderflow.models.text_classifier import TextClassifier
 from tenderflow.operators.joins import lookup_join
+from tenderflow.sources.scratch import materialize
 
 
 def _without_tags(labels: DataFrame) -> DataFrame:
@@ -68,10 +69,14 @@ def with_scores(predictions: DataFrame, scores: DataFrame) -> DataFrame:
 
 def impute_cpv_division(contracts: DataFrame, cutoff: date) -> DataFrame:
     """Learn the division from coded contracts awarded before `cutoff`; predict all the others."""
-    described = contracts.dropna(subset=["objet"]).select(
-        "uid", "objet", "dateNotification", cpv_division(F.col("codeCPV")).alias("division")
+    division = cpv_division(F.col("codeCPV"))
+    is_example = (division.isNotNull() & (F.col("dateNotification") < cutoff)).eqNullSafe(True)
+    described = materialize(
+        contracts.dropna(subset=["objet"]).select(
+            "uid", "objet", division.alias("division"), is_example.alias("is_example")
+        ),
+        "descriptions",
     )
-    is_example = F.col("division").isNotNull() & (F.col("dateNotification") < cutoff)
-    classifier = TextClassifier.train(described.where(is_example), "objet", "division")
-    others = described.where(~is_example.eqNullSafe(True))
+    classifier = TextClassifier.train(described.where("is_example"), "objet", "division")
+    others = described.where("NOT is_example")
     return classifier.predict(others, "objet").select("uid", "division", "predicted")

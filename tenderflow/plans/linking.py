@@ -26,6 +26,12 @@ def buyer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.buyer_identities(tables.raw(spark, data_dir))
 
 
+def top_buyers_united(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 largest buyers when each one's numbers and name spellings count together."""
+    identities = buyer_identities(spark, data_dir)
+    return buyers.top_buyers_united(tables.contracts(spark, data_dir), identities)
+
+
 def holder_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of firms that hold contracts together."""
     return holders.holder_networks(tables.raw(spark, data_dir))

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderflow.analytics import buyers, deadlines, firms, holders, precedents, prices, sectors
+from tenderflow.analytics import (
+    briefs,
+    buyers,
+    deadlines,
+    firms,
+    holders,
+    precedents,
+    prices,
+    sectors,
+)
 from tenderflow.plans import tables
 
 
@@ -51,6 +60,17 @@ def buyer_openness(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.buyer_openness(tables.contracts(spark, data_dir))
 
 
+def opportunity_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opportunity with its price against the usual one and its buyer's openness."""
+    return briefs.opportunity_briefs(tables.contracts(spark, data_dir))
+
+
+def overlooked_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that end within 12 months although the publisher's figure hides it."""
+    contracts = tables.contracts(spark, data_dir)
+    return deadlines.overlooked_opportunities(contracts, tables.SNAPSHOT_DAY)
+
+
 def sme_share_all_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each firm size's share of contracts and money when co-holders count too."""
     return holders.sme_share_all_holders(tables.raw(spark, data_dir))

@@ -1,6 +1,7 @@
 """The results of the prospecting queries that are exact, in DuckDB SQL."""
 
 from tenderflow.plans import shared_sql as sql
+from tenderflow.plans.quality_sql import REMAINING_MONTHS_CHECK
 
 _LIKELY = f"""(
     SELECT upper(replace(naf_code, '.', '')) AS activity, cpv_code, max(probability) AS probability
@@ -120,6 +121,21 @@ BUYER_OPENNESS = f"""
     FROM contracts c WHERE acheteur_id IS NOT NULL GROUP BY acheteur_id
 """
 
+OPPORTUNITY_BRIEFS = f"""
+    SELECT uid, dureeRestanteMois, montant, p50 AS typical_amount, montant / p50 AS price_index,
+           acheteur_id, sme_share, single_bid_share
+    FROM (SELECT *, {sql.digits(4)} AS cpv_class FROM {sql.CONTRACTS} WHERE {sql.IS_DUE})
+    LEFT JOIN ({PRICE_BENCHMARKS}) USING (cpv_class, acheteur_region_nom)
+    LEFT JOIN ({BUYER_OPENNESS}) USING (acheteur_id)
+"""
+
+OVERLOOKED_OPPORTUNITIES = f"""
+    SELECT * FROM ({REMAINING_MONTHS_CHECK})
+    WHERE computed_months > 0 AND computed_months <= 12
+      AND (status = 'filled'
+           OR status = 'differs' AND (published_months <= 0 OR published_months > 12))
+"""
+
 SME_SHARE_ALL_HOLDERS = f"""
     WITH holders AS (
         SELECT uid, row_no, titulaire_categorie FROM {sql.CURRENT_ROWS}

@@ -2,6 +2,7 @@
 
 import math
 import re
+import statistics
 from collections import Counter, defaultdict
 
 from tenderflow.plans import shared_sql as sql
@@ -48,8 +49,7 @@ def test_framework_roots(outcome):
     assert_same_rows(outcome.rows, expected)
 
 
-@results_of("buyer_identities")
-def test_buyer_identities(outcome):
+def united_buyers(outcome) -> dict[str, set[str]]:
     memberships = []
     for number, name, department in outcome.sql(
         """SELECT DISTINCT acheteur_id, acheteur_nom, acheteur_departement_code
@@ -57,10 +57,34 @@ def test_buyer_identities(outcome):
     ):
         key = re.sub("[^a-z0-9]", "", fold(name).lower())
         memberships.append(((key, department) if key and department is not None else None, number))
-    expected = [(number, min(ids), len(ids)) for number, ids in components(memberships).items()]
+    return components(memberships)
+
+
+@results_of("buyer_identities")
+def test_buyer_identities(outcome):
+    expected = [(number, min(ids), len(ids)) for number, ids in united_buyers(outcome).items()]
     assert_same_rows(outcome.rows, expected)
 
 
+@results_of("top_buyers_united")
+def test_top_buyers_united(outcome):
+    united, contracts = united_buyers(outcome), defaultdict(list)
+    for number, name, amount in outcome.sql(
+        f"SELECT acheteur_id, acheteur_nom, montant FROM {sql.CONTRACTS}"
+    ):
+        if number is not None:
+            contracts[min(united[number])].append((name, amount))
+    buyers = []
+    for key, awards in contracts.items():
+        names = sorted(name for name, _ in awards if name is not None)
+        total = sum(amount or 0 for _, amount in awards) or None
+        usual_name = statistics.mode(names) if names else None
+        buyers.append((key, len(united[key]), usual_name, len(awards), total))
+    buyers.sort(key=lambda buyer: (-math.floor((buyer[-1] or 0) + 0.5), buyer[0]))
+    expected = [(*buyer, position) for position, buyer in enumerate(buyers[:15], start=1)]
+    assert_same_rows(outcome.rows, expected, ordered=True)
+
+
 @results_of("holder_networks")
 def test_holder_networks(outcome):
     holdings = outcome.sql(f"SELECT * FROM {sql.HOLDINGS}")

@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,7 @@ from tenderflow.streaming import alerts, amendments, audit, departments, upserts
 from tenderflow.streaming.refresh import watch_landing
 from tenderflow.streaming.runner import Pace
 from tests.made_up import award, numbered, odd_tables, write_table
-from tests.support import assert_same_rows, column, database, rows, stopping_after
+from tests.support import assert_same_rows, column, database, rows, stopping_after, tuples
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -60,8 +61,8 @@ def run_with_a_stop(job, feed: Path, owner, write: str):
 def test_stopped_stream_ends_like_one_pass(spark, odd_dir, feed, output, job, statement):
     run = partial(job, spark, str(feed), output, ONE_FILE)
     result = run_with_a_stop(run, feed, KeyedTable, "commit")
-    expected = database(odd_dir).sql(statement)
-    assert_same_rows(result.select(*expected.columns), expected.fetchall())
+    expected = pa.table(database(odd_dir).sql(statement))
+    assert_same_rows(result.select(*expected.column_names), tuples(expected))
 
 
 def test_stopped_department_totals_end_like_one_pass(spark, odd_dir, feed, output):
