@@ -7,6 +7,7 @@ one. The fields of a settings class, such as the search filters, become options
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -93,6 +94,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {_summary(query)}")
         return 0
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tenderflow").setLevel(logging.INFO)
     spark = build_session(given.master, dict(entry.partition("=")[::2] for entry in given.conf))
     command = COMMANDS[given.command]
     try:

@@ -5,6 +5,8 @@ stopped run is simply started again. The summary comes last and is replaced in o
 is that of the last run that finished.
 """
 
+import logging
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from tenderflow.sources.published import DataFolder, scan_run_summary
 from tenderflow.sources.sinks import sink_parquet, sink_run_summary
 from tenderflow.sources.snapshots import scan_snapshot
 
+logger = logging.getLogger(__name__)
+
 
 def publish_contracts(raw: DataFrame, folder: DataFolder) -> DataFrame:
     """Replace the folder's clean table and return it as stored."""
@@ -27,17 +31,28 @@ def publish_opportunities(contracts: DataFrame, folder: DataFolder) -> DataFrame
     return sink_parquet(opportunities(contracts), folder.opportunities)
 
 
-def refresh(
+def refresh_steps(
     spark: SparkSession, snapshot: str, output_dir: str, now: datetime | None = None
-) -> DataFrame:
-    """Publish a landed snapshot to `output_dir` and return the run summary as stored.
-
-    The snapshot is checked before anything is written. `now` defaults to the clock.
-    """
+) -> Iterator[str]:
+    """Carry out a refresh one write at a time, yielding each path once it has been written."""
     raw = scan_snapshot(spark, snapshot, REFRESH_REQUIRES)
     folder = DataFolder(output_dir)
     contracts = publish_contracts(raw, folder)
+    yield folder.contracts
     expiring = publish_opportunities(contracts, folder)
+    yield folder.opportunities
     summary = run_summary(raw, contracts, expiring, now or datetime.now(UTC))
     sink_run_summary(summary, folder.run_summary)
-    return scan_run_summary(spark, folder.run_summary)
+    yield folder.run_summary
+
+
+def refresh(
+    spark: SparkSession, snapshot: str, output_dir: str, now: datetime | None = None
+) -> DataFrame:
+    """Publish a landed snapshot to `output_dir` and return the run summary as stored.
+
+    The snapshot is checked before anything is written. `now` defaults to the clock.
+    """
+    for path in refresh_steps(spark, snapshot, output_dir, now):
+        logger.info("Published %s", path)
+    return scan_run_summary(spark, DataFolder(output_dir).run_summary)

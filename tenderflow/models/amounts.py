@@ -22,7 +22,7 @@ HASH_WIDTH = 2**14
 
 # Ridge penalty: a token's effect is halved if it was seen on only this many contracts.
 PRIOR_CONTRACTS = 10
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 20
 
 
 def _featurized(contracts: DataFrame) -> DataFrame:

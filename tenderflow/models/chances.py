@@ -22,7 +22,7 @@ HASH_WIDTH = 2**14
 
 # Ridge penalty, as the precision of a normal prior on each token's log-odds.
 PRIOR_PRECISION = 10
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 20
 DECIMALS = 4
 
 

@@ -24,8 +24,9 @@ from tenderflow.sources import files
 HASH_WIDTH = 2**15
 MAX_CLASSES = 1000
 
-_LABELS_FILE = "labels.json"
-_WEIGHTS_FOLDER = "weights"
+# The labels go into the weights' folder, and last, so a stopped save leaves no mismatched pair.
+_WEIGHTS_FOLDER = "classifier"
+_LABELS_FILE = f"{_WEIGHTS_FOLDER}/labels.json"
 
 
 def _featurized(df: DataFrame, text: str) -> DataFrame:

@@ -10,7 +10,7 @@ Only the remaining, small groups look up their members one by one, to find the p
 no crowd.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.operators.joins import lookup_join
@@ -23,6 +23,11 @@ SMALL_GROUP_SIZE = 16
 MAX_CROWDS = 4096
 
 
+def _have_a_crowd_in_common(ours: str, theirs: str) -> Column:
+    same_largest = F.get(ours, 0) == F.get(theirs, 0)
+    return F.coalesce(same_largest | F.arrays_overlap(ours, theirs), F.lit(False))
+
+
 def _partners_in_crowds(crowd_lists: DataFrame) -> DataFrame:
     """(member, partners) rows that add up to each member's partners through crowds."""
     visits = crowd_lists.select("*", F.posexplode("crowds").alias("index", "crowd")).select(
@@ -32,7 +37,7 @@ def _partners_in_crowds(crowd_lists: DataFrame) -> DataFrame:
     others = kinds.select("crowd", F.col("earlier").alias("theirs"), "count")
     first_met = (
         lookup_join(kinds.drop("count"), others, ["crowd"], spread_by=["earlier"])
-        .where(~F.arrays_overlap("earlier", "theirs"))
+        .where(~_have_a_crowd_in_common("earlier", "theirs"))
         .groupBy("crowd", "earlier")
         .agg(F.sum("count").alias("met"))
     )
@@ -46,10 +51,9 @@ def _partners_elsewhere(memberships: DataFrame, crowd_lists: DataFrame) -> DataF
     """Per member, the partners in these groups with whom it shares no crowd."""
     own = lookup_join(memberships, crowd_lists, ["member"], spread_by=["group"], how="left")
     others = own.select("group", F.col("member").alias("other"), F.col("crowds").alias("theirs"))
-    share_a_crowd = F.coalesce(F.arrays_overlap("crowds", "theirs"), F.lit(False))
     return (
         lookup_join(own, others, ["group"], spread_by=["member"])
-        .where((F.col("member") != F.col("other")) & ~share_a_crowd)
+        .where((F.col("member") != F.col("other")) & ~_have_a_crowd_in_common("crowds", "theirs"))
         .groupBy("member")
         .agg(F.count_distinct("other").alias("partners"))
     )
@@ -61,7 +65,8 @@ def count_partners(
     """(member, partners) for everyone in the `shared_groups` of distinct memberships."""
     large = shared.where((F.col("size") > small_group_size) & (F.col("member") == F.col("centre")))
     ranked = top_rows(large, [F.desc("size"), "group"], max_crowds)
-    crowds = F.broadcast(ranked.select("group", "position"))
+    # Past this rank, a list of earlier crowds could be longer than the group's list of members.
+    crowds = F.broadcast(ranked.where("position <= size").select("group", "position"))
     memberships = shared.select("group", "member")
     crowd_lists = materialize(
         memberships.join(crowds, "group")

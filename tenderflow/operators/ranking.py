@@ -33,9 +33,13 @@ def dedup_first(df: DataFrame, key: str = "uid", order: str = ROW_NO) -> DataFra
 
 
 def numbered(report: DataFrame, order: Order, position: str = "position") -> DataFrame:
-    """Sort a report's lines and number them from 1. One task does it, so aggregate first."""
+    """Sort a report's lines and number them from 1.
+
+    One task does the numbering, so this is for rows that have been aggregated or cut to a top
+    list. If the numbers are not used, the planner leaves that step out.
+    """
     line = F.row_number().over(Window.orderBy(*order))
-    return report.withColumn(position, line).orderBy(position)
+    return report.withColumn(position, line).orderBy(*order)
 
 
 def top_rows(df: DataFrame, order: Order, n: int) -> DataFrame:

@@ -81,10 +81,21 @@ def _first_guesses(queries: DataFrame, postings: DataFrame, floor: Column) -> Da
     return _best(_scored(_join(probes, _as_matches(shortest), ["run", "block"])))
 
 
+def _undominated(postings: DataFrame) -> DataFrame:
+    """Of the postings whose sets are equal from the posted word on, the one of the shortest set.
+
+    A query that shares no earlier word with them is closest to that one, so nothing is lost. A
+    template that comes with a million different place names is thereby looked at once.
+    """
+    rest = F.slice("words", F.col("index") + 1, F.size("words"))
+    return first_per_group(postings, [F.xxhash64(rest), "block", rest], ["index", "id"])
+
+
 def _challengers(queries: DataFrame, postings: DataFrame) -> DataFrame:
     """Every corpus set that the filters cannot rule out from reaching a query's `goal`, scored."""
     most_shared = F.least(F.size("words") - F.col("index"), F.size("theirs") - F.col("their_index"))
-    pairs = _join(_prefixes(queries, F.col("goal")), _as_matches(postings), ["word", "block"])
+    probes = _prefixes(queries, F.col("goal"))
+    pairs = _join(probes, _as_matches(_undominated(postings)), ["word", "block"])
     return _scored(pairs.where(_jaccard(most_shared) >= F.col("goal") - _EPSILON))
 
 

@@ -47,7 +47,7 @@ class DataFolder:
 def contracts_view(spark: SparkSession, path: str, name: str = CONTRACTS_VIEW) -> DataFrame:
     """Expose the stored clean table to `spark.sql` under `name`, and return it."""
     if not files.is_committed(spark, path):
-        raise InputError(f"Clean table not found: {path}. Run the clean or refresh job first.")
+        raise InputError(f"No finished clean table at {path}. Run the clean or refresh job first.")
     scan_table(spark, path, "Clean table").createOrReplaceTempView(name)
     return spark.table(name)
 

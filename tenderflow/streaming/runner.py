@@ -1,5 +1,6 @@
 """Reading the feed as a stream, and running a function on each micro-batch."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from tenderflow.errors import InputError
 from tenderflow.schema import FEED_SCHEMA
 from tenderflow.sources import files
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_FOLDER = "_checkpoint"
 
 
@@ -41,10 +44,15 @@ def for_each_batch(
 
     After a stop, the last batch may be handed over again with the same rows and number.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        handle(rows, batch_id + 1)
+        logger.info("Stored batch %d in %s", batch_id + 1, output_dir)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", files.join(output_dir, CHECKPOINT_FOLDER))
         .trigger(**trigger)
         .start()

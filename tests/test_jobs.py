@@ -133,7 +133,7 @@ def test_loading_prefers_a_finished_opportunities_table(spark, snapshot, prior,
 
 
 def test_report_needs_the_clean_table_and_exposes_it_to_sql(spark, snapshot, folder, tmp_path):
-    with pytest.raises(InputError, match="Clean table not found"):
+    with pytest.raises(InputError, match="No finished clean table"):
         market_report(spark, folder.contracts)
     refresh.refresh(spark, snapshot, folder.root)
     report = market_report(spark, folder.contracts, str(tmp_path / "report"), "voirie", None)
