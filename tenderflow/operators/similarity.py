@@ -19,7 +19,9 @@ from tenderflow.operators.joins import lookup_join, salted_join
 from tenderflow.operators.ranking import first_per_group
 from tenderflow.sources.scratch import materialize
 
-# Lengths of the runs behind the first guess. The whole rest of the set is a run as well.
+# The runs behind the first guess start at each of a set's few rarest words, and have these
+# lengths or reach to its end. They decide only how much is left for the exact search.
+RUN_STARTS = 4
 RUN_LENGTHS = (1, 2, 4)
 
 # Keeps a bound on the safe side of floating-point error.
@@ -54,7 +56,8 @@ def _prefixes(sets: DataFrame, threshold: Column) -> DataFrame:
 def _runs(prefixes: DataFrame) -> DataFrame:
     start = F.col("index") + 1
     runs = (F.xxhash64(F.slice("words", start, n)) for n in (*RUN_LENGTHS, F.size("words")))
-    return prefixes.select("block", "id", "words", F.explode(F.array(*runs)).alias("run"))
+    starts = prefixes.where(start <= RUN_STARTS)
+    return starts.select("block", "id", "words", F.explode(F.array(*runs)).alias("run"))
 
 
 def _as_matches(corpus: DataFrame) -> DataFrame:

@@ -79,14 +79,12 @@ class KeyedTable:
         """Store `rows`, one per key, unless that commit is already there; return what it holds."""
         self.schema = self.schema or rows.schema
         stamp = F.lit(number).cast("bigint").alias(_COMMIT)
-        self._write_once(_Span(number, number), rows.select(*self.schema.names, stamp))
-        width = self._merge_factor
-        while number and number % width == 0:
-            merged = _Span(number - width + 1, number)
+        own, *merges = self._spans_ending_at(number)
+        self._write_once(own, rows.select(*self.schema.names, stamp))
+        for merged in merges:
             parts = [span for span in self._live(number + 1) if span.first >= merged.first]
             self._write_once(merged, self._winners(self._scan(parts)))
-            width *= self._merge_factor
-        return self._scan([_Span(number, number)]).drop(_COMMIT)
+        return self._scan([own]).drop(_COMMIT)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a new reader nor a retry needs. A retention job may remove them."""
@@ -100,13 +98,27 @@ class KeyedTable:
         markers = files.find(self.spark, self.path, f"commits-*/{files.SUCCESS_MARKER}")
         return [_Span(*map(int, _FOLDER_NAME.search(path).groups())) for path in markers]
 
+    def _is_finished(self, span: _Span) -> bool:
+        return files.is_committed(self.spark, self._folder(span))
+
+    def _spans_ending_at(self, number: int) -> list[_Span]:
+        """A commit's own span, then the ever wider merges that it completes."""
+        spans, width = [_Span(number, number)], self._merge_factor
+        while number and number % width == 0:
+            spans.append(_Span(number - width + 1, number))
+            width *= self._merge_factor
+        return spans
+
     def _live(self, before: int | None = None) -> list[_Span]:
-        """The fewest folders that together hold every commit below `before`."""
-        live: list[_Span] = []
-        for span in sorted(self._finished(), key=lambda span: (span.first, -span.last)):
-            is_covered = bool(live) and span.last <= live[-1].last
-            if not is_covered and (before is None or span.last < before):
-                live.append(span)
+        """The fewest folders that hold every commit below `before`.
+
+        They are found by name, so a stream's batches don't slow down as its history grows.
+        """
+        live, number = [], (self.last_commit() or 0) if before is None else before - 1
+        while number >= 0:
+            finished = list(filter(self._is_finished, self._spans_ending_at(number)))
+            live += finished[-1:]
+            number = (finished[-1].first if finished else number) - 1
         return live
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
@@ -135,5 +147,5 @@ class KeyedTable:
         return first_per_group(rows, self.keys, self._precedence)
 
     def _write_once(self, span: _Span, rows: DataFrame) -> None:
-        if not files.is_committed(self.spark, self._folder(span)):
+        if not self._is_finished(span):
             rows.write.mode("overwrite").parquet(self._folder(span))

@@ -77,13 +77,13 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each Parquet table in the folder."""
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        source = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(source)).create_view(table.stem)
-    return connection
+def run_sql(data_dir: Path, statement: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has a view for each table in the folder."""
+    with duckdb.connect() as connection:
+        for table in data_dir.glob("*.parquet"):
+            source = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(source)).create_view(table.stem)
+        return pa.table(connection.sql(statement))
 
 
 def statements() -> dict[str, str]:
@@ -113,11 +113,11 @@ class Outcome:
         return tuples(self.table)
 
     def sql(self, statement: str) -> list[tuple]:
-        return database(self.data_dir).sql(statement).fetchall()
+        return tuples(run_sql(self.data_dir, statement))
 
     def assert_matches_sql(self, statement: str, ordered: bool = False) -> None:
         """Compare with a DuckDB statement's names, types and rows."""
-        expected = pa.table(database(self.data_dir).sql(statement))
+        expected = run_sql(self.data_dir, statement)
         assert self.table.schema.names == expected.schema.names
         assert self.table.schema.types == expected.schema.types
         assert_same_rows(self.rows, tuples(expected), ordered)

@@ -4,7 +4,6 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +16,7 @@ from tenderflow.streaming import alerts, amendments, audit, departments, upserts
 from tenderflow.streaming.refresh import watch_landing
 from tenderflow.streaming.runner import Pace
 from tests.made_up import award, numbered, odd_tables, write_table
-from tests.support import assert_same_rows, column, database, rows, stopping_after, tuples
+from tests.support import assert_same_rows, column, rows, run_sql, stopping_after, tuples
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -61,7 +60,7 @@ def run_with_a_stop(job, feed: Path, owner, write: str):
 def test_stopped_stream_ends_like_one_pass(spark, odd_dir, feed, output, job, statement):
     run = partial(job, spark, str(feed), output, ONE_FILE)
     result = run_with_a_stop(run, feed, KeyedTable, "commit")
-    expected = pa.table(database(odd_dir).sql(statement))
+    expected = run_sql(odd_dir, statement)
     assert_same_rows(result.select(*expected.column_names), tuples(expected))
 
 
@@ -70,7 +69,7 @@ def test_stopped_department_totals_end_like_one_pass(spark, odd_dir, feed, outpu
         snapshot = tables.path(str(odd_dir), tables.SNAPSHOT)
         return departments.track_departments(spark, snapshot, str(feed), output, ONE_FILE)
 
-    expected = database(odd_dir).sql(streams_sql.STREAM_DEPARTMENT_OPPORTUNITIES).fetchall()
+    expected = tuples(run_sql(odd_dir, streams_sql.STREAM_DEPARTMENT_OPPORTUNITIES))
     assert_same_rows(run_with_a_stop(job, feed, departments, "add_to_counters"), expected)
 
 
@@ -80,7 +79,7 @@ def test_stopped_alerts_are_raised_exactly_once(spark, odd_dir, feed, output):
         return alerts.alert_searches(spark, str(feed), searches, output, ONE_FILE)
 
     log = run_with_a_stop(job, feed, alerts, "sink_parquet")
-    matches = set(database(odd_dir).sql(shared_sql.MATCHING_MESSAGES).fetchall())
+    matches = set(tuples(run_sql(odd_dir, shared_sql.MATCHING_MESSAGES)))
     assert set(rows(log, "search_id", "uid", "message_id")) <= matches
     assert_same_rows(log.select("search_id", "uid"), list({match[:2] for match in matches}))
     assert set(column(log, "batch")) == {1, 2, 3}
