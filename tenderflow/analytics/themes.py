@@ -16,12 +16,17 @@ from tenderflow.sources.scratch import materialize
 # French articles, prepositions and conjunctions of three letters or more.
 FUNCTION_WORDS = ["aux", "avec", "dans", "des", "les", "par", "pour", "sans", "sous", "sur", "une"]
 
+# The accented forms of each letter in French.
+ACCENTED = {"a": "àâä", "c": "ç", "e": "éèêë", "i": "îï", "o": "ôö", "u": "ùûü"}
+
 
 @dataclass(frozen=True)
 class ThemeRules:
     """What a pair of consecutive words needs in order to name a kind of purchase."""
 
+    # It recurs this often, also relative to the data's size, which rules out typing errors.
     min_contracts: int = 5
+    min_share: float = 3e-4
     # Several buyers use it, which rules out place names.
     min_buyers: int = 3
     # Its words occur together this many times more often than by chance.
@@ -48,8 +53,9 @@ def _term_statistics(coded: DataFrame) -> DataFrame:
 
 
 def _purchase_phrases(coded: DataFrame, rules: ThemeRules) -> DataFrame:
-    frequent = _term_statistics(coded).where(F.col("uses") >= rules.min_contracts)
-    terms = materialize(frequent, "terms")
+    total = coded.count()
+    min_uses = max(rules.min_contracts, rules.min_share * total)
+    terms = materialize(_term_statistics(coded).where(F.col("uses") >= min_uses), "terms")
     phrases = terms.where(
         F.col("term").contains(" ")
         & (F.col("buyers") >= rules.min_buyers)
@@ -57,7 +63,7 @@ def _purchase_phrases(coded: DataFrame, rules: ThemeRules) -> DataFrame:
     )
     parts = phrases.withColumn("word", F.explode(F.split("term", " ")))
     word_uses = terms.select(F.col("term").alias("word"), F.col("uses").alias("word_uses"))
-    by_chance = F.product("word_uses") / coded.count()
+    by_chance = F.product("word_uses") / total
     return (
         lookup_join(parts, word_uses, ["word"], spread_by=["term"])
         .groupBy(F.col("term").alias("theme"), "division", "purity")
@@ -66,12 +72,19 @@ def _purchase_phrases(coded: DataFrame, rules: ThemeRules) -> DataFrame:
     )
 
 
+def _search_keyword(theme: Column) -> Column:
+    """A regular expression for a theme's two words in order, with or without their accents."""
+    for letter, forms in ACCENTED.items():
+        theme = F.replace(theme, F.lit(letter), F.lit(f"[{letter}{forms}]"))
+    return F.replace(theme, F.lit(" "), F.lit(".*"))
+
+
 def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
     """One row per theme, with its main division, its size and its shortest description.
 
     A description names what is bought before the site and the lot, so each contract counts under
     the first purchase phrase in its text, wherever that stands. Themes are finer than category
-    classes and can be used as search keywords as they are.
+    classes, and each comes with a `keyword` that can be given to a search.
     """
     content_words = F.filter(on_column(words, "objet"), lambda word: ~word.isin(FUNCTION_WORDS))
     described = materialize(
@@ -101,4 +114,5 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
             sum_or_zero("montant").alias("total_amount"),
             F.min(F.struct(F.length("objet"), "objet"))["objet"].alias("example"),
         )
+        .withColumn("keyword", _search_keyword(F.col("theme")))
     )

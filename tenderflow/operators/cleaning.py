@@ -9,7 +9,7 @@ from tenderflow.functions import on_column
 from tenderflow.functions.dates import repair_dates
 from tenderflow.functions.numbers import repair_amount, repair_months
 from tenderflow.functions.text import capitalize, clean_description, label_key, normalize_whitespace
-from tenderflow.operators.ranking import dedup_first
+from tenderflow.operators.ranking import dedup_first, first_per_group
 from tenderflow.schema import CLEAN_COLUMNS, CONTRACT_TYPE_LABELS, ROW_NO
 
 Rules = Mapping[str, Callable[[Column], Column]]
@@ -89,9 +89,10 @@ def identified_contracts(raw: DataFrame) -> DataFrame:
     """One repaired row per non-null uid with all raw columns: the input of most analyses.
 
     Unlike the clean table it keeps buyer and holder numbers, versions and framework keys. The
-    planner prunes the columns, and the repairs, that an analysis doesn't use.
+    planner prunes the columns, and the repairs, that an analysis doesn't use. The rows come
+    partitioned by uid alone, so a join on uid needs no further shuffle.
     """
-    return repair_values(first_current_rows(identified(raw)))
+    return repair_values(first_per_group(current_versions(identified(raw)), ["uid"], [ROW_NO]))
 
 
 def contract_holders(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.numbers import is_expiring
 from tenderflow.functions.text import KEYWORD_FLAGS, is_valid_keyword, trim_whitespace
-from tenderflow.operators.cleaning import first_current_rows, identified
+from tenderflow.operators.cleaning import identified, identified_contracts
 from tenderflow.operators.expiry import opportunities_in_snapshot
 from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.search import search_kpis
@@ -98,7 +98,7 @@ def saved_search_kpis(opportunities: DataFrame, searches: DataFrame) -> DataFram
 def new_opportunities(raw: DataFrame, prior: DataFrame) -> DataFrame:
     """The opportunities of a snapshot that were none in the prior one, each with its `reason`."""
     was_due = F.coalesce(is_expiring(F.col(MONTHS_LEFT)), F.lit(False))
-    before = first_current_rows(identified(prior)).select("uid", was_due.alias("_was_due"))
+    before = identified_contracts(prior).select("uid", was_due.alias("_was_due"))
     is_new = F.col("_was_due").isNull()
     return (
         opportunities_in_snapshot(identified(raw))

@@ -89,7 +89,7 @@ def outcomes(spark, request, sample_dir, odd_dir, empty_dir):
 
     def run(name: str, tables: str) -> Outcome:
         session, folder = setups[tables]
-        return Outcome(named_queries()[name](session, str(folder)).toArrow(), folder)
+        return Outcome.of(named_queries()[name](session, str(folder)), folder)
 
     with ThreadPoolExecutor(6) as pool:
         specs = (getattr(item, "callspec", None) for item in request.session.items)

@@ -6,6 +6,7 @@ import re
 import unicodedata
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Self
 from unittest import mock
 
 import duckdb
@@ -103,11 +104,16 @@ def tuples(table: pa.Table) -> list[tuple]:
 
 @dataclass(frozen=True)
 class Outcome:
-    """A named query's result, and the folder of tables that it came from."""
+    """A named query's result, its plan, and the folder of tables that it came from."""
 
     table: pa.Table
+    plan: str
     data_dir: Path
 
+    @classmethod
+    def of(cls, result: DataFrame, data_dir: Path) -> Self:
+        return cls(plan=physical_plan(result), table=result.toArrow(), data_dir=data_dir)
+
     @property
     def rows(self) -> list[tuple]:
         return tuples(self.table)

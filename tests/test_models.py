@@ -18,6 +18,7 @@ from tenderflow.models.chances import sme_win_chance
 from tenderflow.models.language_models import ChatEndpoint, KeywordStandIn
 from tenderflow.models.text_classifier import TextClassifier
 from tenderflow.operators.cleaning import identified_contracts
+from tenderflow.operators.search import filter_keyword
 from tenderflow.sources.scratch import materialize
 from tests.made_up import award, frame, numbered, write_table
 from tests.support import Stopped, assert_same_rows, column, rows, stopping_after, table_of
@@ -110,15 +111,16 @@ def test_divisions_when_all_past_codes_are_alike(contracts, code, division):
 
 
 def test_themes_are_the_purchases_and_not_the_sites_or_preambles(contracts):
-    themes = rows(description_themes(contracts), "theme", "division", "contracts")
-    assert {theme: division for theme, division, _ in themes} == {
+    themes = rows(description_themes(contracts), "theme", "division", "contracts", "keyword")
+    assert {theme: division for theme, division, *_ in themes} == {
         "nettoyage vitres": "90",
         "collecte dechets": "90",
         "transport scolaire": "60",
         "repas livres": "55",
         "logiciel comptable": "48",
     }
-    assert sum(count for _, _, count in themes) == 300
+    assert sum(count for _, _, count, _ in themes) == 300
+    assert all(filter_keyword(contracts, keyword).count() == count for *_, count, keyword in themes)
 
 
 def test_enrichment_resumes_and_asks_for_each_text_once(spark, tmp_path):

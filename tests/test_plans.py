@@ -6,7 +6,7 @@ import pytest
 
 from tenderflow.operators.expiry import opportunities
 from tenderflow.plans.catalog import named_queries
-from tests.support import physical_plan
+from tests.support import physical_plan, results_of
 
 
 @pytest.fixture
@@ -52,15 +52,14 @@ def test_exact_quantiles_deduplicate_the_snapshot_only_once(query, name):
     assert "percentile" not in final_plan
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "expiring_examples",
-        "expiry_calendar",
-        "firm_matches",
-        "renewal_predecessors",
-        "saved_search_kpis",
-    ],
-)
-def test_no_join_compares_every_row_with_every_other(query, no_broadcast, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(query(name)))
+@results_of(*named_queries(), on=("odd",))
+def test_no_query_ends_in_a_step_that_cannot_scale(outcome):
+    all_pairs, per_row_python = "CartesianProduct|NestedLoopJoin", "BatchEvalPython"
+    whole_groups_in_memory = r"partial_(percentile|median|mode|collect_set)\("
+    assert not re.search(f"{all_pairs}|{per_row_python}|{whole_groups_in_memory}", outcome.plan)
+
+
+@results_of(*named_queries(), on=("odd",))
+def test_every_ranking_within_groups_is_planned_as_a_group_limit(outcome):
+    rankings = re.findall(r"Window \[row_number.* AS \w+#\d+\], \[.*\], \[", outcome.plan)
+    assert len(re.findall("WindowGroupLimit.*Final", outcome.plan)) == len(rankings)

@@ -1,5 +1,7 @@
 """The streaming jobs end up the same whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -32,7 +34,9 @@ def output(tmp_path) -> str:
 
 
 def deliver(feed: Path, messages: list[dict]) -> None:
-    write_table(feed / f"{len(list(feed.glob('*')))}.parquet", "awards_feed", messages)
+    """Add a file to the feed. It is written under a hidden name, so that it appears whole."""
+    name = f"{len(list(feed.glob('*')))}.parquet"
+    Path(write_table(feed / f".{name}", "awards_feed", messages)).rename(feed / name)
 
 
 def run_with_a_stop(job, feed: Path, owner, write: str):
@@ -109,6 +113,22 @@ def test_a_late_version_corrects_the_change_that_skipped_it(spark, feed, output)
     assert changes_after((1, "150")) == [(0, 1, 150)]
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, feed, output):
+    table, pace = upserts.latest_contracts(spark, output), Pace(interval="100 milliseconds")
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(upserts.upsert_contracts, spark, str(feed), output, pace)
+        deadline = time.monotonic() + 120
+        for batch, uid in enumerate("AB", start=1):
+            deliver(feed, [award(uid, message_id=batch)])
+            while table.last_commit() != batch and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert column(running.result(), "uid") == ["A", "B"]
+
+
 @pytest.fixture
 def land(spark, tmp_path):
     """A function that lands a one-contract snapshot named after its day in September."""
