@@ -104,6 +104,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             ).alias("_counts")
         )
     )
+    # The counts are gathered in one row so that the columns of an empty table are listed too.
     entries = F.collect_list(F.struct(F.col("_index") + 1, "_counts"))
     described = _per_column(df, per_column.agg(F.map_from_entries(entries).alias("_by_position")))
     counts = F.try_element_at("_by_position", F.col("position"))

@@ -52,36 +52,48 @@ def _keywords_found(keywords: list[str]) -> Column:
     return F.array_compact(F.array(F.lit(""), *hits))
 
 
+def _with_areas(opportunities: DataFrame) -> DataFrame:
+    """Each row twice: for the searches of its department, and for those of everywhere."""
+    areas = F.array(_area(F.col(DEPARTMENT)), F.lit(_EVERYWHERE))
+    return opportunities.withColumn("_area", F.explode(areas))
+
+
+def _join_by_keyword(opportunities: DataFrame, searches: DataFrame, valid: list[str]) -> DataFrame:
+    """Test each description once per valid keyword, and join the hits on (keyword, area)."""
+    hits = opportunities.withColumn("_keyword", F.explode(_keywords_found(valid)))
+    return lookup_join(_with_areas(hits), _subscriptions(searches), ["_keyword", "_area"], ["uid"])
+
+
+def _join_by_area(opportunities: DataFrame, searches: DataFrame) -> DataFrame:
+    """Join on the area, and test each valid search's keyword on the rows of its areas."""
+    subscriptions = _subscriptions(searches.where("valid"))
+    joined = lookup_join(_with_areas(opportunities), subscriptions, ["_area"], ["uid"])
+    pattern = F.concat(F.lit(KEYWORD_FLAGS), "_keyword")
+    return joined.where((F.col("_keyword") == "") | F.regexp_like("objet", pattern))
+
+
 def match_searches(
     opportunities: DataFrame, searches: DataFrame, max_inline_keywords: int = MAX_INLINE_KEYWORDS
 ) -> DataFrame:
     """One row per search and opportunity that it finds: `search_id` and the opportunity's columns.
 
-    Each description is tested once per distinct keyword, however many searches share it, and the
-    hits are joined to the searches on (keyword, area). With more keywords than fit in a plan, the
-    join is on the area alone and each search's keyword is tested on the rows of its areas. A
-    search with an invalid keyword finds nothing. `opportunities` may be a stream.
+    Searches that share a keyword share its test, unless there are more keywords than fit in a
+    plan. A search with an invalid keyword finds nothing. `opportunities` may be a stream.
     """
     checked = checked_searches(searches)
     valid_keywords = checked.where("valid").select("keyword").distinct()
     keywords = [row.keyword for row in valid_keywords.take(max_inline_keywords + 1)]
-    max_months, min_amount = F.col("_max_months"), F.col("_min_amount")
-    passes = (max_months.isNull() | (F.col(MONTHS_LEFT) <= max_months)) & (
-        min_amount.isNull() | (min_amount <= 0) | (F.col("montant") >= min_amount)
-    )
     if len(keywords) <= max_inline_keywords:
-        keys, subscriptions = ["_keyword", "_area"], _subscriptions(checked)
-        probes = opportunities.withColumn("_keyword", F.explode(_keywords_found(keywords)))
+        joined = _join_by_keyword(opportunities, checked, keywords)
     else:
-        keys, subscriptions = ["_area"], _subscriptions(checked.where("valid"))
-        probes = opportunities
-        pattern = F.concat(F.lit(KEYWORD_FLAGS), "_keyword")
-        passes &= (F.col("_keyword") == "") | F.regexp_like("objet", pattern)
+        joined = _join_by_area(opportunities, checked)
 
-    areas = F.array(_area(F.col(DEPARTMENT)), F.lit(_EVERYWHERE))
-    probes = probes.withColumn("_area", F.explode(areas))
-    joined = lookup_join(probes, subscriptions, keys, spread_by=["uid"])
-    return joined.where(passes).select("search_id", *opportunities.columns)
+    max_months, min_amount = F.col("_max_months"), F.col("_min_amount")
+    return (
+        joined.where(max_months.isNull() | (F.col(MONTHS_LEFT) <= max_months))
+        .where(min_amount.isNull() | (min_amount <= 0) | (F.col("montant") >= min_amount))
+        .select("search_id", *opportunities.columns)
+    )
 
 
 def saved_search_kpis(opportunities: DataFrame, searches: DataFrame) -> DataFrame:
