@@ -1,6 +1,6 @@
 """Matching firms to contracts through the table of likely categories per activity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.codes import activity_code, cpv_code
@@ -59,7 +59,7 @@ def match_hit_rate(contracts: DataFrame, firms: DataFrame, naf_cpv: DataFrame) -
         by_activity, likely_categories(naf_cpv), ["activity", "cpv_code"], ["siret"], "left"
     )
 
-    def wins_with(column: str):
+    def wins_with(column: str) -> Column:
         return F.sum(F.when(F.col(column).isNotNull(), F.col("count")).otherwise(0))
 
     return (

@@ -1,6 +1,6 @@
 """Distinct contracts, buyers and holders per period, from monthly sketches that can be merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTED_KEYS = {"contracts": "uid", "buyers": "acheteur_id", "holders": "titulaire_id"}
@@ -12,7 +12,7 @@ SKETCH_PRECISION = 14
 def monthly_sketches(raw: DataFrame) -> DataFrame:
     """Per publication `month`, null included: its exact rows and one sketch per counted key."""
 
-    def sketch(key: str):
+    def sketch(key: str) -> Column:
         # A sketch would skip empty text, which is a value here, so keys go in as hashes.
         return F.hll_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), SKETCH_PRECISION)
 

@@ -3,15 +3,20 @@
 from collections.abc import Callable
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@lru_cache(maxsize=256)
 def on_column(rule: Callable[..., Column], name: str, *settings: float) -> Column:
     """A rule applied to the column called `name`.
 
-    The expression is built once and then shared, since a long rule takes hundreds of calls from
-    Python to the JVM. It holds no data and belongs to no DataFrame.
+    The expression is built once per Spark context and then shared, since a long rule takes
+    hundreds of calls from Python to the JVM. It holds no data and belongs to no DataFrame.
     """
+    return _expression(SparkContext.getOrCreate(), rule, name, settings)
+
+
+@lru_cache(maxsize=256)
+def _expression(_: SparkContext, rule: Callable[..., Column], name: str, settings: tuple) -> Column:
     return rule(F.col(name), *settings)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.operators.cleaning import clean_full
 from tenderflow.operators.expiry import opportunities, run_summary
-from tenderflow.schema import REFRESH_REQUIRES
+from tenderflow.schema import DEPARTMENT, MONTHS_LEFT, REFRESH_REQUIRES
 from tenderflow.sources.published import DataFolder, scan_run_summary
 from tenderflow.sources.sinks import sink_parquet, sink_run_summary
 from tenderflow.sources.snapshots import scan_snapshot
@@ -27,8 +27,13 @@ def publish_contracts(raw: DataFrame, folder: DataFolder) -> DataFrame:
 
 
 def publish_opportunities(contracts: DataFrame, folder: DataFolder) -> DataFrame:
-    """Replace the folder's opportunities table and return it as stored."""
-    return sink_parquet(opportunities(contracts), folder.opportunities)
+    """Replace the folder's opportunities table and return it as stored.
+
+    Each file is sorted on what searches filter by, so that their scans can skip most of it.
+    """
+    expiring = opportunities(contracts)
+    order = [name for name in (DEPARTMENT, MONTHS_LEFT) if name in expiring.columns]
+    return sink_parquet(expiring.sortWithinPartitions(*order), folder.opportunities)
 
 
 def refresh_steps(

@@ -60,11 +60,7 @@ CLEAN_CONTRACTS = f"SELECT {sql.CLEAN_COLUMNS} FROM {sql.CLEAN}"
 
 SINK_PARQUET = CLEAN_CONTRACTS
 
-SINK_CSV = sql.as_in_csv(
-    CLEAN_CONTRACTS,
-    f"""{sql.OPPORTUNITY_TEXT} procedure acheteur_categorie acheteur_departement_code titulaire_nom
-        titulaire_departement_nom""",
-)
+SINK_CSV = CLEAN_CONTRACTS
 
 CLEANING_AUDIT = f"""
     SELECT unnest(range(1, 9))::INT AS step,

@@ -52,7 +52,7 @@ SEARCH_LISTING = f"""
     FROM ({_CLEANING}) ORDER BY dureeRestanteMois, uid NULLS LAST
 """
 
-SEARCH_EXPORT = sql.as_in_csv(_CLEANING, sql.OPPORTUNITY_TEXT)
+SEARCH_EXPORT = _CLEANING
 
 SAVED_SEARCH_KPIS = f"""
     SELECT s.search_id, s.valid, count(m.search_id) AS matches,

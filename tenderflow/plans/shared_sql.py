@@ -110,20 +110,10 @@ def cleaned(table: str) -> str:
     )"""
 
 
-def as_in_csv(rows: str, text_columns: str) -> str:
-    """The rows with empty text as null, since CSV cannot tell them apart."""
-    blanked = ", ".join(f"""nullif("{name}", '') AS "{name}" """ for name in text_columns.split())
-    return f"SELECT * REPLACE ({blanked}) FROM ({rows})"
-
-
 CLEAN = cleaned("awards_raw")
 CONTRACTS = f"(SELECT * FROM {CLEAN} WHERE uid IS NOT NULL)"
 PRIOR_CONTRACTS = f"(SELECT * FROM {cleaned('awards_prior')} WHERE uid IS NOT NULL)"
 OPPORTUNITIES = f"(SELECT {OPPORTUNITY_COLUMNS} FROM {CLEAN} WHERE {IS_DUE})"
-OPPORTUNITY_TEXT = """
-    uid objet codeCPV nature acheteur_nom acheteur_departement_nom acheteur_region_nom
-    titulaire_categorie
-"""
 CURRENT_ROWS = "(SELECT * FROM awards_raw WHERE donneesActuelles AND uid IS NOT NULL)"
 HOLDINGS = f"(SELECT DISTINCT uid, titulaire_id FROM {CURRENT_ROWS} WHERE titulaire_id IS NOT NULL)"
 

@@ -2,13 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds `path`, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -85,7 +87,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, options)
 
 
-def new_private_folder(spark: SparkSession, parent: str, prefix: str):
+def new_private_folder(
+    spark: SparkSession, parent: str, prefix: str
+) -> tuple[str, Callable[[], object]]:
     """Make a folder with a fresh random name; return its path and a function that removes it."""
     path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)

@@ -18,6 +18,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark reads an unquoted empty field as its null marker. With the default marker, empty text, it
+# would take a quoted empty field for null too, so this is one that no text contains.
+_NO_TEXT = chr(0xFFFF)
+
 AUDIT_TITLE = "CLEANING REPORT: public-procurement awards"
 
 # What each counter of the cleaning audit means, for the reader of the report.
@@ -43,17 +47,17 @@ def sink_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFr
     """Replace the CSV table at `path` and return it as it parses back.
 
     With `folder_per`, each value of those columns gets a subfolder, and the subfolders of earlier
-    runs go. CSV cannot tell empty text from null; both come back as null.
+    runs go. Null is an empty field and empty text a quoted one, so the two stay apart.
     """
     writer = df.write.mode("overwrite").partitionBy(*folder_per)
-    writer.options(**CSV_OPTIONS, emptyValue="", partitionOverwriteMode="static").csv(path)
+    writer.options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(path)
     return scan_csv(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `sink_csv` wrote, with quoted line breaks intact."""
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, lineSep="\n")
-    return reader.csv(path)
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    return reader.csv(path, multiLine=True, lineSep="\n", nullValue=_NO_TEXT)
 
 
 def sink_audit_report(audit: DataFrame, path: str, notes: Sequence[str] = ()) -> None:

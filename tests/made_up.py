@@ -140,9 +140,11 @@ def frame(spark, records: list[dict], table: str = "awards_raw"):
 
 
 def _key(chance: random.Random, prefix: str, count: int) -> str | None:
-    """One of `count` keys or null, with a third of all draws going to the first key."""
+    """One of `count` keys, null or blank, with a third of all draws going to the first key."""
     draw = chance.random()
-    return None if draw < 0.04 else f"{prefix}{0 if draw < 0.37 else chance.randrange(count)}"
+    if draw < 0.04:
+        return None if draw < 0.03 else ""
+    return f"{prefix}{0 if draw < 0.37 else chance.randrange(count)}"
 
 
 def _odd_award(chance: random.Random) -> dict:

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -51,6 +52,8 @@ def test_dates_stored_as_nanoseconds_are_read_as_dates(spark, tmp_path):
 
 def test_csv_survives_awkward_text_in_spark_and_in_a_standard_reader(spark, tmp_path):
     texts = ['say "hi", then', " padded ", "two\nlines", "a\r\nb\rc", "back\\slash\\", '\\"', "#é📌"]
+    chance = random.Random(1)
+    texts += ["".join(chance.choices('",\r\n\\ #a\t', k=chance.randrange(6))) for _ in range(500)]
     records = [(text, 1.2e7, date(2024, 2, 29), True) for text in texts] + [(None, 0.5, None, None)]
     df = table_of(spark, records, "objet string, montant double, day date, flag boolean")
     assert_same_rows(sink_csv(df.coalesce(1), str(tmp_path / "out")), records)
