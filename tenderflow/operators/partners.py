@@ -22,6 +22,10 @@ from tenderflow.sources.scratch import materialize
 SMALL_GROUP_SIZE = 16
 MAX_CROWDS = 4096
 
+# One pair costs about as much as this many entries in a list of earlier crowds. A group that ranks
+# so low that those lists could cost more than its pairs is not made a crowd.
+CROWDS_PER_PAIR = 8
+
 
 def _have_a_crowd_in_common(ours: str, theirs: str) -> Column:
     same_largest = F.get(ours, 0) == F.get(theirs, 0)
@@ -65,8 +69,8 @@ def count_partners(
     """(member, partners) for everyone in the `shared_groups` of distinct memberships."""
     large = shared.where((F.col("size") > small_group_size) & (F.col("member") == F.col("centre")))
     ranked = top_rows(large, [F.desc("size"), "group"], max_crowds)
-    # Past this rank, a list of earlier crowds could be longer than the group's list of members.
-    crowds = F.broadcast(ranked.where("position <= size").select("group", "position"))
+    is_cheaper = F.col("position") <= CROWDS_PER_PAIR * F.col("size")
+    crowds = F.broadcast(ranked.where(is_cheaper).select("group", "position"))
     memberships = shared.select("group", "member")
     crowd_lists = materialize(
         memberships.join(crowds, "group")

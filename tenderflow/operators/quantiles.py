@@ -1,8 +1,8 @@
-"""Exact quantiles that never gather a group's values in one task.
+"""Exact quantiles of groups that are too large for one task.
 
 Spark's own `median` and `percentile` keep every distinct value of a group in one task's memory.
 Here a histogram first finds the narrow buckets in which the wanted ranks fall, and only the
-distinct values of those buckets are sorted.
+distinct values of those buckets are sorted. Amounts in one bucket differ by less than 1%.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
