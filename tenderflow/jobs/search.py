@@ -43,6 +43,11 @@ def _check_keyword(spark: SparkSession, keyword: str) -> None:
         raise InputError(f"The keyword {keyword!r} is not a valid regular expression.")
 
 
+def search_export(result: DataFrame, output_dir: str) -> DataFrame:
+    """Export a result as CSV, with all its columns under their own names; return it as parsed."""
+    return sink_csv(result, files.join(output_dir, EXPORT_NAME))
+
+
 def run_search(
     spark: SparkSession,
     data_dir: str,
@@ -65,6 +70,6 @@ def run_search(
         report, _ = run_together(
             spark,
             lambda: deliver(report, output_dir),
-            lambda: sink_csv(matches, files.join(output_dir, EXPORT_NAME)),
+            lambda: search_export(matches, output_dir),
         )
     return SearchOutcome(matches, report, refreshed_at)

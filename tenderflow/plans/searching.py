@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderflow.jobs import search as search_job
 from tenderflow.jobs import subscriptions
 from tenderflow.jobs.refresh import refresh
-from tenderflow.jobs.search import run_search
 from tenderflow.operators import saved_searches, search
 from tenderflow.operators.search import SearchFilters
 from tenderflow.plans import tables
 from tenderflow.sources.scratch import new_folder
-from tenderflow.sources.sinks import sink_csv
 
 CLEANING_SEARCH = SearchFilters(keyword="nettoyage")
 LARGE_AND_NEAR_SEARCH = SearchFilters(max_months=6, min_amount=50_000)
@@ -29,7 +28,8 @@ def opportunity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, run the search job with all four filters set, and return what it finds."""
     folder = new_folder(spark, "published")
     refresh(spark, tables.path(data_dir, tables.SNAPSHOT), folder, tables.RUN_TIME)
-    return run_search(spark, folder, REGIONAL_SEARCH, new_folder(spark, "search")).matches
+    outcome = search_job.run_search(spark, folder, REGIONAL_SEARCH, new_folder(spark, "search"))
+    return outcome.matches
 
 
 def department_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaning opportunities as CSV and return them as parsed back."""
-    return sink_csv(_found(spark, data_dir, CLEANING_SEARCH), new_folder(spark, "export"))
+    found = _found(spark, data_dir, CLEANING_SEARCH)
+    return search_job.search_export(found, new_folder(spark, "export"))
 
 
 def saved_search_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
