@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps a sketch for every month in memory; past 128 groups Spark would sort all rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # The next three cut the fixed cost of each query, which adds up over many passes or batches.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -13,11 +13,13 @@ from tenderflow.sources import files
 from tenderflow.sources.landing import NOTE_PATTERN, noted_day, noted_snapshot
 from tenderflow.sources.sinks import sink_run_summary
 from tenderflow.sources.snapshots import no_rows, scan_snapshot
-from tenderflow.streaming.runner import Pace, for_each_batch
+from tenderflow.streaming.runner import Pace, file_stream, for_each_batch
 
 HISTORY_FOLDER = "history"
 HISTORY_SCHEMA = f"snapshot_day date, {RUN_SUMMARY_SCHEMA}"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _days_done(spark: SparkSession, output_dir: str) -> set[date]:
     entries = files.find(spark, files.join(output_dir, HISTORY_FOLDER), "[0-9]*.json")
@@ -68,11 +70,7 @@ def watch_landing(
         for path in sorted(paths, key=noted_day, reverse=True):
             _take_snapshot(spark, path, output_dir)
 
-    notes = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", pace.files_per_batch)
-        .load(files.join(files.escape_glob(landing_dir), NOTE_PATTERN))
-    )
+    pattern = files.join(files.escape_glob(landing_dir), NOTE_PATTERN)
+    notes = file_stream(spark, _FILE_SCHEMA, pace).load(pattern, format="binaryFile")
     for_each_batch(notes.select("path"), take, output_dir, pace)
     return refresh_history(spark, output_dir)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tenderflow.errors import InputError
 from tenderflow.schema import FEED_SCHEMA
@@ -14,6 +15,9 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_FOLDER = "_checkpoint"
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,6 +30,12 @@ class Pace:
     interval: str | None = None
 
 
+def file_stream(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
+    """A reader that takes in every new file, however long ago it was written."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
+
+
 def read_feed(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
     """The messages in a folder of Parquet files, or in one file, as a stream."""
     if not files.exists(spark, path):
@@ -33,8 +43,7 @@ def read_feed(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    return file_stream(spark, FEED_SCHEMA, pace).parquet(path)
 
 
 def for_each_batch(

@@ -1,5 +1,6 @@
 """The streaming jobs end up the same whatever the order of arrival, the batches and the stops."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -113,6 +114,15 @@ def test_a_late_version_corrects_the_change_that_skipped_it(spark, feed, output)
     assert changes_after((1, "150")) == [(0, 1, 150)]
 
 
+def test_a_file_written_long_before_its_delivery_is_not_skipped(spark, feed, output):
+    deliver(feed, [award("prompt", message_id=2)])
+    upserts.upsert_contracts(spark, str(feed), output)
+    deliver(feed, [award("late", message_id=1)])
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(feed / "1.parquet", (a_month_ago, a_month_ago))
+    assert column(upserts.upsert_contracts(spark, str(feed), output), "uid") == ["late", "prompt"]
+
+
 def test_a_stream_with_an_interval_keeps_taking_in_files(spark, feed, output):
     table, pace = upserts.latest_contracts(spark, output), Pace(interval="100 milliseconds")
     feed.mkdir()
