@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderflow.functions.codes import cpv_code
+from tenderflow.functions.codes import cpv_code, cpv_division
 from tenderflow.functions.dates import end_date
 from tenderflow.functions.numbers import nan_to_null
 from tenderflow.operators.expiry import expiring_within
 from tenderflow.operators.graphs import follow_links
 from tenderflow.operators.joins import lookup_join
+from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.sources.scratch import materialize
 
 # Only a contract of a year or more is renewed, by one awarded within half a year of its end. A
@@ -92,6 +93,21 @@ def renewal_chains(contracts: DataFrame) -> DataFrame:
     )
 
 
+def renewal_outcomes(contracts: DataFrame) -> DataFrame:
+    """Per division: its renewals, how often the holder changed, and the median change in amount.
+
+    A division in which incumbents often lose is one in which a bid is worth the effort.
+    """
+    divisions = contracts.select("uid", cpv_division(F.col("codeCPV")).alias("division"))
+    renewals = materialize(renewal_predecessors(contracts).join(divisions, "uid"), "renewals")
+    turnover = renewals.groupBy("division").agg(
+        F.count("*").alias("renewals"),
+        F.avg((~F.col("same_holder")).cast("int")).alias("new_holder_share"),
+    )
+    ratios = exact_quantiles(renewals, ["division"], "amount_ratio", {"median_amount_ratio": 0.5})
+    return turnover.join(ratios.select("division", "median_amount_ratio"), "division")
+
+
 def framework_roots(contracts: DataFrame) -> DataFrame:
     """Resolve each call-off to its topmost framework, whose expiry is the real chance to bid.
 

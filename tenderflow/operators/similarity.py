@@ -39,7 +39,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     frequencies = occurrences.groupBy("block", "word").agg(F.count_if("in_corpus").alias("sets"))
     ranked = F.sort_array(F.collect_list(F.struct("sets", "word")))
     return (
-        _join(occurrences, frequencies, ["block", "word"])
+        lookup_join(occurrences, materialize(frequencies, "words"), ["block", "word"], ["id"])
         .groupBy("block", "in_corpus", "id")
         .agg(ranked["word"].alias("words"))
     )

@@ -16,6 +16,11 @@ def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.renewal_chains(tables.contracts(spark, data_dir))
 
 
+def renewal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often renewals in each division go to a new holder, and how their amount moves."""
+    return lineage.renewal_outcomes(tables.contracts(spark, data_dir))
+
+
 def framework_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call-off resolved to its topmost framework agreement."""
     return lineage.framework_roots(tables.contracts(spark, data_dir))

@@ -24,3 +24,11 @@ RENEWAL_CHAINS = f"""
     )
     SELECT * FROM walks QUALIFY row_number() OVER (PARTITION BY uid ORDER BY renewals DESC) = 1
 """
+
+RENEWAL_OUTCOMES = f"""
+    SELECT {sql.digits(2)} AS division, count(*) AS renewals,
+           1 - avg(same_holder::INT) AS new_holder_share,
+           median(amount_ratio) AS median_amount_ratio
+    FROM ({RENEWAL_PREDECESSORS}) JOIN {sql.CONTRACTS} USING (uid)
+    GROUP BY ALL
+"""

@@ -127,7 +127,7 @@ def test_enrichment_resumes_and_asks_for_each_text_once(spark, tmp_path):
     texts = [f"Nettoyage {number}" for number in range(12)]
     records = [award(f"M{n}", objet=text) for n, text in enumerate([*texts, *texts, None])]
     snapshot = write_table(tmp_path / "snapshot.parquet", "awards_raw", numbered(records))
-    store, model = str(tmp_path / "store"), KeywordStandIn()
+    store, model = str(tmp_path / "store"), KeywordStandIn("maker/model:1")
     throttle = enrich.Throttle(texts_per_request=2, parallel_requests=2, texts_per_commit=5)
 
     with stopping_after(enrich, "_commit_answers"), pytest.raises(Stopped):
