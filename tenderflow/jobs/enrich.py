@@ -17,7 +17,7 @@ from tenderflow.operators.joins import lookup_join
 from tenderflow.sources import files
 from tenderflow.sources.scratch import materialize
 from tenderflow.sources.sinks import sink_parquet
-from tenderflow.sources.snapshots import no_rows, scan_snapshot
+from tenderflow.sources.snapshots import no_rows, read_parquet, scan_snapshot
 
 ANSWER_SCHEMA = "digest string, sector string, asked_on date"
 SECTORS_TABLE = "sectors.parquet"
@@ -42,7 +42,7 @@ def stored_answers(spark: SparkSession, output_dir: str, model: LanguageModel) -
     if not markers:
         return no_rows(spark, ANSWER_SCHEMA)
     commits = (marker.removesuffix(files.SUCCESS_MARKER) for marker in markers)
-    return spark.read.schema(ANSWER_SCHEMA).parquet(*commits)
+    return read_parquet(spark, *commits, schema=ANSWER_SCHEMA)
 
 
 def _portions(questions: DataFrame, size: int) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Table operators from DataFrame to DataFrame.
 
-`ranking`, `joins`, `quantiles`, `graphs`, `partners` and `similarity` know nothing of procurement:
-they are the building blocks that stay balanced when one key holds a large share of the rows. The
-other modules hold the rules for profiling, cleaning, expiry, market questions and search.
+`ranking`, `joins`, `sizing`, `quantiles`, `sequences`, `graphs`, `partners` and `similarity` are
+general building blocks that stay balanced when one key holds a large share of the rows. The other
+modules hold the rules for profiling, cleaning, expiry, the feed, market questions and search.
 """

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderflow.jobs import search as search_job
-from tenderflow.jobs import subscriptions
+from tenderflow.jobs import search as search_job, subscriptions
 from tenderflow.jobs.refresh import refresh
 from tenderflow.operators import saved_searches, search
 from tenderflow.operators.search import SearchFilters

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# None of these changes a result: the library also runs in a session built elsewhere.
+# Recommended, not required: the library also runs in a session built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tenderflow.errors import InputError
 from tenderflow.operators.ranking import Order, first_per_group
 from tenderflow.sources import files
-from tenderflow.sources.snapshots import no_rows
+from tenderflow.sources.snapshots import no_rows, read_parquet
 
 # Every 16 commits are merged into one folder, every 16 of those again, and so on. A reader opens
 # few folders, and a row is rewritten only a logarithmic number of times.
@@ -125,11 +125,11 @@ class KeyedTable:
         if self.schema is None:
             if not spans:
                 raise InputError(f"Table not found: {self.path}")
-            self.schema = self.spark.read.parquet(self._folder(spans[0])).drop(_COMMIT).schema
+            self.schema = read_parquet(self.spark, self._folder(spans[0])).drop(_COMMIT).schema
         stored = StructType([*self.schema, StructField(_COMMIT, LongType())])
         if not spans:
             return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*map(self._folder, spans))
+        return read_parquet(self.spark, *map(self._folder, spans), schema=stored)
 
     def _narrow(self, rows: DataFrame, only: DataFrame) -> DataFrame:
         """The rows of some keys, found without shuffling the table unless the keys are many.

@@ -70,7 +70,7 @@ def scan_run_summary(spark: SparkSession, path: str) -> DataFrame:
     """The stored run summary: no row if the file is absent, null for a key that it lacks."""
     if not files.exists(spark, path):
         return no_rows(spark, RUN_SUMMARY_SCHEMA)
-    return spark.read.schema(RUN_SUMMARY_SCHEMA).json(path, multiLine=True)
+    return spark.read.schema(RUN_SUMMARY_SCHEMA).json(files.escape_glob(path), multiLine=True)
 
 
 def last_refresh_time(spark: SparkSession, data_dir: str) -> str | None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.errors import InputError
 from tenderflow.sources import files
+from tenderflow.sources.snapshots import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,4 +54,4 @@ def materialize(df: DataFrame, label: str, folder_per: Sequence[str] = ()) -> Da
     """Compute `df` once, now, and return it as read from scratch space."""
     path = new_folder(df.sparkSession, label)
     df.write.partitionBy(*folder_per).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_parquet(df.sparkSession, path, schema=df.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderflow.sources import files
+from tenderflow.sources.snapshots import read_parquet
 
 # Standard CSV (RFC 4180). By default Spark would escape with a backslash and trim values.
 CSV_OPTIONS = {
@@ -40,7 +41,7 @@ AUDIT_CAPTIONS = {
 def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_parquet(df.sparkSession, path, schema=df.schema)
 
 
 def sink_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +58,7 @@ def sink_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFr
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `sink_csv` wrote, with quoted line breaks intact."""
     reader = spark.read.schema(schema).options(**CSV_OPTIONS)
-    return reader.csv(path, multiLine=True, lineSep="\n", nullValue=_NO_TEXT)
+    return reader.csv(files.escape_glob(path), multiLine=True, lineSep="\n", nullValue=_NO_TEXT)
 
 
 def sink_audit_report(audit: DataFrame, path: str, notes: Sequence[str] = ()) -> None:
@@ -76,7 +77,7 @@ def scan_audit_report(spark: SparkSession, path: str) -> DataFrame:
     counter = r"^(\d+)\. .* \((\w+)\): (\S+)$"
     step, metric, value = (F.regexp_extract("value", counter, group) for group in (1, 2, 3))
     return (
-        spark.read.text(path)
+        spark.read.text(files.escape_glob(path))
         .where(F.col("value").rlike(counter))
         .select(step.cast("int"), metric, value.try_cast("bigint"))
         .toDF("step", "metric", "value")

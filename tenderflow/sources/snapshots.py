@@ -28,6 +28,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def read_parquet(
+    spark: SparkSession, *paths: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read exactly these paths, even if their names hold brackets or other glob characters."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(files.escape_glob, paths))
+
+
 def require_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFrame:
     """Return `df`, or raise an InputError that names every required column it lacks."""
     missing = [name for name in required if name not in df.columns]
@@ -59,7 +67,7 @@ def scan_table(
         if files.find(spark, path, UNFINISHED):
             raise InputError(f"{what} has not landed completely: {path}")
     try:
-        table = spark.read.parquet(path)
+        table = read_parquet(spark, path)
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"{what} is empty, cut short or otherwise unreadable: {path}") from error
     return require_columns(_with_nanoseconds_as_dates(table), required, f"{what} {path}")

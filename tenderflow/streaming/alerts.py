@@ -12,7 +12,7 @@ from tenderflow.operators.expiry import expiring_within
 from tenderflow.operators.saved_searches import match_searches
 from tenderflow.sources import files
 from tenderflow.sources.sinks import sink_parquet
-from tenderflow.sources.snapshots import no_rows
+from tenderflow.sources.snapshots import no_rows, read_parquet
 from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
 
 LOG_FOLDER = "alerts"
@@ -67,7 +67,7 @@ def alert_log(spark: SparkSession, output_dir: str) -> DataFrame:
     log = files.join(output_dir, LOG_FOLDER)
     if not files.exists(spark, log):
         return no_rows(spark, ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(log)
+    return read_parquet(spark, log, schema=ALERT_SCHEMA)
 
 
 def alert_searches(

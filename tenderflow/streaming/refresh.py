@@ -52,7 +52,7 @@ def refresh_history(spark: SparkSession, output_dir: str) -> DataFrame:
     if not done:
         return no_rows(spark, f"{HISTORY_SCHEMA}, is_published boolean")
     reader = spark.read.schema(HISTORY_SCHEMA)
-    history = reader.json(files.join(output_dir, HISTORY_FOLDER), multiLine=True)
+    history = reader.json(files.join(files.escape_glob(output_dir), HISTORY_FOLDER), multiLine=True)
     return history.withColumn("is_published", F.col("snapshot_day") == max(done))
 
 

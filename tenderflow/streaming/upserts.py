@@ -21,8 +21,8 @@ def upsert_contracts(
 ) -> DataFrame:
     """Insert or replace contracts as their messages arrive; return the table once caught up.
 
-    A batch writes only its own winners. It needs no streaming state and never reads the table, so
-    its cost doesn't grow with the table.
+    A batch writes only its own winners. It needs no streaming state and looks nothing up, so apart
+    from the table's occasional merges its cost doesn't grow with the table.
     """
     table = latest_contracts(spark, output_dir)
 

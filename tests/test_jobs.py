@@ -158,6 +158,16 @@ def test_search_delivers_its_views_and_an_export(spark, snapshot, folder, tmp_pa
     assert tuple(exported) == OPPORTUNITY_COLUMNS
 
 
+def test_folder_names_are_taken_literally(spark, snapshot, tmp_path):
+    data_dir = str(tmp_path / "copy [1] {new}")
+    refresh.refresh(spark, snapshot, data_dir, TODAY)
+    found = run_search(spark, data_dir, SearchFilters(), data_dir)
+    assert rows(found.report["indicators"].rows) == [(2, 100, 100, "2026-09-14 04:30 UTC")]
+    searches = saved_searches(tmp_path, "voirie")
+    exported = subscriptions.export_saved_searches(found.matches, searches, data_dir)
+    assert rows(exported, "search_id", "uid") == [(1, "new")]
+
+
 def test_exports_replace_earlier_ones_despite_invalid_keywords(spark, snapshot, folder, tmp_path):
     refresh.refresh(spark, snapshot, folder.root)
     due, exports = load_opportunities(spark, folder.root), tmp_path / "exports"
