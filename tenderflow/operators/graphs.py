@@ -88,7 +88,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges (high, low) until each leads straight to its component's least node.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
@@ -123,7 +123,7 @@ def connected_members(members: DataFrame, shared: DataFrame) -> DataFrame:
     around its centre, never a list of pairs.
     """
     edges = shared.where("member <> centre").selectExpr("member AS high", "centre AS low")
-    stars = _contract_to_stars(edges).selectExpr("high AS member", "low")
+    stars = contract_to_stars(edges).selectExpr("high AS member", "low")
     sizes = stars.groupBy("low").count().toDF("component", "others")
     labelled = members.join(stars, "member", "left").selectExpr(
         "member", "coalesce(low, member) AS component"
