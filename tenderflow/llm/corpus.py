@@ -1,6 +1,7 @@
 """What all operators share: reading documents, storing steps, and handing results back."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from tenderflow.errors import InputError
 from tenderflow.sources import files
 from tenderflow.sources.scratch import materialize
 
+DOCUMENT_KEY = "document struct<doc_id: long, text_hash: int>"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,9 +22,20 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def text_bytes() -> Column:
+    """The bytes of a text as they are stored; none if it is null."""
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once. Spark would redo it for each element of a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def document_key() -> Column:
     """A join key, `document`, that also tells rows apart whose doc_id is null or shared."""
-    return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash")).alias("document")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.hash("text").alias("text_hash")).alias("document")
 
 
 def attach(documents: DataFrame, findings: DataFrame, outputs: dict[str, Column]) -> DataFrame:

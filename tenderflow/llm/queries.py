@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.llm.bpe import decode, encode, load_ranks
+from tenderflow.llm.corpus import text_bytes
+from tenderflow.llm.decontamination import find_leaks
+from tenderflow.llm.line_dedup import remove_repeated_lines
+from tenderflow.llm.near_dedup import group_near_duplicates
 from tenderflow.llm.quality import fit_quality, score_quality
+from tenderflow.llm.substring_dedup import remove_repeated_substrings
 from tenderflow.llm.token_counts import count_tokens
 from tenderflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tenderflow.plans import tables
@@ -76,3 +81,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = tables.read(spark, data_dir, DOCUMENTS), _in_fold(4, 2)
     network = fit_quality(documents, _training_labels(spark, data_dir, "quality", held_out))
     return _predictions(score_quality(documents, network), held_out)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives a benchmark item away, and the evidence for each such item."""
+    documents, benchmark = (tables.read(spark, data_dir, name) for name in (DOCUMENTS, BENCHMARK))
+    return find_leaks(documents, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+        "leaks",
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is removed from each document, and left of it, when repeats of 200 bytes go."""
+    n_bytes = F.octet_length(text_bytes()).cast("long")
+    return remove_repeated_substrings(tables.read(spark, data_dir, DOCUMENTS), 200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their pairs of adjacent words."""
+    return group_near_duplicates(tables.read(spark, data_dir, DOCUMENTS), shingle_words=2)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that came earlier, and those runs."""
+    lines = F.aggregate("removed_runs", F.lit(0), lambda total, run: total + run.stop - run.start)
+    return remove_repeated_lines(tables.read(spark, data_dir, DOCUMENTS)).select(
+        "doc_id", "text", lines.cast("long").alias("n_lines_removed"), "removed_runs"
+    )

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.arrays import distinct, logistic, owners, text_portions
@@ -217,16 +217,24 @@ def fit_toxicity(
     return fit_texts(*labelled_sample(documents, labels, max_rows, max_bytes))
 
 
+def _score(model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = text_portions(texts, _PORTION_BYTES)
+        return pa.array(np.concatenate([score_texts(part, model) for part in parts]))
+
+    return toxicity(whole_text())
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """Add each row's probability of being toxic as `output`, in place of any such column.
 
     All of a text is examined, however long. A null or empty one is scored as a text without hits.
     Every row is scored by itself, so repeated rows stay and no rows give no rows.
     """
+    return documents.withColumn(output, _score(model))
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        parts = text_portions(texts, _PORTION_BYTES)
-        return pa.array(np.concatenate([score_texts(part, model) for part in parts]))
 
-    return documents.withColumn(output, toxicity(whole_text()))
+def drop_toxic(documents: DataFrame, model: ToxicityModel, min_score: float = 0.7) -> DataFrame:
+    """The rows that `score_toxicity` scores below `min_score`, unchanged."""
+    return documents.where(_score(model) < min_score)
