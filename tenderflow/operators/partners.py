@@ -1,87 +1,72 @@
 """Counting exactly how many distinct others each member shares a group with.
 
-Listing the pairs of a group of 100,000 members would take ten billion rows. The largest groups,
-called crowds, are therefore counted by kinds of member and not by pairs. Two members are counted
-in the first crowd that they share, so within one crowd all that matters of a member is which
-earlier crowds it is in, and members that agree on this are counted together. The largest crowd
-has one kind of member, the second at most two, the third at most four.
+Listing the pairs of a group of 100,000 members would take ten billion rows. Instead the members are
+numbered, each group becomes one bitmap per block of 32,768 numbers, and a member's partners are the
+bits in the union of its groups' bitmaps. Members of exactly the same groups are counted once.
 
-Only the remaining, small groups look up their members one by one, to find the partners that share
-no crowd.
+A bitmap takes 4 KB however few bits it has. So, as in a compressed bitmap, a group's block with
+only a handful of members keeps their numbers instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.operators.joins import lookup_join
-from tenderflow.operators.ranking import top_rows
+from tenderflow.operators.joins import lookup_join, salted_join
 from tenderflow.sources.scratch import materialize
 
-# The crowds are the largest groups above this size. Their number bounds both what is broadcast
-# and each member's list of crowds; neither setting changes a result.
-SMALL_GROUP_SIZE = 16
-MAX_CROWDS = 4096
+# A group's block is a bitmap if it has more members than this. The setting changes no result.
+MAX_SPARSE = 16
 
-# One pair costs about as much as this many entries in a list of earlier crowds. A group that ranks
-# so low that those lists could cost more than its pairs is not made a crowd.
-CROWDS_PER_PAIR = 8
+_CELL = ["group", "block"]
 
 
-def _have_a_crowd_in_common(ours: str, theirs: str) -> Column:
-    same_largest = F.get(ours, 0) == F.get(theirs, 0)
-    return F.coalesce(same_largest | F.arrays_overlap(ours, theirs), F.lit(False))
-
-
-def _partners_in_crowds(crowd_lists: DataFrame) -> DataFrame:
-    """(member, partners) rows that add up to each member's partners through crowds."""
-    visits = crowd_lists.select("*", F.posexplode("crowds").alias("index", "crowd")).select(
-        "member", "crowd", F.slice("crowds", 1, F.col("index")).alias("earlier")
-    )
-    kinds = visits.groupBy("crowd", "earlier").count()
-    others = kinds.select("crowd", F.col("earlier").alias("theirs"), "count")
-    first_met = (
-        lookup_join(kinds.drop("count"), others, ["crowd"], spread_by=["earlier"])
-        .where(~_have_a_crowd_in_common("earlier", "theirs"))
-        .groupBy("crowd", "earlier")
-        .agg(F.sum("count").alias("met"))
-    )
-    meets_itself = (F.size("earlier") == 0).cast("int")
-    return lookup_join(visits, first_met, ["crowd", "earlier"], spread_by=["member"]).select(
-        "member", (F.col("met") - meets_itself).alias("partners")
+def _numbered_members(shared: DataFrame) -> DataFrame:
+    """Each `member`, its `block` and `bit`, and as its `kind` a 128-bit digest of its groups."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "group")).alias(f"h{n}") for n in (1, 2)))
+    return (
+        shared.groupBy("member")
+        .agg(digest.alias("kind"))
+        .withColumn("number", F.monotonically_increasing_id() + 1)
+        .withColumn("block", F.bitmap_bucket_number("number"))
+        .withColumn("bit", F.bitmap_bit_position("number"))
     )
 
 
-def _partners_elsewhere(memberships: DataFrame, crowd_lists: DataFrame) -> DataFrame:
-    """Per member, the partners in these groups with whom it shares no crowd."""
-    own = lookup_join(memberships, crowd_lists, ["member"], spread_by=["group"], how="left")
-    others = own.select("group", F.col("member").alias("other"), F.col("crowds").alias("theirs"))
-    return (
-        lookup_join(own, others, ["group"], spread_by=["member"])
-        .where((F.col("member") != F.col("other")) & ~_have_a_crowd_in_common("crowds", "theirs"))
-        .groupBy("member")
-        .agg(F.count_distinct("other").alias("partners"))
-    )
+def _has_bit(bitmap: Column, bit: Column) -> Column:
+    byte = F.substring(bitmap, (F.shiftright(bit, 3) + 1).cast("int"), 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
 
-def count_partners(
-    shared: DataFrame, small_group_size: int = SMALL_GROUP_SIZE, max_crowds: int = MAX_CROWDS
-) -> DataFrame:
+def count_partners(shared: DataFrame, max_sparse: int = MAX_SPARSE) -> DataFrame:
     """(member, partners) for everyone in the `shared_groups` of distinct memberships."""
-    large = shared.where((F.col("size") > small_group_size) & (F.col("member") == F.col("centre")))
-    ranked = top_rows(large, [F.desc("size"), "group"], max_crowds)
-    is_cheaper = F.col("position") <= CROWDS_PER_PAIR * F.col("size")
-    crowds = F.broadcast(ranked.where(is_cheaper).select("group", "position"))
-    memberships = shared.select("group", "member")
-    crowd_lists = materialize(
-        memberships.join(crowds, "group")
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list("position")).alias("crowds")),
-        "crowds",
+    members = materialize(_numbered_members(shared), "members")
+    placed = lookup_join(shared.select("group", "member"), members, ["member"], ["group"])
+    sizes = placed.groupBy(*_CELL).agg((F.count("*") > max_sparse).alias("dense"))
+    cells = materialize(lookup_join(placed, sizes, _CELL, ["member"]), "cells")
+
+    one_per_kind = members.groupBy("kind").agg(F.min("member").alias("member")).select("member")
+    visits = lookup_join(cells, one_per_kind, ["member"], ["group"], "left_semi")
+    visits = materialize(visits.select("kind", "group"), "visits")
+
+    # The planner doesn't know how large bitmaps are, so broadcasting them is ruled out.
+    bitmaps = cells.where("dense").groupBy(*_CELL).agg(F.bitmap_construct_agg("bit").alias("bits"))
+    united = (
+        salted_join(visits, bitmaps.hint("merge"), ["group"], ["kind"], "inner")
+        .groupBy("kind", "block")
+        .agg(F.bitmap_or_agg("bits").alias("bits"))
     )
-    in_small_groups = memberships.join(crowds, "group", "left_anti")
-    return (
-        _partners_in_crowds(crowd_lists)
-        .unionByName(_partners_elsewhere(in_small_groups, crowd_lists))
-        .groupBy("member")
-        .agg(F.sum("partners").alias("partners"))
+    sparse = cells.where("NOT dense").select(*_CELL, "bit")
+    beyond_bitmaps = (
+        lookup_join(visits, sparse, ["group"], ["kind"])
+        .select("kind", "block", "bit")
+        .distinct()
+        .join(united.hint("merge"), ["kind", "block"], "left")
+        .where(F.col("bits").isNull() | ~_has_bit(F.col("bits"), F.col("bit")))
+    )
+    totals = (
+        united.select("kind", F.bitmap_count("bits").alias("met"))
+        .union(beyond_bitmaps.select("kind", F.lit(1)))
+        .groupBy("kind")
+        .agg((F.sum("met") - 1).alias("partners"))
     )
+    return lookup_join(members, totals, ["kind"], ["member"]).select("member", "partners")
