@@ -12,13 +12,11 @@ from tenderflow.schema import ROW_NO
 from tenderflow.sources.scratch import materialize
 
 
-def similar_past_contracts(
-    contracts: DataFrame, min_similarity: float = 0.5, slack: float = 0.1
-) -> DataFrame:
+def similar_past_contracts(contracts: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """For each opportunity, a finished, priced contract of its department with much the same words.
 
     Similarity is the share of the two descriptions' distinct words that they have in common. The
-    match is less than `slack` below the best there is; `nearest_sets` has the guarantee.
+    search is approximate: about 99 in 100 matches are within 0.1 of the best there is.
     """
     months_left = F.col("dureeRestanteMois")
     is_precedent = (months_left <= 0) & F.col("montant").isNotNull()
@@ -40,7 +38,7 @@ def similar_past_contracts(
     precedents = described.where("in_corpus").selectExpr(
         "id AS match_id", "uid AS past_uid", "montant AS past_amount"
     )
-    matched = nearest_sets(described, min_similarity, slack)
+    matched = nearest_sets(described, min_similarity)
     return lookup_join(matched, precedents, ["match_id"], spread_by=["id"]).select(
         "uid", "past_uid", "similarity", "past_amount"
     )

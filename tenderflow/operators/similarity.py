@@ -1,15 +1,12 @@
 """For each set of words, a set in a corpus that is nearly its best match by Jaccard similarity.
 
-Templated texts have a quadratic number of similar pairs, so listing them is no option. The search
-takes two steps, on words ordered from rarest to commonest:
+Templated texts have a quadratic number of similar pairs, so listing them is no option. Each set is
+put into MinHash bands of several widths: the first 1, 2, 3, 5 and 8 of its words under each of some
+random orders. Wide bands find close matches among many, and narrow ones distant matches among few.
 
-1. A first guess, at linear cost: each query is compared with one corpus set for each run of rare
-   words that they have in common.
-2. An exact search for anything that beats the guess by `slack`, with the prefix and position
-   filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). The
-   better the guess, the fewer and rarer the words to look up; a query with a twin needs none.
-
-So no better match is ever overlooked by `slack` or more.
+All sets of a band share its words with a query, so of those that share no more, the shortest is the
+closest. One that does share more is met in a wider band or under another order. So a query meets
+one set per band, and the work is linear in the number of sets however alike they are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,112 +16,61 @@ from tenderflow.operators.joins import lookup_join, salted_join
 from tenderflow.operators.ranking import first_per_group
 from tenderflow.sources.scratch import materialize
 
-# The runs behind the first guess start at each of a set's few rarest words, and have these
-# lengths or reach to its end. They decide only how much is left for the exact search.
-RUN_STARTS = 4
-RUN_LENGTHS = (1, 2, 4)
-
-# Keeps a bound on the safe side of floating-point error.
-_EPSILON = 1e-9
+ORDERS = 12
+BAND_WIDTHS = (1, 2, 3, 5, 8)
 
 
-def _join(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    # The planner takes exploded rows for no more than their source, so broadcasting is ruled out.
-    return salted_join(facts, lookup.hint("merge"), keys, spread_by=["id"], how="inner")
+def _bands(sets: DataFrame, orders: int) -> DataFrame:
+    """One row (`id`, `size`, `band`) per band of each set. The whole set is a band too."""
+    shuffled = F.sort_array(F.transform("words", lambda word: F.xxhash64("order", word)))
 
+    def band(words: Column | str) -> Column:
+        return F.xxhash64("block", words)
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order each set's words by how many corpus sets of its block have them."""
-    occurrences = sets.withColumn("word", F.explode("words")).drop("words")
-    frequencies = occurrences.groupBy("block", "word").agg(F.count_if("in_corpus").alias("sets"))
-    ranked = F.sort_array(F.collect_list(F.struct("sets", "word")))
+    bands = [band(F.slice("shuffled", 1, width)) for width in BAND_WIDTHS]
+    whole = F.when(F.col("order") == 1, band("words"))
     return (
-        lookup_join(occurrences, materialize(frequencies, "words"), ["block", "word"], ["id"])
-        .groupBy("block", "in_corpus", "id")
-        .agg(ranked["word"].alias("words"))
+        sets.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumn("shuffled", shuffled)
+        .withColumn("size", F.size("words"))
+        .select("id", "size", F.explode(F.array(*bands, whole)).alias("band"))
+        .where(F.col("band").isNotNull())
     )
 
 
-def _prefixes(sets: DataFrame, threshold: Column) -> DataFrame:
-    """A row (`index`, `word`) per word that can be the first shared with a close enough set."""
-    size = F.size("words")
-    length = size - F.ceil((threshold - _EPSILON) * size).cast("int") + 1
-    prefix = F.slice("words", 1, F.greatest(length, F.lit(0)))
-    return sets.select("*", F.posexplode(prefix).alias("index", "word"))
-
-
-def _runs(prefixes: DataFrame) -> DataFrame:
-    start = F.col("index") + 1
-    runs = (F.xxhash64(F.slice("words", start, n)) for n in (*RUN_LENGTHS, F.size("words")))
-    starts = prefixes.where(start <= RUN_STARTS)
-    return starts.select("block", "id", "words", F.explode(F.array(*runs)).alias("run"))
-
-
-def _as_matches(corpus: DataFrame) -> DataFrame:
-    return corpus.withColumnsRenamed({"id": "match_id", "words": "theirs", "index": "their_index"})
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.size("words") + F.size("theirs") - shared)
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    counted = pairs.withColumn("shared", F.size(F.array_intersect("words", "theirs")))
-    return counted.select("id", "match_id", _jaccard(F.col("shared")).alias("similarity"))
-
-
-def _best(scored: DataFrame) -> DataFrame:
-    return first_per_group(scored, ["id"], [F.desc("similarity"), "match_id"])
-
-
-def _first_guesses(queries: DataFrame, postings: DataFrame, floor: Column) -> DataFrame:
-    """Each query's best among the shortest corpus set of every run that it has."""
-    shortest = first_per_group(_runs(postings), ["run", "block"], [F.size("words"), "id"])
-    probes = _runs(_prefixes(queries, floor))
-    return _best(_scored(_join(probes, _as_matches(shortest), ["run", "block"])))
-
-
-def _undominated(postings: DataFrame) -> DataFrame:
-    """Of the postings whose sets are equal from the posted word on, the one of the shortest set.
-
-    A query that shares no earlier word with them is closest to that one, so nothing is lost. A
-    template that comes with a million different place names is thereby looked at once.
-    """
-    rest = F.slice("words", F.col("index") + 1, F.size("words"))
-    return first_per_group(postings, [F.xxhash64(rest), "block", rest], ["index", "id"])
-
-
-def _challengers(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    """Every corpus set that the filters cannot rule out from reaching a query's `goal`, scored."""
-    most_shared = F.least(F.size("words") - F.col("index"), F.size("theirs") - F.col("their_index"))
-    probes = _prefixes(queries, F.col("goal"))
-    pairs = _join(probes, _as_matches(_undominated(postings)), ["word", "block"])
-    return _scored(pairs.where(_jaccard(most_shared) >= F.col("goal") - _EPSILON))
+def candidate_pairs(sets: DataFrame, orders: int = ORDERS) -> DataFrame:
+    """The distinct (`id`, `match_id`) of each query and the shortest corpus set of its bands."""
+    posted = _bands(sets.where("in_corpus"), orders).withColumnRenamed("id", "match_id")
+    shortest = first_per_group(posted, ["band"], ["size", "match_id"]).drop("size")
+    # The planner takes exploded rows for no more than their source, so broadcasting is ruled out.
+    probes = _bands(sets.where("NOT in_corpus"), orders)
+    met = salted_join(probes, shortest.hint("merge"), ["band"], spread_by=["id"], how="inner")
+    return met.select("id", "match_id").distinct()
 
 
-def nearest_sets(sets: DataFrame, min_similarity: float, slack: float) -> DataFrame:
+def nearest_sets(sets: DataFrame, min_similarity: float, orders: int = ORDERS) -> DataFrame:
     """The queries that find a corpus set in their block, with its `match_id` and `similarity`.
 
     `sets` is read several times. It has the columns `block`, `in_corpus` (false for a query), a
     unique `id`, and `words`, a sorted array without repeats. Equal sets are searched as one.
 
-    Matches below `min_similarity` are left out. A query whose best match reaches `min_similarity
-    + slack` always gets one that is less than `slack` below that best. With a slack of 0 the
-    search is exact.
+    Similarities are exact, and those below `min_similarity` are left out. An equal set is always
+    found. Any other match is very likely the best or close to it, more so with more `orders`.
     """
     alike = [F.xxhash64("words"), "block", "in_corpus", "words"]
-    distinct = first_per_group(sets, alike, ["id"]).select("block", "in_corpus", "id", "words")
-    ordered = materialize(_rarest_first(materialize(distinct, "word-sets")), "word-sets")
-
-    floor = F.lit(min_similarity + slack)
-    queries = ordered.where("NOT in_corpus").drop("in_corpus")
-    postings = _prefixes(ordered.where("in_corpus").drop("in_corpus"), floor)
-    guesses = materialize(_first_guesses(queries, postings, floor), "first-guesses")
-    goal = F.greatest(floor, F.col("similarity") + slack).alias("goal")
-    with_goals = queries.join(guesses, "id", "left").select(*queries.columns, goal)
-    found = _challengers(with_goals, postings).unionByName(guesses)
-    best = _best(found.where(F.col("similarity") >= min_similarity))
-
-    answers = queries.join(best, "id").withColumn("words", F.sort_array("words")).drop("id")
+    worded = sets.where(F.size("words") > 0).select("block", "in_corpus", "id", "words")
+    distinct = materialize(first_per_group(worded, alike, ["id"]), "word-sets")
+
+    queries = distinct.where("NOT in_corpus").drop("in_corpus")
+    corpus = distinct.where("in_corpus").selectExpr("id AS match_id", "words AS theirs")
+    pairs = materialize(candidate_pairs(distinct, orders), "candidates")
+    shared, either = F.array_intersect("words", "theirs"), F.array_union("words", "theirs")
+    scored = (
+        lookup_join(pairs, corpus, ["match_id"], spread_by=["id"])
+        .join(queries, "id")
+        .withColumn("similarity", F.size(shared) / F.size(either))
+        .where(F.col("similarity") >= min_similarity)
+    )
+    best = first_per_group(scored, ["id"], [F.desc("similarity"), "match_id"]).drop("id", "theirs")
     asked = sets.where("NOT in_corpus")
-    return lookup_join(asked, materialize(answers, "matches"), ["block", "words"], ["id"])
+    return lookup_join(asked, materialize(best, "matches"), ["block", "words"], ["id"])
