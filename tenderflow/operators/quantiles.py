@@ -2,7 +2,8 @@
 
 Spark's own `median` and `percentile` keep every distinct value of a group in one task's memory.
 Here a histogram first finds the narrow buckets in which the wanted ranks fall, and only the
-distinct values of those buckets are sorted. Amounts in one bucket differ by less than 1%.
+distinct values of those buckets are sorted. Unless the whole input fits into one task, the buckets
+are split twice more, after which none can hold more than some ten thousand distinct doubles.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,12 +11,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.operators.sizing import shuffle_partitions
+from tenderflow.operators.sizing import fits_one_task
 
-# Buckets per unit of log(1 + |value|). A wider shuffle gets as many as it has partitions, so that
-# a bucket stays smaller than a partition as the data and the cluster grow.
-MIN_RESOLUTION = 128
-_LOG_OF_INFINITY = 710
+# Buckets per unit of log |value| in each pass. Values in a first bucket differ by less than 1%.
+RESOLUTIONS = (2**7, 2**23, 2**39)
+
+# The logarithm of any double other than 0 and infinity lies within this of 0.
+_LOG_RANGE = 746
+
+
+def _bucket(resolution: int) -> str:
+    """A number that never falls as the value rises."""
+    magnitude = f"least(ln(abs(_value)), {_LOG_RANGE}) + {_LOG_RANGE}"
+    return f"floor(sign(_value) * ({magnitude}) * {resolution})"
 
 
 def _rank(level: float) -> str:
@@ -27,15 +35,16 @@ def _holds(rank: str, first: str, size: str) -> str:
     return f"({first} <= {rank} AND {rank} < {first} + {size})"
 
 
-def _wanted_buckets(by_value: DataFrame, levels: Iterable[float]) -> DataFrame:
-    """Per group, its totals and at most two buckets per level, each with its first rank.
+def _is_wanted(levels: Iterable[float]) -> str:
+    """Whether a bucket holds a wanted rank, or the nulls, which may be all that a group has."""
+    ranks = [f"{bound}({_rank(level)})" for level in levels for bound in ("floor", "ceil")]
+    return " OR ".join(["_size = 0", *(_holds(rank, "_bucket_rank", "_size") for rank in ranks)])
 
-    The bucket of nulls is kept too, so that a group without any value is not lost.
-    """
+
+def _wanted_buckets(by_value: DataFrame, levels: Iterable[float]) -> DataFrame:
+    """Per group, its totals and at most two buckets per level, each with its first rank."""
     in_order = "PARTITION BY _group ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
     so_far, whole = f"({in_order} AND CURRENT ROW)", f"({in_order} AND UNBOUNDED FOLLOWING)"
-    ranks = [f"{bound}({_rank(level)})" for level in levels for bound in ("floor", "ceil")]
-    is_wanted = " OR ".join(_holds(rank, "_bucket_rank", "_size") for rank in ranks)
     return (
         by_value.groupBy("_group", "_bucket")
         .agg(
@@ -51,8 +60,24 @@ def _wanted_buckets(by_value: DataFrame, levels: Iterable[float]) -> DataFrame:
             f"sum(_size) OVER {whole} AS valued_rows",
             f"sum(_sum) OVER {whole} AS total",
         )
-        .where(f"_size = 0 OR {is_wanted}")
+        .where(_is_wanted(levels))
+    )
+
+
+def _split_again(candidates: DataFrame, levels: Iterable[float], resolution: int) -> DataFrame:
+    """The values in those finer buckets that hold a wanted rank."""
+    finer = candidates.withColumn("_bucket", F.expr(_bucket(resolution))).withColumn(
+        "_slot", F.struct("_bucket", "_bucket_rank", "_group")
+    )
+    in_parent = "PARTITION BY _slot._group, _slot._bucket_rank ORDER BY _slot"
+    earlier = f"sum(_size) OVER ({in_parent}) - _size"
+    wanted = (
+        finer.groupBy("_slot", "valued_rows")
+        .agg(F.expr("sum(if(_value IS NULL, 0, _copies)) AS _size"))
+        .selectExpr("*", f"_slot._bucket_rank + {earlier} AS _bucket_rank")
+        .where(_is_wanted(levels))
     )
+    return finer.drop("_bucket_rank").join(wanted.select("_slot", "_bucket_rank"), "_slot")
 
 
 def _interpolated(level: float) -> str:
@@ -76,17 +101,18 @@ def exact_quantiles(
 
     The input is read once, and equal values are counted before they are shuffled.
     """
-    resolution = max(MIN_RESOLUTION, shuffle_partitions(df))
-    bucket = f"floor(sign(_value) * least(log1p(abs(_value)), {_LOG_OF_INFINITY}) * {resolution})"
+    coarse, *finer = RESOLUTIONS[:1] if fits_one_task(df) else RESOLUTIONS
     by_value = (
         df.groupBy(*keys, F.col(value).cast("double").alias("_value"))
         .agg(F.expr("count(*) AS _copies"))
-        .select("*", F.struct(*keys).alias("_group"), F.expr(f"{bucket} AS _bucket"))
+        .select("*", F.struct(*keys).alias("_group"), F.expr(f"{_bucket(coarse)} AS _bucket"))
     )
     wanted = _wanted_buckets(by_value, levels.values())
     candidates = by_value.selectExpr("*", "struct(_bucket, _group) AS _slot").join(
         wanted if keys else F.broadcast(wanted), "_slot"
     )
+    for resolution in finer:
+        candidates = _split_again(candidates, levels.values(), resolution)
     # Only a few buckets per group are left, so one shuffle serves both the ranking and the result.
     earlier = "sum(_copies) OVER (PARTITION BY _group, _bucket ORDER BY _value) - _copies"
     gathered = candidates.repartition("_group" if keys else 1)

@@ -21,6 +21,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit >= 0 and _planned_bytes(df) <= limit
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all that `df` reads is within `spark.sql.files.maxPartitionBytes`."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size())) <= limit
+
+
 def _over_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 

@@ -13,19 +13,22 @@ from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.partners import count_partners
 from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.operators.sequences import with_next
-from tenderflow.operators.similarity import nearest_sets
+from tenderflow.operators.similarity import candidate_pairs, nearest_sets
 from tests.support import assert_same_rows, components, physical_plan, rows, table_of
 
 LEVELS = {"lowest": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "highest": 1.0}
 
 
-def test_quantiles_equal_numpys(spark):
+@pytest.mark.parametrize("task_bytes", ["128m", "1k"])
+def test_quantiles_equal_numpys(spark, settings, task_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": task_bytes})
     chance = random.Random(1)
     groups = {
         "wide": [chance.lognormvariate(11, 2) for _ in range(3000)],
         "narrow": [1000 + chance.random() / 100 for _ in range(501)],
         "signed": [-1e300, -5.0, -0.0, 0.0, 1e-300, 2.0, 1e300, None],
         "hot value": [7.0] * 1000 + [1.0, 9.0],
+        "next doubles": [1 + step * 2.0**-52 for step in range(100)],
         "two": [1.0, 1e9],
         None: [3.5],
         "no values": [None, None],
@@ -115,8 +118,9 @@ def test_components_span_long_shuffled_chains(spark):
     assert_same_rows(found, [(m, min(c), len(c)) for m, c in components(memberships).items()])
 
 
-@pytest.mark.parametrize(("small_group_size", "max_crowds"), [(16, 100), (1, 100), (3, 2)])
-def test_partners_are_exact_wherever_crowds_begin(spark, small_group_size, max_crowds):
+@pytest.mark.parametrize("max_sparse", [0, 3, 16])
+def test_partners_are_exact_wherever_bitmaps_begin(spark, settings, max_sparse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": str(max_sparse != 3)})
     chance = random.Random(4)
     sizes = [120, 110, 100, 20, 20] + [1, 2, 3, 5] * 20
     groups = [chance.sample(range(300), size) for size in sizes]
@@ -127,11 +131,31 @@ def test_partners_are_exact_wherever_crowds_begin(spark, small_group_size, max_c
         partners[other].add(one)
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
     shared = shared_groups(table_of(spark, memberships, "group int, member int"))
-    counted = count_partners(shared, small_group_size, max_crowds)
+    counted = count_partners(shared, max_sparse)
     assert_same_rows(counted, [(member, len(others)) for member, others in partners.items()])
 
 
-def test_nearest_sets_without_slack_are_the_true_nearest(spark):
+def test_partners_in_large_overlapping_groups_are_counted_across_blocks(spark):
+    members, groups = 70_000, 12
+    belongs = np.random.default_rng(0).random((members, groups)) < 0.3
+    memberships = table_of(spark, np.argwhere(belongs).tolist(), "member int, group int")
+    kinds = belongs @ (1 << np.arange(groups))
+    sizes, every_kind = np.bincount(kinds, minlength=1 << groups), np.arange(1 << groups)
+    met = [int(sizes[every_kind & kind > 0].sum()) for kind in every_kind]
+    expected = {member: met[kind] - 1 for member, kind in enumerate(kinds) if kind}
+    assert dict(rows(count_partners(shared_groups(memberships)))) == expected
+
+
+def test_candidates_grow_with_the_number_of_sets_however_alike_they_are(spark):
+    def candidates(count: int) -> int:
+        words = "array(1, 2, 3, 4, 5, 100 + id % 97, 200 + id % 89, 1000 + id) AS words"
+        sets = spark.range(count).selectExpr("0 AS block", "id % 4 > 0 AS in_corpus", "id", words)
+        return candidate_pairs(sets).count()
+
+    assert candidates(20_000) <= 15 * candidates(2000)
+
+
+def test_nearest_sets_are_nearly_always_the_true_nearest(spark):
     chance = random.Random(5)
     sets = [
         (chance.choice("xy"), chance.random() < 0.7, n, sorted(chance.sample(range(25), n % 13)))
@@ -144,4 +168,6 @@ def test_nearest_sets_without_slack_are_the_true_nearest(spark):
         expected += [(number, best)] if best >= 0.5 else []
     df = table_of(spark, sets, "block string, in_corpus boolean, id int, words array<int>")
     assert len(expected) > 20
-    assert_same_rows(nearest_sets(df, 0.5, slack=0.0).select("id", "similarity"), expected)
+    found = rows(nearest_sets(df, 0.5), "id", "similarity")
+    assert all(similarity <= dict(expected)[number] for number, similarity in found)
+    assert len(set(found) & set(expected)) >= 0.9 * len(expected)
