@@ -11,26 +11,29 @@ from tenderflow.functions.numbers import is_expiring, sum_or_zero
 from tenderflow.functions.text import word_pairs, words
 from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.ranking import first_per_group
+from tenderflow.operators.spelling import close_spellings
 from tenderflow.sources.scratch import materialize
 
 # French articles, prepositions and conjunctions of three letters or more.
 FUNCTION_WORDS = ["aux", "avec", "dans", "des", "les", "par", "pour", "sans", "sous", "sur", "une"]
 
-# The accented forms of each letter in French.
+# The accented forms of each letter in French, and its ligatures.
 ACCENTED = {"a": "àâä", "c": "ç", "e": "éèêë", "i": "îï", "o": "ôö", "u": "ùûü"}
+LIGATURES = {"œ": "oe", "æ": "ae"}
 
 
 @dataclass(frozen=True)
 class ThemeRules:
     """What a pair of consecutive words needs in order to name a kind of purchase."""
 
-    # It recurs this often, also relative to the data's size, which rules out typing errors.
+    # It names this many contracts. No rule depends on the size of the table.
     min_contracts: int = 5
-    min_share: float = 3e-4
+    # No phrase one slip of the finger away is this many times as common, which rules out typos.
+    typo_ratio: float = 5.0
     # Several buyers use it, which rules out place names.
     min_buyers: int = 3
-    # Its words occur together this many times more often than by chance.
-    min_lift: float = 3.0
+    # It accounts for this share of the uses of its rarer word, which rules out chance neighbours.
+    min_cohesion: float = 0.05
     # This share of its contracts lies in one division, which rules out boilerplate and sites.
     min_purity: float = 0.7
 
@@ -52,28 +55,57 @@ def _term_statistics(coded: DataFrame) -> DataFrame:
     )
 
 
+def _without_typos(phrases: DataFrame, pairs: DataFrame, typo_ratio: float) -> DataFrame:
+    usual = pairs.selectExpr("term AS usual", "uses AS usual_uses")
+    alike = close_spellings(usual, "usual", phrases.select("term", "uses"), "term")
+    typos = alike.where(F.col("usual_uses") >= typo_ratio * F.col("uses")).select("term")
+    return phrases.join(typos, "term", "left_anti")
+
+
 def _purchase_phrases(coded: DataFrame, rules: ThemeRules) -> DataFrame:
-    total = coded.count()
-    min_uses = max(rules.min_contracts, rules.min_share * total)
-    terms = materialize(_term_statistics(coded).where(F.col("uses") >= min_uses), "terms")
-    phrases = terms.where(
-        F.col("term").contains(" ")
-        & (F.col("buyers") >= rules.min_buyers)
-        & (F.col("purity") >= rules.min_purity)
+    recurring = _term_statistics(coded).where(F.col("uses") >= rules.min_contracts)
+    terms = materialize(recurring, "terms")
+    pairs = terms.where(F.col("term").contains(" "))
+    phrases = pairs.where(
+        (F.col("buyers") >= rules.min_buyers) & (F.col("purity") >= rules.min_purity)
     )
     parts = phrases.withColumn("word", F.explode(F.split("term", " ")))
     word_uses = terms.select(F.col("term").alias("word"), F.col("uses").alias("word_uses"))
-    by_chance = F.product("word_uses") / total
-    return (
+    cohesive = (
         lookup_join(parts, word_uses, ["word"], spread_by=["term"])
-        .groupBy(F.col("term").alias("theme"), "division", "purity")
-        .agg((F.max("uses") / by_chance).alias("lift"))
-        .where(F.col("lift") >= rules.min_lift)
+        .groupBy("term", "division", "purity", "uses")
+        .agg(F.min("word_uses").alias("rarer_word_uses"))
+        .where(F.col("uses") >= rules.min_cohesion * F.col("rarer_word_uses"))
     )
+    spelled_right = _without_typos(cohesive, pairs, rules.typo_ratio)
+    return spelled_right.selectExpr("term AS theme", "division", "purity")
+
+
+def _assign_themes(mentions: DataFrame, phrases: DataFrame, min_contracts: int) -> DataFrame:
+    """Each contract's first phrase among those that come first in enough contracts.
+
+    The contracts of a phrase that falls short move on to their next, so the others only grow.
+    """
+
+    def first_mentions(known: DataFrame) -> DataFrame:
+        return first_per_group(lookup_join(mentions, known, ["theme"], ["uid"]), ["uid"], ["at"])
+
+    sizes = first_mentions(phrases).groupBy(*phrases.columns).count()
+    recurring = sizes.where(F.col("count") >= min_contracts).drop("count")
+    return first_mentions(materialize(recurring, "themes"))
+
+
+def _content_words(text: Column) -> Column:
+    """A description's words without function words, and with its ligatures spelled out."""
+    for ligature, letters in LIGATURES.items():
+        text = F.regexp_replace(text, f"[{ligature}{ligature.upper()}]", letters)
+    return F.filter(words(text), lambda word: ~word.isin(FUNCTION_WORDS))
 
 
 def _search_keyword(theme: Column) -> Column:
     """A regular expression for a theme's two words in order, with or without their accents."""
+    for ligature, letters in LIGATURES.items():
+        theme = F.replace(theme, F.lit(letters), F.lit(f"(?:{letters}|{ligature})"))
     for letter, forms in ACCENTED.items():
         theme = F.replace(theme, F.lit(letter), F.lit(f"[{letter}{forms}]"))
     return F.replace(theme, F.lit(" "), F.lit(".*"))
@@ -86,7 +118,6 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
     the first purchase phrase in its text, wherever that stands. Themes are finer than category
     classes, and each comes with a `keyword` that can be given to a search.
     """
-    content_words = F.filter(on_column(words, "objet"), lambda word: ~word.isin(FUNCTION_WORDS))
     described = materialize(
         contracts.select(
             "uid",
@@ -95,7 +126,7 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
             "montant",
             is_expiring(F.col("dureeRestanteMois")).alias("is_due"),
             cpv_division(F.col("codeCPV")).alias("division"),
-            content_words.alias("words"),
+            on_column(_content_words, "objet").alias("words"),
         ),
         "descriptions",
     )
@@ -104,7 +135,7 @@ def description_themes(contracts: DataFrame, rules: ThemeRules = ThemeRules()) -
 
     pairs = word_pairs(F.col("words"))
     mentions = described.select("uid", F.posexplode(pairs).alias("at", "theme"))
-    themes = first_per_group(lookup_join(mentions, phrases, ["theme"], ["uid"]), ["uid"], ["at"])
+    themes = _assign_themes(mentions, phrases, rules.min_contracts)
     return (
         themes.join(described.drop("division", "words"), "uid")
         .groupBy("theme", "division", "purity")
