@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.dates import DAYS_PER_MONTH, end_date
 from tenderflow.functions.numbers import is_expiring, nan_to_null, sum_or_zero
-from tenderflow.schema import HORIZON_MONTHS
+from tenderflow.operators.cleaning import select_present
+from tenderflow.schema import DEPARTMENT, HORIZON_MONTHS
 
 # Published and recomputed months left may differ by this much and still agree.
 TOLERANCE_MONTHS = 1
 
+_COMPARISON = ("uid", "end_date", "computed_months", "published_months", "status")
+
 
 def expiry_calendar(opportunities: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
     """Opportunities per month ahead, empty months included, by department, region and country."""
@@ -38,8 +41,8 @@ def expiry_calendar(opportunities: DataFrame, months: int = HORIZON_MONTHS) -> D
     )
 
 
-def remaining_months_check(contracts: DataFrame, today: date) -> DataFrame:
-    """Months left on `today` by award date and duration, beside the publisher's figure.
+def _compared_months(contracts: DataFrame, today: date) -> DataFrame:
+    """Add the months left on `today` by award date and duration, and compare with the publisher's.
 
     Ended contracts count as 0 months on both sides, since publishers write either 0 or a negative.
     """
@@ -55,8 +58,7 @@ def remaining_months_check(contracts: DataFrame, today: date) -> DataFrame:
     return (
         contracts.withColumn("end_date", end_date(F.col("dateNotification"), F.col("dureeMois")))
         .select(
-            "uid",
-            "end_date",
+            "*",
             (F.datediff("end_date", F.lit(today)) / DAYS_PER_MONTH).alias("computed_months"),
             nan_to_null(F.col("dureeRestanteMois")).alias("published_months"),
         )
@@ -64,9 +66,15 @@ def remaining_months_check(contracts: DataFrame, today: date) -> DataFrame:
     )
 
 
+def remaining_months_check(contracts: DataFrame, today: date) -> DataFrame:
+    """Months left on `today` by award date and duration, beside the publisher's figure."""
+    return _compared_months(contracts, today).select(*_COMPARISON)
+
+
 def overlooked_opportunities(contracts: DataFrame, today: date) -> DataFrame:
-    """Contracts due within the horizon by their dates, but not by a missing or wrong figure."""
+    """Every contract due by its dates but not by the publisher's figure, however narrowly."""
     is_listed = is_expiring(F.col("published_months")).eqNullSafe(True)
-    return remaining_months_check(contracts, today).where(
-        is_expiring(F.col("computed_months")) & ~is_listed & (F.col("status") != "agrees")
+    hidden = _compared_months(contracts, today).where(
+        is_expiring(F.col("computed_months")) & ~is_listed
     )
+    return select_present(hidden, (*_COMPARISON, "objet", "montant", "acheteur_nom", DEPARTMENT))

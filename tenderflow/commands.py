@@ -4,26 +4,32 @@ A command is a function whose first parameter is the session. Most are jobs as t
 below join two steps or turn plain options into the objects that a job takes.
 """
 
+import inspect
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.errors import InputError
-from tenderflow.jobs import classify, clean, merge, subscriptions
-from tenderflow.jobs.delivery import Report, Section
-from tenderflow.jobs.enrich import Throttle, enrich
+from tenderflow.jobs import classify, clean, deadlines, merge, subscriptions
+from tenderflow.jobs.delivery import Report
+from tenderflow.jobs.enrich import Throttle, enrich, scripted_model
 from tenderflow.jobs.explore import explore
 from tenderflow.jobs.ingest import ingest_csv_edition
 from tenderflow.jobs.normalize import normalize
 from tenderflow.jobs.refresh import refresh
 from tenderflow.jobs.report import market_report
-from tenderflow.jobs.search import published_opportunities, run_search
+from tenderflow.jobs.search import (
+    published_opportunities,
+    rank_saved_searches,
+    ranked_search,
+    run_search,
+)
 from tenderflow.jobs.volumes import count_volumes
-from tenderflow.models.language_models import ChatEndpoint, KeywordStandIn
+from tenderflow.models.language_models import ChatModel, HttpTransport
 from tenderflow.operators.search import SearchFilters, department_values
 from tenderflow.plans import tables
 from tenderflow.plans.catalog import named_queries
-from tenderflow.sources.landing import land_snapshot, latest_snapshot
+from tenderflow.sources.landing import land_snapshot, latest_note
 from tenderflow.sources.published import contracts_view
 from tenderflow.sources.sinks import sink_parquet
 from tenderflow.streaming.alerts import alert_searches
@@ -38,7 +44,7 @@ def refresh_latest(
     spark: SparkSession, landing_dir: str, output_dir: str, now: datetime | None = None
 ) -> DataFrame:
     """Refresh from the newest snapshot that has landed completely, ignoring any on its way."""
-    return refresh(spark, latest_snapshot(spark, landing_dir), output_dir, now)
+    return refresh(spark, latest_note(spark, landing_dir), output_dir, now)
 
 
 def run_sql(spark: SparkSession, clean_table: str, statement: str) -> DataFrame:
@@ -51,8 +57,6 @@ def search(
     spark: SparkSession, data_dir: str, filters: SearchFilters, output_dir: str | None = None
 ) -> Report:
     """Search the published opportunities. With an output folder, export the result as CSV too."""
-    if published_opportunities(spark, data_dir).isEmpty():
-        raise InputError(f"The data in {data_dir} holds no opportunities. Refresh it first.")
     return run_search(spark, data_dir, filters, output_dir).report
 
 
@@ -67,14 +71,6 @@ def export_searches(spark: SparkSession, data_dir: str, searches: str, output_di
     subscriptions.export_saved_searches(opportunities, searches, output_dir)
 
 
-def merge_feed(spark: SparkSession, snapshot: str, feed: str, table_dir: str) -> Report:
-    """Merge a feed into the stored clean table, which the snapshot starts if there is none yet."""
-    table = merge.store_snapshot(spark, snapshot, table_dir)
-    merge.merge_feed(table, feed)
-    outcomes = table.read().groupBy("outcome").count()
-    return {"outcomes": Section("Contracts by outcome", outcomes, ["outcome"])}
-
-
 def enrich_descriptions(
     spark: SparkSession,
     snapshot: str,
@@ -84,22 +80,39 @@ def enrich_descriptions(
     url: str | None = None,
     model: str | None = None,
     key_variable: str | None = None,
+    replies: str | None = None,
+    run_no: int = 1,
 ) -> DataFrame:
-    """Classify new descriptions with a language model; without a URL, make an offline dry run."""
-    if bool(url) != bool(model):
-        raise InputError("Give both --url and --model, or neither for a dry run.")
-    client = ChatEndpoint(url, model, key_variable=key_variable) if url else KeywordStandIn()
+    """Classify new descriptions with a language model, or offline from a table of its replies."""
+    if url and model and not replies:
+        client = ChatModel(model, HttpTransport(url, key_variable))
+    elif replies and not (url or model):
+        client = scripted_model(spark, replies, run_no)
+    else:
+        raise InputError("Give either --url and --model, or --replies.")
     return enrich(spark, snapshot, output_dir, client, day, throttle)
 
 
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    held_out_from: date | None = None,
 ) -> DataFrame:
-    """Run a named query on a folder of input tables, and store it as NAME.parquet if asked to."""
+    """Run a named query on a folder of input tables, and store it as NAME.parquet if asked to.
+
+    Queries on deadlines take the day to count from, and models the day on which training data ends.
+    """
     queries = named_queries()
     if name not in queries:
         raise InputError(f"There is no query {name!r}. The command `queries` lists them.")
-    result = queries[name](spark, data_dir)
+    options = {"as_of": as_of, "held_out_from": held_out_from}
+    days = {option: day for option, day in options.items() if day}
+    if unknown := days.keys() - inspect.signature(queries[name]).parameters.keys():
+        raise InputError(f"The query {name} takes no {' or '.join(sorted(unknown))} day.")
+    result = queries[name](spark, data_dir, **days)
     return sink_parquet(result, tables.path(output_dir, name)) if output_dir else result
 
 
@@ -114,11 +127,17 @@ COMMANDS = {
     "report": market_report,
     "sql": run_sql,
     "search": search,
+    "rank": ranked_search,
+    "rank-searches": rank_saved_searches,
+    "as-of": deadlines.opportunities_as_of,
+    "check-months": deadlines.check_months,
+    "overlooked": deadlines.overlooked,
     "departments": list_departments,
     "export-searches": export_searches,
     "weekly-alerts": subscriptions.weekly_alerts,
     "ingest-csv": ingest_csv_edition,
-    "merge-feed": merge_feed,
+    "rebase": merge.rebase,
+    "merge-feed": merge.merge_feed,
     "normalize": normalize,
     "volumes": count_volumes,
     "train-sectors": classify.train_sectors,

@@ -3,3 +3,7 @@
 
 class InputError(Exception):
     """An input, a parameter or a setting is missing or unusable; the message says which."""
+
+
+class NoOpportunities(InputError):
+    """A data folder has nothing to search."""

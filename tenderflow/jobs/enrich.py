@@ -1,7 +1,5 @@
-"""Classifying descriptions with an external language model, paying for each text only once."""
+"""Classifying descriptions with an external language model, paying for each answer only once."""
 
-import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -11,93 +9,109 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.models.language_models import LanguageModel
+from tenderflow.errors import InputError
+from tenderflow.models.language_models import ChatModel, NoAnswer, ScriptedTransport
 from tenderflow.operators.cleaning import identified_contracts
 from tenderflow.operators.joins import lookup_join
 from tenderflow.sources import files
-from tenderflow.sources.scratch import materialize
+from tenderflow.sources.keyed_table import KeyedTable
+from tenderflow.sources.scratch import materialize, new_folder
 from tenderflow.sources.sinks import sink_parquet
-from tenderflow.sources.snapshots import no_rows, read_parquet, scan_snapshot
+from tenderflow.sources.snapshots import scan_snapshot, scan_table
+from tenderflow.streaming.runner import Pace, file_stream, for_each_batch
 
-ANSWER_SCHEMA = "digest string, sector string, asked_on date"
+QUESTION_SCHEMA = "digest string, objet string"
+REPLY_SCHEMA = "digest string, sector string, status string"
+ANSWERED = "answered"
 SECTORS_TABLE = "sectors.parquet"
 
+# A script travels with every task, so a longer one is refused.
+MAX_SCRIPTED_REPLIES = 10_000
+
 
 @dataclass(frozen=True)
 class Throttle:
     """How hard the model is pressed, and how much work a stop can lose."""
 
-    texts_per_request: int = 20
     parallel_requests: int = 8
-    texts_per_commit: int = 100_000
-
-
-def _answers_folder(output_dir: str, model: LanguageModel) -> str:
-    return files.join(output_dir, "answers", quote(model.name, safe=""))
+    texts_per_file: int = 1000
+    files_per_commit: int = 100
 
 
-def stored_answers(spark: SparkSession, output_dir: str, model: LanguageModel) -> DataFrame:
-    """Every answer of this model in a finished commit, by the digest of its text."""
-    markers = files.find(spark, _answers_folder(output_dir, model), f"*/{files.SUCCESS_MARKER}")
-    if not markers:
-        return no_rows(spark, ANSWER_SCHEMA)
-    commits = (marker.removesuffix(files.SUCCESS_MARKER) for marker in markers)
-    return read_parquet(spark, *commits, schema=ANSWER_SCHEMA)
+def scripted_model(spark: SparkSession, replies: str, run_no: int) -> ChatModel:
+    """A model that replays one run of a table of replies (reply_id, run_no, cue, reply)."""
+    table = scan_table(spark, replies, "Table of replies", ("reply_id", "run_no", "cue", "reply"))
+    in_order = table.where(F.col("run_no") == run_no).orderBy("reply_id")
+    script = in_order.take(MAX_SCRIPTED_REPLIES + 1)
+    if len(script) > MAX_SCRIPTED_REPLIES:
+        raise InputError(f"{replies} has more than {MAX_SCRIPTED_REPLIES} replies for one run.")
+    return ChatModel("scripted", ScriptedTransport([(row.cue, row.reply) for row in script]))
 
 
-def _portions(questions: DataFrame, size: int) -> list[DataFrame]:
-    """All the questions, in portions of about `size` that can each be read on their own."""
-    count = math.ceil(questions.count() / size)
-    if count <= 1:
-        return [questions] * count
-    dealt = questions.withColumn("portion", F.pmod(F.xxhash64("digest"), count))
-    stored = materialize(dealt.repartition("portion"), "portions", folder_per=["portion"])
-    return [stored.where(F.col("portion") == portion) for portion in range(count)]
+def stored_replies(spark: SparkSession, output_dir: str, model: ChatModel) -> KeyedTable:
+    """The latest outcome of asking this model, by the digest of the text. It compacts itself."""
+    folder = files.join(output_dir, "answers", quote(model.name, safe=""))
+    return KeyedTable(spark, folder, ["digest"], f"{REPLY_SCHEMA}, asked_on date")
 
 
-def _ask(questions: DataFrame, model: LanguageModel, throttle: Throttle) -> DataFrame:
-    step = throttle.texts_per_request
+def _ask(questions: DataFrame, model: ChatModel, parallel_requests: int) -> DataFrame:
+    def outcome(text: str) -> dict:
+        try:
+            return {"sector": model.classify(text), "status": ANSWERED}
+        except NoAnswer as failure:
+            return {"status": str(failure)}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = pa.schema(dict.fromkeys(("digest", "sector", "status"), pa.string()))
         for batch in batches:
-            texts, sectors = batch["objet"].to_pylist(), []
-            for start in range(0, len(texts), step):
-                sectors += model.classify(texts[start : start + step])
-            yield batch.select(["digest"]).append_column("sector", pa.array(sectors, "string"))
+            rows = [row | outcome(row["objet"]) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, layout)
 
-    spread = questions.repartition(throttle.parallel_requests, "digest")
-    return spread.mapInArrow(answer, "digest string, sector string")
+    return questions.repartition(parallel_requests, "digest").mapInArrow(answer, REPLY_SCHEMA)
 
 
-def _commit_answers(answers: DataFrame, folder: str, day: date) -> None:
-    commit = files.join(folder, f"{day}-{uuid.uuid4().hex}")
-    answers.withColumn("asked_on", F.lit(day)).write.parquet(commit)
+def _work_off(
+    questions: DataFrame, replies: KeyedTable, model: ChatModel, day: date, throttle: Throttle
+) -> None:
+    """Queue the questions as small files, and stream them through the model into `replies`."""
+    spark, earlier_commits = questions.sparkSession, replies.last_commit() or 0
+    queue, pace = new_folder(spark, "questions"), Pace(throttle.files_per_commit)
+    questions.write.option("maxRecordsPerFile", throttle.texts_per_file).parquet(queue)
+
+    def ask_and_commit(batch: DataFrame, number: int) -> None:
+        asked = _ask(batch, model, throttle.parallel_requests)
+        replies.commit(earlier_commits + number, asked.withColumn("asked_on", F.lit(day)))
+
+    stream = file_stream(spark, QUESTION_SCHEMA, pace).parquet(files.escape_glob(queue))
+    for_each_batch(stream, ask_and_commit, new_folder(spark, "progress"), pace)
 
 
 def enrich(
     spark: SparkSession,
     snapshot: str,
     output_dir: str,
-    model: LanguageModel,
+    model: ChatModel,
     day: date,
     throttle: Throttle = Throttle(),
 ) -> DataFrame:
     """Give each contract the model's sector for its description; write and return that table.
 
-    Only texts without a stored answer are sent, each once however many contracts share it.
-    Answers are committed in portions, so a stopped run resumes with the texts still unanswered.
-    `asked_on` is the `day` of the run that obtained an answer.
+    Only texts without a stored answer are sent, each once however many contracts share it. Answers
+    are committed batch by batch, so a stopped run resumes with the texts still unanswered.
+
+    `status` is 'answered', also if the answer is "no sector", or says why there is no answer:
+    'timeout', 'unreadable' or 'unknown_sector'. Such texts are asked again by the next run.
+    `asked_on` is the `day` of the run that last asked. A blank description is never sent.
     """
     raw = scan_snapshot(spark, snapshot, ["uid", "donneesActuelles", "objet"])
     digest = F.when(F.col("objet") != "", F.sha2("objet", 256)).alias("digest")
     described = materialize(identified_contracts(raw).select("uid", "objet", digest), "texts")
+    replies = stored_replies(spark, output_dir, model)
+    answered = replies.read().where(F.col("status") == ANSWERED)
     texts = described.select("digest", "objet").dropna().distinct()
-    unanswered = texts.join(stored_answers(spark, output_dir, model), "digest", "left_anti")
-    for questions in _portions(materialize(unanswered, "questions"), throttle.texts_per_commit):
-        _commit_answers(_ask(questions, model, throttle), _answers_folder(output_dir, model), day)
+    _work_off(texts.join(answered, "digest", "left_anti"), replies, model, day, throttle)
 
-    answers = stored_answers(spark, output_dir, model)
-    sectors = lookup_join(described, answers, ["digest"], spread_by=["uid"], how="left").select(
-        "uid", "sector", F.lit(model.name).alias("model"), "asked_on"
+    sectors = lookup_join(described, replies.read(), ["digest"], ["uid"], "left").select(
+        "uid", "sector", "status", F.lit(model.name).alias("model"), "asked_on"
     )
     return sink_parquet(sectors, files.join(output_dir, SECTORS_TABLE))

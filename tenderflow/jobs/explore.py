@@ -1,12 +1,16 @@
 """Exploration: what is in a raw snapshot, how dirty and how fresh it is."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from tenderflow.jobs.delivery import Report, Section, deliver
 from tenderflow.operators import profiling
-from tenderflow.schema import ROW_NO
+from tenderflow.schema import MONTHS_LEFT, ROW_NO
 from tenderflow.sources.snapshots import scan_snapshot
 
+logger = logging.getLogger(__name__)
+
 
 def explore(spark: SparkSession, snapshot: str, output_dir: str | None = None) -> Report:
     """Profile a snapshot before any cleaning, skipping whatever needs an absent column."""
@@ -16,9 +20,16 @@ def explore(spark: SparkSession, snapshot: str, output_dir: str | None = None) -
         "columns": Section("Columns and types", profiling.profile_shape(raw), ["position"]),
         "first_rows": Section("First rows", profiling.preview_rows(raw), [ROW_NO]),
     }
-    if "dureeRestanteMois" in raw.columns:
+    if MONTHS_LEFT in raw.columns:
         examples = profiling.profile_expiring(raw)
         report["expiring_examples"] = Section("Rows ending within 12 months", examples, [ROW_NO])
+    else:
+        logger.warning(
+            "%s has no column %s, so expiring contracts are not shown. "
+            "The as-of job finds them from award date and duration.",
+            snapshot,
+            MONTHS_LEFT,
+        )
     if "objet" in raw.columns:
         sample = profiling.sample_texts(raw)
         report["sampled_descriptions"] = Section("Descriptions drawn at random", sample, [ROW_NO])

@@ -1,46 +1,51 @@
-"""Keeping a stored clean table current between snapshots, by merging in published messages."""
-
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from tenderflow.operators.cleaning import select_present
-from tenderflow.operators.feed import (
-    VERSION_COLUMNS,
-    latest_messages,
-    snapshot_versions,
-    superseding,
-)
-from tenderflow.schema import CLEAN_COLUMNS, REFRESH_REQUIRES
-from tenderflow.sources.keyed_table import KeyedTable
-from tenderflow.sources.snapshots import scan_snapshot, scan_table
+"""Keeping one served table current from dated snapshots and from published messages."""
 
+import logging
+from datetime import date
 
-def versioned_contracts(spark: SparkSession, table_dir: str) -> KeyedTable:
-    """The clean table with each contract's version, its message and its `outcome`.
+from pyspark.sql import DataFrame, SparkSession
+
+from tenderflow.errors import InputError
+from tenderflow.operators.feed import VERSION_COLUMNS, latest_messages, snapshot_versions
+from tenderflow.schema import REFRESH_REQUIRES
+from tenderflow.sources import files
+from tenderflow.sources.landing import landed_snapshot
+from tenderflow.sources.served import Base, ServedTable
+from tenderflow.sources.snapshots import scan_snapshot, scan_table
+
+logger = logging.getLogger(__name__)
 
-    The outcome compares with the snapshot: 'kept' as it was, 'updated' by a message, or 'inserted'.
-    """
-    return KeyedTable(spark, table_dir, ["uid"])
 
+def rebase(spark: SparkSession, snapshot: str, day: date, table_dir: str) -> ServedTable:
+    """Start the served table from the snapshot of `day`, or move it there; its messages stay.
 
-def store_snapshot(spark: SparkSession, snapshot: str, table_dir: str) -> KeyedTable:
-    """Start the table from a snapshot. A table that has already been started is left alone."""
-    table = versioned_contracts(spark, table_dir)
-    if table.last_commit() is None:
-        raw = scan_snapshot(spark, snapshot, (*REFRESH_REQUIRES, "modification_id"))
-        table.commit(0, snapshot_versions(raw).withColumn("outcome", F.lit("kept")))
+    An older snapshot, or the same one again, changes nothing. Another of the same day is refused.
+    """
+    table, path = ServedTable(spark, table_dir), landed_snapshot(spark, snapshot)
+    current, offered = table.base(), Base(day, files.qualified(spark, path))
+    if current is None or current.day < day:
+        raw = scan_snapshot(spark, path, (*REFRESH_REQUIRES, "modification_id"))
+        table.rest_on(offered, snapshot_versions(raw))
+    elif current.day == day and current != offered:
+        raise InputError(f"{table_dir} already rests on {current.snapshot} for {day}.")
+    else:
+        logger.info("%s stays on the snapshot of %s", table_dir, current.day)
     return table
 
 
-def merge_feed(table: KeyedTable, feed: str) -> None:
-    """Insert the feed's new contracts and replace the amended ones.
+def merge_messages(table: ServedTable, messages: DataFrame) -> None:
+    """Insert new contracts and replace amended ones, at a cost that depends only on `messages`.
 
-    Only keys and versions are read from the table, and only the winning messages are written, so
-    merging the same messages again writes no row.
+    Their order doesn't matter, and merging the same ones again changes no row of the table.
     """
-    columns = select_present(table.read(), CLEAN_COLUMNS).columns
-    messages = scan_table(table.spark, feed, "Feed", (*columns, *VERSION_COLUMNS))
-    incoming = latest_messages(messages, columns)
-    changes = superseding(incoming, table.read(only=incoming), remember=["outcome"])
-    outcome = F.when(F.col("replaced.outcome") != "inserted", "updated").otherwise("inserted")
-    table.commit(table.last_commit() + 1, changes.withColumn("outcome", outcome))
+    stored = table.messages
+    stored.commit((stored.last_commit() or 0) + 1, latest_messages(messages))
+
+
+def merge_feed(spark: SparkSession, feed: str, table_dir: str) -> ServedTable:
+    """Merge a feed of messages into the served table, which `rebase` has started."""
+    table = ServedTable(spark, table_dir)
+    if table.base() is None:
+        raise InputError(f"No served table in {table_dir}. Run the rebase job first.")
+    merge_messages(table, scan_table(spark, feed, "Feed", (*REFRESH_REQUIRES, *VERSION_COLUMNS)))
+    return table

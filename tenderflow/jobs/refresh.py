@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderflow.operators.cleaning import clean_full
 from tenderflow.operators.expiry import opportunities, run_summary
 from tenderflow.schema import DEPARTMENT, MONTHS_LEFT, REFRESH_REQUIRES
+from tenderflow.sources.landing import landed_snapshot
 from tenderflow.sources.published import DataFolder, scan_run_summary
 from tenderflow.sources.sinks import sink_parquet, sink_run_summary
 from tenderflow.sources.snapshots import scan_snapshot
@@ -40,7 +41,7 @@ def refresh_steps(
     spark: SparkSession, snapshot: str, output_dir: str, now: datetime | None = None
 ) -> Iterator[str]:
     """Carry out a refresh one write at a time, yielding each path once it has been written."""
-    raw = scan_snapshot(spark, snapshot, REFRESH_REQUIRES)
+    raw = scan_snapshot(spark, landed_snapshot(spark, snapshot), REFRESH_REQUIRES)
     folder = DataFolder(output_dir)
     contracts = publish_contracts(raw, folder)
     yield folder.contracts
@@ -56,7 +57,8 @@ def refresh(
 ) -> DataFrame:
     """Publish a landed snapshot to `output_dir` and return the run summary as stored.
 
-    The snapshot is checked before anything is written. `now` defaults to the clock.
+    `snapshot` is a file, a folder with a success marker, or a landing note. It is checked before
+    anything is written. `now` defaults to the clock.
     """
     for path in refresh_steps(spark, snapshot, output_dir, now):
         logger.info("Published %s", path)

@@ -5,13 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.errors import InputError
+from tenderflow.errors import InputError, NoOpportunities
 from tenderflow.functions.text import is_valid_keyword
 from tenderflow.jobs.delivery import Report, Section, deliver
+from tenderflow.jobs.subscriptions import scan_saved_searches
 from tenderflow.operators import search
+from tenderflow.operators.relevance import rank_opportunities
 from tenderflow.session import run_together
 from tenderflow.sources import files
-from tenderflow.sources.published import DataFolder, last_refresh_time, load_opportunities
+from tenderflow.sources.published import last_refresh_time, load_opportunities
+from tenderflow.sources.scratch import materialize
 from tenderflow.sources.sinks import sink_csv
 from tenderflow.sources.snapshots import require_columns
 
@@ -29,12 +32,12 @@ class SearchOutcome:
 
 
 def published_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's opportunities, or an InputError if nothing has been published there."""
-    folder = DataFolder(data_dir)
-    tables = (folder.opportunities, folder.contracts)
-    if not any(files.is_committed(spark, table) for table in tables):
-        raise InputError(f"No data in {data_dir}. Run the refresh or clean job first.")
+    """The opportunities of a data folder or a served table. Stops if there are none."""
     loaded = load_opportunities(spark, data_dir)
+    if loaded.isEmpty():
+        raise NoOpportunities(
+            f"No data to search: {data_dir} holds no opportunities. Run the refresh job first."
+        )
     return require_columns(loaded, SEARCH_REQUIRES, f"The data in {data_dir}")
 
 
@@ -57,6 +60,8 @@ def run_search(
     """Search a data folder. With `output_dir`, store the views and export the matches as CSV."""
     _check_keyword(spark, filters.keyword)
     matches = search.search(published_opportunities(spark, data_dir), filters)
+    if output_dir is not None:
+        matches = materialize(matches, "matches")
     refreshed_at = last_refresh_time(spark, data_dir)
     stamp = F.lit(refreshed_at).cast("string")
     indicators = search.search_kpis(matches).withColumn("date_maj", stamp)
@@ -73,3 +78,27 @@ def run_search(
             lambda: search_export(matches, output_dir),
         )
     return SearchOutcome(matches, report, refreshed_at)
+
+
+def ranked_search(
+    spark: SparkSession, data_dir: str, filters: search.SearchFilters, top: int = 15
+) -> DataFrame:
+    """List the opportunities most relevant to some words, despite typos and lost accents."""
+    one_search = spark.range(1).select(
+        F.col("id").alias("search_id"),
+        F.lit(filters.keyword).alias("keyword"),
+        F.lit(list(filters.departments)).cast("array<string>").alias("departments"),
+        F.lit(filters.max_months).alias("max_months"),
+        F.lit(float(filters.min_amount)).alias("min_amount"),
+    )
+    opportunities = published_opportunities(spark, data_dir)
+    best = rank_opportunities(opportunities, one_search, top).select("position", "score", "uid")
+    return best.join(opportunities, "uid").orderBy("position")
+
+
+def rank_saved_searches(
+    spark: SparkSession, data_dir: str, searches: str, top: int = 15
+) -> DataFrame:
+    """List the most relevant opportunities of every saved search."""
+    saved = scan_saved_searches(spark, searches)
+    return rank_opportunities(published_opportunities(spark, data_dir), saved, top)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderflow.operators.saved_searches import match_searches, new_opportunities
 from tenderflow.operators.sizing import balance_for_writing
 from tenderflow.sources import files
-from tenderflow.sources.sinks import sink_csv, sink_parquet
+from tenderflow.sources.sinks import sink_csv_per_key, sink_parquet
 from tenderflow.sources.snapshots import scan_snapshot, scan_table
 
 EXPORTS_FOLDER = "exports"
@@ -23,13 +23,15 @@ def scan_saved_searches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_saved_searches(opportunities: DataFrame, searches: str, output_dir: str) -> DataFrame:
-    """Replace `output_dir/exports` with a CSV folder `search_id=N` for each search with matches.
+    """Replace `output_dir/exports` with a CSV folder `search_id=N` for each search.
 
-    Returns the exports as they parse back.
+    A search without matches, or with an invalid keyword, gets just the header. Returns
+    the exports as they parse back.
     """
     saved = scan_saved_searches(opportunities.sparkSession, searches)
+    folder = files.join(output_dir, EXPORTS_FOLDER)
     matches = balance_for_writing(match_searches(opportunities, saved), "search_id", opportunities)
-    return sink_csv(matches, files.join(output_dir, EXPORTS_FOLDER), folder_per=["search_id"])
+    return sink_csv_per_key(matches, folder, saved.select("search_id"))
 
 
 def weekly_alerts(

@@ -1,130 +1,120 @@
-"""Clients that ask a language model for the sector of some descriptions. They run inside tasks."""
+"""A client that asks a chat model for the sector of a description. It runs inside tasks."""
 
 import json
 import os
+import re
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 
 # These classes travel with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The business sectors, each with words that typically announce it in a description.
-SECTOR_HINTS = {
-    "assurance": ("assurance", "responsabilité civile", "garantie"),
-    "batiment": ("rénovation", "toiture", "construction", "menuiserie", "réhabilitation"),
-    "dechets": ("déchets", "ordures", "compostage"),
-    "denrees": ("denrées", "viande", "légumes", "maraîchers", "boulangerie"),
-    "energie": ("électricité", "gaz", "propane", "énergie"),
-    "espaces_verts": ("espaces verts", "élagage", "fleurissement", "tonte", "abattage"),
-    "formation": ("formation", "stages"),
-    "fournitures": ("fournitures de bureau", "mobilier", "papier", "chaises"),
-    "informatique": ("informatique", "logiciel", "progiciel", "numérique", "hébergement"),
-    "ingenierie": ("maîtrise d'œuvre", "architecte", "diagnostic", "contrôle technique", "étude"),
-    "proprete": ("nettoyage", "propreté", "entretien ménager", "balayage"),
-    "restauration": ("restauration", "repas", "cantine"),
-    "sante": ("médicaux", "médicaments", "soins", "perfusion", "antiseptiques"),
-    "securite": ("gardiennage", "surveillance"),
-    "transport": ("transport", "autocar"),
-    "voirie": ("voirie", "chaussée", "cyclable", "berges", "terrassement"),
-}
+# The business sectors that a model may answer with.
+SECTORS = tuple(
+    """assurance batiment dechets denrees energie espaces_verts formation fournitures informatique
+    ingenierie proprete restauration sante securite transport voirie""".split()
+)
 
 INSTRUCTIONS = (
-    "The user sends a JSON array of descriptions of French public contracts. Reply with only a "
-    "JSON array of the same length and order that gives each one's sector, or null if none fits. "
-    "The sectors are: {sectors}."
+    "The user sends the description of a French public contract. Reply with only a JSON object "
+    'whose member "sector" is one of {sectors}, or null if none fits.'
 )
 
 # HTTP statuses after which the same request may succeed.
 TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 
+_CODE_FENCE = re.compile(r"\s*```(?:json)?(.*)```\s*", re.DOTALL | re.IGNORECASE)
+
+# Takes the body of a chat-completions request, and gives the response's or raises TimeoutError.
+Transport = Callable[[bytes], bytes]
+
+
+class NoAnswer(Exception):
+    """The model's reply is missing or unusable. That is not the answer "no sector"."""
+
 
-class LanguageModel(Protocol):
-    """Anything that names the sector of each text, or None where it cannot."""
+@dataclass(frozen=True)
+class ChatModel:
+    """A model behind a transport. Answers are stored by `name`; change it to ask all anew."""
 
-    # Answers are stored under this name; change it to have everything asked again.
     name: str
+    transport: Transport
+    sectors: Sequence[str] = SECTORS
+
+    def classify(self, text: str) -> str | None:
+        """The text's sector, or None if the model says that none fits. Else raises NoAnswer."""
+        messages = [
+            {"role": "system", "content": INSTRUCTIONS.format(sectors=", ".join(self.sectors))},
+            {"role": "user", "content": text},
+        ]
+        request = json.dumps({"model": self.name, "temperature": 0, "messages": messages})
+        try:
+            response = self.transport(request.encode())
+        except TimeoutError as error:
+            raise NoAnswer("timeout") from error
+        return self._sector_in(response)
 
-    def classify(self, texts: Sequence[str]) -> list[str | None]: ...
+    def _sector_in(self, response: bytes) -> str | None:
+        try:
+            reply = json.loads(response)["choices"][0]["message"]["content"]
+            fenced = _CODE_FENCE.fullmatch(reply)
+            sector = json.loads(fenced[1] if fenced else reply)["sector"]
+        except (ValueError, LookupError, TypeError) as error:
+            raise NoAnswer("unreadable") from error
+        if sector is not None and sector not in self.sectors:
+            raise NoAnswer("unknown_sector")
+        return sector
 
 
 @dataclass(frozen=True)
-class ChatEndpoint:
-    """A model behind an HTTP chat-completions endpoint.
+class HttpTransport:
+    """A chat-completions endpoint. Passing faults are retried, and lasting ones end the job.
 
     The API key, if one is needed, is read on the executors from the environment variable named by
     `key_variable`, so that it never appears in a plan or a log.
     """
 
     url: str
-    name: str
-    sectors: Sequence[str] = tuple(SECTOR_HINTS)
     key_variable: str | None = None
     attempts: int = 5
     backoff_seconds: float = 1
     timeout_seconds: float = 120
 
-    def classify(self, texts: Sequence[str]) -> list[str | None]:
-        """Ask for all texts at once. If the reply doesn't line up with them, ask for each half."""
-        try:
-            answers = json.loads(self._complete(json.dumps(list(texts), ensure_ascii=False)))
-        except json.JSONDecodeError:
-            answers = None
-        if isinstance(answers, list) and len(answers) == len(texts):
-            return [answer if answer in self.sectors else None for answer in answers]
-        if len(texts) <= 1:
-            return [None] * len(texts)
-        middle = len(texts) // 2
-        return self.classify(texts[:middle]) + self.classify(texts[middle:])
-
-    def _request(self, question: str) -> urllib.request.Request:
-        messages = [
-            {"role": "system", "content": INSTRUCTIONS.format(sectors=", ".join(self.sectors))},
-            {"role": "user", "content": question},
-        ]
-        body = json.dumps({"model": self.name, "temperature": 0, "messages": messages})
-        headers = {"Content-Type": "application/json"}
+    def __call__(self, body: bytes) -> bytes:
+        headers, failure = {"Content-Type": "application/json"}, None
         if self.key_variable:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
-        return urllib.request.Request(self.url, body.encode(), headers)
-
-    def _complete(self, question: str) -> str:
-        request, failure = self._request(question), None
+        request = urllib.request.Request(self.url, body, headers)
         for attempt in range(self.attempts):
             time.sleep(self.backoff_seconds * (2**attempt - 1))
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                    return json.load(response)["choices"][0]["message"]["content"] or ""
+                    return response.read()
             except urllib.error.HTTPError as error:
                 if error.code not in TRANSIENT_STATUSES:
                     raise
                 failure = error
-            except (OSError, json.JSONDecodeError) as error:
+            except OSError as error:
                 failure = error
-        raise ConnectionError(f"{self.url} gave no answer in {self.attempts} attempts") from failure
+        kind = TimeoutError if isinstance(failure, TimeoutError) else ConnectionError
+        raise kind(f"{self.url} gave no answer in {self.attempts} attempts") from failure
 
 
 @dataclass(frozen=True)
-class KeywordStandIn:
-    """Not a language model: it answers by the earliest hint word, for offline dry runs."""
+class ScriptedTransport:
+    """Recorded replies for offline runs: that of the first cue in the question. None times out."""
 
-    name: str = "keyword-stand-in"
-    hints: Mapping[str, Sequence[str]] = field(default_factory=SECTOR_HINTS.copy)
+    script: Sequence[tuple[str, str | None]]
 
-    def classify(self, texts: Sequence[str]) -> list[str | None]:
-        return [self._sector(text.lower()) for text in texts]
-
-    def _sector(self, text: str) -> str | None:
-        found = [
-            (text.index(hint), sector)
-            for sector, hints in self.hints.items()
-            for hint in hints
-            if hint in text
-        ]
-        return min(found)[1] if found else None
+    def __call__(self, body: bytes) -> bytes:
+        question = json.loads(body)["messages"][-1]["content"].lower()
+        reply = next((reply for cue, reply in self.script if cue in question), None)
+        if reply is None:
+            raise TimeoutError
+        return json.dumps({"choices": [{"message": {"content": reply}}]}).encode()

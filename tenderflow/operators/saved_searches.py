@@ -11,6 +11,7 @@ from tenderflow.functions.text import KEYWORD_FLAGS, is_valid_keyword, trim_whit
 from tenderflow.operators.cleaning import identified, identified_contracts
 from tenderflow.operators.expiry import opportunities_in_snapshot
 from tenderflow.operators.joins import lookup_join
+from tenderflow.operators.keywords import REPEATS_A_GROUP, occurs, occurs_without_recursion
 from tenderflow.operators.search import search_kpis
 from tenderflow.schema import DEPARTMENT, MONTHS_LEFT
 
@@ -48,7 +49,7 @@ def _subscriptions(searches: DataFrame) -> DataFrame:
 def _keywords_found(keywords: list[str]) -> Column:
     """The keywords that occur in a row's description; the blank keyword always does."""
     text = F.col("objet")
-    hits = (F.when(text.rlike(KEYWORD_FLAGS + word), word) for word in sorted(keywords) if word)
+    hits = (F.when(occurs(text, word), word) for word in sorted(keywords) if word)
     return F.array_compact(F.array(F.lit(""), *hits))
 
 
@@ -58,18 +59,32 @@ def _with_areas(opportunities: DataFrame) -> DataFrame:
     return opportunities.withColumn("_area", F.explode(areas))
 
 
-def _join_by_keyword(opportunities: DataFrame, searches: DataFrame, valid: list[str]) -> DataFrame:
-    """Test each description once per valid keyword, and join the hits on (keyword, area)."""
-    hits = opportunities.withColumn("_keyword", F.explode(_keywords_found(valid)))
-    return lookup_join(_with_areas(hits), _subscriptions(searches), ["_keyword", "_area"], ["uid"])
+def _within_limits(joined: DataFrame) -> DataFrame:
+    max_months, min_amount = F.col("_max_months"), F.col("_min_amount")
+    return joined.where(max_months.isNull() | (F.col(MONTHS_LEFT) <= max_months)).where(
+        min_amount.isNull() | (min_amount <= 0) | (F.col("montant") >= min_amount)
+    )
+
+
+def join_subscribers(hits: DataFrame, searches: DataFrame) -> DataFrame:
+    """Pair each opportunity that a `_keyword` hits with those of its searches that allow it."""
+    keys = ["_keyword", "_area"]
+    return _within_limits(lookup_join(_with_areas(hits), _subscriptions(searches), keys, ["uid"]))
 
 
 def _join_by_area(opportunities: DataFrame, searches: DataFrame) -> DataFrame:
     """Join on the area, and test each valid search's keyword on the rows of its areas."""
-    subscriptions = _subscriptions(searches.where("valid"))
-    joined = lookup_join(_with_areas(opportunities), subscriptions, ["_area"], ["uid"])
-    pattern = F.concat(F.lit(KEYWORD_FLAGS), "_keyword")
-    return joined.where((F.col("_keyword") == "") | F.regexp_like("objet", pattern))
+    text, keyword = F.col("objet"), F.col("_keyword")
+    recursive = F.col("keyword").rlike(REPEATS_A_GROUP)
+
+    def pairs(chosen: Column) -> DataFrame:
+        subscriptions = _subscriptions(searches.where(F.col("valid") & chosen))
+        joined = lookup_join(_with_areas(opportunities), subscriptions, ["_area"], ["uid"])
+        return _within_limits(joined)
+
+    in_jvm = (keyword == "") | F.regexp_like(text, F.concat(F.lit(KEYWORD_FLAGS), keyword))
+    plain = pairs(~recursive).where(in_jvm)
+    return plain.union(pairs(recursive).where(occurs_without_recursion(text, keyword)))
 
 
 def match_searches(
@@ -84,16 +99,11 @@ def match_searches(
     valid_keywords = checked.where("valid").select("keyword").distinct()
     keywords = [row.keyword for row in valid_keywords.take(max_inline_keywords + 1)]
     if len(keywords) <= max_inline_keywords:
-        joined = _join_by_keyword(opportunities, checked, keywords)
+        hits = opportunities.withColumn("_found", _keywords_found(keywords))
+        joined = join_subscribers(hits.withColumn("_keyword", F.explode("_found")), checked)
     else:
         joined = _join_by_area(opportunities, checked)
-
-    max_months, min_amount = F.col("_max_months"), F.col("_min_amount")
-    return (
-        joined.where(max_months.isNull() | (F.col(MONTHS_LEFT) <= max_months))
-        .where(min_amount.isNull() | (min_amount <= 0) | (F.col("montant") >= min_amount))
-        .select("search_id", *opportunities.columns)
-    )
+    return joined.select("search_id", *opportunities.columns)
 
 
 def saved_search_kpis(opportunities: DataFrame, searches: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.functions.text import KEYWORD_FLAGS
+from tenderflow.errors import InputError
 from tenderflow.operators.cleaning import select_present
+from tenderflow.operators.keywords import occurs
 from tenderflow.operators.quantiles import exact_quantiles
 from tenderflow.operators.ranking import numbered
 from tenderflow.schema import DEPARTMENT, HORIZON_MONTHS, MONTHS_LEFT
@@ -32,6 +33,10 @@ class SearchFilters:
     max_months: float = HORIZON_MONTHS
     min_amount: float = 0
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_months <= HORIZON_MONTHS:
+            raise InputError(f"The horizon must be 1 to {HORIZON_MONTHS} months: {self.max_months}")
+
 
 def department_values(opportunities: DataFrame) -> DataFrame:
     """The departments that a search can offer as choices, numbered in code-point order."""
@@ -44,7 +49,7 @@ def filter_keyword(df: DataFrame, keyword: str = "") -> DataFrame:
     The keyword is trimmed, and a blank one filters nothing.
     """
     pattern = keyword.strip()
-    return df.where(F.col("objet").rlike(KEYWORD_FLAGS + pattern)) if pattern else df
+    return df.where(occurs(F.col("objet"), pattern)) if pattern else df
 
 
 def filter_departments(df: DataFrame, departments: Sequence[str] = ()) -> DataFrame:

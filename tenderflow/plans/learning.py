@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.analytics import themes
 from tenderflow.jobs import classify
-from tenderflow.jobs.enrich import enrich
+from tenderflow.jobs.enrich import enrich, scripted_model
 from tenderflow.models import amounts, chances, sectors
-from tenderflow.models.language_models import KeywordStandIn, LanguageModel
 from tenderflow.plans import tables
 from tenderflow.sources.scratch import new_folder
 
@@ -25,20 +24,26 @@ def classify_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classify_snapshot(spark, snapshot, model_dir, new_folder(spark, "sectors"))
 
 
-def measure_sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_sector_classifier(
+    spark: SparkSession, data_dir: str, held_out_from: date = LABELS_HELD_OUT_FROM
+) -> DataFrame:
     """The classifier's answers on recent labels that it has never seen, with their scores."""
     labels, output_dir = tables.path(data_dir, tables.SECTOR_LABELS), new_folder(spark, "scores")
-    return classify.measure_sectors(spark, labels, output_dir, LABELS_HELD_OUT_FROM)
+    return classify.measure_sectors(spark, labels, output_dir, held_out_from)
 
 
-def impute_cpv_division(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_cpv_division(
+    spark: SparkSession, data_dir: str, held_out_from: date = AWARDS_HELD_OUT_FROM
+) -> DataFrame:
     """The division that the description suggests, for uncoded and for recent contracts."""
-    return sectors.impute_cpv_division(tables.contracts(spark, data_dir), AWARDS_HELD_OUT_FROM)
+    return sectors.impute_cpv_division(tables.contracts(spark, data_dir), held_out_from)
 
 
-def estimate_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_amounts(
+    spark: SparkSession, data_dir: str, held_out_from: date = AWARDS_HELD_OUT_FROM
+) -> DataFrame:
     """A plausible amount for contracts without one, and for recent contracts as a check."""
-    return amounts.estimate_amounts(tables.contracts(spark, data_dir), AWARDS_HELD_OUT_FROM)
+    return amounts.estimate_amounts(tables.contracts(spark, data_dir), held_out_from)
 
 
 def sme_win_chance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +56,14 @@ def description_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.description_themes(tables.contracts(spark, data_dir))
 
 
-def language_model_enrichment(
-    spark: SparkSession, data_dir: str, model: LanguageModel = KeywordStandIn()
-) -> DataFrame:
-    """Classify last week's descriptions, then only this week's new ones; return this week's table.
+def language_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify last week's descriptions, then this week's new and failed ones; return this week's.
 
-    Unless a `model` is given this is a dry run, answered offline by keywords.
+    The requests go through the real client, and the table of recorded replies answers them.
     """
-    store = new_folder(spark, "enrichment")
-    prior = tables.path(data_dir, tables.PRIOR_SNAPSHOT)
-    enrich(spark, prior, store, model, tables.PRIOR_SNAPSHOT_DAY)
-    return enrich(spark, tables.path(data_dir, tables.SNAPSHOT), store, model, tables.SNAPSHOT_DAY)
+    store, replies = new_folder(spark, "enrichment"), tables.path(data_dir, tables.MODEL_REPLIES)
+    weeks = {tables.PRIOR_SNAPSHOT: tables.PRIOR_SNAPSHOT_DAY, tables.SNAPSHOT: tables.SNAPSHOT_DAY}
+    for run_no, (name, day) in enumerate(weeks.items(), start=1):
+        model = scripted_model(spark, replies, run_no)
+        classified = enrich(spark, tables.path(data_dir, name), store, model, day)
+    return classified

@@ -1,10 +1,14 @@
 """Queries that link contracts, buyers or holders to one another."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderflow.analytics import buyers, holders, lineage
+from tenderflow.analytics import buyers, holders, lineage, timeline
 from tenderflow.plans import tables
 
+BACKTEST_DAYS = [date(year, 1, 1) for year in range(2018, 2026)]
+
 
 def renewal_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract that each one most likely renewed, and whether holder and price changed."""
@@ -21,6 +25,12 @@ def renewal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.renewal_outcomes(tables.contracts(spark, data_dir))
 
 
+def expiry_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether contracts due within 12 months were tendered again more often than the others."""
+    raw = tables.raw(spark, data_dir)
+    return timeline.expiry_signal_backtest(raw, tables.SNAPSHOT_DAY, BACKTEST_DAYS)
+
+
 def framework_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call-off resolved to its topmost framework agreement."""
     return lineage.framework_roots(tables.contracts(spark, data_dir))

@@ -32,3 +32,22 @@ RENEWAL_OUTCOMES = f"""
     FROM ({RENEWAL_PREDECESSORS}) JOIN {sql.CONTRACTS} USING (uid)
     GROUP BY ALL
 """
+
+_NEW_YEARS = "[make_date(year, 1, 1) FOR year IN range(2018, 2026)]"
+
+EXPIRY_SIGNAL_BACKTEST = f"""
+    WITH running AS (
+        SELECT *, {sql.digits(8)} AS code FROM {sql.contracts_as_of(_NEW_YEARS)}
+        WHERE months_left > 0 AND acheteur_id IS NOT NULL AND code IS NOT NULL
+    ), outcomes AS (
+        SELECT as_of, r.uid, left(r.code, 2) AS division, months_left <= 12 AS due,
+               min(award.dateNotification - end_date) AS gap
+        FROM running r LEFT JOIN (SELECT *, {sql.digits(8)} AS code FROM {sql.CONTRACTS}) award
+          ON award.acheteur_id = r.acheteur_id AND award.code = r.code AND award.uid <> r.uid
+         AND award.dateNotification > as_of AND award.dateNotification <= as_of + INTERVAL 18 MONTH
+        GROUP BY ALL
+    )
+    SELECT as_of, division, due, count(*) AS contracts, count(gap) AS retendered,
+           retendered / contracts AS rate, median(gap::DOUBLE) AS median_gap_days
+    FROM outcomes GROUP BY as_of, division, due
+"""

@@ -1,5 +1,7 @@
 """Queries that tell a firm who buys its service, when, at what price and against whom."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.analytics import (
@@ -10,10 +12,16 @@ from tenderflow.analytics import (
     holders,
     precedents,
     prices,
+    rivals,
     sectors,
+    spending,
+    timeline,
 )
 from tenderflow.plans import tables
 
+# A day before the snapshot, its own day, and one after it.
+EXAMPLE_DAYS = (date(2024, 2, 29), tables.SNAPSHOT_DAY, date(2027, 3, 1))
+
 
 def sector_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 soonest-ending contracts of four trades in every department."""
@@ -65,10 +73,28 @@ def opportunity_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.opportunity_briefs(tables.contracts(spark, data_dir))
 
 
-def overlooked_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlooked_opportunities(
+    spark: SparkSession, data_dir: str, as_of: date = tables.SNAPSHOT_DAY
+) -> DataFrame:
     """Contracts that end within 12 months although the publisher's figure hides it."""
-    contracts = tables.contracts(spark, data_dir)
-    return deadlines.overlooked_opportunities(contracts, tables.SNAPSHOT_DAY)
+    return deadlines.overlooked_opportunities(tables.contracts(spark, data_dir), as_of)
+
+
+def opportunities_as_of(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The opportunities of a past, a present and a future day, from what was published by then."""
+    days = [as_of] if as_of else EXAMPLE_DAYS
+    return timeline.opportunities_as_of(tables.raw(spark, data_dir), tables.SNAPSHOT_DAY, days)
+
+
+def opportunity_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five firms that a bidder is most likely to face on each opportunity."""
+    register = tables.read(spark, data_dir, tables.FIRMS)
+    return rivals.opportunity_rivals(tables.raw(spark, data_dir), register)
+
+
+def yearly_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's yearly market per department, with amounts spread over the contracts' terms."""
+    return spending.yearly_running_spend(tables.contracts(spark, data_dir))
 
 
 def sme_share_all_holders(spark: SparkSession, data_dir: str) -> DataFrame:

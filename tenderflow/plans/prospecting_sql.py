@@ -130,10 +130,51 @@ OPPORTUNITY_BRIEFS = f"""
 """
 
 OVERLOOKED_OPPORTUNITIES = f"""
-    SELECT * FROM ({REMAINING_MONTHS_CHECK})
+    SELECT checked.*, objet, montant, acheteur_nom, acheteur_departement_nom
+    FROM ({REMAINING_MONTHS_CHECK}) checked JOIN {sql.CONTRACTS} USING (uid)
+    ANTI JOIN {sql.OPPORTUNITIES} USING (uid)
     WHERE computed_months > 0 AND computed_months <= 12
-      AND (status = 'filled'
-           OR status = 'differs' AND (published_months <= 0 OR published_months > 12))
+"""
+
+OPPORTUNITIES_AS_OF = f"""
+    SELECT as_of, uid, modification_id, end_date, months_left,
+           {sql.plausible("montant")} AS montant, codeCPV, acheteur_nom, acheteur_departement_nom
+    FROM {sql.contracts_as_of("['2024-02-29', '2026-09-14', '2027-03-01']")}
+    WHERE months_left > 0 AND months_left <= 12
+"""
+
+OPPORTUNITY_RIVALS = f"""
+    WITH classed AS MATERIALIZED (SELECT *, {sql.digits(4)} AS cpv_class FROM {sql.CONTRACTS}),
+    rivals AS (
+        SELECT o.uid, h.titulaire_id, bool_or(won.uid = o.uid) AS incumbent,
+               count(*) FILTER (won.acheteur_id = o.acheteur_id) AS buyer_wins,
+               count(*) FILTER (won.acheteur_departement_nom = o.acheteur_departement_nom)
+                   AS local_wins
+        FROM (SELECT * FROM classed WHERE {sql.IS_DUE}) o
+        JOIN classed won USING (cpv_class) JOIN {sql.HOLDINGS} h ON h.uid = won.uid
+        GROUP BY ALL HAVING buyer_wins + local_wins > 0
+    )
+    SELECT uid,
+           row_number() OVER (
+               PARTITION BY uid ORDER BY buyer_wins DESC, local_wins DESC, titulaire_id
+           )::INT AS position,
+           titulaire_id, firm_name, size_class, buyer_wins, local_wins, incumbent
+    FROM rivals LEFT JOIN firms ON siret = titulaire_id
+    QUALIFY position <= 5
+"""
+
+YEARLY_RUNNING_SPEND = f"""
+    SELECT {sql.digits(4)} AS cpv_class, acheteur_departement_nom,
+           year({sql.months_after("dateNotification", "elapsed")})::INT AS spend_year,
+           count(DISTINCT uid) AS contracts, sum(part) AS spend,
+           coalesce(sum(part) FILTER (titulaire_categorie = 'PME'), 0) AS sme_spend
+    FROM (
+        SELECT *, montant / floor(dureeMois) AS part,
+               unnest(range(floor(dureeMois)::INT)) AS elapsed
+        FROM {sql.CONTRACTS}
+        WHERE montant IS NOT NULL AND dateNotification IS NOT NULL AND dureeMois BETWEEN 1 AND 1200
+    )
+    GROUP BY ALL
 """
 
 SME_SHARE_ALL_HOLDERS = f"""

@@ -1,23 +1,31 @@
 """Queries that publish, update or reload the stored tables."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderflow.errors import NoOpportunities
 from tenderflow.functions.numbers import sum_or_zero
 from tenderflow.jobs import merge
 from tenderflow.jobs.normalize import normalize
 from tenderflow.jobs.refresh import publish_contracts, refresh
+from tenderflow.jobs.search import run_search
 from tenderflow.operators import expiry
 from tenderflow.operators.cleaning import clean_full
 from tenderflow.operators.normalizing import flatten
+from tenderflow.operators.search import SearchFilters
 from tenderflow.plans import tables
 from tenderflow.session import run_together
 from tenderflow.sources import published
 from tenderflow.sources.scratch import new_folder
+from tenderflow.sources.served import ServedTable
 from tenderflow.sources.snapshots import scan_table
 
+# Messages delivered from this day on reach the served table after the second snapshot.
+SECOND_DELIVERY = date(2026, 9, 29)
+
 
 def expiring_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean contracts that end within 12 months, with all their columns."""
@@ -38,14 +46,15 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh job and return its summary as stored."""
-    snapshot = tables.path(data_dir, tables.SNAPSHOT)
+    snapshot = tables.landed(spark, data_dir)
     return refresh(spark, snapshot, new_folder(spark, "published"), tables.RUN_TIME)
 
 
 def refresh_older_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from last week's narrower snapshot and return the stored clean table."""
     folder = published.DataFolder(new_folder(spark, "published"))
-    refresh(spark, tables.path(data_dir, tables.PRIOR_SNAPSHOT), folder.root, tables.RUN_TIME)
+    snapshot = tables.landed(spark, data_dir, tables.PRIOR_SNAPSHOT)
+    refresh(spark, snapshot, folder.root, tables.RUN_TIME)
     return scan_table(spark, folder.contracts)
 
 
@@ -69,7 +78,7 @@ def _served_from(spark: SparkSession, state: str, folder: str) -> DataFrame:
 def load_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is served from a refreshed folder, one with only the clean table, and an empty one."""
     folders = {state: new_folder(spark, state) for state in ("refreshed", "clean_only", "empty")}
-    snapshot = tables.path(data_dir, tables.SNAPSHOT)
+    snapshot = tables.landed(spark, data_dir)
     clean_only = published.DataFolder(folders["clean_only"])
     run_together(
         spark,
@@ -81,9 +90,9 @@ def load_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot's contracts, merge the feed in, and return each contract's outcome."""
-    snapshot = tables.path(data_dir, tables.SNAPSHOT)
-    table = merge.store_snapshot(spark, snapshot, new_folder(spark, "merged"))
-    merge.merge_feed(table, tables.path(data_dir, tables.FEED))
+    folder = new_folder(spark, "served")
+    merge.rebase(spark, tables.landed(spark, data_dir), tables.SNAPSHOT_DAY, folder)
+    table = merge.merge_feed(spark, tables.path(data_dir, tables.FEED), folder)
     return table.read().select(
         "uid",
         "outcome",
@@ -96,6 +105,37 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _searched(table: ServedTable, stage: int) -> DataFrame:
+    """What an unfiltered search finds in the table as it stands, with each winner's message."""
+    stored = table.read()
+    try:
+        found = run_search(table.spark, table.root, SearchFilters()).matches
+    except NoOpportunities:
+        found = expiry.opportunities(stored).limit(0)
+    shown = found.drop("uid", "acheteur_region_nom", "titulaire_categorie").columns
+    with_messages = found.join(stored.select("uid", "message_id").dropna(), "uid", "left")
+    return with_messages.select(F.lit(stage).alias("stage"), "uid", "message_id", *shown)
+
+
+def rebase_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a search finds in one served table as snapshots and messages arrive in turn."""
+    folder, feed = new_folder(spark, "served"), tables.read(spark, data_dir, tables.FEED)
+    prior = tables.landed(spark, data_dir, tables.PRIOR_SNAPSHOT)
+    early = F.to_date("delivered_at") < SECOND_DELIVERY
+
+    table = merge.rebase(spark, prior, tables.PRIOR_SNAPSHOT_DAY, folder)
+    merge.merge_messages(table, feed.where(early))
+    stages = [_searched(table, 1)]
+
+    merge.rebase(spark, tables.landed(spark, data_dir), tables.SNAPSHOT_DAY, folder)
+    stages.append(_searched(table, 2))
+
+    merge.merge_messages(table, feed.where(~early))
+    merge.rebase(spark, prior, tables.PRIOR_SNAPSHOT_DAY, folder)
+    stages.append(_searched(table, 3))
+    return reduce(DataFrame.unionByName, stages)
+
+
 def normalized_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and check the four relational tables, and return them joined together again."""
     snapshot = tables.path(data_dir, tables.SNAPSHOT)

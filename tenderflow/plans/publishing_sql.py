@@ -56,3 +56,20 @@ NORMALIZED_TABLES = f"""
     LEFT JOIN {_commonest("titulaire_nom", "titulaire_id")} hn ON hn.titulaire_id = h.titulaire_id
     LEFT JOIN {_commonest("acheteur_nom", "acheteur_id")} bn ON bn.acheteur_id = c.acheteur_id
 """
+
+_ALL_MESSAGES = sql.with_contract_types(sql.MESSAGES)
+_EARLY_MESSAGES = f"(SELECT * FROM {_ALL_MESSAGES} WHERE delivered_at < '2026-09-29')"
+_SERVED_IN_STAGE = {
+    1: sql.merged(sql.PRIOR_CONTRACTS, _EARLY_MESSAGES),
+    2: sql.merged(sql.CONTRACTS, _EARLY_MESSAGES),
+    3: sql.merged(sql.CONTRACTS, _ALL_MESSAGES),
+}
+
+REBASE_AND_SERVE = "UNION ALL".join(
+    f"""
+    SELECT {stage} AS stage, uid, message_id, objet, montant, codeCPV, nature, dureeRestanteMois,
+           dateNotification, acheteur_nom, acheteur_departement_nom
+    FROM {served} WHERE {sql.IS_DUE}
+    """
+    for stage, served in _SERVED_IN_STAGE.items()
+)

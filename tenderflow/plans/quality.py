@@ -1,14 +1,18 @@
 """Queries that find the defects which cleaning leaves in the data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.analytics import buyers, deadlines, prices, versions
 from tenderflow.plans import tables
 
 
-def remaining_months_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_months_check(
+    spark: SparkSession, data_dir: str, as_of: date = tables.SNAPSHOT_DAY
+) -> DataFrame:
     """Months left recomputed from award date and duration, against the publisher's figure."""
-    return deadlines.remaining_months_check(tables.contracts(spark, data_dir), tables.SNAPSHOT_DAY)
+    return deadlines.remaining_months_check(tables.contracts(spark, data_dir), as_of)
 
 
 def version_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

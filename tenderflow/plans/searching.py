@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderflow.errors import NoOpportunities
 from tenderflow.jobs import search as search_job, subscriptions
 from tenderflow.jobs.refresh import refresh
-from tenderflow.operators import saved_searches, search
+from tenderflow.operators import relevance, saved_searches, search
 from tenderflow.operators.search import SearchFilters
 from tenderflow.plans import tables
+from tenderflow.sources.published import load_opportunities
 from tenderflow.sources.scratch import new_folder
 
 CLEANING_SEARCH = SearchFilters(keyword="nettoyage")
@@ -26,8 +28,11 @@ def _found(spark: SparkSession, data_dir: str, filters: SearchFilters) -> DataFr
 def opportunity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, run the search job with all four filters set, and return what it finds."""
     folder = new_folder(spark, "published")
-    refresh(spark, tables.path(data_dir, tables.SNAPSHOT), folder, tables.RUN_TIME)
-    outcome = search_job.run_search(spark, folder, REGIONAL_SEARCH, new_folder(spark, "search"))
+    refresh(spark, tables.landed(spark, data_dir), folder, tables.RUN_TIME)
+    try:
+        outcome = search_job.run_search(spark, folder, REGIONAL_SEARCH, new_folder(spark, "search"))
+    except NoOpportunities:
+        return load_opportunities(spark, folder)
     return outcome.matches
 
 
@@ -86,6 +91,12 @@ def saved_search_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_searches.saved_search_kpis(tables.opportunities(spark, data_dir), searches)
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved search's 15 most relevant opportunities, despite typos and lost accents."""
+    searches = tables.read(spark, data_dir, tables.SAVED_SEARCHES)
+    return relevance.rank_opportunities(tables.identified_opportunities(spark, data_dir), searches)
+
+
 def saved_search_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each saved search's result as its own CSV, and return the exports as parsed back."""
     exports = subscriptions.export_saved_searches(

@@ -70,3 +70,33 @@ WEEKLY_ALERTS = f"""
     LEFT JOIN (SELECT uid, {sql.IS_DUE} AS was_due FROM {sql.PRIOR_CONTRACTS}) p ON p.uid = m.uid
     WHERE m.uid IS NOT NULL AND was_due IS NOT TRUE
 """
+
+RANKED_SEARCH = f"""
+    WITH due AS MATERIALIZED (
+        SELECT *, coalesce({sql.word_list("objet")}, []) AS words, count(*) OVER () AS total,
+               len(words) / avg(len(words)) OVER () AS relative_length
+        FROM {sql.CONTRACTS} WHERE {sql.IS_DUE}
+    ), terms AS (
+        SELECT search_id, unnest(list_distinct({sql.word_list("keyword")})) AS term
+        FROM saved_searches
+    ), hits AS (
+        SELECT uid, term, count(*) AS f, count(*) OVER (PARTITION BY term) AS n
+        FROM (SELECT uid, unnest(words) AS word FROM due) JOIN (SELECT DISTINCT term FROM terms)
+          ON levenshtein(word, term) <= (len(term) >= 6)::INT
+        GROUP BY uid, term
+    ), scores AS (
+        SELECT search_id, uid, dureeRestanteMois,
+               sum(ln(1 + (total - n + 0.5) / (n + 0.5))
+                   * 2.2 * f / (f + 0.3 + 0.9 * relative_length)) AS score
+        FROM hits JOIN due o USING (uid) JOIN terms USING (term)
+        JOIN saved_searches s USING (search_id)
+        WHERE {sql.SEARCH_ALLOWS}
+        GROUP BY ALL
+    )
+    SELECT search_id,
+           row_number() OVER (
+               PARTITION BY search_id ORDER BY round(score, 6) DESC, dureeRestanteMois, uid
+           )::INT AS position,
+           uid, score, dureeRestanteMois
+    FROM scores QUALIFY position <= 15
+"""

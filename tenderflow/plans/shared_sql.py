@@ -85,13 +85,9 @@ def first_current_rows(table: str) -> str:
     )"""
 
 
-def cleaned(table: str) -> str:
-    """One fully repaired row per uid, null included, with all columns."""
+def with_contract_types(rows: str) -> str:
     return f"""(
         SELECT * EXCLUDE (type_key) REPLACE (
-            {described("objet")} AS objet,
-            {plausible("montant")} AS montant,
-            {real_date("dateNotification")} AS dateNotification,
             CASE type_key
                 WHEN 'marche' THEN 'Marché'
                 WHEN 'accord-cadre' THEN 'Accord-cadre'
@@ -104,9 +100,20 @@ def cleaned(table: str) -> str:
             END AS nature
         )
         FROM (
-            SELECT *, coalesce({folded(f"lower({trimmed('nature')})")}, '') AS type_key
-            FROM {first_current_rows(table)}
+            SELECT *, coalesce({folded(f"lower({trimmed('nature')})")}, '') AS type_key FROM {rows}
+        )
+    )"""
+
+
+def cleaned(table: str) -> str:
+    """One fully repaired row per uid, null included, with all columns."""
+    return f"""(
+        SELECT * REPLACE (
+            {described("objet")} AS objet,
+            {plausible("montant")} AS montant,
+            {real_date("dateNotification")} AS dateNotification
         )
+        FROM {with_contract_types(first_current_rows(table))}
     )"""
 
 
@@ -127,31 +134,38 @@ MESSAGES = f"""(
     FROM awards_feed WHERE uid IS NOT NULL
 )"""
 
-# The winner per uid among the snapshot's contracts and the feed's current messages.
-MERGED = f"""(
-    SELECT *, count(row_no) OVER (PARTITION BY uid) > 0 AS in_snapshot
-    FROM (
-        SELECT * FROM {CONTRACTS}
-        UNION ALL BY NAME SELECT * FROM {MESSAGES} WHERE donneesActuelles
-    )
-    QUALIFY row_number() OVER (
-        PARTITION BY uid ORDER BY modification_id DESC NULLS LAST, message_id NULLS FIRST
-    ) = 1
-)"""
+
+def merged(contracts: str, messages: str) -> str:
+    """The winner per uid among a snapshot's contracts and the current ones of some messages."""
+    return f"""(
+        SELECT *, count(row_no) OVER (PARTITION BY uid) > 0 AS in_snapshot
+        FROM (
+            SELECT * FROM {contracts}
+            UNION ALL BY NAME SELECT * FROM {messages} WHERE donneesActuelles
+        )
+        QUALIFY row_number() OVER (
+            PARTITION BY uid ORDER BY modification_id DESC NULLS LAST, message_id NULLS FIRST
+        ) = 1
+    )"""
+
+
+MERGED = merged(CONTRACTS, MESSAGES)
 
 SEARCHES = f"""(
     SELECT *, try(regexp_matches('', pattern)) IS NOT NULL AS valid
     FROM (SELECT *, coalesce({trimmed("keyword")}, '') AS pattern FROM saved_searches)
 )"""
 
-# Whether the search `s` finds the opportunity `o`.
-SEARCH_FINDS = """
-    s.valid
-    AND (coalesce(len(s.departments), 0) = 0
-         OR list_contains(s.departments, o.acheteur_departement_nom))
+# Whether the opportunity `o` passes the filters of the search `s`, without and with its keyword.
+SEARCH_ALLOWS = """
+    (coalesce(len(s.departments), 0) = 0
+     OR list_contains(s.departments, o.acheteur_departement_nom))
     AND (s.max_months IS NULL OR o.dureeRestanteMois <= s.max_months)
     AND (s.min_amount IS NULL OR isnan(s.min_amount) OR s.min_amount <= 0
          OR o.montant >= s.min_amount)
+"""
+SEARCH_FINDS = f"""
+    s.valid AND {SEARCH_ALLOWS}
     AND (s.pattern = '' OR try(regexp_matches(o.objet, '(?i)' || s.pattern)))
 """
 
@@ -161,3 +175,18 @@ MATCHING_MESSAGES = f"""
     FROM (SELECT * FROM {MESSAGES} WHERE donneesActuelles AND {IS_DUE}) o
     JOIN {SEARCHES} s ON {SEARCH_FINDS}
 """
+
+
+def contracts_as_of(days: str) -> str:
+    """Per day of a list and uid, the highest version published by then, and its months left."""
+    duration = "if(dureeMois BETWEEN 0 AND 1200, dureeMois, NULL)"
+    return f"""(
+        SELECT *, {months_after(real_date("dateNotification"), duration)} AS end_date,
+               (end_date - as_of) / 30.4375::DOUBLE AS months_left
+        FROM awards_raw JOIN (SELECT unnest({days})::DATE AS as_of)
+          ON coalesce({real_date("datePublicationDonnees")}, DATE '2026-09-14') <= as_of
+        WHERE uid IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY as_of, uid ORDER BY modification_id DESC NULLS LAST, row_no
+        ) = 1
+    )"""

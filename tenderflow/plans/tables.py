@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderflow.operators.cleaning import clean_full, identified, identified_contracts
 from tenderflow.operators.expiry import opportunities_in_snapshot
 from tenderflow.sources import files
+from tenderflow.sources.landing import write_note
+from tenderflow.sources.scratch import new_folder
 from tenderflow.sources.snapshots import scan_snapshot, scan_table
 
 SNAPSHOT = "awards_raw"
@@ -17,6 +19,7 @@ FIRMS = "firms"
 ACTIVITY_CATEGORIES = "naf_cpv"
 SAVED_SEARCHES = "saved_searches"
 SECTOR_LABELS = "sector_labels"
+MODEL_REPLIES = "model_replies"
 
 # The days that the two snapshots describe, and the time of the nightly run.
 SNAPSHOT_DAY = date(2026, 9, 14)
@@ -29,6 +32,12 @@ def path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def landed(spark: SparkSession, data_dir: str, name: str = SNAPSHOT) -> str:
+    """A landing note for a snapshot. The tables of an input folder are taken to be complete."""
+    day = {SNAPSHOT: SNAPSHOT_DAY, PRIOR_SNAPSHOT: PRIOR_SNAPSHOT_DAY}[name]
+    return write_note(spark, path(data_dir, name), new_folder(spark, "landing"), day)
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table, as stored."""
     return scan_table(spark, path(data_dir, name))

@@ -3,13 +3,15 @@
 Each update is a numbered commit with a folder of its own, which counts once Spark has finished
 writing it. Readers keep the winning row per key. So an update costs only its own rows, a stopped
 one is invisible, and one that is tried again is not applied twice.
+
+Rows are stored in key order, so Parquet's page index lets a lookup read only the pages of its keys.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -25,6 +27,10 @@ MERGE_FACTOR = 16
 # Keys to look up are broadcast up to this number, some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Up to so many keys are handed to the scan one by one, and each costs a page of so many rows.
+MAX_PUSHED_KEYS = 1000
+PAGE_ROWS = 512
+
 _COMMIT = "_commit"
 _FOLDER_NAME = re.compile(rf"commits-(\d+)-(\d+)/{files.SUCCESS_MARKER}$")
 
@@ -36,6 +42,14 @@ class _Span(NamedTuple):
     last: int
 
 
+def _is_one_of(key: Column, values: Sequence) -> Column:
+    """A search tree over sorted values. Parquet would skip by only the ends of a long IN list."""
+    if len(values) <= 8:
+        return key.isin(*values)
+    lower, upper = values[: len(values) // 2], values[len(values) // 2 :]
+    return (key < upper[0]) & _is_one_of(key, lower) | (key >= upper[0]) & _is_one_of(key, upper)
+
+
 class KeyedTable:
     """The table at `path`, with one winning row per value of `keys`.
 
@@ -80,10 +94,12 @@ class KeyedTable:
         self.schema = self.schema or rows.schema
         stamp = F.lit(number).cast("bigint").alias(_COMMIT)
         own, *merges = self._spans_ending_at(number)
-        self._write_once(own, rows.select(*self.schema.names, stamp))
+        stamped = rows.select(*self.schema.names, stamp)
+        arrange = stamped.sortWithinPartitions if number else stamped.orderBy
+        self._write_once(own, arrange(*self.keys))
         for merged in merges:
             parts = [span for span in self._live(number + 1) if span.first >= merged.first]
-            self._write_once(merged, self._winners(self._scan(parts)))
+            self._write_once(merged, self._winners(self._scan(parts)).orderBy(*self.keys))
         return self._scan([own]).drop(_COMMIT)
 
     def superseded_folders(self) -> list[str]:
@@ -134,18 +150,23 @@ class KeyedTable:
     def _narrow(self, rows: DataFrame, only: DataFrame) -> DataFrame:
         """The rows of some keys, found without shuffling the table unless the keys are many.
 
-        The keys' range lets the scan skip row groups by their statistics.
+        Few keys are read from their own pages, and more from all pages within their range.
         """
         keys = [key for key in self.keys if key in only.columns]
-        wanted = only.select(*keys)
-        low, high, count = wanted.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
+        wanted, leading = only.select(*keys), F.col(keys[0])
+        low, high, count = wanted.agg(F.min(leading), F.max(leading), F.count("*")).first()
+        if count <= MAX_PUSHED_KEYS:
+            pages = _is_one_of(leading, sorted({row[0] for row in wanted.collect()} - {None}))
+        else:
+            pages = leading.between(low, high)
         if count <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
-        return rows.where(F.col(keys[0]).between(low, high)).join(wanted, keys, "left_semi")
+        return rows.where(pages).join(wanted, keys, "left_semi")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, self._precedence)
 
     def _write_once(self, span: _Span, rows: DataFrame) -> None:
         if not self._is_finished(span):
-            rows.write.mode("overwrite").parquet(self._folder(span))
+            writer = rows.write.mode("overwrite").option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.parquet(self._folder(span))

@@ -27,16 +27,47 @@ def noted_snapshot(spark: SparkSession, note: str) -> str:
     return files.read_text(spark, note).strip() or note.removesuffix(NOTE_SUFFIX) + ".parquet"
 
 
+def landed_snapshot(spark: SparkSession, path: str) -> str:
+    """The snapshot at `path`, or the one that the note at `path` announces, if it is complete.
+
+    A file that is cut short has no footer and can't be read, but a folder may lack parts without
+    any sign of it. So a folder needs Spark's success marker or a landing note.
+    """
+    if path.endswith(NOTE_SUFFIX) and files.is_file(spark, path):
+        return noted_snapshot(spark, path)
+    note = path.rstrip("/").removesuffix(".parquet") + NOTE_SUFFIX
+    if files.is_committed(spark, path) or not files.exists(spark, path):
+        return path
+    if files.is_file(spark, note):
+        if files.qualified(spark, noted_snapshot(spark, note)) == files.qualified(spark, path):
+            return path
+    raise InputError(
+        f"Snapshot may not have landed completely: {path} has no {files.SUCCESS_MARKER} file. "
+        "Once it is whole, announce it with the land job."
+    )
+
+
+def write_note(spark: SparkSession, snapshot: str, landing_dir: str, day: date) -> str:
+    """Vouch for a snapshot as the complete one of `day`, and return the note's path."""
+    note = files.join(landing_dir, f"{day}{NOTE_SUFFIX}")
+    files.write_text(spark, note, files.qualified(spark, snapshot) + "\n")
+    return note
+
+
 def land_snapshot(spark: SparkSession, snapshot: str, landing_dir: str, day: date) -> None:
     """Announce a snapshot where it lies as that of `day`, if it is whole and fit to refresh."""
     scan_table(spark, snapshot, "Snapshot", REFRESH_REQUIRES)
-    note = files.join(landing_dir, f"{day}{NOTE_SUFFIX}")
-    files.write_text(spark, note, files.qualified(spark, snapshot) + "\n")
+    write_note(spark, snapshot, landing_dir, day)
+
+
+def notes_in(spark: SparkSession, landing_dir: str) -> list[str]:
+    """The paths of all landing notes, one per day, newest first."""
+    return sorted(files.find(spark, landing_dir, NOTE_PATTERN), key=noted_day, reverse=True)
 
 
-def latest_snapshot(spark: SparkSession, landing_dir: str) -> str:
-    """The path of the newest snapshot that has landed completely."""
-    notes = files.find(spark, landing_dir, NOTE_PATTERN)
+def latest_note(spark: SparkSession, landing_dir: str) -> str:
+    """The note of the newest snapshot that has landed completely."""
+    notes = notes_in(spark, landing_dir)
     if not notes:
         raise InputError(f"No snapshot has landed in {landing_dir}")
-    return noted_snapshot(spark, max(notes, key=noted_day))
+    return notes[0]

@@ -8,6 +8,7 @@ from tenderflow.errors import InputError
 from tenderflow.operators.expiry import opportunities
 from tenderflow.schema import OPPORTUNITY_FIELDS, RUN_SUMMARY_SCHEMA
 from tenderflow.sources import files
+from tenderflow.sources.served import ServedTable
 from tenderflow.sources.snapshots import no_rows, scan_table
 
 CONTRACTS_VIEW = "marches"
@@ -45,19 +46,25 @@ class DataFolder:
 
 
 def contracts_view(spark: SparkSession, path: str, name: str = CONTRACTS_VIEW) -> DataFrame:
-    """Expose the stored clean table to `spark.sql` under `name`, and return it."""
-    if not files.is_committed(spark, path):
+    """Expose a stored clean table or a served table to `spark.sql` under `name`, and return it."""
+    if files.is_committed(spark, path):
+        contracts = scan_table(spark, path, "Clean table")
+    elif (served := ServedTable(spark, path)).base():
+        contracts = served.read()
+    else:
         raise InputError(f"No finished clean table at {path}. Run the clean or refresh job first.")
-    scan_table(spark, path, "Clean table").createOrReplaceTempView(name)
+    contracts.createOrReplaceTempView(name)
     return spark.table(name)
 
 
 def load_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published opportunities; else those of the clean table; else no rows.
+    """A served table's opportunities; else the published ones; else the clean table's; or none.
 
     A table that a stopped refresh left half written counts as absent.
     """
-    folder = DataFolder(data_dir)
+    folder, served = DataFolder(data_dir), ServedTable(spark, data_dir)
+    if served.base():
+        return opportunities(served.read())
     if files.is_committed(spark, folder.opportunities):
         return scan_table(spark, folder.opportunities, "Opportunities table")
     if files.is_committed(spark, folder.contracts):

@@ -44,14 +44,27 @@ def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     return read_parquet(df.sparkSession, path, schema=df.schema)
 
 
-def sink_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
+def sink_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at `path` and return it as it parses back.
 
-    With `folder_per`, each value of those columns gets a subfolder, and the subfolders of earlier
-    runs go. Null is an empty field and empty text a quoted one, so the two stay apart.
+    Null is an empty field and empty text a quoted one, so the two stay apart.
     """
-    writer = df.write.mode("overwrite").partitionBy(*folder_per)
-    writer.options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return scan_csv(df.sparkSession, path, df.schema)
+
+
+def sink_csv_per_key(df: DataFrame, path: str, keys: DataFrame) -> DataFrame:
+    """As `sink_csv`, with a subfolder for each row of `keys`; those of earlier runs go.
+
+    A key without rows gets a file with just the header, so that it can't be taken for left out.
+    """
+    options = {**CSV_OPTIONS, "partitionOverwriteMode": "static"}
+    df.write.mode("overwrite").partitionBy(*keys.columns).options(**options).csv(path)
+    written = scan_csv(df.sparkSession, path, df.schema).select(*keys.columns).distinct()
+    names = [F.lit(name).alias(name) for name in df.columns if name not in keys.columns]
+    headers = keys.join(written, keys.columns, "left_anti").select("*", *names)
+    writer = headers.write.mode("append").partitionBy(*keys.columns)
+    writer.options(**options).csv(path, header=False)
     return scan_csv(df.sparkSession, path, df.schema).select(*df.columns)
 
 

@@ -8,7 +8,7 @@ from tenderflow.operators.ranking import first_per_group
 from tenderflow.operators.sequences import with_next
 from tenderflow.sources import files
 from tenderflow.sources.keyed_table import KeyedTable
-from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
+from tenderflow.streaming.runner import Pace, computed_once, for_each_batch, read_feed
 
 VERSION_KEY = ("uid", "modification_id")
 TERMS = ("montant", "dureeMois")
@@ -61,8 +61,8 @@ def track_amendments(
     table = _versions_table(spark, output_dir)
 
     def relink(incoming: DataFrame, batch: int) -> None:
-        stored = table.read(before=batch, only=incoming.select("uid").distinct())
-        table.commit(batch, _corrections(incoming, stored))
+        with computed_once(incoming.select("uid").distinct()) as touched:
+            table.commit(batch, _corrections(incoming, table.read(before=batch, only=touched)))
 
     stream = (
         read_feed(spark, feed, pace)

@@ -15,7 +15,7 @@ from tenderflow.sources import files
 from tenderflow.sources.keyed_table import KeyedTable
 from tenderflow.sources.snapshots import scan_snapshot
 from tenderflow.streaming.counters import add_to_counters
-from tenderflow.streaming.runner import Pace, for_each_batch, read_feed
+from tenderflow.streaming.runner import Pace, computed_once, for_each_batch, read_feed
 
 TRACKED_COLUMNS = ("uid", DEPARTMENT, "montant", "dureeRestanteMois")
 
@@ -68,9 +68,9 @@ def track_departments(
         add_to_counters(totals, batch, gained.union(_increments(stored, F.col("before"), -1)))
 
     def apply_messages(messages: DataFrame, batch: int) -> None:
-        incoming = _stakes(latest_messages(messages, TRACKED_COLUMNS))
-        changes = superseding(incoming, stakes.read(before=batch, only=incoming), ["stake"])
-        record(batch, changes.withColumn("before", F.col("replaced.stake")))
+        with computed_once(_stakes(latest_messages(messages, TRACKED_COLUMNS))) as incoming:
+            changes = superseding(incoming, stakes.read(before=batch, only=incoming), ["stake"])
+            record(batch, changes.withColumn("before", F.col("replaced.stake")))
 
     stream = read_feed(spark, feed, pace)
     if totals.last_commit() is None:

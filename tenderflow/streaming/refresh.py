@@ -10,7 +10,7 @@ from tenderflow.operators.cleaning import clean_full
 from tenderflow.operators.expiry import opportunities, run_summary
 from tenderflow.schema import REFRESH_REQUIRES, RUN_SUMMARY_SCHEMA
 from tenderflow.sources import files
-from tenderflow.sources.landing import NOTE_PATTERN, noted_day, noted_snapshot
+from tenderflow.sources.landing import NOTE_PATTERN, noted_day, noted_snapshot, notes_in
 from tenderflow.sources.sinks import sink_run_summary
 from tenderflow.sources.snapshots import no_rows, scan_snapshot
 from tenderflow.streaming.runner import Pace, file_stream, for_each_batch
@@ -32,18 +32,24 @@ def _summary_without_publishing(spark: SparkSession, snapshot: str) -> DataFrame
     return run_summary(raw, clean, opportunities(clean), datetime.now(UTC))
 
 
-def _take_snapshot(spark: SparkSession, note: str, output_dir: str) -> None:
-    """Publish a day's snapshot unless a newer one is out, then enter it in the history."""
-    day, done = noted_day(note), _days_done(spark, output_dir)
-    if day in done:
-        return
-    snapshot = noted_snapshot(spark, note)
-    if all(day > other for other in done):
-        summary = refresh(spark, snapshot, output_dir)
+def _take_snapshot(spark: SparkSession, note: str, output_dir: str, publish: bool) -> None:
+    """Publish a day's snapshot or only size it up, then enter it in the history."""
+    if publish:
+        summary = refresh(spark, note, output_dir)
     else:
-        summary = _summary_without_publishing(spark, snapshot)
-    entry = summary.select(F.lit(day.isoformat()).alias("snapshot_day"), "*")
-    sink_run_summary(entry, files.join(output_dir, HISTORY_FOLDER, f"{day.isoformat()}.json"))
+        summary = _summary_without_publishing(spark, noted_snapshot(spark, note))
+    day = noted_day(note).isoformat()
+    entry = summary.select(F.lit(day).alias("snapshot_day"), "*")
+    sink_run_summary(entry, files.join(output_dir, HISTORY_FOLDER, f"{day}.json"))
+
+
+def _catch_up(spark: SparkSession, landing_dir: str, output_dir: str) -> None:
+    """Take every landed day that the history lacks. Only one newer than all others is published."""
+    done = _days_done(spark, output_dir)
+    for note in notes_in(spark, landing_dir):
+        if (day := noted_day(note)) not in done:
+            done.add(day)
+            _take_snapshot(spark, note, output_dir, publish=day == max(done))
 
 
 def refresh_history(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -62,15 +68,11 @@ def watch_landing(
     """Refresh `output_dir` as snapshots land; return the history once caught up.
 
     The stream reads the landing notes and not the rows. So a snapshot is taken whole, however
-    many files it has, and with its own schema.
+    many files it has, and with its own schema. A batch only signals that something has landed:
+    what is left to do follows from the notes and the history, whatever the batches were.
     """
-
-    def take(notes: DataFrame, _: int) -> None:
-        paths = [note.path for note in notes.take(pace.files_per_batch)]
-        for path in sorted(paths, key=noted_day, reverse=True):
-            _take_snapshot(spark, path, output_dir)
-
     pattern = files.join(files.escape_glob(landing_dir), NOTE_PATTERN)
     notes = file_stream(spark, _FILE_SCHEMA, pace).load(pattern, format="binaryFile")
-    for_each_batch(notes.select("path"), take, output_dir, pace)
+    for_each_batch(notes, lambda *_: _catch_up(spark, landing_dir, output_dir), output_dir, pace)
+    _catch_up(spark, landing_dir, output_dir)
     return refresh_history(spark, output_dir)

@@ -1,7 +1,8 @@
 """Reading the feed as a stream, and running a function on each micro-batch."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,19 @@ def read_feed(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
         raise InputError(f"Feed not found: {path}")
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
-        path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
-    return file_stream(spark, FEED_SCHEMA, pace).parquet(path)
+        pattern = f"{files.escape_glob(path[:-1])}[{files.escape_glob(path[-1])}]"
+    else:
+        pattern = files.escape_glob(path)
+    return file_stream(spark, FEED_SCHEMA, pace).parquet(pattern)
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while a batch uses them several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def for_each_batch(

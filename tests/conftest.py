@@ -8,7 +8,7 @@ from tenderflow.plans.catalog import named_queries
 from tenderflow.session import build_session
 from tenderflow.sources import scratch
 from tests import made_up
-from tests.support import Outcome
+from tests.support import Outcome, recording_writes
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,7 +74,13 @@ def sample_dir(data_root) -> Path:
 
 
 @pytest.fixture(scope="session")
-def outcomes(spark, request, sample_dir, odd_dir, empty_dir):
+def written_plans() -> list[tuple[str, str]]:
+    """The path and plan of each table that `outcomes` writes while it runs on the odd tables."""
+    return []
+
+
+@pytest.fixture(scope="session")
+def outcomes(spark, request, sample_dir, odd_dir, empty_dir, written_plans):
     """The results of the named queries that the selected tests examine, worked out side by side.
 
     The odd tables are run without broadcasts and far from UTC, which exercises the plans meant for
@@ -91,7 +99,7 @@ def outcomes(spark, request, sample_dir, odd_dir, empty_dir):
         session, folder = setups[tables]
         return Outcome.of(named_queries()[name](session, str(folder)), folder)
 
-    with ThreadPoolExecutor(6) as pool:
+    with recording_writes(written_plans, large_data_session), ThreadPoolExecutor(6) as pool:
         specs = (getattr(item, "callspec", None) for item in request.session.items)
         wanted = dict.fromkeys(s.params["outcome"] for s in specs if s and "outcome" in s.params)
         return {key: pool.submit(run, *key) for key in wanted}

@@ -45,6 +45,7 @@ _LAYOUTS = {
     "saved_searches": """search_id:bigint keyword:string departments:strings max_months:int
         min_amount:double""",
     "sector_labels": "label_id:bigint objet:string sector:string labeled_on:date",
+    "model_replies": "reply_id:bigint run_no:int cue:string reply:string",
 }
 SCHEMAS = {
     table: pa.schema((name, _TYPES[kind]) for name, kind in (f.split(":") for f in layout.split()))
@@ -91,7 +92,17 @@ FLAGS = [None, False, True, True, True, True]
 VERSIONS = [None, -1, 0, 0, 0, 1, 2, 7, 5000, 2**31 - 1]
 ACTIVITIES = ["81.21Z", "8121z", "42.11Z", "62.01Z"]
 KEYWORDS = [None, "", " ", "nettoyage", " NETTOYAGE ", "école", "ecole", "^travaux|lot [1-3]"]
+KEYWORDS += ["maintenance(.|\\n)*nettoyage"]
 INVALID_KEYWORDS = ["*formation", "[voirie", "nettoyage ("]
+REPLIES = [
+    (1, "nettoyage", '```json\n{"sector": "proprete"}\n```'),
+    (1, "voirie", '{"sector": "voi'),
+    (1, "formation", None),
+    (1, "", '{"sector": null}'),
+    (2, "nettoyage", '{"sector": "sante"}'),
+    (2, "voirie", '{"sector": "voirie"}'),
+    (2, "", '{"sector": "astrology"}'),
+]
 CSV_RECORDS = [
     None,
     "",
@@ -242,6 +253,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "saved_searches": numbered(searches, "search_id"),
         "sector_labels": numbered(labels, "label_id"),
+        "model_replies": numbered(
+            [{"run_no": run, "cue": cue, "reply": reply} for run, cue, reply in REPLIES], "reply_id"
+        ),
     }
     return {name: chance.sample(records, len(records)) for name, records in tables.items()}
 

@@ -4,6 +4,8 @@ import importlib.util
 import math
 import re
 import unicodedata
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -12,7 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +80,31 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """How many rows the file scans produced when `df` was collected without adaptive planning."""
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@contextmanager
+def recording_writes(plans: list[tuple[str, str]], session: SparkSession) -> Iterator[None]:
+    """Add the path and the plan of every table that `session` writes meanwhile to `plans`."""
+
+    def recording(write):
+        def record_and_write(writer, path, *args, **kwargs):
+            if writer._spark is session:
+                plans.append((path, physical_plan(writer._df)))
+            return write(writer, path, *args, **kwargs)
+
+        return record_and_write
+
+    writers = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "csv")}
+    with mock.patch.multiple(DataFrameWriter, **writers):
+        yield
+
+
 def run_sql(data_dir: Path, statement: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that has a view for each table in the folder."""
     with duckdb.connect() as connection:

@@ -10,6 +10,7 @@ import pytest
 from tenderflow import cli
 from tenderflow.commands import COMMANDS
 from tenderflow.plans.catalog import named_queries
+from tests.made_up import award, numbered, write_table
 
 
 @pytest.fixture
@@ -46,10 +47,21 @@ def test_refresh_then_search_report_and_sql(run, data_root, tmp_path):
     assert "|Marché|" in run("sql", table, "SELECT mode(nature) AS nature FROM marches")[1]
 
 
+def test_deadlines_are_counted_from_the_given_day(run, tmp_path):
+    records = numbered([award("A", dateNotification="2030-01-01", dureeMois=12.0)])
+    snapshot = write_table(tmp_path / "awards_raw.parquet", "awards_raw", records)
+    commands = [("overlooked", snapshot), ("as-of", snapshot, "2026-09-14")]
+    for command in [*commands, ("query", "overlooked_opportunities", tmp_path)]:
+        assert "2031-01-01" in run(*command, "--as-of", "2030-06-01")[1]
+        assert "2031-01-01" not in run(*command, "--as-of", "2029-06-01")[1]
+    assert run("query", "market_totals", tmp_path, "--as-of", "2030-06-01")[0] == 2
+
+
 def test_bad_input_gives_a_message_and_exit_code_two(run, tmp_path):
     absent = tmp_path / "absent.parquet"
     assert run("explore", absent) == (2, f"tenderflow: Snapshot not found: {absent}\n")
     assert run("query", "unknown", tmp_path)[0] == 2
+    assert "1 to 12 months" in run("search", tmp_path, "--max-months", 24)[1]
 
 
 def test_every_named_query_is_listed_with_its_purpose(run):

@@ -1,6 +1,7 @@
 """What the batch jobs write, refuse, and do when they are stopped or run again."""
 
 import csv
+import math
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -12,14 +13,21 @@ from tenderflow.jobs.explore import explore
 from tenderflow.jobs.ingest import ACCEPTED_TABLE, ingest_csv_edition
 from tenderflow.jobs.normalize import IntegrityError, check_integrity, normalize
 from tenderflow.jobs.report import market_report
-from tenderflow.jobs.search import run_search
+from tenderflow.jobs.search import ranked_search, run_search
 from tenderflow.operators.saved_searches import match_searches
-from tenderflow.operators.search import SearchFilters
+from tenderflow.operators.search import SearchFilters, filter_keyword
 from tenderflow.plans import tables
 from tenderflow.schema import OPPORTUNITY_COLUMNS
 from tenderflow.sources.published import DataFolder, last_refresh_time, load_opportunities
-from tests.made_up import award, numbered, write_table
-from tests.support import Stopped, assert_same_rows, column, rows, stopping_after
+from tests.made_up import award, frame, numbered, write_table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    column,
+    recording_writes,
+    rows,
+    stopping_after,
+)
 
 LAST_WEEK, TODAY = datetime(2026, 9, 7, 4, 30, tzinfo=UTC), datetime(2026, 9, 14, 4, 30, tzinfo=UTC)
 
@@ -72,10 +80,11 @@ def test_exploration_reports_five_sections(spark, snapshot, folder):
     assert len(report) == 5
 
 
-def test_exploration_skips_what_needs_an_absent_column(spark, snapshot):
+def test_exploration_skips_what_needs_an_absent_column(spark, snapshot, caplog):
     others = set(spark.read.parquet(snapshot).columns) - {"row_no", "nature"}
     report = explore(spark, without(spark, snapshot, *others))
     assert list(report) == ["measures", "columns", "first_rows"]
+    assert "no column dureeRestanteMois" in caplog.text
     measures = ["columns", "missing_pct:nature", "missing_pct:row_no", "rows"]
     assert column(report["measures"].rows, "measure") == measures
 
@@ -123,6 +132,17 @@ def test_stopped_refresh_keeps_the_old_summary_and_restarts(spark, snapshot, pri
     assert column(spark.read.parquet(folder.opportunities), "uid") == ["kept", "new"]
 
 
+def test_a_half_copied_folder_is_refused_until_it_is_announced(spark, snapshot, folder, tmp_path):
+    refresh.refresh(spark, snapshot, folder.root, LAST_WEEK)
+    copying = write_table(tmp_path / "2026-09-14.parquet", "awards_raw", numbered([award("A")]), 2)
+    with pytest.raises(InputError, match="landed completely"):
+        refresh.refresh(spark, copying, folder.root, TODAY)
+    assert last_refresh_time(spark, folder.root) == "2026-09-07 04:30 UTC"
+    assert column(spark.read.parquet(folder.contracts), "uid") == ["kept", "long", "new"]
+    (tmp_path / "2026-09-14.landed").touch()
+    assert rows(refresh.refresh(spark, copying, folder.root), "marches_propres") == [(1,)]
+
+
 def test_loading_prefers_a_finished_opportunities_table(spark, snapshot, prior, folder):
     assert load_opportunities(spark, folder.root).columns == list(OPPORTUNITY_COLUMNS)
     clean.clean(spark, snapshot, folder.root)
@@ -158,6 +178,39 @@ def test_search_delivers_its_views_and_an_export(spark, snapshot, folder, tmp_pa
     assert tuple(exported) == OPPORTUNITY_COLUMNS
 
 
+@pytest.mark.parametrize("months", [0, 0.5, 13, float("nan")])
+def test_a_horizon_that_the_table_cannot_serve_is_refused(months):
+    with pytest.raises(InputError, match="1 to 12 months"):
+        SearchFilters(max_months=months)
+
+
+def test_search_stops_on_a_table_without_opportunities(spark, folder, tmp_path):
+    ended = write_table(tmp_path / "ended.parquet", "awards_raw", numbered([award("A")]))
+    refresh.refresh(spark, ended, folder.root)
+    with pytest.raises(InputError, match="no opportunities"):
+        run_search(spark, folder.root, SearchFilters())
+
+
+def test_ranked_search_forgives_one_slip_in_a_long_word_only(spark, snapshot, folder):
+    refresh.refresh(spark, snapshot, folder.root)
+    found = ranked_search(spark, folder.root, SearchFilters("nétoyage|voiri", ["Ain"]))
+    # One of two contracts is hit once, and has two words against a mean of 1.5.
+    score = pytest.approx(math.log(2) * 2.2 / 2.5)
+    assert rows(found, "position", "uid", "score") == [(1, "kept", score)]
+
+
+@pytest.mark.parametrize("max_inline_keywords", [0, 10])
+def test_a_repeated_group_runs_on_a_very_long_description(spark, max_inline_keywords):
+    long = "Travaux " + "de voirie\n" * 2000
+    texts = {"school": f"{long}ÉCOLE", "road": long, "none": None}
+    due = frame(spark, [award(uid, objet=text) for uid, text in texts.items()])
+    keywords = [r"travaux(.|\n)*école", r"^(\w|\s)+(?<=école)$", "voirie"]
+    searches = frame(spark, [{"keyword": keyword} for keyword in keywords], "saved_searches")
+    found = match_searches(due, searches, max_inline_keywords).select("search_id", "uid")
+    assert_same_rows(found, [(1, "school"), (2, "school"), (3, "school"), (3, "road")])
+    assert column(filter_keyword(due, keywords[0]), "uid") == ["school"]
+
+
 def test_folder_names_are_taken_literally(spark, snapshot, tmp_path):
     data_dir = str(tmp_path / "copy [1] {new}")
     refresh.refresh(spark, snapshot, data_dir, TODAY)
@@ -177,7 +230,14 @@ def test_exports_replace_earlier_ones_despite_invalid_keywords(spark, snapshot,
         folders = exports.glob("search_id=*")
         return {path.name: sorted(r["uid"] for r in csv_records(path)) for path in folders}
 
-    assert export("voirie", "[", "") == {"search_id=1": ["new"], "search_id=3": ["kept", "new"]}
+    assert export("voirie", "[", "", "piscine") == {
+        "search_id=1": ["new"],
+        "search_id=2": [],
+        "search_id=3": ["kept", "new"],
+        "search_id=4": [],
+    }
+    (unmatched,) = (exports / "search_id=4").glob("*.csv")
+    assert unmatched.read_text() == ",".join(OPPORTUNITY_COLUMNS) + "\n"
     assert export("vitres") == {"search_id=1": ["kept"]}
     assert tuple(csv_records(exports / "search_id=1")[0]) == OPPORTUNITY_COLUMNS
 
@@ -211,16 +271,18 @@ def test_ingested_records_can_be_refreshed_and_broken_ones_stay_unchanged(spark,
     assert rows(summary.drop("date_maj")) == [(1, 1, 1, "2024-01-10")]
 
 
-def test_merging_writes_only_winners_and_is_repeatable(spark, snapshot, folder, tmp_path):
+def test_merging_reads_only_the_feed_and_is_repeatable(spark, snapshot, folder, tmp_path):
     def feed(name: str, version: int) -> str:
         values = {"modification_id": version, "nature": "MARCHE"}
         messages = [award("kept", **values), award("extra", **values)]
         return write_table(tmp_path / name, "awards_feed", numbered(messages, "message_id"))
 
-    merge.store_snapshot(spark, snapshot, folder.root)
-    for path in (feed("first", 1), feed("second", 2), feed("second again", 2)):
-        merge.merge_feed(merge.versioned_contracts(spark, folder.root), path)
-    merged = merge.store_snapshot(spark, snapshot, folder.root).read()
+    merge.rebase(spark, snapshot, TODAY.date(), folder.root)
+    with recording_writes(writes := [], spark):
+        for path in (feed("first", 1), feed("second", 2), feed("second again", 2)):
+            merge.merge_feed(spark, path, folder.root)
+        merged = merge.rebase(spark, snapshot, TODAY.date(), folder.root).read()
+    assert [plan.count("FileScan") for _, plan in writes] == [1, 1, 1]
     assert_same_rows(
         merged.select("uid", "outcome", "modification_id", "nature"),
         [
@@ -230,8 +292,26 @@ def test_merging_writes_only_winners_and_is_repeatable(spark, snapshot, folder,
             ("new", "kept", 0, "Marché"),
         ],
     )
-    commits = sorted(Path(folder.root).glob("commits-*"))
-    assert [spark.read.parquet(str(commit)).count() for commit in commits] == [3, 2, 2, 0]
+
+
+def test_a_rebased_table_keeps_its_messages_and_serves_search_and_report(
+    spark, snapshot, prior, folder, tmp_path
+):
+    messages = numbered([award("extra", objet="Voirie", dureeRestanteMois="2")], "message_id")
+    feed = write_table(tmp_path / "feed.parquet", "awards_feed", messages)
+    with pytest.raises(InputError, match="rebase"):
+        merge.merge_feed(spark, feed, folder.root)
+    merge.rebase(spark, prior, LAST_WEEK.date(), folder.root)
+    merge.merge_feed(spark, feed, folder.root)
+    merge.rebase(spark, snapshot, TODAY.date(), folder.root)
+    assert merge.rebase(spark, prior, LAST_WEEK.date(), folder.root).base().day == TODAY.date()
+    with pytest.raises(InputError, match="already rests on"):
+        merge.rebase(spark, prior, TODAY.date(), folder.root)
+
+    found = run_search(spark, folder.root, SearchFilters()).matches
+    assert column(found, "uid") == ["extra", "kept", "new"]
+    report = market_report(spark, folder.root, str(tmp_path / "report"))
+    assert column(report["market_totals"].rows, "nb_marches") == [4]
 
 
 def test_normalized_tables_are_replaced_and_checked(spark, snapshot, odd_dir, folder):

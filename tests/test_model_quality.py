@@ -7,7 +7,6 @@ from datetime import date
 
 import pytest
 
-from tenderflow.models.language_models import KeywordStandIn
 from tenderflow.plans import shared_sql as sql
 from tests.support import assert_same_rows, results_of, word_set
 
@@ -108,8 +107,8 @@ def test_themes_count_each_contract_at_most_once(outcome):
     assert len({theme["theme"] for theme in themes}) == len(themes)
     assert sum(theme["contracts"] for theme in themes) <= len(outcome.sql(f"FROM {sql.CONTRACTS}"))
     for theme in themes:
-        assert set(theme["theme"].split()) <= word_set(theme["example"])
-        assert theme["opportunities"] <= theme["contracts"]
+        assert set(theme["theme"].split()) <= word_set(theme["example"].lower().replace("œ", "oe"))
+        assert max(theme["opportunities"], 5) <= theme["contracts"]
 
 
 @results_of("description_themes", on=("sample",))
@@ -122,10 +121,26 @@ def test_themes_cover_most_contracts_more_finely_than_classes(outcome):
 
 
 @results_of("language_model_enrichment")
-def test_only_descriptions_unseen_last_week_are_asked_this_week(outcome):
+def test_every_description_is_asked_and_new_ones_only_this_week(outcome):
     seen = {text for (text,) in outcome.sql(f"SELECT objet FROM {sql.PRIOR_CONTRACTS}")}
-    model, expected = KeywordStandIn(), []
-    for uid, text in outcome.sql(f"SELECT uid, objet FROM {sql.CONTRACTS}"):
-        asked_on = date(2026, 9, 7 if text in seen else 14) if text else None
-        expected.append((uid, model.classify([text or ""])[0], model.name, asked_on))
-    assert_same_rows(outcome.rows, expected)
+    texts = dict(outcome.sql(f"SELECT uid, objet FROM {sql.CONTRACTS}"))
+    assert sorted(row[0] for row in outcome.rows) == sorted(texts)
+    for uid, sector, status, _, asked_on in outcome.rows:
+        assert bool(texts[uid]) == bool(status) and (status == "answered" or sector is None)
+        if status and (status != "answered" or texts[uid] not in seen):
+            assert asked_on == date(2026, 9, 14)
+
+
+@results_of("language_model_enrichment", on=("odd",))
+def test_answers_are_reused_and_failures_are_asked_again(outcome):
+    texts = dict(outcome.sql(f"SELECT uid, objet FROM {sql.CONTRACTS}"))
+    found = {
+        texts[uid]: (sector, status, asked_on and asked_on.day)
+        for uid, sector, status, _, asked_on in outcome.rows
+    }
+    assert found["Nettoyage des locaux"] == ("proprete", "answered", 7)
+    assert found["📌 Restauration de 40 m² d'ofﬁce…"] == (None, "answered", 7)
+    assert found["travaux de voirie, lot 2 : trottoirs"] == ("voirie", "answered", 14)
+    timed_out_last_week = "Information et formation\N{ZERO WIDTH SPACE} des agents"
+    assert found[timed_out_last_week] == (None, "unknown_sector", 14)
+    assert found[""] == (None, None, None)

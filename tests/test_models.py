@@ -5,8 +5,10 @@ import json
 import random
 import urllib.error
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tenderflow.analytics.themes import description_themes
@@ -15,13 +17,14 @@ from tenderflow.jobs import enrich
 from tenderflow.models import language_models, sectors
 from tenderflow.models.amounts import estimate_amounts
 from tenderflow.models.chances import sme_win_chance
-from tenderflow.models.language_models import ChatEndpoint, KeywordStandIn
+from tenderflow.models.language_models import ChatModel, HttpTransport, NoAnswer, ScriptedTransport
 from tenderflow.models.text_classifier import TextClassifier
 from tenderflow.operators.cleaning import identified_contracts
 from tenderflow.operators.search import filter_keyword
+from tenderflow.sources.keyed_table import KeyedTable
 from tenderflow.sources.scratch import materialize
 from tests.made_up import award, frame, numbered, write_table
-from tests.support import Stopped, assert_same_rows, column, rows, stopping_after, table_of
+from tests.support import assert_same_rows, column, rows, stopping_after, table_of
 
 CUTOFF = date(2026, 1, 1)
 
@@ -123,20 +126,72 @@ def test_themes_are_the_purchases_and_not_the_sites_or_preambles(contracts):
     assert all(filter_keyword(contracts, keyword).count() == count for *_, count, keyword in themes)
 
 
-def test_enrichment_resumes_and_asks_for_each_text_once(spark, tmp_path):
-    texts = [f"Nettoyage {number}" for number in range(12)]
+def test_themes_keep_ligatures_skip_typos_and_survive_unrelated_contracts(spark):
+    counts = {"Gros œuvre": 6, "Tonte pelouses": 30, "Tonte peloses": 5, "Curage fossés": 4}
+    records = [
+        award(f"{text} {n}", objet=text, codeCPV="45000000", acheteur_id=str(n))
+        for text, count in counts.items()
+        for n in range(count)
+    ]
+    own = identified_contracts(frame(spark, records))
+    unrelated = spark.range(50_000).selectExpr(
+        "string(id) AS uid", "'Divers' AS objet", "'03' AS codeCPV"
+    )
+    themes = description_themes(own.unionByName(unrelated, allowMissingColumns=True))
+    keywords = dict(rows(themes, "theme", "keyword"))
+    assert sorted(keywords) == ["gros oeuvre", "tonte pelouses"]
+    assert filter_keyword(own, keywords["gros oeuvre"]).count() == 6
+
+
+def replying(reply: str | None, name: str = "maker/model:1") -> ChatModel:
+    """A model that gives one reply, made up for the test, to everything."""
+    return ChatModel(name, ScriptedTransport([("", reply)]))
+
+
+def test_enrichment_resumes_asks_for_each_text_once_and_compacts_its_answers(spark, tmp_path):
+    texts = [f"Nettoyage {number}" for number in range(17)]
     records = [award(f"M{n}", objet=text) for n, text in enumerate([*texts, *texts, None])]
     snapshot = write_table(tmp_path / "snapshot.parquet", "awards_raw", numbered(records))
-    store, model = str(tmp_path / "store"), KeywordStandIn("maker/model:1")
-    throttle = enrich.Throttle(texts_per_request=2, parallel_requests=2, texts_per_commit=5)
+    store, model = str(tmp_path / "store"), replying('{"sector": "proprete"}')
+    throttle = enrich.Throttle(parallel_requests=1, texts_per_file=1, files_per_commit=1)
 
-    with stopping_after(enrich, "_commit_answers"), pytest.raises(Stopped):
+    with stopping_after(KeyedTable, "commit"), pytest.raises(StreamingQueryException):
         enrich.enrich(spark, snapshot, store, model, date(2026, 9, 13), throttle)
     result = enrich.enrich(spark, snapshot, store, model, date(2026, 9, 14), throttle)
-    assert column(result, "sector") == ["proprete"] * 24 + [None]
-    days = column(enrich.stored_answers(spark, store, model), "asked_on")
-    assert len(days) == 12 and set(days) == {date(2026, 9, 13), date(2026, 9, 14)}
-    assert enrich.stored_answers(spark, store, KeywordStandIn("another/model")).isEmpty()
+    assert column(result, "sector") == ["proprete"] * 34 + [None]
+    answers = enrich.stored_replies(spark, store, model).read()
+    assert [day.day for day in column(answers, "asked_on")] == [13] + [14] * 16
+    assert len({Path(file).parent for file in answers.inputFiles()}) <= 3
+    assert enrich.stored_replies(spark, store, replying(None, "another/model")).read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("reply", "sector"),
+    [
+        ('{"sector": "voirie", "confidence": 0.8}', "voirie"),
+        (' ```json\r\n{\r\n"sector": "sante"}\r\n```\n', "sante"),
+        ('```\n{"rejected": {"sector": "voirie"}, "sector": null}\n```', None),
+    ],
+)
+def test_replies_are_read_with_or_without_a_code_fence(reply, sector):
+    assert replying(reply).classify("text") == sector
+
+
+@pytest.mark.parametrize(
+    ("reply", "reason"),
+    [
+        (None, "timeout"),
+        ("", "unreadable"),
+        ("No idea.", "unreadable"),
+        ('["voirie"]', "unreadable"),
+        ('{"secteur": "voirie"}', "unreadable"),
+        ('```json\n{"sector": "voirie", "reas', "unreadable"),
+        ('{"sector": ["voirie"]}', "unknown_sector"),
+    ],
+)
+def test_an_unusable_reply_is_a_failure_and_not_an_answer(reply, reason):
+    with pytest.raises(NoAnswer, match=reason):
+        replying(reply).classify("text")
 
 
 @pytest.fixture
@@ -159,25 +214,20 @@ def endpoint(monkeypatch):
         monkeypatch.setattr(language_models.urllib.request, "urlopen", urlopen)
         monkeypatch.setenv("MODEL_KEY", "not-a-real-key")
         options = {"key_variable": "MODEL_KEY", "attempts": 3, "backoff_seconds": 0}
-        return ChatEndpoint("https://model.invalid/chat", "test", **options), requests
+        return ChatModel("test", HttpTransport("https://model.invalid/chat", **options)), requests
 
     return with_replies
 
 
-def test_endpoint_retries_and_accepts_only_known_sectors(endpoint):
-    client, requests = endpoint(429, 503, '["voirie", "astrology"]')
-    assert client.classify(["a", "b"]) == ["voirie", None]
+def test_endpoint_retries_and_sends_the_key_and_the_text(endpoint):
+    client, requests = endpoint(429, 503, '{"sector": "voirie"}')
+    assert client.classify("a") == "voirie"
     assert requests[0].headers["Authorization"] == "Bearer not-a-real-key"
-
-
-def test_endpoint_splits_a_request_whose_reply_does_not_line_up(endpoint):
-    client, requests = endpoint('["voirie"]', '["sante"]', "no idea")
-    assert client.classify(["a", "b"]) == ["sante", None]
-    assert json.loads(requests[-1].data)["messages"][-1]["content"] == '["b"]'
+    assert json.loads(requests[-1].data)["messages"][-1]["content"] == "a"
 
 
 @pytest.mark.parametrize(("statuses", "message"), [([401], "401"), ([500] * 3, "3 attempts")])
 def test_endpoint_failures_are_raised_and_never_stored_as_answers(endpoint, statuses, message):
     client, _ = endpoint(*statuses)
     with pytest.raises(OSError, match=message):
-        client.classify(["a"])
+        client.classify("a")

@@ -52,14 +52,28 @@ def test_exact_quantiles_deduplicate_the_snapshot_only_once(query, name):
     assert "percentile" not in final_plan
 
 
-@results_of(*named_queries(), on=("odd",))
-def test_no_query_ends_in_a_step_that_cannot_scale(outcome):
+def faults(plan: str) -> list[str]:
+    """The steps of a plan that cannot scale, and rankings within groups that lack a group limit."""
     all_pairs, per_row_python = "CartesianProduct|NestedLoopJoin", "BatchEvalPython"
-    whole_groups_in_memory = r"partial_(percentile|median|mode|collect_set)\("
-    assert not re.search(f"{all_pairs}|{per_row_python}|{whole_groups_in_memory}", outcome.plan)
+    whole_groups_in_memory = r"partial_(?:percentile|median|mode|collect_set)\("
+    rankings = re.findall(r"Window \[row_number.* AS \w+#\d+\], \[.*\], \[", plan)
+    unlimited = rankings[len(re.findall("WindowGroupLimit.*Final", plan)) :]
+    return re.findall(f"{all_pairs}|{per_row_python}|{whole_groups_in_memory}", plan) + unlimited
+
+
+def test_faults_are_recognised(spark):
+    numbers = spark.range(5)
+    assert faults(physical_plan(numbers.crossJoin(numbers)))
+    ranked = numbers.selectExpr("row_number() OVER (PARTITION BY id ORDER BY id)")
+    assert faults(physical_plan(ranked))
 
 
 @results_of(*named_queries(), on=("odd",))
-def test_every_ranking_within_groups_is_planned_as_a_group_limit(outcome):
-    rankings = re.findall(r"Window \[row_number.* AS \w+#\d+\], \[.*\], \[", outcome.plan)
-    assert len(re.findall("WindowGroupLimit.*Final", outcome.plan)) == len(rankings)
+def test_no_query_ends_in_a_step_that_cannot_scale(outcome):
+    assert faults(outcome.plan) == []
+
+
+@results_of("nightly_refresh", on=("odd",))
+def test_no_table_is_written_by_a_step_that_cannot_scale(outcome, written_plans):
+    assert any("WindowGroupLimit" in plan for _, plan in written_plans)
+    assert [(path, found) for path, plan in written_plans if (found := faults(plan))] == []

@@ -17,7 +17,7 @@ from tenderflow.sources.keyed_table import KeyedTable
 from tenderflow.sources.sinks import sink_csv, sink_run_summary
 from tenderflow.sources.snapshots import scan_snapshot
 from tests.made_up import award, numbered, write_table
-from tests.support import assert_same_rows, rows, table_of
+from tests.support import assert_same_rows, rows, scanned_rows, table_of
 
 
 def test_missing_unfinished_and_truncated_snapshots_are_refused(spark, tmp_path):
@@ -81,15 +81,19 @@ def test_summary_without_the_key_gives_no_refresh_time(spark, tmp_path):
 
 def test_only_announced_snapshots_count_as_landed(spark, tmp_path):
     folder = tmp_path / "landing"
+
+    def latest() -> str:
+        return landing.landed_snapshot(spark, landing.latest_note(spark, str(folder)))
+
     with pytest.raises(InputError, match="No snapshot"):
-        landing.latest_snapshot(spark, str(folder))
+        latest()
 
     elsewhere = write_table(tmp_path / "download.parquet", "awards_raw", [])
     landing.land_snapshot(spark, elsewhere, str(folder), date(2026, 9, 7))
     beside = write_table(folder / "2026-09-14.parquet", "awards_raw", [])
-    assert landing.latest_snapshot(spark, str(folder)).endswith(elsewhere)
+    assert latest().endswith(elsewhere)
     (folder / "2026-09-14.landed").touch()
-    assert landing.latest_snapshot(spark, str(folder)).endswith(beside)
+    assert latest().endswith(beside)
 
 
 @pytest.fixture
@@ -126,6 +130,16 @@ def test_keyed_table_hides_a_stopped_commit_and_skips_a_repeated_one(keyed):
     assert rows(keyed.read()) == [("a", 1)]
 
 
+@pytest.mark.parametrize("batch_size", [0, 20, 300])
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, keyed, settings, batch_size):
+    numbered_rows = spark.range(1_000_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    keyed.commit(0, numbered_rows)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = keyed.read(only=numbered_rows.where(f"value < {batch_size}"))
+    assert sorted(value for _, value in rows(found)) == list(range(batch_size))
+    assert scanned_rows(found) <= 600 * batch_size
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     stored = scratch.materialize(spark.range(3), "numbers")

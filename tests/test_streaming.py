@@ -123,6 +123,13 @@ def test_a_file_written_long_before_its_delivery_is_not_skipped(spark, feed, out
     assert column(upserts.upsert_contracts(spark, str(feed), output), "uid") == ["late", "prompt"]
 
 
+def test_a_feed_folder_with_brackets_is_read_in_full(spark, tmp_path, output):
+    feed = tmp_path / "feed [1] {new}"
+    for number, uid in enumerate("AB"):
+        deliver(feed, [award(uid, message_id=number)])
+    assert column(upserts.upsert_contracts(spark, str(feed), output), "uid") == ["A", "B"]
+
+
 def test_a_stream_with_an_interval_keeps_taking_in_files(spark, feed, output):
     table, pace = upserts.latest_contracts(spark, output), Pace(interval="100 milliseconds")
     feed.mkdir()
@@ -178,5 +185,23 @@ def test_the_watcher_resumes_without_losing_or_repeating_a_refresh(spark, land,
         watch_landing(spark, landing, output)
 
 
+def test_a_stopped_batch_of_two_days_loses_neither_when_batches_shrink(spark, land, output):
+    land(7, "awards_prior")
+    landing = land(14)
+    with stopping_after(refresh_job, "publish_contracts"), pytest.raises(StreamingQueryException):
+        watch_landing(spark, landing, output)
+    caught_up = watch_landing(spark, landing, output, ONE_FILE)
+    assert history(caught_up) == [(7, 2, 1, False), (14, 2, 1, True)]
+
+
+def test_an_empty_note_wakes_the_watcher_and_is_published(spark, tmp_path, output):
+    landing = tmp_path / "landing [1]"
+    write_table(landing / "2026-09-14.parquet", "awards_raw", numbered([award("A")] * 2), parts=2)
+    (landing / "2026-09-14.landed").touch()
+    with stopping_after(refresh_job, "publish_contracts"), pytest.raises(StreamingQueryException):
+        watch_landing(spark, str(landing), output)
+    assert history(watch_landing(spark, str(landing), output)) == [(14, 2, 1, True)]
+
+
 def test_the_watcher_can_start_before_anything_has_landed(spark, tmp_path, output):
     assert watch_landing(spark, str(tmp_path), output).isEmpty()
