@@ -95,7 +95,7 @@ def _word_lists(texts: pa.Array) -> list[list[bytes]]:
 
 @dataclass(frozen=True)
 class _Index:
-    """One block of benchmark passages, with the vectors whose products with passages are cosines."""
+    """One block of benchmark passages. A probe's product with a passage is their cosine."""
 
     space: LatentSpace
     probes: np.ndarray
@@ -110,7 +110,7 @@ class _Index:
         for passage, query, cosine in candidates(points, self.probes, rules.min_cosine):
             wanted = self.features[query]
             common, quoted = align(wanted, passages.features(passage, margin=1), rules.quote_words)
-            overlap = np.where(common < rules.min_words, 0, common / np.count_nonzero(wanted, axis=1))
+            overlap = (common >= rules.min_words) * common / np.count_nonzero(wanted, axis=1)
             for k in np.flatnonzero(quoted | (overlap >= rules.paraphrase_overlap)):
                 row = int(passages.text[passage[k]])
                 evidence = "quote" if quoted[k] else "overlap"
@@ -163,7 +163,9 @@ def _benchmark_passages(benchmark: DataFrame) -> DataFrame:
     return items.mapInArrow(cut, "item_id long, features array<int>, answer binary").distinct()
 
 
-def _search(texts: DataFrame, block: pa.Table, idf: np.ndarray, rank: int, rules: LeakRules) -> Column:
+def _search(
+    texts: DataFrame, block: pa.Table, idf: np.ndarray, rank: int, rules: LeakRules
+) -> Column:
     """The leaks of one block of benchmark passages in a row's `text`."""
     features = block["features"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
     order = np.lexsort(features.T)
@@ -215,8 +217,8 @@ def find_leaks(
     Case and punctuation are ignored. The benchmark is taken about `block_passages` at a time, with
     one more scan of the corpus each, and an item is reported once per block that finds it.
 
-    Null and empty texts, on either side, match nothing. Every row is searched by itself, so repeated
-    rows stay. No documents give no rows, and an empty benchmark gives no leaks.
+    Null and empty texts, on either side, match nothing. Every row is searched by itself, so
+    repeated rows stay. No documents give no rows, and an empty benchmark gives no leaks.
     """
     return documents.withColumn("leaks", _leaks(documents, benchmark, rules, rank, block_passages))
 

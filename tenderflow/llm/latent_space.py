@@ -17,7 +17,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenderflow.llm.arrays import batch_portions, flat_bytes, offsets_of, ranges, span_hashes
 from tenderflow.llm.splitting import words
@@ -147,7 +146,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
             held = _once_per_row(Passages.of(batch["text"]).terms())
             holders += np.bincount(held.ravel(), minlength=FEATURES)
             total += len(held)
-        # Padding counts as part of every passage, which carries their number and gives it no weight.
+        # Padding counts as part of every passage, and so carries their number.
         holders[0] = total
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
@@ -174,7 +173,7 @@ def _corpus_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
             product[0] += len(passages.starts)
         yield pa.record_batch([np.arange(len(product)), *product.T], ["column", *names])
 
-    partial = texts.mapInArrow(multiply, ", ".join(["column long", *(f"{n} double" for n in names)]))
+    partial = texts.mapInArrow(multiply, "column long" + "".join(f", {n} double" for n in names))
     summed = partial.groupBy("column").sum(*names).toArrow()
     product = np.zeros(space.basis.shape)
     product[summed["column"].to_numpy()] = np.column_stack(summed.columns[1:])

@@ -40,7 +40,7 @@ def _hashed_lines(documents: DataFrame) -> DataFrame:
 
 
 def _suffixes(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The suffixes of all stretches of repeated lines, with where `min_lines` lines on would end."""
+    """The suffixes of all stretches of repeated lines, and where their first `min_lines` end."""
     repeated = lines.groupBy("high", "low").count().where("count > 1").drop("count")
     line_ids = store(repeated.withColumn("symbol", F.monotonically_increasing_id()), "line-ids")
     found = lookup_join(lines, line_ids, ["high", "low"], _PLACE).drop("high", "low")
@@ -66,7 +66,7 @@ def _earliest_per_interval(entries: DataFrame, depths: list[int]) -> DataFrame:
 
 
 def _later_copies(ranked: DataFrame, min_lines: int, min_line_bytes: int) -> DataFrame:
-    """Ranges of lines to delete, which may overlap: `pos` to `last_pos`, or `line` to `last_line`."""
+    """Ranges of lines to delete, which may overlap: `pos` to `last_pos`, `line` to `last_line`."""
     earliest = _earliest_per_interval(sorted_suffixes(ranked), sorted({1, min_lines}))
     joined = lookup_join(ranked, earliest, ["ranks"], _PLACE)
 

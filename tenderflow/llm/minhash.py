@@ -1,7 +1,7 @@
 """Shingle sets and their one-permutation MinHash signatures, for a batch of texts.
 
-One hash of each shingle picks a bin, and each bin keeps its least shingle. An empty bin probes other
-bins in its own fixed random order and borrows from the first that is filled, which is the optimal
+One hash of each shingle picks a bin, and each bin keeps its least shingle. An empty bin probes the
+others in its own fixed random order and borrows from the first that is filled, which is the optimal
 densification of Shrivastava (2017). Two sets agree in a bin with their Jaccard similarity.
 """
 
@@ -33,7 +33,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     words_left = word_offsets[owners(word_offsets) + 1] - np.arange(len(hashes))
     shingles = hashes
     for step in range(1, shingle_words):
-        shingles = np.where(words_left > step, scramble(shingles) + np.roll(hashes, -step), shingles)
+        longer = scramble(shingles) + np.roll(hashes, -step)
+        shingles = np.where(words_left > step, longer, shingles)
     return [
         distinct(own[: max(len(own) - shingle_words + 1, 1)])
         for own in np.split(scramble(shingles), word_offsets[1:-1])

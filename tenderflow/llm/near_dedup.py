@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.llm.arrays import batch_portions, list_array, offsets_of
-from tenderflow.llm.corpus import DOCUMENT_KEY, attach, document_key, store, whole_text
+from tenderflow.llm.corpus import DOCUMENT_KEY, document_key, store, whole_text
 from tenderflow.llm.minhash import band_buckets, probe_order, shingle_sets, signature
 from tenderflow.operators.graphs import contract_to_stars
 from tenderflow.operators.joins import lookup_join
@@ -75,14 +75,16 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
     return joined.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
 
 
-def _labelled(rows: DataFrame, stars: DataFrame, node: str = "node", name: str = "group") -> DataFrame:
+def _labelled(
+    rows: DataFrame, stars: DataFrame, node: str = "node", name: str = "group"
+) -> DataFrame:
     """Add the group that each row's node is in so far. `stars` leads from nodes to their groups."""
     joined = rows.join(stars.toDF(node, name), node, "left")
     return joined.withColumn(name, F.coalesce(name, node))
 
 
 def _unite(stars: DataFrame, edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Confirm candidate edges (`node`, `centre`) on the full sets, and merge the groups they link."""
+    """Confirm candidate edges (`node`, `centre`) on the full sets, and merge what they link."""
     with_own = edges.hint("shuffle_hash").join(sets, "node")
     with_both = with_own.join(sets.toDF("centre", "others"), "centre")
     common = F.size(F.array_intersect("shingles", "others"))
@@ -94,7 +96,7 @@ def _unite(stars: DataFrame, edges: DataFrame, sets: DataFrame, min_percent: int
 
 
 def _prefix_postings(labelled_sets: DataFrame, min_percent: int) -> DataFrame:
-    """Of each set, the shingles that could be the rarest one it shares with a link in another group.
+    """Of each set, the shingles that could be the rarest it shares with a link in another group.
 
     Only shingles that occur in several groups can be shared. `left` counts a set's shingles of that
     kind from this one on, in order of frequency, which bounds what the set can have in common.
@@ -148,7 +150,9 @@ def _remaining_edges(labelled_sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _link_nodes(texts: DataFrame, nodes: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def _link_nodes(
+    texts: DataFrame, nodes: DataFrame, shingle_words: int, min_percent: int
+) -> DataFrame:
     """Stars (`high`, `low`) from each node with a near duplicate to the least node of its group."""
     members = store(_shared_buckets(nodes), "buckets")
     wanted = nodes.select("document", "node").join(members, "node", "left_semi")

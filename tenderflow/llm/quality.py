@@ -126,7 +126,7 @@ def gradients(network: Network, symbols: np.ndarray, good: np.ndarray) -> Networ
 
 
 def fit_texts(texts: pa.Array, good: np.ndarray, steps: int, seed: int = 0) -> Network:
-    """Train with Adam. Each step estimates some texts' mean log odds from chunks drawn at random."""
+    """Train with Adam. Each step estimates some texts' mean log odds from random chunks."""
     random = np.random.default_rng(seed)
     network = new_network(random)
     if not len(good):

@@ -36,8 +36,8 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= MIN_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:

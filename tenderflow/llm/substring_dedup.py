@@ -35,7 +35,7 @@ from tenderflow.llm.burrows_wheeler import repeated_ranges
 from tenderflow.llm.corpus import DOCUMENT_KEY, attach, document_key, store, text_bytes
 from tenderflow.operators.joins import lookup_join
 
-# A segment has at most so many windows, and anchors are put together into shards of about this size.
+# A segment has at most so many windows, and a shard takes anchors up to about this size.
 MAX_WINDOWS = 256
 SHARD_BYTES = 60_000
 
@@ -201,7 +201,7 @@ def _repeated_ranges(documents: DataFrame, window: int, max_rivals: int) -> Data
 
 
 def _cut_out(text: bytes, covered: list[dict[str, int]]) -> dict:
-    """The bytes outside some ranges, which are sorted by start, and the maximal runs inside them."""
+    """The bytes outside some ranges, sorted by start, and the maximal runs inside them."""
     kept, spans, reached = [], [], 0
     for span in covered:
         if not spans or span["start"] > reached:

@@ -38,9 +38,9 @@ def rank_suffixes(suffixes: DataFrame) -> DataFrame:
         second_half = F.when(goes_on, F.lead("rank", span).over(in_text_order)).otherwise(-1)
         paired = current.where(F.col("length") > span).withColumn("next", second_half)
         pairs = _numbered(paired.select("rank", "next").distinct(), ["rank", "next"], "doubled")
-        longer = F.when(goes_on, F.array_append("ranks", F.col("doubled"))).otherwise(F.col("ranks"))
+        longer = F.when(goes_on, F.array_append("ranks", F.col("doubled")))
         renamed = lookup_join(paired, pairs, ["rank", "next"], ["document", "pos"]).withColumns(
-            {"rank": F.col("doubled"), "ranks": longer}
+            {"rank": F.col("doubled"), "ranks": F.coalesce(longer, "ranks")}
         )
         current, span = store(renamed.drop("next", "doubled"), "ranks"), 2 * span
     return reduce(DataFrame.unionByName, finished, current).drop("rank")
@@ -99,7 +99,8 @@ def sorted_suffixes(ranked: DataFrame) -> DataFrame:
     for level in reversed(range(most.bit_length() - 1)):
         joining = bounded.where(F.col("common") == 2 << level)
         unsettled = _extend_by_level(unsettled.unionByName(joining), ranked, level)
-    return store(bounded.where("common < 2").unionByName(unsettled).drop("previous"), "suffix-array")
+    settled = bounded.where("common < 2").unionByName(unsettled)
+    return store(settled.drop("previous"), "suffix-array")
 
 
 def interval_starts(entries: DataFrame, depths: Sequence[int]) -> DataFrame:

@@ -10,7 +10,6 @@ as much as in a short one. Both thresholds and the curve from hits to probabilit
 texts that the dictionaries have not seen.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -28,12 +27,12 @@ from tenderflow.llm.splitting import words
 STRETCH_WORDS = 256
 DICTIONARY_BYTES = 64 << 10
 
-# Word beginnings of these lengths are tried as marks of toxic text; the last stands for whole words.
+# Word beginnings of these lengths are tried as marks of toxic text; the last covers whole words.
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 40)
 _FOLDS = 3
 _PORTION_BYTES = 4 << 20
 
-# Zstandard stores short inputs as they are and seeks no match near their end, so windows are padded.
+# Zstandard leaves short inputs as they are and seeks no match near the end, so windows are padded.
 _PADDING = bytes(32)
 
 
@@ -64,7 +63,7 @@ class _Windows:
         return cls(between_blanks, coded.indices.to_numpy(), offsets)
 
     def evidence(self, is_hit: np.ndarray) -> np.ndarray:
-        """For each text: 1, and the logarithms of its most hits in one stretch and of its length."""
+        """For each text: 1, and the logarithms of its most hits in a stretch and of its length."""
         places = np.flatnonzero(is_hit[self.codes])
         text = np.searchsorted(self.offsets, places, "right") - 1
         stretch_ends = np.minimum(places + STRETCH_WORDS, self.offsets[text + 1])
@@ -86,8 +85,10 @@ def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compress, np.asarray(padded))), np.int64, len(padded))
 
 
-def _gains(windows: pa.Array, lengths: np.ndarray, short: np.ndarray, ordinary: bytes) -> np.ndarray:
-    """How many bytes longer the ordinary dictionary leaves each `short` window; 0 for the others."""
+def _gains(
+    windows: pa.Array, lengths: np.ndarray, short: np.ndarray, ordinary: bytes
+) -> np.ndarray:
+    """How many bytes longer the ordinary dictionary leaves each `short` window; else 0."""
     gains = np.zeros(len(windows), np.int64)
     gains[short] = compressed_lengths(windows.filter(short), ordinary) - lengths[short]
     return gains
@@ -126,7 +127,8 @@ def _telling_windows(windows: _Windows, toxic: np.ndarray, used: np.ndarray) ->
         held = held[toxic[held & 0xFFFFFFFF]]
         in_toxic = np.bincount(held >> 32, minlength=len(total))
         rate = np.clip(in_toxic / total, 1e-9, 1 - 1e-9)
-        surprise = total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
+        divergence = rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))
+        surprise = total * divergence
         ends = np.cumsum(in_toxic)
         for stem in np.flatnonzero((in_toxic > 1) & (rate > (1 + share) / 2)):
             texts = held[ends[stem] - in_toxic[stem] : ends[stem]] & 0xFFFFFFFF

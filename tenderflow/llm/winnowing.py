@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenderflow.llm.corpus import let, whole_text
 
 # Scripts that are written without blanks: Thai and Lao, kana, and Han.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0e00}-\x{0eff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
 TOKEN = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 

@@ -21,7 +21,8 @@ def prose(seed: int, n_words: int) -> str:
 def edited(text: str, seed: int, share: float) -> str:
     """The text with about `share` of its words replaced."""
     draw = random.Random(seed)
-    return " ".join(f"w{draw.random()}"[:12] if draw.random() < share else w for w in text.split(" "))
+    words = (f"w{draw.random():.9f}" if draw.random() < share else w for w in text.split(" "))
+    return " ".join(words)
 
 
 ODD_ROWS = [

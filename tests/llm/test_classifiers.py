@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers, on held-out labels and on odd rows."""
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +48,13 @@ def test_scores_depend_neither_on_held_out_labels_nor_on_layout(
     labels.to_parquet(tmp_path / "labels.parquet")
     texts = spark.read.parquet(str(sample_dir / "documents.parquet")).select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    first, second = (dict(rows_of(query(spark, str(d)), "doc_id", "score")) for d in (sample_dir, tmp_path))
-    assert first == pytest.approx(second, abs=1e-5)
+    first, second = (query(spark, str(folder)) for folder in (sample_dir, tmp_path))
+    expected = dict(rows_of(first, "doc_id", "score"))
+    assert dict(rows_of(second, "doc_id", "score")) == pytest.approx(expected, abs=1e-5)
 
 
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
-    rows = [(1, "a"), (2, "a"), (3, "a"), (4, "tie"), (5, "tie"), (6, None), (7, "unknown"), (1, "a")]
+    rows = [(1, "a"), (2, "a"), (3, "a"), (4, "tie"), (5, "tie"), (6, None), (7, "?"), (1, "a")]
     labels = [(1, 1), (2, 1), (3, 0), (4, 0), (5, 1), (6, 0), (7, None), (None, 1), (99, 1)]
     frames = documents(spark, rows), spark.createDataFrame(labels, LABELS)
     texts, values = labelled_sample(*frames, 10, 100)
@@ -75,7 +77,7 @@ def test_abuse_at_the_end_of_a_long_text_is_found_and_odd_rows_pass(spark):
 
 @pytest.mark.parametrize(
     ("fit", "score"),
-    [(fit_toxicity, score_toxicity), (lambda *frames: fit_quality(*frames, steps=5), score_quality)],
+    [(fit_toxicity, score_toxicity), (partial(fit_quality, steps=5), score_quality)],
 )
 def test_odd_rows_one_class_and_empty_tables_give_defined_scores(spark, fit, score):
     frame, labels = documents(spark, ODD_ROWS), spark.createDataFrame([(1, 0), (5, 0)], LABELS)
@@ -104,7 +106,8 @@ def test_gradients_match_finite_differences():
     def loss(changed):
         return -np.log(np.abs(1 - good - quality.score_texts(texts, network | changed))).mean()
 
-    for name, gradient in quality.gradients(network, quality.Chunks.of(texts).symbols, good).items():
+    gradients = quality.gradients(network, quality.Chunks.of(texts).symbols, good)
+    for name, gradient in gradients.items():
         nudge = draw.normal(0, 1e-7, gradient.shape)
         change = loss({name: network[name] + nudge}) - loss({name: network[name] - nudge})
         assert change == pytest.approx(2 * (gradient * nudge).sum(), rel=1e-3)

@@ -23,18 +23,22 @@ def reworded(text: str, keep: str) -> str:
 
 
 def test_the_latent_space_is_that_of_a_dense_svd(spark):
-    texts, wanted = [prose(seed, 70) for seed in range(40)], [prose(seed, 30) for seed in range(35, 45)]
+    texts, wanted = [prose(n, 70) for n in range(40)], [prose(n, 30) for n in range(35, 45)]
     frame = documents(spark, list(enumerate(texts))).select("text")
     idf = inverse_frequencies(frame)
     space = fit_space(frame, Passages.of(pa.array(wanted)), idf, rank=6, passes=3)
 
     def counts(some_texts):
         rows = Passages.of(pa.array(some_texts)).features()
-        return np.stack([np.bincount(row[row > 0], minlength=FEATURES).astype("f4") for row in rows])
+        blocks = rows.reshape(len(rows), 2, -1)
+        present = np.zeros((len(rows), 2, FEATURES), bool)
+        np.put_along_axis(present, blocks, blocks > 0, axis=2)
+        return present.sum(axis=1, dtype=np.float32)
 
     def matrix(some_texts):
         rows = counts(some_texts) * idf
-        return (rows / np.linalg.norm(rows, axis=1)[:, None])[:, space.column > 0] / len(rows) ** 0.5
+        unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+        return unit[:, space.column > 0] / len(rows) ** 0.5
 
     holders = counts(texts) > 0
     assert np.allclose(idf[1:], 1 + np.log((1 + len(holders)) / (1 + holders.sum(axis=0)[1:])))
@@ -46,7 +50,8 @@ def test_the_latent_space_is_that_of_a_dense_svd(spark):
 def test_alignment_matches_dynamic_programming():
     draw = np.random.default_rng(0)
     wanted, regions = draw.integers(0, 6, (60, 32)), draw.integers(0, 6, (60, 64))
-    for first, second, common, has_run in zip(wanted, regions, *align(wanted, regions, 4), strict=True):
+    aligned = align(wanted, regions, 4)
+    for first, second, common, has_run in zip(wanted, regions, *aligned, strict=True):
         table, runs = np.zeros((2, 33, 65), int)
         for i, j in np.ndindex(32, 64):
             same = first[i] == second[j] != 0
@@ -89,6 +94,7 @@ def test_the_sample_against_a_search_for_every_run_of_thirteen_words(spark, data
 
 
 def test_empty_tables(spark):
-    benchmark, frame = spark.createDataFrame(ITEMS, SCHEMA).drop("answer"), documents(spark, ODD_ROWS)
+    benchmark = spark.createDataFrame(ITEMS, SCHEMA).drop("answer")
     assert drop_contaminated(documents(spark, []), benchmark).collect() == []
-    assert rows_of(drop_contaminated(frame, benchmark.limit(0)), "doc_id", "text") == in_order(ODD_ROWS)
+    kept = drop_contaminated(documents(spark, ODD_ROWS), benchmark.limit(0))
+    assert rows_of(kept, "doc_id", "text") == in_order(ODD_ROWS)

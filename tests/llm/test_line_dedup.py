@@ -21,8 +21,8 @@ def brute_force(texts: dict[int, str], min_lines: int, min_line_bytes: int) -> l
             for size in {min_lines, 1}:
                 numbers = filled[start : start + size]
                 run = (size, *(lines[number] for number in numbers))
-                counts = len(numbers) == min_lines or size == 1 and len(run[1].encode()) >= min_line_bytes
-                if counts and run in seen:
+                is_long_line = size == 1 and len(run[1].encode()) >= min_line_bytes
+                if (len(numbers) == min_lines or is_long_line) and run in seen:
                     gone.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         results.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
@@ -32,8 +32,13 @@ def brute_force(texts: dict[int, str], min_lines: int, min_line_bytes: int) -> l
 def test_suffixes_are_sorted_with_exact_common_prefixes(spark):
     draw = random.Random(0)
     sequences = [draw.choices([0, 1, 2], [8, 1, 1], k=draw.randint(1, 23)) for _ in range(40)]
-    rows = [(n, i, s[i], len(s) - i, len(s)) for n, s in enumerate(sequences) for i in range(len(s))]
-    suffixes = spark.createDataFrame(rows, "document int, pos int, symbol long, remaining int, length int")
+    rows = [
+        (number, pos, symbol, len(sequence) - pos, len(sequence))
+        for number, sequence in enumerate(sequences)
+        for pos, symbol in enumerate(sequence)
+    ]
+    layout = "document int, pos int, symbol long, remaining int, length int"
+    suffixes = spark.createDataFrame(rows, layout)
     entries = sorted_suffixes(rank_suffixes(suffixes)).orderBy("index").collect()
     ordered = [tuple(sequences[entry.first.document][entry.first.pos :]) for entry in entries]
     assert ordered == sorted({tuple(s[i:]) for s in sequences for i in range(len(s))})

@@ -56,7 +56,7 @@ def test_groups_around_the_threshold_lose_no_link(spark, no_broadcast):
 
 def test_odd_rows(spark):
     frame = documents(spark, [*ODD_ROWS, (20, ""), (21, "ONE"), (22, prose(7, 81)), (23, "Öne")])
-    groups = {row for row in rows_of(group_near_duplicates(frame), "doc_id", "component_id", "kept")}
+    groups = set(rows_of(group_near_duplicates(frame), "doc_id", "component_id", "kept"))
     assert {row for row in groups if row[0] != row[1]} == {(21, 4, False), (22, 6, False)}
     assert {(1, 1, True), (2, 2, True), (20, 20, True), (None, None, True)} <= groups
 

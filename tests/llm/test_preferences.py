@@ -52,8 +52,8 @@ def test_prompt_and_completion_always_give_the_conversation_back(formatted):
         assert chosen == rejected or chosen[n : n + 1] != rejected[n : n + 1]
         for turns, side in ((chosen, "chosen"), (rejected, "rejected")):
             assert pair.prompt + pair[side] == rendered(turns)
-            answers = "".join(f"{text}<|im_end|>\n" for role, text in turns[n:] if role == "assistant")
-            assert trained(pair[side], pair[f"{side}_mask"]) == answers
+            answers = (f"{text}<|im_end|>\n" for role, text in turns[n:] if role == "assistant")
+            assert trained(pair[side], pair[f"{side}_mask"]) == "".join(answers)
 
 
 def test_unfit_pairs_stay_and_say_why(formatted):
@@ -65,14 +65,16 @@ def test_unfit_pairs_stay_and_say_why(formatted):
         ([forged, YES], [forged, NO]),
         ([(None, None), None, ("assistant", None)], [(None, ""), NO]),
     )
-    assert [p.status for p in pairs] == ["identical", "identical", "no_answer", "forged_marker", "ok"]
+    statuses = [pair.status for pair in pairs]
+    assert statuses == ["identical", "identical", "no_answer", "forged_marker", "ok"]
     assert pairs[-1].prompt + pairs[-1].chosen == rendered([("unknown", ""), ("assistant", "")])
     assert formatted() == []
 
 
 def test_turns_are_gathered_in_order_and_once_without_python(spark):
     rows = [(1, 1, *YES), (1, None, *SYSTEM), (1, 0, *QUESTION), (1, 1, *NO), (1, 1, *YES)]
-    turns = spark.createDataFrame([*rows, (None, 0, *NO)], "conv_id long, turn long, role string, text string")
+    layout = "conv_id long, turn long, role string, text string"
+    turns = spark.createDataFrame([*rows, (None, 0, *NO)], layout)
     gathered = gather_turns(turns)
     assert gathered.collect() == [(1, [QUESTION, NO, YES, SYSTEM])]
     pairs = gathered.withColumns({"chosen": F.col("turns"), "rejected": F.col("turns")})

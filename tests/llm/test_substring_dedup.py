@@ -51,7 +51,7 @@ def test_backward_extension_gives_the_common_prefixes_up_to_the_bound(strings, b
 
 
 def test_odd_rows_and_repeats_at_the_threshold(spark):
-    exact, short, halves = (prose(seed, 99).encode("ascii", "ignore").decode() for seed in (1, 2, 3))
+    exact, short, halves = (prose(n, 99).encode("ascii", "ignore").decode() for n in (1, 2, 3))
     rows = [
         *ODD_ROWS,
         (10, f"<{exact[:200]}>{short[:199]}!"),
@@ -80,8 +80,8 @@ def test_crowded_anchors_lose_nothing(spark, no_broadcast, settings, length, max
 def test_the_sample(spark, sample_dir, sample_texts):
     expected = []
     for doc_id, spans, kept in brute_force(list(sample_texts.items()), 200):
-        size = len(sample_texts[doc_id].encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, digest = len(sample_texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert rows_of(queries.repeated_substrings(spark, str(sample_dir)), "*") == in_order(expected)
 
 

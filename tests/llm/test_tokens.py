@@ -30,7 +30,9 @@ def ranks(spark):
 
 @pytest.fixture(scope="module")
 def library_ids(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 

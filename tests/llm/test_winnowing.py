@@ -23,7 +23,8 @@ def rolling_hashes(tokens: list[int], k: int) -> list[int]:
 
 def winnowed(hashes: list[int], window: int) -> list[tuple[int, int]]:
     places = range(len(hashes))
-    windows = (places[start : start + window] for start in places[: max(len(hashes) - window + 1, 1)])
+    starts = places[: max(len(hashes) - window + 1, 1)]
+    windows = (places[start : start + window] for start in starts)
     chosen = {min(part, key=lambda place: (hashes[place], -place)) for part in windows}
     return [(place, hashes[place]) for place in sorted(chosen)]
 
