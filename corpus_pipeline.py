@@ -19,7 +19,7 @@ from tenderflow.plans import tables
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably toxic. Null and empty texts are scored like any other."""
+    """Drop the documents that are probably toxic. Null and empty texts are scored as harmless."""
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir), queries.MIN_SCORE)
 
 
@@ -32,9 +32,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that shares 80% of its five-word shingles, and one of repeated rows.
+    """Keep the first document of each group that shares 80% of its five-word shingles.
 
-    Null and blank texts resemble nothing, and stay.
+    A repeated row stays once. Null and blank texts resemble nothing, and stay.
     """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
