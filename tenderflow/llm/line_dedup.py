@@ -46,7 +46,8 @@ def _suffixes(lines: DataFrame, min_lines: int) -> DataFrame:
     found = lookup_join(lines, line_ids, ["high", "low"], _PLACE).drop("high", "low")
     in_stretch = Window.partitionBy("document", "stretch")
     return (
-        found.distinct()
+        found.repartition("document")
+        .distinct()
         .withColumn("stretch", F.col("pos") - F.row_number().over(_in_text_order()))
         .withColumn("last_line", F.lead("line", min_lines - 1).over(_in_text_order()))
         .withColumn("remaining", F.max("pos").over(in_stretch) - F.col("pos") + 1)
@@ -100,7 +101,7 @@ def _runs_to_delete(documents: DataFrame, min_lines: int, min_line_bytes: int) -
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1.")
     lines = store(_hashed_lines(documents), "lines")
-    ranked = rank_suffixes(store(_suffixes(lines, min_lines), "suffixes"))
+    ranked = rank_suffixes(_suffixes(lines, min_lines))
     return store(_maximal_runs(_later_copies(ranked, min_lines, min_line_bytes)), "runs")
 
 

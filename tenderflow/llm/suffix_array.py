@@ -22,28 +22,33 @@ def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), name)
 
 
+def _paired(ranked: DataFrame, span: int) -> DataFrame:
+    """Store each suffix with `next`, the rank of the suffix `span` symbols on, or -1 for none."""
+    ahead = F.lead("rank", span).over(Window.partitionBy("document").orderBy("pos"))
+    second_half = F.when(F.col("remaining") > span, ahead).otherwise(-1)
+    return store(ranked.withColumn("next", second_half), "ranks")
+
+
 def rank_suffixes(suffixes: DataFrame) -> DataFrame:
     """Add `ranks` by prefix doubling: the ranks of each suffix's first 1, 2, 4, ... symbols.
 
     A suffix's list ends with the first prefix that covers all of it, so the lists sort as the
     suffixes do and are equal for equal suffixes. A sequence drops out once it is covered.
     """
-    longest = suffixes.agg(F.max("length")).first()[0] or 0
-    in_text_order = Window.partitionBy("document").orderBy("pos")
-    current = suffixes.withColumns({"rank": F.col("symbol"), "ranks": F.array("symbol")})
+    current = _paired(suffixes.selectExpr("*", "symbol AS rank", "array(symbol) AS ranks"), 1)
+    longest = current.agg(F.max("length")).first()[0] or 0
     finished, span = [], 1
     while span < longest:
         finished.append(current.where(F.col("length") <= span))
-        goes_on = F.col("remaining") > span
-        second_half = F.when(goes_on, F.lead("rank", span).over(in_text_order)).otherwise(-1)
-        paired = current.where(F.col("length") > span).withColumn("next", second_half)
-        pairs = _numbered(paired.select("rank", "next").distinct(), ["rank", "next"], "doubled")
-        longer = F.when(goes_on, F.array_append("ranks", F.col("doubled")))
-        renamed = lookup_join(paired, pairs, ["rank", "next"], ["document", "pos"]).withColumns(
+        going_on = current.where(F.col("length") > span)
+        pairs = _numbered(going_on.select("rank", "next").distinct(), ["rank", "next"], "doubled")
+        longer = F.when(F.col("remaining") > span, F.array_append("ranks", F.col("doubled")))
+        renamed = lookup_join(going_on, pairs, ["rank", "next"], ["document", "pos"]).withColumns(
             {"rank": F.col("doubled"), "ranks": F.coalesce(longer, "ranks")}
         )
-        current, span = store(renamed.drop("next", "doubled"), "ranks"), 2 * span
-    return reduce(DataFrame.unionByName, finished, current).drop("rank")
+        span *= 2
+        current = _paired(renamed.drop("doubled"), span)
+    return reduce(DataFrame.unionByName, finished, current).drop("rank", "next")
 
 
 def _latest_before(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
