@@ -66,26 +66,23 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(name, "least")
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that node's least neighbour."""
     joined = lookup_join(edges, _least_neighbours(edges, "low"), ["low"], ["high"], "left")
-    return _distinct_edges(
-        joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
-    )
+    return joined.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node's lower neighbours to the least of them."""
     joined = lookup_join(edges, _least_neighbours(edges, "high"), ["high"], ["low"])
-    return _distinct_edges(
-        joined.selectExpr(
-            "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
-        )
-    )
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has an edge to a lower one has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    per_node = ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS is_inner"))
+    return per_node.where("is_inner").count() == 0
 
 
 def contract_to_stars(edges: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     """
     while True:
         edges = materialize(_small_star(_large_star(edges)), "edges")
-        if edges.where("moved").isEmpty():
+        if _are_stars(edges):
             return edges
 
 
