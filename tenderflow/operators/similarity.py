@@ -1,51 +1,53 @@
 """For each set of words, a set in a corpus that is nearly its best match by Jaccard similarity.
 
-Templated texts have a quadratic number of similar pairs, so listing them is no option. Each set is
-put into MinHash bands of several widths: the first 1, 2, 3, 5 and 8 of its words under each of some
-random orders. Wide bands find close matches among many, and narrow ones distant matches among few.
-
-All sets of a band share its words with a query, so of those that share no more, the shortest is the
-closest. One that does share more is met in a wider band or under another order. So a query meets
-one set per band, and the work is linear in the number of sets however alike they are.
+Templated texts have a quadratic number of similar pairs, so listing them is no option. Under each
+of some random orders of the words, a set is put into MinHash bands of its first 1, 2, 3, 4 and 6
+words, among sets of about its size. A query takes the widest band in which it finds company, so the
+search tightens as the corpus gets denser (Bawa, Condie and Ganesan, "LSH Forest", 2005).
+
+All sets of a band share its words with the query, so of those that share no more, the shortest is
+the closest. One that does share more is met under another order. So a query meets one set per
+order, and the work is linear in the number of sets however alike they are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.operators.joins import lookup_join, salted_join
 from tenderflow.operators.ranking import first_per_group
 from tenderflow.sources.scratch import materialize
 
-ORDERS = 12
-BAND_WIDTHS = (1, 2, 3, 5, 8)
+ORDERS = 24
+BAND_WIDTHS = (1, 2, 3, 4, 6)
+
+# The sizes in a band differ by less than this factor. Each order draws the borders elsewhere.
+SIZE_RATIO = 3.0
 
 
 def _bands(sets: DataFrame, orders: int) -> DataFrame:
-    """One row (`id`, `size`, `band`) per band of each set. The whole set is a band too."""
+    """Each set's `band` for each `order` and `level` of width. The widest is the whole set."""
     shuffled = F.sort_array(F.transform("words", lambda word: F.xxhash64("order", word)))
-
-    def band(words: Column | str) -> Column:
-        return F.xxhash64("block", words)
-
-    bands = [band(F.slice("shuffled", 1, width)) for width in BAND_WIDTHS]
-    whole = F.when(F.col("order") == 1, band("words"))
+    size_class = F.floor(F.log(SIZE_RATIO, "size") + F.col("order") / orders)
+    bands = [F.xxhash64("peers", F.slice("shuffled", 1, width)) for width in BAND_WIDTHS]
+    whole = F.when(F.col("order") == 1, F.xxhash64("peers", "words"))
     return (
-        sets.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .withColumn("shuffled", shuffled)
-        .withColumn("size", F.size("words"))
-        .select("id", "size", F.explode(F.array(*bands, whole)).alias("band"))
+        sets.withColumn("size", F.size("words"))
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumns({"shuffled": shuffled, "peers": F.xxhash64("block", size_class)})
+        .select("id", "size", "order", F.posexplode(F.array(*bands, whole)).alias("level", "band"))
         .where(F.col("band").isNotNull())
     )
 
 
 def candidate_pairs(sets: DataFrame, orders: int = ORDERS) -> DataFrame:
-    """The distinct (`id`, `match_id`) of each query and the shortest corpus set of its bands."""
-    posted = _bands(sets.where("in_corpus"), orders).withColumnRenamed("id", "match_id")
+    """The distinct (`id`, `match_id`) of each query and the corpus sets that it meets."""
+    posted = _bands(sets.where("in_corpus"), orders).selectExpr("band", "size", "id AS match_id")
     shortest = first_per_group(posted, ["band"], ["size", "match_id"]).drop("size")
     # The planner takes exploded rows for no more than their source, so broadcasting is ruled out.
     probes = _bands(sets.where("NOT in_corpus"), orders)
     met = salted_join(probes, shortest.hint("merge"), ["band"], spread_by=["id"], how="inner")
-    return met.select("id", "match_id").distinct()
+    widest = met.groupBy("id", "order").agg(F.max_by("match_id", "level").alias("match_id"))
+    return widest.drop("order").distinct()
 
 
 def nearest_sets(sets: DataFrame, min_similarity: float, orders: int = ORDERS) -> DataFrame:
