@@ -71,14 +71,15 @@ def _responses(network: Network, symbols: np.ndarray) -> np.ndarray:
     """Each filter's response, by position modulo its width, chunk, position divided by its width.
 
     Windows that start a filter's width apart lie side by side in memory, so the convolution is one
-    matrix product for each remainder, and no window is copied.
+    small matrix product for each remainder and chunk, and no window is copied.
     """
     embedded = network["embedding"].take(np.append(symbols, [END] * FILTER_BYTES), axis=0)
-    out = np.empty((FILTER_BYTES, symbols.size // FILTER_BYTES, FILTERS), embedded.dtype)
+    rows = (len(symbols), CHUNK_BYTES // FILTER_BYTES)
+    out = np.empty((FILTER_BYTES, *rows, FILTERS), embedded.dtype)
     for shift in range(FILTER_BYTES):
-        windows = embedded[shift : shift + symbols.size].reshape(-1, FILTER_BYTES * EMBEDDING)
+        windows = embedded[shift : shift + symbols.size].reshape(*rows, -1)
         np.matmul(windows, network["filters"], out=out[shift])
-    return out.reshape(FILTER_BYTES, len(symbols), -1, FILTERS)[:, :, :-1]
+    return out[:, :, :-1]
 
 
 def _head(network: Network, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
