@@ -32,15 +32,16 @@ class ThemeRules:
     typo_ratio: float = 5.0
     # Several buyers use it, which rules out place names.
     min_buyers: int = 3
-    # It accounts for this share of the uses of its rarer word, which rules out chance neighbours.
-    min_cohesion: float = 0.05
+    # It isn't the seam between two phrases that are both this many times as common, such as the
+    # end of a preamble and the start of a purchase.
+    seam_ratio: float = 1.25
     # This share of its contracts lies in one division, which rules out boilerplate and sites.
     min_purity: float = 0.7
 
 
 def _term_statistics(coded: DataFrame) -> DataFrame:
-    """Per word or word pair: its contracts and buyers, and its main division's share of them."""
-    terms = F.array_distinct(F.concat("words", word_pairs(F.col("words"))))
+    """Per word pair: its contracts and buyers, and its main division's share of them."""
+    terms = F.array_distinct(word_pairs(F.col("words")))
     per_division = (
         coded.select("division", "acheteur_id", F.explode(terms).alias("term"))
         .groupBy("term", "division")
@@ -62,22 +63,29 @@ def _without_typos(phrases: DataFrame, pairs: DataFrame, typo_ratio: float) -> D
     return phrases.join(typos, "term", "left_anti")
 
 
+def _without_seams(phrases: DataFrame, pairs: DataFrame, seam_ratio: float) -> DataFrame:
+    def by_word(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(F.split("term", " ")).alias("place", "word"))
+
+    # The phrase before one has its first word in second place, and the other way round.
+    overlapping = by_word(pairs).groupBy("word", (1 - F.col("place")).alias("place"))
+    commonest = overlapping.agg(F.max("uses").alias("neighbour_uses"))
+    return (
+        lookup_join(by_word(phrases), commonest, ["word", "place"], ["term"], "left")
+        .groupBy(*phrases.columns)
+        .agg(F.count_if(F.col("neighbour_uses") >= seam_ratio * F.col("uses")).alias("commoner"))
+        .where("commoner < 2")
+    )
+
+
 def _purchase_phrases(coded: DataFrame, rules: ThemeRules) -> DataFrame:
     recurring = _term_statistics(coded).where(F.col("uses") >= rules.min_contracts)
-    terms = materialize(recurring, "terms")
-    pairs = terms.where(F.col("term").contains(" "))
+    pairs = materialize(recurring, "terms")
     phrases = pairs.where(
         (F.col("buyers") >= rules.min_buyers) & (F.col("purity") >= rules.min_purity)
     )
-    parts = phrases.withColumn("word", F.explode(F.split("term", " ")))
-    word_uses = terms.select(F.col("term").alias("word"), F.col("uses").alias("word_uses"))
-    cohesive = (
-        lookup_join(parts, word_uses, ["word"], spread_by=["term"])
-        .groupBy("term", "division", "purity", "uses")
-        .agg(F.min("word_uses").alias("rarer_word_uses"))
-        .where(F.col("uses") >= rules.min_cohesion * F.col("rarer_word_uses"))
-    )
-    spelled_right = _without_typos(cohesive, pairs, rules.typo_ratio)
+    whole = _without_seams(phrases, pairs, rules.seam_ratio)
+    spelled_right = _without_typos(whole, pairs, rules.typo_ratio)
     return spelled_right.selectExpr("term AS theme", "division", "purity")
 
 
