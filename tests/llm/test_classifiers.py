@@ -12,13 +12,10 @@ from tenderflow.llm import quality, queries
 from tenderflow.llm.corpus import labelled_sample
 from tenderflow.llm.quality import fit_quality, score_quality
 from tenderflow.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.made_up import ODD_ROWS, documents, in_order, prose, rows_of
+from tests.llm.made_up import INSULTS, ODD_ROWS, documents, in_order, prose, rows_of
 
 LABELS = "doc_id long, label int"
 
-# Insults that are made up for these tests.
-INSULTS = "Gribbler zonkface SNURGLE!".split()
-
 
 def held_out(spark, query, folder, label):
     labels = spark.read.parquet(str(folder / "labels.parquet"))

@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tenderflow.llm import queries
+from tenderflow.llm import queries, queries_sql
 from tenderflow.llm.minhash import probe_order, shingle_sets, signature
 from tenderflow.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from tests.llm.made_up import ODD_ROWS, documents, edited, in_order, prose, rows_of
+from tests.support import Outcome
 
 
 def shingles(text: str | None, size: int) -> set:
@@ -66,8 +67,9 @@ def test_odd_rows(spark):
 
 
 def test_the_sample(spark, sample_dir, sample_texts):
-    result = queries.near_duplicates(spark, str(sample_dir))
-    assert rows_of(result, "*") == brute_force(sample_texts, 2)
+    result = Outcome.of(queries.near_duplicates(spark, str(sample_dir)), sample_dir)
+    assert in_order(result.rows) == brute_force(sample_texts, 2)
+    result.assert_matches_sql(queries_sql.NEAR_DUPLICATES)
 
 
 def test_no_rows_give_no_rows(spark):

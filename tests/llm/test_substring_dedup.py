@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenderflow.llm import queries
+from tenderflow.llm import queries, queries_sql
 from tenderflow.llm.burrows_wheeler import bounded_common_prefixes, suffix_array
 from tenderflow.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.made_up import ODD_ROWS, documents, edited, in_order, prose, rows_of
+from tests.support import Outcome
 
 
 def brute_force(rows, length: int) -> list[tuple]:
@@ -82,7 +83,9 @@ def test_the_sample(spark, sample_dir, sample_texts):
     for doc_id, spans, kept in brute_force(list(sample_texts.items()), 200):
         size, digest = len(sample_texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, size, size - len(kept), len(spans), digest))
-    assert rows_of(queries.repeated_substrings(spark, str(sample_dir)), "*") == in_order(expected)
+    result = Outcome.of(queries.repeated_substrings(spark, str(sample_dir)), sample_dir)
+    assert in_order(result.rows) == in_order(expected)
+    result.assert_matches_sql(queries_sql.REPEATED_SUBSTRINGS)
 
 
 def test_no_rows_give_no_rows(spark):
