@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderflow.operators.sizing import fits_one_task
 from tenderflow.schema import ROW_NO
+from tenderflow.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -35,16 +37,35 @@ def dedup_first(df: DataFrame, key: str = "uid", order: str = ROW_NO) -> DataFra
     return first_per_group(df, [F.xxhash64(key), key], [order])
 
 
-def numbered(report: DataFrame, order: Order, position: str = "position") -> DataFrame:
-    """Sort a report's lines and number them from 1.
+def _numbered_in_one_task(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.withColumn("position", F.row_number().over(Window.orderBy(*order))).orderBy(*order)
 
-    One task does the numbering, so this is for rows that have been aggregated or cut to a top
-    list. If the numbers are not used, the planner leaves that step out.
+
+def _numbered_in_parallel(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort into blocks and add to each row's place the sizes of the blocks before its own.
+
+    Only those sizes meet in one task, and there are no more of them than shuffle partitions.
     """
-    line = F.row_number().over(Window.orderBy(*order))
-    return report.withColumn(position, line).orderBy(*order)
+    places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places), "numbered")
+    shift = F.sum("_rows").over(Window.orderBy("_block")) - F.col("_last")
+    shifts = (
+        placed.groupBy("_block")
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+        .select("_block", shift.alias("_shift"))
+    )
+    position = (F.col("_place") + F.col("_shift")).cast("int").alias("position")
+    shifted = placed.join(F.broadcast(shifts), "_block")
+    return shifted.select(*rows.columns, position).orderBy("position")
+
+
+def numbered(report: DataFrame, order: Order) -> DataFrame:
+    """Sort a report's lines and number them from 1 in `position`, however many there are."""
+    if fits_one_task(report):
+        return _numbered_in_one_task(report, order)
+    return _numbered_in_parallel(report, order)
 
 
 def top_rows(df: DataFrame, order: Order, n: int) -> DataFrame:
     """The first `n` rows overall, numbered in `position`. Each task keeps only its own best."""
-    return numbered(df.orderBy(*order).limit(n), order)
+    return _numbered_in_one_task(df.orderBy(*order).limit(n), order)

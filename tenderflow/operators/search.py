@@ -10,7 +10,7 @@ from tenderflow.errors import InputError
 from tenderflow.operators.cleaning import select_present
 from tenderflow.operators.keywords import occurs
 from tenderflow.operators.quantiles import exact_quantiles
-from tenderflow.operators.ranking import numbered
+from tenderflow.operators.ranking import numbered, top_rows
 from tenderflow.schema import DEPARTMENT, HORIZON_MONTHS, MONTHS_LEFT
 
 # Columns of the listing, in order, with the headings that users see.
@@ -99,7 +99,7 @@ def search_breakdown(result: DataFrame, departments: Sequence[str] = (), n: int
         .orderBy(F.desc("matches"), DEPARTMENT)
         .limit(0 if len(set(departments)) == 1 else n)
     )
-    return numbered(busiest, ["matches", DEPARTMENT])
+    return top_rows(busiest, ["matches", DEPARTMENT], n)
 
 
 def search_listing(result: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tenderflow.operators.graphs import connected_members, follow_links, shared_
 from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.partners import count_partners
 from tenderflow.operators.quantiles import exact_quantiles
+from tenderflow.operators.ranking import numbered
 from tenderflow.operators.sequences import with_next
 from tenderflow.operators.similarity import candidate_pairs, nearest_sets
 from tests.support import assert_same_rows, components, physical_plan, rows, table_of
@@ -85,6 +86,13 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(hot_facts):
         lookup_join(hot_facts, hot_facts, ["key"], ["id"], "full")
 
 
+def test_a_large_report_is_numbered_without_a_window_over_its_rows(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.enabled": "false"})
+    report = numbered(spark.range(1000), [F.desc("id")])
+    assert rows(report) == [(1000 - position, position) for position in range(1, 1001)]
+    assert "row_number" not in physical_plan(report)
+
+
 def test_next_row_is_found_across_blocks(spark):
     numbers = {"a": [-9, -1, 0, 3, 4, 5, 40, 41, 100], "b": [17, 90], "c": [2], "d": [8]}
     records = [(key, number, -number) for key in numbers for number in numbers[key]]

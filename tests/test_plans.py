@@ -64,7 +64,7 @@ def faults(plan: str) -> list[str]:
 def test_faults_are_recognised(spark):
     numbers = spark.range(5)
     assert faults(physical_plan(numbers.crossJoin(numbers)))
-    ranked = numbers.selectExpr("row_number() OVER (PARTITION BY id ORDER BY id)")
+    ranked = numbers.selectExpr("row_number() OVER (PARTITION BY id ORDER BY id) AS place")
     assert faults(physical_plan(ranked))
 
 
