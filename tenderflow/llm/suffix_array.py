@@ -48,7 +48,7 @@ def rank_suffixes(suffixes: DataFrame) -> DataFrame:
         )
         span *= 2
         current = _paired(renamed.drop("doubled"), span)
-    return reduce(DataFrame.unionByName, finished, current).drop("rank", "next")
+    return store(reduce(DataFrame.unionByName, finished, current).drop("rank", "next"), "ranked")
 
 
 def _latest_before(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -70,15 +70,17 @@ def _latest_before(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
 
 
 def _extend_by_level(neighbours: DataFrame, ranked: DataFrame, level: int) -> DataFrame:
-    """Lengthen `common` by 2**level wherever both suffixes go on with the same so many symbols."""
-    blocks = ranked.where(F.col("remaining") >= 1 << level)
-    for side in ("first", "previous"):
-        lookup = blocks.select("document", "pos", F.col("ranks")[level].alias(f"{side}_rank"))
-        place = {"document": F.col(side).document, "pos": F.col(side).pos + F.col("common")}
-        neighbours = neighbours.withColumns(place).join(lookup, ["document", "pos"], "left")
-    step = F.when(F.col("first_rank") == F.col("previous_rank"), 1 << level).otherwise(0)
-    return neighbours.withColumn("common", F.col("common") + step).drop(
-        "document", "pos", "first_rank", "previous_rank"
+    """Lengthen `common` by 2**level wherever both `sides` go on with the same so many symbols."""
+    blocks = ranked.where(F.col("remaining") >= 1 << level).select(
+        "document", "pos", F.col("ranks")[level].alias("rank")
+    )
+    ahead = neighbours.select("*", F.inline("sides")).withColumn("pos", F.expr("pos + common"))
+    agree = (F.count("rank") == 2) & (F.min("rank") == F.max("rank"))
+    return (
+        ahead.join(blocks, ["document", "pos"], "left")
+        .groupBy("index", "sides", "common")
+        .agg(F.when(agree, 1 << level).otherwise(0).alias("step"))
+        .selectExpr("index", "sides", "common + step AS common")
     )
 
 
@@ -100,12 +102,15 @@ def sorted_suffixes(ranked: DataFrame) -> DataFrame:
     bounded = store(neighbours.withColumn("common", at_least), "neighbours")
 
     most = bounded.agg(F.max("common")).first()[0] or 0
-    unsettled = bounded.limit(0)
+    sides = F.array("first", F.struct("previous.document", "previous.pos")).alias("sides")
+    pairs = bounded.select("index", sides, "common")
+    settling = pairs.limit(0)
     for level in reversed(range(most.bit_length() - 1)):
-        joining = bounded.where(F.col("common") == 2 << level)
-        unsettled = _extend_by_level(unsettled.unionByName(joining), ranked, level)
-    settled = bounded.where("common < 2").unionByName(unsettled)
-    return store(settled.drop("previous"), "suffix-array")
+        joining = pairs.where(F.col("common") == 2 << level)
+        settling = _extend_by_level(settling.union(joining), ranked, level)
+    exact = bounded.join(settling.selectExpr("index", "common AS exact"), "index", "left")
+    columns = ["index", "ranks", "first", "copies", "coalesce(exact, common) AS common"]
+    return store(exact.selectExpr(*columns), "suffix-array")
 
 
 def interval_starts(entries: DataFrame, depths: Sequence[int]) -> DataFrame:
