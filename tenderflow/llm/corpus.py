@@ -14,7 +14,11 @@ from tenderflow.sources.scratch import materialize
 
 DOCUMENT_KEY = "document struct<doc_id: long, text_hash: int>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored: free its shuffle files when it ends, and hand Python small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -55,14 +59,16 @@ def attach(documents: DataFrame, findings: DataFrame, outputs: dict[str, Column]
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to shared scratch space, and free the step's shuffle files at once."""
+    """Compute a step now, into shared scratch space, where it outlives any executor."""
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(df, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -70,7 +76,9 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
     if folder is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise InputError(f"Name the folder that holds {name}, or set TOKENIZER_DIR.")
-        folder = "file:" + os.path.abspath(os.environ["TOKENIZER_DIR"])
+        folder = os.environ["TOKENIZER_DIR"]
+        # A plain path in the environment is a local one, whatever the default file system is.
+        folder = folder if "://" in folder else f"file:{os.path.abspath(folder)}"
     path = files.join(folder, name)
     if not files.is_file(spark, path):
         raise InputError(f"Tokenizer file not found: {path}")

@@ -24,7 +24,7 @@ from tenderflow.operators.joins import lookup_join
 # The commonest pre-tokens are broadcast: at most so many, of at most so many bytes (20 MB in all).
 MAX_COMMON, MAX_COMMON_BYTES = 500_000, 32
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def _special_strings(definition: str) -> list[str]:
@@ -61,7 +61,7 @@ def _piece_counts(texts: DataFrame, definition: str, special: Sequence[str]) ->
         tokenizer.no_truncation()
         for batch in batches:
             strings = batch.cast(pa.string()).to_pylist()
-            encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded = (tokenizer.encode(string, add_special_tokens=False) for string in strings)
             yield pa.array(map(len, encoded), pa.int32())
 
     return (
