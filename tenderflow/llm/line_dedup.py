@@ -124,8 +124,8 @@ def remove_repeated_lines(
 
     A run counts if it has at least `min_lines` lines, or is one line of at least `min_line_bytes`.
     So a short line such as "Yes." goes only as part of a longer repeat. Earlier means a lower
-    doc_id, or a lower line in the same document. Blank lines are not compared, and go only from
-    within a deleted run. `removed_runs` lists the deleted line numbers (`start` from 0, `stop`
+    doc_id, or a lower line in the same document. Blank lines are not compared, and go only between
+    two deleted lines. `removed_runs` lists the deleted line numbers (`start` from 0, `stop`
     exclusive), in place of any column of that name.
 
     Every row stays, even if nothing is left of its text, and a null text stays null. Rows with the

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,8 +24,11 @@ def brute_force(texts: dict[int, str], min_lines: int, min_line_bytes: int) -> l
                 run = (size, *(lines[number] for number in numbers))
                 is_long_line = size == 1 and len(run[1].encode()) >= min_line_bytes
                 if (len(numbers) == min_lines or is_long_line) and run in seen:
-                    gone.update(range(numbers[0], numbers[-1] + 1))
+                    gone.update(numbers)
                 seen.add(run)
+        for above, below in pairwise(filled):
+            if {above, below} <= gone:
+                gone.update(range(above, below))
         results.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
     return in_order(results)
 
