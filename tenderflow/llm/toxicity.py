@@ -10,6 +10,7 @@ as much as in a short one. Both thresholds and the curve from hits to probabilit
 texts that the dictionaries have not seen.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.llm.arrays import distinct, logistic, owners, text_portions
+from tenderflow.llm.arrays import distinct, logistic, offsets_of, owners, text_portions
 from tenderflow.llm.corpus import labelled_sample, whole_text
 from tenderflow.llm.splitting import words
 
@@ -30,6 +31,10 @@ DICTIONARY_BYTES = 64 << 10
 # Word beginnings of these lengths are tried as marks of toxic text; the last covers whole words.
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 40)
 _FOLDS = 3
+
+# The thresholds to try: bytes beyond a window found whole in a dictionary, and bytes gained.
+_SLACKS, _MIN_GAINS = range(4), range(1, 4)
+
 _PORTION_BYTES = 4 << 20
 
 # Zstandard leaves short inputs as they are and seeks no match near the end, so windows are padded.
@@ -57,8 +62,9 @@ class _Windows:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Windows":
-        found, offsets = words(texts)
-        coded = found.dictionary_encode()
+        found, ends = zip(*map(words, text_portions(texts)), strict=True)
+        coded = pa.concat_arrays(found).dictionary_encode()
+        offsets = offsets_of(np.concatenate(list(map(np.diff, ends))))
         between_blanks = pc.binary_join_element_wise(b" ", coded.dictionary, b" ", b"")
         return cls(between_blanks, coded.indices.to_numpy(), offsets)
 
@@ -178,26 +184,16 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarr
     return np.logaddexp(0, np.where(toxic, -1, 1) * (evidence @ weights)).sum(), weights
 
 
-def fit_texts(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Train and calibrate a model on texts in memory."""
-    windows, fold = _Windows.of(texts), np.arange(len(toxic)) % _FOLDS
-    (one_match,) = compressed_lengths(pa.array([b" window "]), b" window ").tolist()
-    max_lengths = range(one_match, one_match + 4)
-    trials = [
-        _train_dictionaries(windows, toxic, fold != left_out, max_lengths[-1])
-        for left_out in range(_FOLDS)
+def _trial(texts: pa.Array, toxic: np.ndarray, fold: int, thresholds: list[tuple]) -> dict:
+    """Dictionaries trained without one fold, and that fold's evidence under all thresholds."""
+    windows, left_out = _Windows.of(texts), np.arange(len(toxic)) % _FOLDS == fold
+    longest, _ = max(thresholds)
+    dictionaries, lengths, gains = _train_dictionaries(windows, toxic, ~left_out, longest)
+    evidence = [
+        windows.evidence((lengths <= max_length) & (gains >= min_gain))[left_out].ravel()
+        for max_length, min_gain in thresholds
     ]
-    fits = []
-    for max_length, min_gain in product(max_lengths, range(1, 4)):
-        evidence = sum(
-            windows.evidence((lengths <= max_length) & (gains >= min_gain))
-            * (fold == left_out)[:, None]
-            for left_out, (_, lengths, gains) in enumerate(trials)
-        )
-        loss, weights = _fit_curve(evidence, toxic)
-        fits.append((loss, max_length, min_gain, tuple(weights.tolist())))
-    dictionaries, _, _ = _train_dictionaries(windows, toxic, fold >= 0, max_lengths[-1])
-    return ToxicityModel(*dictionaries, *min(fits)[1:])
+    return {"fold": fold, "dictionaries": dictionaries, "evidence": evidence}
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -216,7 +212,28 @@ def fit_toxicity(
     `labels` has `doc_id` and `label`, which is 1 for toxic. Null labels are ignored and copies of a
     text count once. Without any labelled text, every score is 0.5.
     """
-    return fit_texts(*labelled_sample(documents, labels, max_rows, max_bytes))
+    texts, toxic = labelled_sample(documents, labels, max_rows, max_bytes)
+    if not len(toxic):
+        return ToxicityModel(b"", b"", 0, 1, (0.0, 0.0, 0.0))
+    (one_match,) = compressed_lengths(pa.array([b" window "]), b" window ").tolist()
+    thresholds = [(one_match + slack, gain) for slack, gain in product(_SLACKS, _MIN_GAINS)]
+    sample = documents.sparkSession.sparkContext.broadcast((texts, toxic))
+
+    def run_trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trials = [_trial(*sample.value, fold, thresholds) for fold in batch["id"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(trials)
+
+    # One task leaves out each fold, and a last one leaves out nothing.
+    folds = documents.sparkSession.range(_FOLDS + 1, numPartitions=_FOLDS + 1)
+    layout = "fold long, dictionaries array<binary>, evidence array<array<double>>"
+    *trials, final = sorted(folds.mapInArrow(run_trials, layout).collect())
+    truth, fits = np.concatenate([toxic[trial.fold :: _FOLDS] for trial in trials]), []
+    for number, pair in enumerate(thresholds):
+        evidence = np.concatenate([trial.evidence[number] for trial in trials])
+        loss, weights = _fit_curve(evidence.reshape(len(truth), -1), truth)
+        fits.append((loss, *pair, tuple(weights.tolist())))
+    return ToxicityModel(*map(bytes, final.dictionaries), *min(fits)[1:])
 
 
 def _score(model: ToxicityModel) -> Column:
