@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.errors import InputError
 from tenderflow.llm.arrays import list_array, text_portions
-from tenderflow.llm.corpus import read_vocabulary, whole_text
+from tenderflow.llm.corpus import read_vocabulary, use_small_batches, whole_text
 from tenderflow.llm.perfect_hash import PerfectHash
 from tenderflow.llm.splitting import pre_tokens
 
@@ -84,6 +84,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Strings of special tokens are ordinary text. A null or empty text has no ids. Every row is
     encoded by itself, so repeated rows stay, other columns may be null, and no rows give no rows.
     """
+    use_small_batches(documents.sparkSession)
     whole = PerfectHash.of({token: rank for token, rank in ranks.items() if token})
     shared = documents.sparkSession.sparkContext.broadcast((ranks, vars(whole)))
 
@@ -108,6 +109,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     They are bytes and not text, since a slice of ids may end inside a character. No ids give no
     bytes. The result is null if `ids` is null or holds a null or an id that no token has.
     """
+    use_small_batches(encoded.sparkSession)
     token_of = {rank: token for token, rank in ranks.items()}
     by_id = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
     shared = encoded.sparkSession.sparkContext.broadcast(by_id)

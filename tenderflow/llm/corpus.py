@@ -14,11 +14,8 @@ from tenderflow.sources.scratch import materialize
 
 DOCUMENT_KEY = "document struct<doc_id: long, text_hash: int>"
 
-# While a step is stored: free its shuffle files when it ends, and hand Python small batches.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -58,17 +55,25 @@ def attach(documents: DataFrame, findings: DataFrame, outputs: dict[str, Column]
     return joined.select(*(own | new).values())
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 8 MB at a time from now on, unless the session has a setting of its own.
+
+    Spark's default suits short rows. With whole texts, workers would hold hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Compute a step now, into shared scratch space, where it outlives any executor."""
+    """Compute a step now into shared scratch space, and free the step's shuffle files at once."""
+    use_small_batches(df.sparkSession)
     settings = df.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        for name, value in _STEP_SETTINGS.items():
-            settings.set(name, value)
         return materialize(df, label)
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> str:
