@@ -98,16 +98,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def octets(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, the first byte lowest."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, which are read eight at a time."""
     if not len(starts):
         return np.empty(0, np.uint64)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    octets = np.ndarray(len(data), "<u8", padded, strides=(1,))
     counts = (lengths + 7) // 8
     within = 8 * ranges(0, counts)
     left = np.repeat(lengths, counts) - within
     surplus_bits = (8 * np.maximum(8 - left, 0)).view(np.uint64)
-    values = scramble(octets[np.repeat(starts, counts) + within] << surplus_bits)
+    values = scramble(octets(data)[np.repeat(starts, counts) + within] << surplus_bits)
     placed = scramble(values + left.view(np.uint64) * GOLDEN_GAMMA)
     return np.add.reduceat(placed, offsets_of(counts)[:-1])

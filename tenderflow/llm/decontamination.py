@@ -6,7 +6,7 @@ The benchmark is broadcast in blocks of bounded size, and the corpus is never sh
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from tenderflow.llm.arrays import batch_portions, list_array, text_portions
 from tenderflow.llm.corpus import store, whole_text
 from tenderflow.llm.latent_space import (
     BLOCK_WORDS,
+    PORTION_BYTES,
     LatentSpace,
     Passages,
     fit_space,
@@ -178,14 +179,14 @@ def _search(
     points = space.embed(queries)
     probes = points / np.maximum(np.square(points).sum(axis=1, keepdims=True), 1e-12)
     shared = texts.sparkSession.sparkContext.broadcast(
-        (vars(space), probes, features, block["item_id"].chunk(0), block["answer"].chunk(0))
+        (astuple(space), probes, features, block["item_id"].chunk(0), block["answer"].chunk(0))
     )
 
     @F.arrow_udf(LEAKS)
     def leaks(batch: pa.Array) -> pa.Array:
-        index = _Index(LatentSpace(**shared.value[0]), *shared.value[1:])
-        found = [own for part in text_portions(batch) for own in index.leaks(part, rules)]
-        return pa.array(found, _ARROW_LEAKS)
+        index = _Index(LatentSpace(*shared.value[0]), *shared.value[1:])
+        parts = text_portions(batch, PORTION_BYTES)
+        return pa.array([own for part in parts for own in index.leaks(part, rules)], _ARROW_LEAKS)
 
     return leaks(whole_text())
 

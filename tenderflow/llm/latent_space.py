@@ -11,15 +11,24 @@ multiply with their rows as they read the texts.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tenderflow.llm.arrays import batch_portions, flat_bytes, offsets_of, ranges, span_hashes
-from tenderflow.llm.splitting import words
+from tenderflow.llm.arrays import (
+    GOLDEN_GAMMA,
+    batch_portions,
+    octets,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+)
+from tenderflow.llm.splitting import runs, word_bytes
 
 BLOCK_WORDS = 16
 
@@ -27,7 +36,20 @@ BLOCK_WORDS = 16
 FEATURES = 1 << 18
 
 _OVERSAMPLING = 8
-_ROWS_IN_CACHE = 512
+
+# Portions of this size keep their passages' coordinates in the processor's cache.
+PORTION_BYTES = 1 << 18
+
+
+def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's feature, from its length and its first and last eight bytes, and the offsets."""
+    data, inside, byte_offsets = word_bytes(texts)
+    starts, lengths, offsets = runs(inside, byte_offsets)
+    eight_bytes, long = octets(data), np.flatnonzero(lengths > 8)
+    keys = eight_bytes[starts] << (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    endings = eight_bytes[starts[long] + lengths[long] - 8] + lengths[long].view(np.uint64)
+    keys[long] += endings * GOLDEN_GAMMA
+    return np.maximum(scramble(keys) & FEATURES - 1, 1), offsets
 
 
 def _once_per_row(features: np.ndarray) -> np.ndarray:
@@ -47,14 +69,12 @@ class Passages:
     @classmethod
     def of(cls, texts: pa.Array) -> "Passages":
         """Cut texts into passages. A text without words has none."""
-        found, offsets = words(texts)
-        data, bounds = flat_bytes(found)
+        features, offsets = _word_features(texts)
         sizes = np.diff(offsets)
         counts = -(-sizes // BLOCK_WORDS)
         first = offsets_of(counts + 1) + 1
         flat = np.zeros((first[-1] + 1) * BLOCK_WORDS, np.int32)
-        hashes = span_hashes(data, bounds[:-1], np.diff(bounds))
-        flat[ranges(first[:-1] * BLOCK_WORDS, sizes)] = 1 + hashes % (FEATURES - 1)
+        flat[ranges(first[:-1] * BLOCK_WORDS, sizes)] = features
         passages = np.where(counts > 1, counts - 1, counts)
         text = np.repeat(np.arange(len(sizes)), passages)
         return cls(flat.reshape(-1, BLOCK_WORDS), ranges(first[:-1], passages), text)
@@ -90,67 +110,81 @@ class LatentSpace:
     column: np.ndarray
     basis: np.ndarray
 
+    @cached_property
     def weights(self) -> np.ndarray:
         """The IDF of each column."""
         return np.append(np.float32(0), self.idf[self.column > 0])[:, None]
 
+    @cached_property
+    def weighted_basis(self) -> np.ndarray:
+        """What one occurrence of each column's word adds to a passage's coordinates."""
+        return self.basis * self.weights
+
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's unit TF-IDF vector."""
-        return _products(passages, self) / passages.norms(self.idf)[:, None]
+        return _products(self.column.take(passages.block_terms), passages, self, power=1)
 
 
-def _sum_rows(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
-    """For each row of `indices`, the sum of the table's rows that it names."""
-    sums = np.zeros((len(indices), table.shape[1]), np.float32)
-    for start in range(0, len(indices), _ROWS_IN_CACHE):
-        part = sums[start : start + _ROWS_IN_CACHE]
-        for named in indices[start : start + _ROWS_IN_CACHE].T:
-            part += table.take(named, axis=0)
-    return sums
+def _sum_rows(table: np.ndarray, named: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A sparse product: for each consecutive run of `named`, the sum of those rows of the table.
 
-
-def _products(passages: Passages, space: LatentSpace) -> np.ndarray:
-    """The passages' TF-IDF rows, not yet of unit length, times the basis."""
-    per_block = _sum_rows(space.basis * space.weights(), space.column.take(passages.block_terms))
-    return per_block[passages.starts] + per_block[passages.starts + 1]
-
-
-def gram_product(passages: Passages, space: LatentSpace) -> np.ndarray:
-    """A'A times the basis, where A has the unit TF-IDF rows of these passages."""
-    rows = _products(passages, space) / np.square(passages.norms(space.idf))[:, None]
-    per_block = np.zeros((len(passages.blocks), rows.shape[1]), np.float32)
-    per_block[passages.starts] = rows
-    per_block[passages.starts + 1] += rows
-
-    # The transpose: each column's blocks, padded with the empty block 0 to rows of equal width.
-    columns = space.column.take(passages.block_terms).ravel()
+    The first rows of all runs are added at once, then all second rows, and so on. Runs are taken
+    longest first, so those that go on are always in front; the last few are finished one by one.
+    """
+    order = np.argsort(-counts)
+    starts, lengths = offsets_of(counts)[order], counts[order]
+    sums = np.zeros((len(counts), table.shape[1]), np.float32)
+    for step in count():
+        going_on = np.count_nonzero(lengths > step)
+        if going_on <= step:
+            break
+        sums[:going_on] += table.take(named[starts[:going_on] + step], axis=0)
+    for run in range(going_on):
+        rest = named[starts[run] + step : starts[run] + lengths[run]]
+        sums[run] += np.ones(len(rest), np.float32) @ table.take(rest, axis=0)
+    return sums.take(np.argsort(order), axis=0)
+
+
+def _products(
+    columns: np.ndarray, passages: Passages, space: LatentSpace, power: int
+) -> np.ndarray:
+    """The passages' TF-IDF rows times the basis, divided by a power of their norms."""
+    per_block = _sum_rows(space.weighted_basis, columns[columns > 0], np.count_nonzero(columns, 1))
+    products = (per_block[:-1] + per_block[1:]).take(passages.starts, axis=0)
+    products *= passages.norms(space.idf)[:, None] ** -power
+    return products
+
+
+def add_gram_product(total: np.ndarray, passages: Passages, space: LatentSpace) -> None:
+    """Add A'A times the basis to `total`, where A has the unit TF-IDF rows of these passages."""
+    columns = space.column.take(passages.block_terms)
+    per_start = np.zeros((len(columns) + 1, total.shape[1]), np.float32)
+    per_start[passages.starts + 1] = _products(columns, passages, space, power=2)
+
+    # The transpose lists each column's blocks. A block is in the passage before its own too.
     places = np.flatnonzero(columns)
-    postings = np.sort(columns[places].astype(np.int64) << 32 | places // BLOCK_WORDS)
-    counts = np.bincount(postings >> 32, minlength=len(space.basis))
-    starts, widths = offsets_of(counts), 1 << np.ceil(np.log2(np.maximum(counts, 1))).astype(int)
-    product = np.zeros_like(space.basis)
-    for width in np.unique(widths[counts > 0]):
-        group = np.flatnonzero((widths == width) & (counts > 0))
-        blocks = postings.take(starts[group] + np.arange(width)[:, None], mode="clip") & 0xFFFFFFFF
-        blocks[np.arange(width)[:, None] >= counts[group]] = 0
-        product[group] = per_block.take(blocks, axis=0).sum(axis=0)
-    return product * space.weights()
+    postings = np.sort(columns.ravel()[places].astype(np.int64) << 32 | places // BLOCK_WORDS)
+    first = np.flatnonzero(run_starts(postings >> 32))
+    present, counts = postings[first] >> 32, np.diff(first, append=len(postings))
+    sums = _sum_rows(per_start[:-1] + per_start[1:], postings & 0xFFFFFFFF, counts)
+    sums *= space.weights[present]
+    total[present] += sums
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The smoothed IDF of every feature, from all passages of all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders, total = np.zeros(FEATURES, np.int64), 0
-        for batch in batch_portions(batches):
+        for batch in batch_portions(batches, PORTION_BYTES):
             held = _once_per_row(Passages.of(batch["text"]).terms())
-            holders += np.bincount(held.ravel(), minlength=FEATURES)
+            np.add.at(holders, held.ravel(), 1)
             total += len(held)
         # Padding counts as part of every passage, and so carries their number.
         holders[0] = total
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    partial = texts.mapInArrow(count, "feature long, holders long")
+    partial = texts.mapInArrow(tally, "feature long, holders long")
     features, counts = partial.groupBy("feature").sum("holders").toArrow().columns
     holders = np.bincount(features, counts, FEATURES)
     idf = 1 + np.log((1 + holders[0]) / (1 + holders))
@@ -159,25 +193,25 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _corpus_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
-    """`gram_product` over the whole corpus, divided by its number of passages."""
-    shared = texts.sparkSession.sparkContext.broadcast(vars(space))
+    """A'A times the basis for the whole corpus, divided by its number of passages."""
+    shared = texts.sparkSession.sparkContext.broadcast(astuple(space))
     names = [f"axis_{axis}" for axis in range(space.basis.shape[1])]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = LatentSpace(**shared.value)
-        product = np.zeros(known.basis.shape)
-        for batch in batch_portions(batches):
+        known = LatentSpace(*shared.value)
+        product = np.zeros_like(known.basis)
+        for batch in batch_portions(batches, PORTION_BYTES):
             passages = Passages.of(batch["text"])
-            product += gram_product(passages, known)
+            add_gram_product(product, passages, known)
             # Column 0 has no weight, so its row is free to count the passages.
             product[0] += len(passages.starts)
         yield pa.record_batch([np.arange(len(product)), *product.T], ["column", *names])
 
-    partial = texts.mapInArrow(multiply, "column long" + "".join(f", {n} double" for n in names))
+    partial = texts.mapInArrow(multiply, "column long" + "".join(f", {n} float" for n in names))
     summed = partial.groupBy("column").sum(*names).toArrow()
     product = np.zeros(space.basis.shape)
     product[summed["column"].to_numpy()] = np.column_stack(summed.columns[1:])
-    return product * (space.weights() > 0) / max(product[0, 0], 1)
+    return product * (space.weights > 0) / max(product[0, 0], 1)
 
 
 def fit_space(
@@ -197,7 +231,9 @@ def fit_space(
         return LatentSpace(idf, column, np.ascontiguousarray(vectors, np.float32))
 
     def query_product(space: LatentSpace) -> np.ndarray:
-        return gram_product(queries, space).astype(np.float64) / len(queries.starts)
+        total = np.zeros(space.basis.shape)
+        add_gram_product(total, queries, space)
+        return total / len(queries.starts)
 
     shape = (1 + is_column.sum(), rank + _OVERSAMPLING)
     product = query_product(space_of(np.random.default_rng(0).standard_normal(shape)))

@@ -29,7 +29,9 @@ def _kinds(codes: Iterable[int]) -> np.ndarray:
     return np.select(list(map(np.asarray, tests)), [LETTER, NUMBER, SPACE], OTHER).astype(np.uint8)
 
 
-_ASCII_KINDS = _kinds(range(128)).tobytes().ljust(256, b"\0")
+# The kinds of the commonest characters, up to general punctuation, are worked out in advance.
+_COMMON_KINDS = _kinds(range(0x2100))
+_ASCII_KINDS = _COMMON_KINDS[:128].tobytes().ljust(256, b"\0")
 
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:
@@ -38,8 +40,11 @@ def _byte_kinds(data: np.ndarray) -> np.ndarray:
     beyond_ascii = np.flatnonzero(data >= 0x80)
     encoded = data[beyond_ascii]
     codes = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), np.uint32)
-    distinct, which = np.unique(codes, return_inverse=True)
-    kinds[beyond_ascii] = _kinds(distinct)[which][np.cumsum(encoded >= 0xC0) - 1]
+    per_character, rare = _COMMON_KINDS.take(codes, mode="clip"), codes >= len(_COMMON_KINDS)
+    if rare.any():
+        distinct, which = np.unique(codes[rare], return_inverse=True)
+        per_character[rare] = _kinds(distinct)[which]
+    kinds[beyond_ascii] = per_character[np.cumsum(encoded >= 0xC0) - 1]
     return kinds
 
 
@@ -108,9 +113,14 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, lengths, np.searchsorted(starts, offsets)
 
 
+def word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' lower-case bytes, which of them are in letters or digits, and the offsets."""
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    return data, _byte_kinds(data) <= NUMBER, offsets
+
+
 def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of letters and digits as lower-case bytes, and the offsets of each text's words."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    inside = _byte_kinds(data) <= NUMBER
+    data, inside, offsets = word_bytes(texts)
     _, lengths, word_offsets = runs(inside, offsets)
     return binary_array(data[inside], offsets_of(lengths)), word_offsets
