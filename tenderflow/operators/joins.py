@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.operators.sizing import fits_broadcast, shuffle_partitions
@@ -15,15 +15,15 @@ BUCKETS_PER_PARTITION = 8
 SLICES_PER_PARTITION = 4
 
 
-def _slices_per_bucket(facts: DataFrame, bucket: Column, total_slices: int) -> DataFrame:
-    """The hash buckets that hold more than one slice's worth of rows, with their slice counts."""
-    weight = F.col("count") / F.sum("count").over(Window.partitionBy())
-    return (
-        facts.groupBy(bucket.alias("_hot_bucket"))
-        .count()
-        .select("_hot_bucket", F.ceil(weight * total_slices).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
+def _slices_per_bucket(facts: DataFrame, bucket: Column, total_slices: int) -> Column:
+    """Count `facts` now, and give each `_bucket` enough slices for its share: a power of two."""
+    counts = facts.groupBy(bucket).count().collect()
+    slice_rows = sum(rows for _, rows in counts) / total_slices
+    cases = []
+    for slices in (2 << power for power in range(total_slices.bit_length())):
+        buckets = [str(n) for n, rows in counts if slices / 2 < rows / slice_rows <= slices]
+        cases.append(f"WHEN _bucket IN ({', '.join(buckets) or -1}) THEN {slices}")
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def salted_join(
@@ -31,21 +31,20 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that salts each key in proportion to its share of `facts`.
 
-    Rows are counted per hash bucket of the key, not per key, so counting shuffles almost nothing.
-    Fewer buckets than `total_slices` can be hot, which bounds what is broadcast, and only the
-    lookup rows in those buckets are copied.
+    Rows are counted per hash bucket of the key, not per key, so counting shuffles almost nothing,
+    and what is collected is bounded by the width of the shuffle. Only the lookup rows in hot
+    buckets are copied.
     """
     partitions = shuffle_partitions(facts)
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions))
-    total_slices = SLICES_PER_PARTITION * partitions
-    hot = F.broadcast(_slices_per_bucket(facts, bucket, total_slices))
-    slices = F.coalesce("_slices", F.lit(1))
+    per_bucket = _slices_per_bucket(facts, bucket, SLICES_PER_PARTITION * partitions)
+    slices = F.col("_slices")
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumns({"_key_hash": key_hash, "_hot_bucket": bucket})
-        marked = hashed.join(hot, "_hot_bucket", "left").withColumn("_salt", salt)
-        return marked.drop("_hot_bucket", "_slices")
+        hashed = side.withColumns({"_key_hash": key_hash, "_bucket": bucket})
+        marked = hashed.withColumn("_slices", per_bucket).withColumn("_salt", salt)
+        return marked.drop("_bucket", "_slices")
 
     scattered = with_salt(facts, F.pmod(F.xxhash64(*spread_by), slices))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
