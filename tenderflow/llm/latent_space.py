@@ -221,7 +221,7 @@ def fit_space(
 
     Random directions are multiplied by A'A and made orthonormal, first for the queries alone, which
     costs no scan. The last product gives the vectors by the Nystrom method (Halko, Martinsson and
-    Tropp, 2011). Only matrices of one row per query word reach the driver.
+    Tropp, 2011). Only matrices of one row per query word are collected.
     """
     is_column = np.bincount(queries.features().ravel(), minlength=FEATURES) > 0
     is_column[0] = False
