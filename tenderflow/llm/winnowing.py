@@ -11,67 +11,75 @@ from pyspark.sql import functions as F
 from tenderflow.llm.corpus import let, whole_text
 
 # Scripts that are written without blanks: Thai and Lao, kana, and Han.
-_UNSPACED = r"\x{0e00}-\x{0eff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
-TOKEN = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = r"[\x{0e00}-\x{0eff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}]"
 
+_LOWER_HALF = 2**32 - 1
 
-def _indices(count: Column) -> Column:
-    """The numbers from 0 up to `count`, and at least 0 itself."""
-    return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)))
+
+def tokens(text: Column) -> Column:
+    """A text's lower-case words, or single characters in scripts written without blanks."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, r"\s+"), "")
+
+
+def _of_each_run(values: Column, width: int, place: int = 0) -> Column:
+    """The value at `place` in each run of `width` values. Fewer values are one short run."""
+    return F.slice(values, place + 1, F.greatest(F.size(values) - width + 1, F.lit(1)))
 
 
 def _gram_hashes(token_hashes: Column, k: int) -> Column:
     """The rolling hash of each k-gram: a step shifts the hash by a bit and adds the next token.
 
-    Addition is exclusive or, which cannot overflow. SQL has no scan over an array, so each position
-    takes the k steps that still affect it, which gives the values of a single pass.
+    Addition is exclusive or, which cannot overflow. SQL has no scan over an array, so all positions
+    roll forward together, one token per step, which gives the values of a single pass.
     """
 
-    def rolled(start: Column) -> Column:
-        value = F.get(token_hashes, start)
-        for step in range(1, k):
-            incoming = F.coalesce(F.get(token_hashes, start + step), F.lit(0))
-            value = F.shiftleft(value, 1).bitwiseXOR(incoming)
-        return value
+    def roll(value: Column, incoming: Column) -> Column:
+        return F.shiftleft(value, 1).bitwiseXOR(F.coalesce(incoming, F.lit(0)))
 
-    return F.transform(_indices(F.size(token_hashes) - k + 1), rolled)
+    hashes = _of_each_run(token_hashes, k)
+    for step in range(1, k):
+        hashes = F.zip_with(hashes, _of_each_run(token_hashes, k, step), roll)
+    return hashes
 
 
 def select_minima(hashes: Column, window: int) -> Column:
-    """The `position` and `hash` of each window's rightmost minimum, once each, in text order."""
+    """The `position` and `hash` of each window's rightmost minimum, once each, in text order.
+
+    Hashes are compared by their upper 32 bits. That leaves the lower half of a sort key for the
+    inverted position, so a window's least key also settles ties and tells where it is.
+    """
 
-    def of_reversed(backwards: Column) -> Column:
-        # Read backwards, the rightmost minimum is the first, which `array_position` finds.
-        def least(start: Column) -> Column:
-            part = F.slice(backwards, start + 1, window)
-            return start + F.array_position(part, F.array_min(part)).cast("int")
+    def sort_key(value: Column, position: Column) -> Column:
+        return value.bitwiseOR(_LOWER_HALF).bitwiseXOR(position)
 
-        def fingerprint(place: Column) -> Column:
-            position, value = F.size(backwards) - place, F.element_at(backwards, place)
-            return F.struct(position.alias("position"), value.alias("hash"))
+    def least_keys(keys: Column) -> Column:
+        def least(key: Column, start: Column) -> Column:
+            others = [F.get(keys, start + step) for step in range(1, window)]
+            return F.least(key, *others) if others else key
 
-        places = F.array_distinct(F.transform(_indices(F.size(backwards) - window + 1), least))
-        return F.transform(F.reverse(places), fingerprint)
+        return F.array_distinct(F.transform(_of_each_run(keys, window), least))
 
-    return let(F.reverse(hashes), of_reversed)
+    def fingerprints(values: Column) -> Column:
+        def fingerprint(key: Column) -> Column:
+            position = F.bitwise_not(key).bitwiseAND(_LOWER_HALF).cast("int")
+            return F.struct(position.alias("position"), F.get(values, position).alias("hash"))
+
+        return F.transform(let(F.transform(values, sort_key), least_keys), fingerprint)
+
+    return let(hashes, fingerprints)
 
 
 def winnow(text: Column, k: int = 3, window: int = 6) -> Column:
     """A text's fingerprints: an array of `position` (in tokens, from 0) and `hash`.
 
-    Tokens are lower-case words, or single characters in scripts without blanks. A text too short
-    for a k-gram is padded to one, a text too short for a window has one fingerprint, and
-    a null or blank one has none.
+    A text too short for a k-gram is padded to one, a text too short for a window has one
+    fingerprint, and a null or blank one has none.
     """
     if k < 1 or window < 1:
         raise ValueError("k and window must be at least 1.")
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
-
-    def of_tokens(hashes: Column) -> Column:
-        chosen = select_minima(_gram_hashes(hashes, k), window)
-        return F.when(F.size(hashes) > 0, chosen).otherwise(F.array())
-
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), of_tokens)
+    token_hashes = F.transform(tokens(text), lambda token: F.xxhash64(token))
+    return select_minima(let(token_hashes, lambda hashes: _gram_hashes(hashes, k)), window)
 
 
 def likeness(first: Column, second: Column) -> Column:

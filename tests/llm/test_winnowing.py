@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tenderflow.llm.winnowing import TOKEN, fingerprint_documents, likeness, select_minima, winnow
+from tenderflow.llm.winnowing import fingerprint_documents, likeness, select_minima, tokens, winnow
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support import physical_plan
 
@@ -31,17 +31,23 @@ def winnowed(hashes: list[int], window: int) -> list[tuple[int, int]]:
 
 def test_the_example_of_the_paper(spark):
     hashes = [77, 74, 42, 17, 98, 50, 17, 98, 8, 88, 67, 39, 77, 74, 42, 17, 98]
-    (chosen,) = spark.range(1).select(select_minima(F.lit(hashes), 4)).first()
+    (chosen,) = spark.range(1).select(select_minima(F.lit([h << 32 for h in hashes]), 4)).first()
+    chosen = [(position, value >> 32) for position, value in chosen]
     assert chosen == [(3, 17), (6, 17), (8, 8), (11, 39), (15, 17)]
 
 
+def test_tokens_ignore_case_and_spacing_and_split_unspaced_scripts(spark):
+    (found,) = spark.range(1).select(tokens(F.lit(" Été,\tX漢字 \n"))).first()
+    assert found == ["été,", "x", "漢", "字"]
+
+
 def test_odd_rows_match_a_plain_loop(spark):
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
+    token_hashes = F.transform(tokens(F.col("text")), lambda token: F.xxhash64(token))
     result = fingerprint_documents(documents(spark, [*ODD_ROWS, (7, "same " * 40)]), 4, 5)
-    rows = result.select("fingerprints", F.transform(tokens, lambda t: F.xxhash64(t))).collect()
+    rows = result.select("fingerprints", token_hashes).collect()
     assert len(rows) == len(ODD_ROWS) + 1
     for fingerprints, hashes in rows:
-        assert fingerprints == winnowed(rolling_hashes(hashes or [], 4), 5)
+        assert fingerprints == winnowed(rolling_hashes(hashes, 4), 5)
 
 
 def test_a_shared_run_of_the_guaranteed_length_is_always_found_at_its_position(spark):
