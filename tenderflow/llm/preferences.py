@@ -56,14 +56,13 @@ CHAT_ML = ChatTemplate()
 def gather_turns(turns: DataFrame) -> DataFrame:
     """One row per `conv_id` with its `turns` in order, from rows with `turn`, `role` and `text`.
 
-    Repeated rows count once and are dropped before the turns meet. Turns with the same number are
+    Repeated rows count once and are dropped before the shuffle. Turns with the same number are
     ordered by role and text, and those without one come last. A row without a conv_id belongs to no
     conversation and is left out.
     """
-    once = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
     plain = F.transform(ordered, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-    return once.distinct().groupBy("conv_id").agg(plain.alias("turns"))
+    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(plain.alias("turns"))
 
 
 def _without_nulls(side: str, template: ChatTemplate) -> Column:
