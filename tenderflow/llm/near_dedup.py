@@ -3,9 +3,10 @@
 1. Documents with the same shingle set become one node, so exact copies cost nothing further.
 2. Nodes that agree in a band of their signatures share a bucket. A bucket proposes a star, from
    each member to its centre, and never all its pairs.
-3. The edges that most buckets propose for a node are confirmed on the full sets, and give groups.
-4. Stars miss two members that resemble each other but not a centre. So the nodes of buckets that
-   still hold several groups go through an exact prefix filter, which finds every other link.
+3. Edges are confirmed on the full sets: first each node's most often proposed edge, then all edges
+   that still lead from one group to another.
+4. A star misses two members that resemble each other but not its centre. So the nodes of buckets
+   that still hold several groups go through an exact prefix filter, which finds any such link.
 
 No bucket is capped, and a link is lost only if its two ends share no bucket. With the default bands
 that is about one in 100,000 links at a similarity of 0.8, and far fewer above it.
@@ -24,10 +25,7 @@ from tenderflow.llm.corpus import DOCUMENT_KEY, document_key, store, whole_text
 from tenderflow.llm.minhash import band_buckets, probe_order, shingle_sets, signature
 from tenderflow.operators.graphs import contract_to_stars
 from tenderflow.operators.joins import lookup_join
-from tenderflow.operators.ranking import top_per_group
-
-# A node's set is sent to so many centres. This only moves work between steps 3 and 4.
-CENTRES_PER_NODE = 3
+from tenderflow.sources.snapshots import no_rows
 
 
 def _sign(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
@@ -77,26 +75,24 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
     return joined.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
 
 
-def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    """Add the `group` of each row's node. `stars` leads from nodes to their groups."""
-    joined = rows.join(stars.toDF("node", "group"), "node", "left")
-    return joined.withColumn("group", F.coalesce("group", "node"))
+def _labelled(
+    rows: DataFrame, stars: DataFrame, node: str = "node", name: str = "group"
+) -> DataFrame:
+    """Add the group that each row's node is in so far. `stars` leads from nodes to their groups."""
+    joined = rows.join(stars.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _confirmed(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The candidate edges (`node`, `centre`) whose full sets are similar enough."""
+def _unite(stars: DataFrame, edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Confirm candidate edges (`node`, `centre`) on the full sets, and merge what they link."""
     with_own = edges.hint("shuffle_hash").join(sets, "node")
-    # Nothing here needs a centre's rows together, so the planner splits up a hot one.
     with_both = with_own.join(sets.toDF("centre", "others"), "centre")
-    common = F.size(F.array_intersect("shingles", "others")).cast("long")
+    common = F.size(F.array_intersect("shingles", "others"))
     sizes = F.size("shingles").cast("long") + F.size("others")
-    return with_both.where((100 + min_percent) * common >= min_percent * sizes)
-
-
-def _components(links: DataFrame, *ends: str) -> DataFrame:
-    """Stars (`high`, `low`) from each linked node to the least one that it is connected with."""
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return contract_to_stars(store(edges, "links"))
+    confirmed = with_both.where((100 + min_percent) * common.cast("long") >= min_percent * sizes)
+    links = confirmed.selectExpr("greatest(node, centre) AS high", "least(node, centre) AS low")
+    links = store(links, "links")
+    return stars if links.isEmpty() else contract_to_stars(stars.union(links))
 
 
 def _prefix_postings(labelled_sets: DataFrame, min_percent: int) -> DataFrame:
@@ -126,19 +122,24 @@ def _remaining_edges(labelled_sets: DataFrame, min_percent: int) -> DataFrame:
     """Candidate edges that include every link between different groups among these sets."""
     postings = store(_prefix_postings(labelled_sets, min_percent), "prefixes")
 
-    # The smaller set of a link must have this much left (Xiao, Wang, Lin and Yu, 2008).
-    early = (100 + min_percent) * F.col("left") >= 2 * min_percent * F.col("size")
+    # A posting has enough left only for partners up to some size, and they must allow its size too
+    # (the position filter of Xiao, Wang, Lin and Yu, 2008).
+    reach = F.floor((100 + min_percent) * F.col("left") / min_percent) - F.col("size")
     open_shingles = (
         postings.groupBy("shingle", "group")
-        .agg(F.count("*").alias("members"), F.bool_or(early).alias("early"))
+        .agg(F.count("*").alias("nodes"), F.min("size").alias("least"), F.max(reach).alias("most"))
         .groupBy("shingle")
         .agg(
-            F.max(F.struct("members", "group"))["group"].alias("largest"),
-            (F.bool_or("early") & (F.count("*") > 1)).alias("open"),
+            F.max(F.struct("nodes", "group"))["group"].alias("largest"),
+            F.count("*").alias("groups"),
+            F.min("least").alias("least"),
+            F.max("most").alias("most"),
         )
-        .where("open")
+        .where("groups > 1 AND least <= most")
     )
-    contested = store(lookup_join(postings, open_shingles, ["shingle"], ["node"]), "contested")
+    may_pair = (F.col("least") <= reach) & (F.col("size") <= F.col("most"))
+    contested = lookup_join(postings, open_shingles, ["shingle"], ["node"]).where(may_pair)
+    contested = store(contested, "contested")
 
     # Every link has an end outside the shingle's largest group, which is never paired with itself.
     outsiders = contested.where("group <> largest").select(
@@ -149,36 +150,35 @@ def _remaining_edges(labelled_sets: DataFrame, min_percent: int) -> DataFrame:
         lookup_join(contested, outsiders, ["shingle"], ["node"])
         .where("group = largest OR group < other.group")
         .where((100 + min_percent) * most_in_common >= min_percent * F.expr("size + other.size"))
-        .selectExpr("node", "group", "other.node AS centre", "other.group AS centre_group")
+        .selectExpr("node", "other.node AS centre")
         .distinct()
     )
 
 
-def _group_nodes(
+def _link_nodes(
     texts: DataFrame, nodes: DataFrame, shingle_words: int, min_percent: int
 ) -> DataFrame:
-    """Add each node's `group`, the least node that links lead to."""
+    """Stars (`high`, `low`) from each node with a near duplicate to the least node of its group."""
     members = store(_shared_buckets(nodes), "buckets")
     wanted = nodes.select("document", "node").join(members, "node", "left_semi")
     sets = store(_full_sets(texts, wanted, shingle_words), "sets")
+    edges = store(members.where("node <> centre").groupBy("node", "centre").count(), "edges")
+
+    likeliest = edges.groupBy("node").agg(F.expr("max(struct(count, centre)).centre AS centre"))
+    stars = _unite(no_rows(texts.sparkSession, "high long, low long"), likeliest, sets, min_percent)
 
-    proposed = members.where("node <> centre").repartition("node").groupBy("node", "centre").count()
-    likeliest = top_per_group(proposed, ["node"], [F.desc("count"), "centre"], CENTRES_PER_NODE)
-    stars = _components(_confirmed(likeliest, sets, min_percent), "node", "centre")
+    with_groups = _labelled(_labelled(edges, stars), stars, "centre", "centre_group")
+    between_groups = with_groups.where("group <> centre_group").select("node", "centre")
+    stars = _unite(stars, between_groups.subtract(likeliest), sets, min_percent)
 
-    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
-    mixed = _labelled(members, stars).groupBy("bucket").agg(is_mixed).where("is_mixed")
+    grouped = _labelled(members, stars)
+    mixed = grouped.groupBy("bucket").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
     unsettled = lookup_join(members, mixed, ["bucket"], ["node"], "left_semi")
     unsettled = _labelled(unsettled.select("node").distinct(), stars)
     unsettled_sets = store(sets.join(unsettled.hint("shuffle_hash"), "node"), "unsettled")
     if unsettled_sets.isEmpty():
-        return _labelled(nodes, stars)
-
-    remaining = _remaining_edges(unsettled_sets, min_percent)
-    bridges = _confirmed(remaining, unsettled_sets.drop("group"), min_percent)
-    merged = _components(bridges, "group", "centre_group").toDF("group", "merged")
-    regrouped = lookup_join(_labelled(nodes, stars), merged, ["group"], ["node"], "left")
-    return regrouped.withColumn("group", F.coalesce("merged", "group"))
+        return stars
+    return _unite(stars, _remaining_edges(unsettled_sets, min_percent), sets, min_percent)
 
 
 def _first_of_groups(
@@ -194,7 +194,7 @@ def _first_of_groups(
     )
     nodes = store(distinct_sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    grouped = _group_nodes(texts, nodes, shingle_words, min_percent)
+    grouped = _labelled(nodes, _link_nodes(texts, nodes, shingle_words, min_percent))
     firsts = grouped.groupBy("group").agg(F.min("document").alias("first"))
     first_of_set = lookup_join(grouped, firsts, ["group"], ["node"]).select("digest", "first")
     once = signed.select("document", "size", "digest").distinct()
