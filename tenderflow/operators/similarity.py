@@ -8,13 +8,21 @@ search tightens as the corpus gets denser (Bawa, Condie and Ganesan, "LSH Forest
 All sets of a band share its words with the query, so of those that share no more, the shortest is
 the closest. One that does share more is met under another order. So a query meets one set per
 order, and the work is linear in the number of sets however alike they are.
+
+A set has over a hundred bands, too many to shuffle. But the bands of an order lie one inside the
+other, and all inside a cell: the sets of a block that have the same first word. So a set is sent
+once for each word that comes first in some order, and its bands are made where it arrives. A cell
+or band that is too crowded for one task is split into the bands inside it.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderflow.operators.joins import lookup_join, salted_join
+from tenderflow.operators.joins import lookup_join
 from tenderflow.operators.ranking import first_per_group
+from tenderflow.operators.sizing import shuffle_partitions
 from tenderflow.sources.scratch import materialize
 
 ORDERS = 24
@@ -23,31 +31,123 @@ BAND_WIDTHS = (1, 2, 3, 4, 6)
 # The sizes in a band differ by less than this factor. Each order draws the borders elsewhere.
 SIZE_RATIO = 3.0
 
+# An entry is one set under one order. A task sorts this many in memory, on average.
+ENTRIES_PER_TASK = 1_000_000
+
+# The load of cells and bands is estimated from this many sets for each task.
+GAUGED_SETS_PER_TASK = 50
+
+
+def _every_order(orders: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(orders))
+
+
+def _shuffled(order: Column) -> Column:
+    return F.sort_array(F.transform("words", lambda word: F.xxhash64(order, word)))
+
+
+def _cell(order: Column) -> Column:
+    """A key for the block and the first word under `order`, the same in every order."""
+    ranks = F.transform("words", lambda word: F.struct(F.xxhash64(order, word), word.alias("word")))
+    return F.xxhash64("block", F.array_min(ranks)["word"])
+
+
+def _bands(shuffled: Column, order: Column, orders: int) -> list[Column]:
+    """A set's bands under `order`, narrowest first. In the first order the widest is the set."""
+    size_class = F.floor(F.log(SIZE_RATIO, F.size("words")) + order / orders)
+    peers = F.xxhash64("block", size_class)
+    bands = [F.xxhash64(peers, F.slice(shuffled, 1, width)) for width in BAND_WIDTHS]
+    return [*bands, F.when(order == 1, F.xxhash64(peers, "words")).otherwise(bands[-1])]
+
+
+def _crowded_keys(sets: DataFrame, count: int, orders: int, tasks: int) -> list[int]:
+    """The cells and bands that would fill over half a task, so at most a few for each task.
+
+    The estimate only decides where sets meet, never which sets do.
+    """
+    step, order = max(count // (GAUGED_SETS_PER_TASK * tasks), 1), F.col("order")
+    keys = F.array(_cell(order), *_bands(_shuffled(order), order, orders))
+    loads = (
+        sets.where(F.pmod(F.xxhash64("id"), step) == 0)
+        .withColumn("order", F.explode(_every_order(orders)))
+        .select(F.explode(F.array_distinct(keys)).alias("key"))
+        .groupBy("key")
+        .count()
+    )
+    full_task = max(count / step / tasks, GAUGED_SETS_PER_TASK) * orders
+    return [key for key, _ in loads.where(F.col("count") > full_task / 2).collect()]
+
+
+def _send_home(sets: DataFrame, crowded: list[int], orders: int, tasks: int) -> DataFrame:
+    """Each set under each `order`, partitioned by `home`: its cell or first band with room.
+
+    If even the widest band is crowded, the home is a slice of that band.
+    """
+
+    def home(cell: Column, index: Column) -> Column:
+        bands = _bands(_shuffled(index + 1), index + 1, orders)
+        roomy = F.filter(F.array(*bands), lambda band: ~band.isin(crowded))
+        sliced = F.xxhash64(bands[-1], F.pmod(F.xxhash64("id"), tasks))
+        return F.when(cell.isin(crowded), F.coalesce(F.get(roomy, 0), sliced)).otherwise(cell)
 
-def _bands(sets: DataFrame, orders: int) -> DataFrame:
-    """Each set's `band` for each `order` and `level` of width. The widest is the whole set."""
-    shuffled = F.sort_array(F.transform("words", lambda word: F.xxhash64("order", word)))
-    size_class = F.floor(F.log(SIZE_RATIO, "size") + F.col("order") / orders)
-    bands = [F.xxhash64("peers", F.slice("shuffled", 1, width)) for width in BAND_WIDTHS]
-    whole = F.when(F.col("order") == 1, F.xxhash64("peers", "words"))
+    every_order = _every_order(orders)
+    at_home = F.filter(every_order, lambda order: F.get("homes", order - 1) == F.col("home"))
     return (
-        sets.withColumn("size", F.size("words"))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .withColumns({"shuffled": shuffled, "peers": F.xxhash64("block", size_class)})
-        .select("id", "size", "order", F.posexplode(F.array(*bands, whole)).alias("level", "band"))
-        .where(F.col("band").isNotNull())
+        # Sorted sets make a smaller shuffle, since neighbours compress well.
+        sets.repartitionByRange(tasks, "block", "words", "id")
+        .sortWithinPartitions("block", "words")
+        .withColumn("homes", F.transform(F.transform(every_order, _cell), home))
+        .withColumn("home", F.explode(F.array_distinct("homes")))
+        .select("id", at_home.alias("orders"), "in_corpus", "home", "block", "words")
+        .repartition(tasks, "home")
+        .withColumn("order", F.explode_outer("orders"))
     )
 
 
+def _meet_at_home(entries: DataFrame, crowded: list[int], orders: int) -> DataFrame:
+    """Give each query's entry the `match_id` from its widest band that has room and company.
+
+    A crowded band spans many homes, so it is left open, in `crowds`. The shortest corpus set of
+    each of those homes is kept too, to compete for it.
+    """
+    order = F.col("order")
+    bands = {f"band_{n}": band for n, band in enumerate(_bands(F.col("shuffled"), order, orders))}
+    met = (
+        entries.withColumns({"shuffled": _shuffled(order), "size": F.size("words")})
+        .withColumns(bands)
+        .withColumn("crowds", F.filter(F.array(*bands), lambda band: band.isin(crowded)))
+        .withColumn("shortest", F.when(F.col("in_corpus"), F.struct("size", "id")))
+        .withColumn("match_id", F.lit(None))
+    )
+    # From the widest band outwards, so that all windows share one sort.
+    for level in reversed(range(len(bands))):
+        band = Window.partitionBy("home", *list(bands)[: level + 1])
+        found = F.when(F.size("crowds") <= level, F.col("shortest.id"))
+        met = met.withColumn("shortest", F.min("shortest").over(band))
+        met = met.withColumn("match_id", F.coalesce("match_id", found))
+    needed = met.where("NOT in_corpus OR (size(crowds) > 0 AND id = shortest.id)")
+    return needed.select("id", "in_corpus", "size", "order", "match_id", "crowds")
+
+
+def _meet_in_crowds(met: DataFrame) -> DataFrame:
+    """The (`id`, `match_id`) of the queries' entries that have company in crowded bands only."""
+    bands = met.select("*", F.posexplode("crowds").alias("level", "band"))
+    posted = bands.where("in_corpus").selectExpr("band", "size", "id AS match_id")
+    shortest = first_per_group(posted, ["band"], ["size", "match_id"]).drop("size")
+    probes = bands.where("NOT in_corpus AND match_id IS NULL").drop("match_id")
+    entries = probes.join(F.broadcast(shortest), "band").groupBy("id", "order")
+    return entries.agg(F.max_by("match_id", "level").alias("match_id")).drop("order")
+
+
 def candidate_pairs(sets: DataFrame, orders: int = ORDERS) -> DataFrame:
     """The distinct (`id`, `match_id`) of each query and the corpus sets that it meets."""
-    posted = _bands(sets.where("in_corpus"), orders).selectExpr("band", "size", "id AS match_id")
-    shortest = first_per_group(posted, ["band"], ["size", "match_id"]).drop("size")
-    # The planner takes exploded rows for no more than their source, so broadcasting is ruled out.
-    probes = _bands(sets.where("NOT in_corpus"), orders)
-    met = salted_join(probes, shortest.hint("merge"), ["band"], spread_by=["id"], how="inner")
-    widest = met.groupBy("id", "order").agg(F.max_by("match_id", "level").alias("match_id"))
-    return widest.drop("order").distinct()
+    count = sets.count()
+    tasks = max(shuffle_partitions(sets), ceil(count * orders / ENTRIES_PER_TASK))
+    crowded = _crowded_keys(sets, count, orders, tasks)
+    entries = _send_home(sets, crowded, orders, tasks)
+    met = materialize(_meet_at_home(entries, crowded, orders), "meetings")
+    at_home = met.where("NOT in_corpus AND match_id IS NOT NULL").select("id", "match_id")
+    return at_home.unionByName(_meet_in_crowds(met)).distinct()
 
 
 def nearest_sets(sets: DataFrame, min_similarity: float, orders: int = ORDERS) -> DataFrame:

@@ -163,6 +163,37 @@ def test_candidates_grow_with_the_number_of_sets_however_alike_they_are(spark):
     assert candidates(20_000) <= 15 * candidates(2000)
 
 
+def candidates_by_listing_every_band(sets) -> list[tuple[int, int]]:
+    entries = sets.withColumn("turn", F.expr("explode(sequence(1, 24))")).selectExpr(
+        "id",
+        "in_corpus",
+        "struct(turn, block, floor(log(3, size(words)) + turn / 24))",
+        "sort_array(transform(words, word -> xxhash64(turn, word)))",
+    )
+    shortest, probes = {}, []
+    for number, in_corpus, peers, words in sorted(entries.collect(), key=lambda e: (len(e[3]), e)):
+        bands = [(peers, "whole", *words)] if peers.turn == 1 else []
+        bands += [(peers, *words[:width]) for width in (6, 4, 3, 2, 1)]
+        if in_corpus:
+            shortest.update({band: number for band in bands if band not in shortest})
+        else:
+            probes.append((number, bands))
+    met = ((number, [shortest[b] for b in bands if b in shortest]) for number, bands in probes)
+    return sorted({(number, matches[0]) for number, matches in met if matches})
+
+
+@pytest.mark.parametrize("partitions", ["2", "150"])
+def test_candidates_are_the_same_when_crowded_bands_are_split(spark, settings, partitions):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    chance, sets = random.Random(11), []
+    for n in range(1500):
+        template = chance.choice([[], [100, 101], [*range(100, 130)], [*range(100, 130)]])
+        words = sorted(chance.sample(range(40), chance.randint(not template, 5))) + template
+        sets.append((chance.choice("xxxy"), chance.random() < 0.7, n, words))
+    df = table_of(spark, sets, "block string, in_corpus boolean, id int, words array<int>")
+    assert sorted(rows(candidate_pairs(df))) == candidates_by_listing_every_band(df)
+
+
 def test_nearest_sets_are_nearly_always_the_true_nearest(spark):
     chance = random.Random(5)
     sets = [
