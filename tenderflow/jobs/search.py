rebase_and_serve: join the served table once per search

Symptom: Each search joined the stored snapshot with the messages three times: to see if there is any opportunity, for the matches, and to get their message ids back.
Evidence: On 0.10 GB of input it read 9,483,033 rows in 27 scans and 56 stages; storing the inputs accounts for only 2,276,680 of those rows.
Fix: Keep only the join for the matches. The search carries message_id along, and the test for opportunities looks up a few contracts by key, joining only when that settles nothing.
Effect: at 1 GB of input CPU 1226 -> 747 s, shuffle 3.92 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.52 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 354 -> 319 MB; at 6 GB of input CPU 3102 -> 2713 s, shuffle 23.35 -> 20.01 GB, spill 0.00 -> 0.00 GB, read 18.50 -> 12.70 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 853 -> 713 s, shuffle 3.91 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 354 -> 319 MB.

@@ -1,5 +1,6 @@
 """One search of the published opportunities, with everything that a results page shows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tenderflow.session import run_together
 from tenderflow.sources import files
 from tenderflow.sources.published import last_refresh_time, load_opportunities
 from tenderflow.sources.scratch import materialize
+from tenderflow.sources.served import ServedTable
 from tenderflow.sources.sinks import sink_csv
 from tenderflow.sources.snapshots import require_columns
 
@@ -31,10 +33,13 @@ class SearchOutcome:
     refreshed_at: str | None
 
 
-def published_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_opportunities(
+    spark: SparkSession, data_dir: str, extra: Sequence[str] = ()
+) -> DataFrame:
     """The opportunities of a data folder or a served table. Stops if there are none."""
-    loaded = load_opportunities(spark, data_dir)
-    if loaded.isEmpty():
+    loaded, served = load_opportunities(spark, data_dir, extra), ServedTable(spark, data_dir)
+    has_any = served.has_opportunities() if served.base() else not loaded.isEmpty()
+    if not has_any:
         raise NoOpportunities(
             f"No data to search: {data_dir} holds no opportunities. Run the refresh job first."
         )
@@ -56,10 +61,14 @@ def run_search(
     data_dir: str,
     filters: search.SearchFilters,
     output_dir: str | None = None,
+    extra: Sequence[str] = (),
 ) -> SearchOutcome:
-    """Search a data folder. With `output_dir`, store the views and export the matches as CSV."""
+    """Search a data folder. With `output_dir`, store the views and export the matches as CSV.
+
+    The matches also keep the stored columns named in `extra`, such as a served table's message_id.
+    """
     _check_keyword(spark, filters.keyword)
-    matches = search.search(published_opportunities(spark, data_dir), filters)
+    matches = search.search(published_opportunities(spark, data_dir, extra), filters)
     if output_dir is not None:
         matches = materialize(matches, "matches")
     refreshed_at = last_refresh_time(spark, data_dir)

@@ -1,5 +1,6 @@
 """Opportunities: contracts that end soon and will be put out to tender again."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,11 @@ def expiring_within(df: DataFrame, months: float = HORIZON_MONTHS) -> DataFrame:
     return due.withColumn(MONTHS_LEFT, on_column(repair_months, MONTHS_LEFT))
 
 
-def opportunities(clean: DataFrame, months: float = HORIZON_MONTHS) -> DataFrame:
-    """The expiring contracts of a clean table, with the columns that a search needs."""
-    return select_present(expiring_within(clean, months), OPPORTUNITY_COLUMNS)
+def opportunities(
+    clean: DataFrame, months: float = HORIZON_MONTHS, extra: Sequence[str] = ()
+) -> DataFrame:
+    """A clean table's expiring contracts, with the columns that a search needs and any `extra`."""
+    return select_present(expiring_within(clean, months), (*OPPORTUNITY_COLUMNS, *extra))
 
 
 def opportunities_in_snapshot(raw: DataFrame, months: float = HORIZON_MONTHS) -> DataFrame:

@@ -107,14 +107,13 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _searched(table: ServedTable, stage: int) -> DataFrame:
     """What an unfiltered search finds in the table as it stands, with each winner's message."""
-    stored = table.read()
+    extra = ["message_id"]
     try:
-        found = run_search(table.spark, table.root, SearchFilters()).matches
+        found = run_search(table.spark, table.root, SearchFilters(), extra=extra).matches
     except NoOpportunities:
-        found = expiry.opportunities(stored).limit(0)
-    shown = found.drop("uid", "acheteur_region_nom", "titulaire_categorie").columns
-    with_messages = found.join(stored.select("uid", "message_id").dropna(), "uid", "left")
-    return with_messages.select(F.lit(stage).alias("stage"), "uid", "message_id", *shown)
+        found = expiry.opportunities(table.read(), extra=extra).limit(0)
+    shown = found.drop("uid", "message_id", "acheteur_region_nom", "titulaire_categorie").columns
+    return found.select(F.lit(stage).alias("stage"), "uid", "message_id", *shown)
 
 
 def rebase_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The data folder that a refresh publishes and that reports and searches read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,19 +58,20 @@ def contracts_view(spark: SparkSession, path: str, name: str = CONTRACTS_VIEW) -
     return spark.table(name)
 
 
-def load_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_opportunities(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """A served table's opportunities; else the published ones; else the clean table's; or none.
 
-    A table that a stopped refresh left half written counts as absent.
+    A table that a stopped refresh left half written counts as absent. `extra` names further
+    columns to keep if the table has them.
     """
     folder, served = DataFolder(data_dir), ServedTable(spark, data_dir)
     if served.base():
-        return opportunities(served.read())
+        return opportunities(served.read(), extra=extra)
     if files.is_committed(spark, folder.opportunities):
         return scan_table(spark, folder.opportunities, "Opportunities table")
     if files.is_committed(spark, folder.contracts):
         clean = scan_table(spark, folder.contracts, "Clean table", ["dureeRestanteMois"])
-        return opportunities(clean)
+        return opportunities(clean, extra=extra)
     return no_rows(spark, ", ".join(f"{name} {kind}" for name, kind in OPPORTUNITY_FIELDS.items()))
 
 

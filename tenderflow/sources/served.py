@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.errors import InputError
+from tenderflow.operators.expiry import expiring_within
 from tenderflow.operators.feed import precedence, superseding
 from tenderflow.sources import files
 from tenderflow.sources.keyed_table import KeyedTable
 from tenderflow.sources.snapshots import read_parquet
 
+# So many expiring contracts are looked up by key before the whole table is searched for one.
+# Parquet skips pages key by key only for a short list.
+LOOKUP_CONTRACTS = 5
+
 
 class Base(NamedTuple):
     """The snapshot that a served table rests on."""
@@ -58,11 +63,7 @@ class ServedTable:
         That is 'kept' as it was, 'updated' by a message, or 'inserted'. Columns that only one side
         has are null on the other.
         """
-        base = self.base()
-        if base is None:
-            raise InputError(f"No served table in {self.root}. Run the rebase job first.")
-        contracts = read_parquet(self.spark, self._contracts_of(base.day))
-        contracts = contracts.withColumn("outcome", F.lit("kept"))
+        contracts = self._snapshot_contracts().withColumn("outcome", F.lit("kept"))
         if self.messages.last_commit() is None:
             return contracts
         messages = self.messages.read()
@@ -74,6 +75,26 @@ class ServedTable:
         )
         return kept.unionByName(winners, allowMissingColumns=True).drop("_challenger", "replaced")
 
+    def has_opportunities(self) -> bool:
+        """Whether any winning row ends within 12 months.
+
+        One expiring contract of the snapshot that has no message proves it, at the cost of a few
+        pages per file. Only if the lookup finds none are the snapshot and the messages joined.
+        """
+        expiring = expiring_within(self._snapshot_contracts()).select("uid")
+        unchallenged = {row.uid for row in expiring.take(LOOKUP_CONTRACTS)}
+        if self.messages.last_commit() is None:
+            return bool(unchallenged)
+        challengers = self.messages.read().where(F.col("uid").isin(unchallenged))
+        unchallenged -= {row.uid for row in challengers.select("uid").collect()}
+        return bool(unchallenged) or not expiring_within(self.read()).isEmpty()
+
+    def _snapshot_contracts(self) -> DataFrame:
+        base = self.base()
+        if base is None:
+            raise InputError(f"No served table in {self.root}. Run the rebase job first.")
+        return read_parquet(self.spark, self._contracts_of(base.day))
+
     @property
     def _record(self) -> str:
         return files.join(self.root, "rests_on.json")

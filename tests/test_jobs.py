@@ -4,10 +4,11 @@ import csv
 import math
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tenderflow.errors import InputError
+from tenderflow.errors import InputError, NoOpportunities
 from tenderflow.jobs import clean, merge, refresh, subscriptions
 from tenderflow.jobs.explore import explore
 from tenderflow.jobs.ingest import ACCEPTED_TABLE, ingest_csv_edition
@@ -19,6 +20,7 @@ from tenderflow.operators.search import SearchFilters, filter_keyword
 from tenderflow.plans import tables
 from tenderflow.schema import OPPORTUNITY_COLUMNS
 from tenderflow.sources.published import DataFolder, last_refresh_time, load_opportunities
+from tenderflow.sources.served import ServedTable
 from tests.made_up import award, frame, numbered, write_table
 from tests.support import (
     Stopped,
@@ -314,6 +316,39 @@ def test_a_rebased_table_keeps_its_messages_and_serves_search_and_report(
     assert column(report["market_totals"].rows, "nb_marches") == [4]
 
 
+def test_a_contract_without_messages_spares_the_join_in_the_check_for_opportunities(
+    spark, snapshot, folder
+):
+    table = merge.rebase(spark, snapshot, TODAY.date(), folder.root)
+    extension = award("kept", message_id=1, modification_id=1, dureeRestanteMois="30")
+    with mock.patch.object(ServedTable, "read", side_effect=AssertionError):
+        assert table.has_opportunities()
+        merge.merge_messages(table, frame(spark, [extension], "awards_feed"))
+        assert table.has_opportunities()
+
+
+def test_search_follows_the_winners_when_every_expiring_contract_has_a_message(
+    spark, snapshot, folder, tmp_path
+):
+    def matches_after(number: int, version: int | None, months: str | None, *uids) -> list[tuple]:
+        values = {"message_id": number, "modification_id": version, "dureeRestanteMois": months}
+        replayed = [award(uid, **values) for uid in uids] * 2
+        feed = write_table(tmp_path / f"feed {number}", "awards_feed", replayed)
+        merge.merge_feed(spark, feed, folder.root)
+        found = run_search(spark, folder.root, SearchFilters(), extra=["message_id"])
+        return sorted(rows(found.matches, "uid", "message_id"))
+
+    merge.rebase(spark, snapshot, TODAY.date(), folder.root)
+    assert matches_after(1, None, "30", "kept", "new") == [("kept", None), ("new", None)]
+    with pytest.raises(NoOpportunities):
+        matches_after(2, 1, None, "kept", "new")
+    with pytest.raises(NoOpportunities):
+        matches_after(3, 0, "2", "long", None)
+    assert matches_after(4, 1, "2", "long") == [("long", 4)]
+    plain = run_search(spark, folder.root, SearchFilters())
+    assert plain.matches.columns == list(OPPORTUNITY_COLUMNS)
+
+
 def test_normalized_tables_are_replaced_and_checked(spark, snapshot, odd_dir, folder):
     normalize(spark, tables.path(str(odd_dir), tables.SNAPSHOT), folder.root)
     stored = normalize(spark, snapshot, folder.root)

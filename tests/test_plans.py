@@ -41,6 +41,12 @@ def test_comparing_snapshots_reuses_the_partitioning_of_deduplication(query, no_
     assert physical_plan(query("snapshot_changes")).count("Exchange") == 2
 
 
+def test_each_search_joins_the_served_table_only_once(query, no_broadcast):
+    plan = physical_plan(query("rebase_and_serve"))
+    # Each of the three searches reads the expiring rows and the versions of either side.
+    assert plan.count("FileScan") == 3 * 4
+
+
 @pytest.mark.parametrize(
     "name", ["market_totals", "by_contract_type", "price_benchmarks", "saved_search_kpis"]
 )
