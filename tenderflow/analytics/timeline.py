expiry_signal_backtest: shuffle versions, not their daily copies

Symptom: The backtest shuffled about four times its input, and more with every day that it looks back on.
Evidence: On 0.05 GB of input it wrote 201 MB of shuffle. Rows were copied to each day first, so picking versions moved 1,924,552 rows (87 MB) and the successor join another 646,379 (34 MB).
Fix: Move each version as one row with its parsed code and dates and the span of days on which it holds. Spans become days only after the shuffles, and contracts are counted outside the join. A hot uid is still cut down in each task first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 508 s, shuffle 2.14 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2322 -> 1598 s, shuffle 12.82 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.83 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 596 -> 551 s, shuffle 2.07 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.codes import cpv_code
@@ -27,26 +27,48 @@ TIMELINE_REQUIRES = ("uid", "modification_id", "dureeMois", *DATE_COLUMNS)
 SUCCESSOR_MONTHS = 18
 
 # Contracts of one buyer in one category meet the same need.
-_NEED = ["as_of", "acheteur_id", "category"]
+_NEED = ["acheteur_id", "category"]
+
+# A version holds from the day `since`, up to but not on the day `until`, if it has one.
+_IN_FORCE = "since <= as_of AND (until IS NULL OR as_of < until)"
 
 
 def _on_each_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     return rows.withColumn("as_of", F.explode(F.lit(sorted(set(days)))))
 
 
+def _months_left() -> Column:
+    return F.datediff("end_date", "as_of") / DAYS_PER_MONTH
+
+
 def contracts_as_of(raw: DataFrame, snapshot_day: date, days: Sequence[date]) -> DataFrame:
     """Per day `as_of` and uid, the highest version published by then, and its `months_left` then.
 
     The publisher's flag and count of months describe only the snapshot's day, so neither is used.
     A version without a real publication date is known from `snapshot_day` on.
+
+    `since` is the first of the days on which a version is known, and `until` the first on which a
+    higher one is. Rows are copied to the days between only after they have been shuffled.
     """
     published = F.coalesce(repair_dates(F.col("datePublicationDonnees")), F.lit(snapshot_day))
-    dated = _on_each_day(identified(raw).withColumn("_known", published), days)
+    known, never = F.col("_known"), F.lit(None).cast("date")
+    since = F.coalesce(*(F.when(known <= day, day) for day in sorted(days)), never)
+    dated = (
+        repair_values(identified(raw))
+        .withColumn("_known", published)
+        .where(known <= max(days, default=never))
+        .withColumn("since", since)
+        .withColumn("end_date", end_date(F.col("dateNotification"), F.col("dureeMois")))
+    )
     newest = [F.desc_nulls_last("modification_id"), ROW_NO]
+    # This leaves a uid at most one row per day, so the window is small however hot the uid is.
+    versions = first_per_group(dated, ["uid", "since"], newest)
+    higher = Window.partitionBy("uid").orderBy(*newest).rowsBetween(Window.unboundedPreceding, -1)
+    until = F.min("since").over(higher) if len(days) > 1 else never
     return (
-        repair_values(first_per_group(dated.where("_known <= as_of"), ["uid", "as_of"], newest))
-        .withColumn("end_date", end_date(F.col("dateNotification"), F.col("dureeMois")))
-        .withColumn("months_left", F.datediff("end_date", "as_of") / DAYS_PER_MONTH)
+        _on_each_day(versions.withColumn("until", until), days)
+        .where(_IN_FORCE)
+        .withColumn("months_left", _months_left())
         .drop("_known")
     )
 
@@ -59,49 +81,64 @@ def opportunities_as_of(raw: DataFrame, snapshot_day: date, days: Sequence[date]
 
 
 def _with_need(contracts: DataFrame) -> DataFrame:
-    return contracts.withColumn("category", cpv_code(F.col("codeCPV"))).dropna(subset=_NEED[1:])
+    return contracts.dropna(subset=_NEED)
 
 
 def _next_awards(raw: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Per day and need, the `first` award after that day and the date of the `second`.
+    """Per day and need, the uid and date of the first award after that day, and the second's date.
 
     A contract's successor is the first unless it is that award itself, so two are all it takes.
     """
-    awarded, as_of = F.col("dateNotification"), F.col("as_of")
-    soon_after = _on_each_day(_with_need(identified_contracts(raw)), days).where(
+    awards = identified_contracts(raw.withColumn("day", repair_dates(F.col("dateNotification"))))
+    awarded, as_of = F.col("day"), F.col("as_of")
+    soon_after = _on_each_day(_with_need(awards), days).where(
         (awarded > as_of) & (awarded <= F.add_months(as_of, SUCCESSOR_MONTHS))
     )
     return (
-        top_per_group(soon_after, _NEED, [awarded, "uid"], 2)
-        .groupBy(*_NEED)
+        top_per_group(soon_after, [*_NEED, "as_of"], [awarded, "uid"], 2)
+        .groupBy(*_NEED, "as_of")
         .agg(
-            F.min(F.struct(awarded.alias("day"), "uid")).alias("first"),
-            F.max(F.when(F.col("position") == 2, awarded)).alias("second"),
+            F.min_by("uid", "position").alias("first_uid"),
+            F.min(awarded).alias("first_day"),
+            F.max(F.when(F.col("position") == 2, awarded)).alias("second_day"),
         )
     )
 
 
+def _with_group(running: DataFrame) -> DataFrame:
+    digits = F.lpad(F.col("category").cast("string"), 8, "0")
+    group = {"division": F.left(digits, F.lit(2)), "due": is_expiring(_months_left())}
+    return running.withColumns(group)
+
+
 def expiry_signal_backtest(raw: DataFrame, snapshot_day: date, days: Sequence[date]) -> DataFrame:
     """Per past day and division: how often due and other running contracts were tendered again.
 
     A contract was `retendered` if its buyer made another award in its category within 18 months of
     that day. `median_gap_days` runs from a contract's end to that award.
     """
-    running = _with_need(contracts_as_of(raw, snapshot_day, days)).where("months_left > 0")
-    running = materialize(running.select(*_NEED, "uid", "end_date", "months_left"), "running")
-    successor = F.expr("if(first.uid <> uid, first.day, second)")
-    outcomes = lookup_join(running, _next_awards(raw, days), _NEED, ["uid"], "left").select(
-        "as_of",
-        F.left("category", F.lit(2)).alias("division"),
-        is_expiring(F.col("months_left")).alias("due"),
-        F.datediff(successor, "end_date").alias("gap"),
+    # Codes and dates are parsed ahead of the shuffles, where their text would take more room.
+    coded = raw.withColumn("category", cpv_code(F.col("codeCPV")).cast("int"))
+    running = _with_need(contracts_as_of(coded, snapshot_day, days)).where("months_left > 0")
+    version = [*_NEED, "uid", "end_date", "since", "until"]
+    running = materialize(running.select("as_of", *version), "running")
+
+    # A version enters the join once, and there meets the next awards of all the days that it runs.
+    versions = running.where("as_of = since").select(*version)
+    successor = F.expr("if(first_uid <> uid, first_day, second_day)")
+    outcomes = (
+        lookup_join(versions, _next_awards(coded, days), _NEED, ["uid"])
+        .where(f"{_IN_FORCE} AND as_of < end_date")
+        .withColumn("gap", F.datediff(successor, "end_date"))
     )
-    groups, outcomes = ["as_of", "division", "due"], materialize(outcomes, "outcomes")
-    figures = exact_quantiles(outcomes, groups, "gap", {"median_gap_days": 0.5})
-    return figures.selectExpr(
+    groups = ["as_of", "division", "due"]
+    outcomes = materialize(_with_group(outcomes).select(*groups, "gap"), "outcomes")
+    gaps = exact_quantiles(outcomes, groups, "gap", {"median_gap_days": 0.5})
+    sizes = _with_group(running).groupBy(*groups).agg(F.count("*").alias("contracts"))
+    return sizes.join(gaps, groups, "left").selectExpr(
         *groups,
-        "rows AS contracts",
-        "valued_rows AS retendered",
-        "valued_rows / rows AS rate",
+        "contracts",
+        "coalesce(valued_rows, 0) AS retendered",
+        "coalesce(valued_rows, 0) / contracts AS rate",
         "median_gap_days",
     )

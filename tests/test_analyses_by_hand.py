@@ -115,6 +115,35 @@ def test_a_contract_is_not_its_own_successor(spark):
     assert_same_rows(found.drop("as_of"), expected)
 
 
+def test_the_backtest_counts_each_day_by_the_version_then_in_force(spark, no_broadcast):
+    def version(uid: str | None, number: int | None, year: int, months: float, **values) -> dict:
+        published = {"modification_id": number, "datePublicationDonnees": date(year, 1, 1)}
+        return deal(uid, "2019-07-01", months, **published, **values)
+
+    farming = {"codeCPV": "03000000-1"}
+    records = [
+        *[version("amended", None, 2020, 60.0, **farming)] * 2,
+        version("amended", 2, 2022, 36.0, **farming),
+        version("amended", 1, 2023, 120.0, **farming),
+        version("loses its buyer", 0, 2021, 60.0, acheteur_id=None),
+        version("loses its buyer", 0, 2020, 60.0),
+        version("cut code", 0, 2020, 60.0, codeCPV="909"),
+        version(None, 0, 2020, 60.0),
+        deal("successor", "2022-06-21", **farming),
+    ]
+    days = [date(year, 1, 1) for year in (2023, 2020, 2021, 2022, 2020)]
+    assert_same_rows(
+        expiry_signal_backtest(frame(spark, records), TODAY, days),
+        [
+            (date(2020, 1, 1), "90", False, 1, 0, 0.0, None),
+            (date(2020, 1, 1), "03", False, 1, 0, 0.0, None),
+            (date(2021, 1, 1), "03", False, 1, 1, 1.0, -741.0),
+            (date(2022, 1, 1), "03", True, 1, 1, 1.0, -10.0),
+        ],
+    )
+    assert rows(expiry_signal_backtest(frame(spark, records), TODAY, [])) == []
+
+
 def test_wins_with_the_buyer_outrank_wins_nearby(spark):
     records = [deal("due", dureeRestanteMois=3.0, titulaire_id="A"), deal("old", titulaire_id="B")]
     records += [deal("old", titulaire_id="A"), deal("roads", titulaire_id="D", codeCPV="45230000")]

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a query survives large data."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tenderflow.analytics.timeline import contracts_as_of
 from tenderflow.operators.expiry import opportunities
+from tenderflow.plans import tables
 from tenderflow.plans.catalog import named_queries
 from tests.support import physical_plan, results_of
 
@@ -47,6 +50,16 @@ def test_each_search_joins_the_served_table_only_once(query, no_broadcast):
     assert plan.count("FileScan") == 3 * 4
 
 
+@pytest.mark.parametrize(("years", "shuffles"), [(1, 1), (8, 2)])
+def test_versions_are_copied_to_their_days_after_the_shuffles(spark, data_root, years, shuffles):
+    raw = tables.raw(spark, str(data_root / "sf0.001"))
+    days = [date(2018 + year, 1, 1) for year in range(years)]
+    plan = physical_plan(contracts_as_of(raw, tables.SNAPSHOT_DAY, days))
+    assert plan.count("Exchange") == shuffles
+    assert plan.rindex("Generate explode") < plan.index("Exchange")
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 @pytest.mark.parametrize(
     "name", ["market_totals", "by_contract_type", "price_benchmarks", "saved_search_kpis"]
 )
