duplicate_declarations: drop lone contracts before the self-join

Symptom: Finding the 2% of contracts that are declared more than once shuffled about three times the input.
Evidence: On 0.05 GB of input every contract crossed four shuffles of 34 to 38 MB: deduplication for the hot-key count, deduplication again, grouping, and the join back to the groups.
Fix: Store the contracts' key columns once and drop those without a twin in one shuffle, with hot keys spread over the tasks. Only the rest are grouped and joined, as before.
Effect: at 1 GB of input CPU 568 -> 316 s, shuffle 1.50 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 2164 -> 842 s, shuffle 9.08 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.28 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 515 -> 354 s, shuffle 1.49 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tenderflow.functions.dates import repair_dates
 from tenderflow.functions.numbers import nan_to_null, repair_amount
 from tenderflow.operators.cleaning import identified
-from tenderflow.operators.joins import lookup_join
+from tenderflow.operators.joins import drop_lone_rows, lookup_join
 from tenderflow.operators.sequences import with_next
 from tenderflow.schema import ROW_NO
+from tenderflow.sources.scratch import materialize
 
 # Contracts that are equal in all of these are taken for one award declared several times.
 DECLARATION_KEY = ("acheteur_id", "titulaire_id", "codeCPV", "montant", "dateNotification")
@@ -108,7 +109,10 @@ def version_flag_conflicts(raw: DataFrame) -> DataFrame:
 
 def duplicate_declarations(contracts: DataFrame) -> DataFrame:
     """Contracts declared under several uids, each with the first uid and the size of its group."""
-    declarations = contracts.dropna(subset=list(DECLARATION_KEY))
+    complete = contracts.select("uid", ROW_NO, *DECLARATION_KEY).dropna(subset=DECLARATION_KEY)
+    # Both tables are read several times, and each read would otherwise repeat their shuffle.
+    repeated = drop_lone_rows(materialize(complete, "declarations"), DECLARATION_KEY, ["uid"])
+    declarations = materialize(repeated, "repeated")
     groups = (
         declarations.groupBy(F.xxhash64(*DECLARATION_KEY).alias("_sort_key"), *DECLARATION_KEY)
         .agg(F.min_by("uid", ROW_NO).alias("first_uid"), F.count("*").alias("group_size"))

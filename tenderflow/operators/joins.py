@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.operators.sizing import fits_broadcast, shuffle_partitions
@@ -26,6 +26,23 @@ def _slices_per_bucket(facts: DataFrame, bucket: Column, total_slices: int) -> C
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
+def drop_lone_rows(facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Ahead of a self-join, drop in one shuffle the rows that share their key with no other.
+
+    Hot buckets are dealt out by `spread_by` and kept whole, so the lone rows in them stay.
+    """
+    partitions = shuffle_partitions(facts)
+    bucket = F.pmod(F.xxhash64(*keys), max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions))
+    is_hot = _slices_per_bucket(facts, bucket, SLICES_PER_PARTITION * partitions) > 1
+    return (
+        facts.withColumn("_bucket", bucket)
+        .withColumn("_salt", F.when(is_hot, F.hash(*spread_by)))
+        .withColumn("_rows", F.count("*").over(Window.partitionBy(*keys, "_salt")))
+        .where("_rows > 1 OR _salt IS NOT NULL")
+        .drop("_bucket", "_salt", "_rows")
+    )
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tenderflow.analytics.lineage import renewal_outcomes, renewal_predecessors
 from tenderflow.analytics.rivals import opportunity_rivals
 from tenderflow.analytics.spending import yearly_running_spend
 from tenderflow.analytics.timeline import expiry_signal_backtest
-from tenderflow.analytics.versions import amendment_drift
+from tenderflow.analytics.versions import amendment_drift, duplicate_declarations
 from tenderflow.jobs.deadlines import opportunities_as_of
 from tenderflow.operators.cleaning import identified_contracts
 from tests.made_up import award, frame
@@ -144,6 +144,21 @@ def test_the_backtest_counts_each_day_by_the_version_then_in_force(spark, no_bro
     assert rows(expiry_signal_backtest(frame(spark, records), TODAY, [])) == []
 
 
+def test_duplicates_are_found_in_a_pair_and_in_a_crowd_but_not_by_nulls(contracts, no_broadcast):
+    def declared(uid: str | None, amount: float, holder: str | None = "A") -> dict:
+        return deal(uid, "2024-01-05", montant=amount, titulaire_id=holder)
+
+    records = [declared("z", 10.0), declared("a", 10.0), declared("a", 20.0), declared(None, 10.0)]
+    records += [declared("twice", 20.0)] * 2
+    records += [declared(f"no holder {n}", 30.0, None) for n in range(2)]
+    records += [declared(f"no amount {n}", float("nan")) for n in range(2)]
+    records += [declared(f"crowd {n}", 40.0) for n in range(100)]
+    records += [declared(f"lone {n}", 100.0 + n) for n in range(300)]
+    expected = [("z", "z", 2, 10.0), ("a", "z", 2, 10.0)]
+    expected += [(f"crowd {n}", "crowd 0", 100, 40.0) for n in range(100)]
+    assert_same_rows(duplicate_declarations(contracts(*records)), expected)
+
+
 def test_wins_with_the_buyer_outrank_wins_nearby(spark):
     records = [deal("due", dureeRestanteMois=3.0, titulaire_id="A"), deal("old", titulaire_id="B")]
     records += [deal("old", titulaire_id="A"), deal("roads", titulaire_id="D", codeCPV="45230000")]

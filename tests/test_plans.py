@@ -9,7 +9,7 @@ from tenderflow.analytics.timeline import contracts_as_of
 from tenderflow.operators.expiry import opportunities
 from tenderflow.plans import tables
 from tenderflow.plans.catalog import named_queries
-from tests.support import physical_plan, results_of
+from tests.support import physical_plan, results_of, scanned_rows
 
 
 @pytest.fixture
@@ -60,6 +60,13 @@ def test_versions_are_copied_to_their_days_after_the_shuffles(spark, data_root,
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_lone_declarations_stay_out_of_the_join_with_their_groups(query, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    result = query("duplicate_declarations")
+    duplicates = len(result.collect())
+    assert scanned_rows(result) == 2 * duplicates > 0
+
+
 @pytest.mark.parametrize(
     "name", ["market_totals", "by_contract_type", "price_benchmarks", "saved_search_kpis"]
 )
